@@ -1,0 +1,332 @@
+"""How the tables of the revenue model feed each other."""
+
+import threading
+from collections.abc import Callable, Iterable
+from functools import partial
+from typing import Self
+
+from pyspark.sql import DataFrame
+
+from arrcast.marts import calendar, deals, forecast, health, movements, reliability, retention, revenue, risk, staging, summary
+from arrcast.models import features
+from arrcast.session import concurrently
+from arrcast.sources.deliveries import Sources
+from arrcast.sources.scratch import materialize
+from arrcast.sources.warehouse import Warehouse
+
+# Tables that several others read on the way to a result. Passing them to `Marts.store` computes
+# each of them once, and lets the planner see how small the per-company ones are.
+HEALTH_INPUTS = ("customer_usage", "usage_p90")
+ACCOUNT_INPUTS = (*HEALTH_INPUTS, "staged_customers", "account_months")
+RENEWAL_INPUTS = (*ACCOUNT_INPUTS, "staged_lines", "closing_months")
+WATCHLIST_INPUTS = (*RENEWAL_INPUTS, "month_spine", "renewal_outlook")
+FORECAST_INPUTS = (*RENEWAL_INPUTS, "staged_deals", "segment_months", "revenue_actuals", "new_business_outlook")
+FORECAST = (*FORECAST_INPUTS, "scenario_forecast")
+WATERFALL_INPUTS = (*FORECAST, "actual_waterfall")
+COVERAGE_INPUTS = (*WATERFALL_INPUTS, "arr_up_for_renewal", "revenue_concentration")
+CONFIDENCE_INPUTS = (*FORECAST, "scored_revenue", "renewal_outlook", "customer_exposure")
+TENANT_SET_INPUTS = (*HEALTH_INPUTS, "staged_lines", "customer_mrr")
+FEATURE_INPUTS = (*TENANT_SET_INPUTS, "staged_customers", "closing_months")
+
+
+def table(define: Callable[..., DataFrame]) -> property:
+    """Make a method a table: it is defined on first use, and stored then if that has been asked for."""
+    return property(lambda self: self._resolve(define), doc=define.__doc__)
+
+
+class Facts:
+    """The tables that follow from the sources alone. Each is a lazy DataFrame unless it is stored."""
+
+    def __init__(self, sources: Sources):
+        self.sources = sources
+        self._tables: dict[str, DataFrame] = {}
+        self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._locks: dict[str, threading.Lock] = {}
+
+    def read(self, name: str) -> DataFrame:
+        """A table by name."""
+        return getattr(self, name)
+
+    def share(self, *names: str) -> Self:
+        """Have tables written to scratch space on first use, so that their readers do not each compute them."""
+        self._write_with(dict.fromkeys(names, materialize))
+        return self
+
+    def store(self, *shared: str, published: Iterable[str] = (), warehouse: Warehouse | None = None) -> Self:
+        """Compute tables now: `shared` ones into scratch space and `published` ones into the warehouse.
+
+        They are written side by side, each as soon as its inputs are, and everything defined from
+        then on reads the stored rows.
+        """
+        writers = dict.fromkeys(shared, materialize) | {name: partial(warehouse.replace, name) for name in published}
+        self._write_with(writers)
+        concurrently(self.sources.spark, [partial(self.read, name) for name in writers])
+        return self
+
+    def _write_with(self, writers: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """What is stored already stays; lazy tables are defined anew, on top of what will be stored."""
+        self._tables = {name: rows for name, rows in self._tables.items() if name in self._writers}
+        self._writers = writers | self._writers
+
+    def _resolve(self, define: Callable[..., DataFrame]) -> DataFrame:
+        name = define.__name__
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._tables:
+                rows = define(self)
+                self._tables[name] = self._writers[name](rows) if name in self._writers else rows
+            return self._tables[name]
+
+    @table
+    def staged_customers(self):
+        return staging.stage_customers(self.sources["customers"])
+
+    @table
+    def staged_products(self):
+        return staging.stage_products(self.sources["products"])
+
+    @table
+    def staged_lines(self):
+        return staging.stage_lines(self.sources["subscription_line_items"])
+
+    @table
+    def staged_deals(self):
+        return staging.stage_deals(self.sources["opportunity_snapshots"])
+
+    @table
+    def staged_usage(self):
+        return staging.stage_usage(self.sources["usage_monthly"])
+
+    @table
+    def staged_payments(self):
+        return staging.stage_payments(self.sources["payments_monthly"])
+
+    @table
+    def month_spine(self):
+        return calendar.month_spine(self.staged_lines, self.staged_deals)
+
+    @table
+    def segment_months(self):
+        return calendar.segment_months(self.staged_customers, self.month_spine)
+
+    @table
+    def closing_months(self):
+        return revenue.closing_months(self.staged_lines)
+
+    @table
+    def line_months(self):
+        return revenue.line_months(self.staged_lines)
+
+    @table
+    def customer_mrr(self):
+        return revenue.customer_mrr(self.staged_lines)
+
+    @table
+    def account_months(self):
+        return movements.account_months(self.customer_mrr, self.staged_customers)
+
+    @table
+    def revenue_actuals(self):
+        return revenue.revenue_actuals(self.account_months)
+
+    @table
+    def customer_bookings(self):
+        return revenue.customer_bookings(self.staged_lines, self.staged_customers)
+
+    @table
+    def bookings_vs_revenue(self):
+        return revenue.bookings_vs_revenue(self.segment_months, self.customer_bookings, self.revenue_actuals)
+
+    @table
+    def arr_up_for_renewal(self):
+        return revenue.arr_up_for_renewal(self.staged_lines, self.staged_customers)
+
+    @table
+    def invoice_reconciliation(self):
+        return revenue.invoice_reconciliation(self.customer_mrr, self.staged_payments)
+
+    @table
+    def customer_cohorts(self):
+        return retention.customer_cohorts(self.staged_lines, self.staged_customers)
+
+    @table
+    def cohort_survival(self):
+        return retention.cohort_survival(self.customer_cohorts, self.customer_mrr)
+
+    @table
+    def churn_rates(self):
+        return retention.churn_rates(self.customer_mrr, self.staged_customers, self.closing_months)
+
+    @table
+    def arr_changes(self):
+        return movements.arr_changes(self.account_months)
+
+    @table
+    def arr_bridge(self):
+        return movements.arr_bridge(self.arr_changes)
+
+    @table
+    def actual_waterfall(self):
+        return movements.actual_waterfall(self.arr_changes)
+
+    @table
+    def arr_price_quantity(self):
+        return movements.arr_price_quantity(self.staged_lines, self.staged_products)
+
+    @table
+    def top_arr_movers(self):
+        return movements.top_arr_movers(self.arr_changes, self.staged_customers, self.customer_health)
+
+    @table
+    def revenue_concentration(self):
+        return reliability.revenue_concentration(self.account_months)
+
+    @table
+    def usage_totals(self):
+        return health.usage_totals(self.staged_usage)
+
+    @table
+    def usage_trend(self):
+        return health.usage_trend(self.usage_totals)
+
+    @table
+    def customer_usage(self):
+        return health.customer_usage(self.usage_trend, self.staged_customers)
+
+    @table
+    def usage_p90(self):
+        return health.usage_p90(self.customer_usage)
+
+    @table
+    def customer_health(self):
+        scored = health.score_health(self.customer_usage, self.usage_p90, self.sources["health_weights_config"])
+        return scored.select(*health.HEALTH_COLUMNS)
+
+    @table
+    def deal_slippage(self):
+        return deals.with_slippage(self.staged_deals, self.sources["slippage_config"]).select(*deals.SLIPPAGE_COLUMNS)
+
+    @table
+    def renewals_due(self):
+        return forecast.renewals_due(self.account_months, self.customer_health, self.closing_months)
+
+    @table
+    def scored_revenue(self):
+        return forecast.scored_revenue(self.account_months, self.customer_health)
+
+    @table
+    def expansion_outlook(self):
+        return forecast.expansion_outlook(self.scored_revenue, self.sources["segment_config"], self.sources["scenario_config"])
+
+    @table
+    def expansion_forecast(self):
+        return self.expansion_outlook.select(*forecast.EXPANSION_COLUMNS)
+
+    @table
+    def renewal_features(self):
+        return features.renewal_features(
+            self.staged_lines, self.staged_customers, self.customer_mrr, self.customer_health, self.closing_months
+        )
+
+    @table
+    def deal_features(self):
+        return features.deal_features(self.staged_deals)
+
+    @table
+    def tenant_training_sets(self):
+        return features.tenant_training_sets(self.staged_lines, self.customer_mrr, self.customer_health)
+
+
+class Marts(Facts):
+    """The facts and the forecast built on them, by the rules or with the preferred models' predictions."""
+
+    def __init__(self, sources: Sources, predictions: DataFrame | None = None):
+        super().__init__(sources)
+        self.predictions = predictions
+
+    def with_predictions(self, predictions: DataFrame | None) -> "Marts":
+        """A new forecast on the same facts, which are not computed again."""
+        other = Marts(self.sources, predictions)
+        other._tables = {name: rows for name, rows in self._tables.items() if hasattr(Facts, name)}
+        other._writers = {name: write for name, write in self._writers.items() if hasattr(Facts, name)}
+        return other
+
+    @table
+    def deal_weighted_value(self):
+        valued = deals.with_weighted_value(
+            self.staged_deals, self.sources["stage_probability_config"], self.sources["scenario_config"], self.predictions
+        )
+        return valued.select(*deals.WEIGHTED_VALUE_COLUMNS)
+
+    @table
+    def new_business_outlook(self):
+        return deals.new_business_outlook(
+            self.staged_deals,
+            self.sources["stage_probability_config"],
+            self.sources["slippage_config"],
+            self.sources["scenario_config"],
+            self.predictions,
+        )
+
+    @table
+    def new_business_forecast(self):
+        return self.new_business_outlook.select(*deals.NEW_BUSINESS_COLUMNS)
+
+    @table
+    def renewal_outlook(self):
+        return forecast.renewal_outlook(self.renewals_due, self.sources["segment_config"], self.predictions)
+
+    @table
+    def renewal_forecast(self):
+        return self.renewal_outlook.select(*forecast.RENEWAL_COLUMNS)
+
+    @table
+    def scenario_forecast(self):
+        return forecast.scenario_forecast(
+            self.segment_months, self.renewal_outlook, self.new_business_outlook, self.expansion_outlook, self.revenue_actuals
+        )
+
+    @table
+    def arr_waterfall(self):
+        return movements.arr_waterfall(self.scenario_forecast, self.actual_waterfall)
+
+    @table
+    def reconciliation_checks(self):
+        return movements.reconciliation_checks(self.arr_waterfall, self.scenario_forecast)
+
+    @table
+    def customers_at_risk(self):
+        return risk.customers_at_risk(self.renewal_outlook, self.customer_health, self.account_months, self.month_spine)
+
+    @table
+    def churn_watchlist(self):
+        return risk.churn_watchlist(self.customers_at_risk)
+
+    @table
+    def forecast_errors(self):
+        return reliability.forecast_errors(self.scenario_forecast)
+
+    @table
+    def forecast_intervals(self):
+        return reliability.forecast_intervals(self.forecast_errors)
+
+    @table
+    def customer_exposure(self):
+        return reliability.customer_exposure(self.renewal_outlook, self.expansion_outlook, self.closing_months)
+
+    @table
+    def forecast_confidence(self):
+        return reliability.forecast_confidence(self.scenario_forecast, self.customer_exposure)
+
+    @table
+    def forecast_coverage(self):
+        return reliability.forecast_coverage(
+            self.scenario_forecast, self.arr_up_for_renewal, self.revenue_concentration, self.arr_waterfall
+        )
+
+    @table
+    def forecast_drivers(self):
+        return summary.forecast_drivers(self.scenario_forecast)
+
+    @table
+    def executive_summary(self):
+        return summary.executive_summary(self.scenario_forecast, self.forecast_intervals, self.forecast_confidence)

@@ -1,23 +1,29 @@
 """The queries' results stated as plain DuckDB SQL, as documentation and as an independent check.
 
-There is one file per result, which may select from the source tables and from other results.
+There is one file per result, which may select from the source tables and from other results. The
+name `<result>_as_of_<cutoff>` stands for a result over the rows loaded before the cutoff's `day`.
 """
 
 import re
 from collections.abc import Mapping
 from pathlib import Path
 
+from arrcast.sources.schemas import SOURCE_KEYS
+
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
 def load(*folders: Path) -> dict[str, str]:
     """The statements in the folders, by the name of their result."""
-    return {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in sorted(folder.glob("*.sql"))}
+    known = {path.stem: path.read_text(encoding="utf-8") for folder in folders for path in sorted(folder.glob("*.sql"))}
+    dated = re.findall(r"(\w+)_as_of_(\w+)", "\n".join(known.values()))
+    return known | {f"{name}_as_of_{cutoff}": _as_of(standalone(name, known), cutoff) for name, cutoff in dated}
 
 
 def prerequisites(name: str, known: Mapping[str, str]) -> list[str]:
     """The results that one builds on, each after those it needs itself."""
-    direct = [table for table in re.findall(r"(?:FROM|JOIN)\s+(\w+)", known[name]) if table in known]
+    _, dated, cutoff = name.partition("_as_of_")
+    direct = [cutoff] if dated else [table for table in re.findall(r"(?:FROM|JOIN) (\w+)", known[name]) if table in known]
     return list(dict.fromkeys(needed for table in direct for needed in (*prerequisites(table, known), table)))
 
 
@@ -25,3 +31,8 @@ def standalone(name: str, known: Mapping[str, str]) -> str:
     """One statement that computes a result from the source tables alone."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{known[step]})" for step in (*prerequisites(name, known), name))
     return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _as_of(statement: str, cutoff: str) -> str:
+    early = f"epoch_us(loaded_at) < (SELECT epoch_us(day) FROM {cutoff})"
+    return re.sub(rf"FROM ({'|'.join(SOURCE_KEYS)})\b", rf"FROM (SELECT * FROM \1 WHERE {early})", statement)

@@ -10,9 +10,10 @@ from arrcast.session import concurrently
 from arrcast.sources import files
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse, no_rows
-from arrcast.vocabulary import COMPANY, RENEWAL
+from arrcast.vocabulary import COMPANY
 
 TRAINING_SETS = "tenant_training_sets"
+SPLITS = "tenant_splits"
 MODELS = "tenant_models"
 METRICS = "tenant_metrics"
 CALIBRATED_MODELS = "tenant_calibrated_models"
@@ -28,15 +29,11 @@ TRAINING_SET_SCHEMA = """
 FOLDER = "company"
 
 
-def _of_company(rows: DataFrame, company: str | None) -> DataFrame:
-    return rows if company is None else rows.where(F.col("company_id") == company)
-
-
-def export_training_sets(examples: DataFrame, warehouse: Warehouse, company: str | None = None) -> None:
-    """Replace the sets of the companies exported. A large set spans several files, in order."""
+def export_training_sets(examples: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the sets of the companies in `examples`. A large set spans several files, in order."""
     order = [FOLDER, "customer_id", "renewal_month"]
     # Stored first, or finding the range borders would compute the examples a second time.
-    chosen = materialize(_of_company(examples, company)).withColumn(FOLDER, F.col("company_id"))
+    chosen = materialize(examples).withColumn(FOLDER, F.col("company_id"))
     warehouse.replace_partitions(TRAINING_SETS, chosen.repartitionByRange(*order).sortWithinPartitions(*order), FOLDER)
 
 
@@ -52,15 +49,21 @@ def read_training_sets(warehouse: Warehouse) -> DataFrame:
     return stored.select(*expected.columns)
 
 
+def save_tenant_models(warehouse: Warehouse) -> None:
+    """Fit and save a model, with its encoding, for every company that can have one."""
+    examples = read_training_sets(warehouse)
+    splits = warehouse.replace(SPLITS, tenants.time_splits(examples))
+    warehouse.replace(MODELS, tenants.fit_models(examples, splits))
+
+
 def train_tenant_models(warehouse: Warehouse) -> DataFrame:
-    """Save a model for every company that can have one, and return each company's validation results.
+    """Save the companies' models, and return each company's validation results.
 
     The results are also written as a JSON document per company; `calibration` is its ten-bin curve.
     """
-    examples = read_training_sets(warehouse)
-    splits = materialize(tenants.time_splits(examples))
-    models = warehouse.replace(MODELS, tenants.fit_models(examples, splits))
-    scores = materialize(tenants.validation_scores(examples, models))
+    save_tenant_models(warehouse)
+    splits = warehouse.read(SPLITS)
+    scores = materialize(tenants.validation_scores(read_training_sets(warehouse), warehouse.read(MODELS)))
     curves = (
         evaluation.calibration_bins(scores, COMPANY)
         .groupBy(*COMPANY)
@@ -91,9 +94,10 @@ def calibrate_tenant_models(warehouse: Warehouse) -> DataFrame:
 
 def score_tenant_renewals(warehouse: Warehouse, company: str | None = None) -> DataFrame:
     """Replace the predictions of one company or of all, and return the table; it may be empty."""
-    predictions = tenants.predict_renewals(
-        _of_company(read_training_sets(warehouse), company), warehouse.read(CALIBRATED_MODELS), warehouse.read(CALIBRATION_CURVES)
-    )
+    examples = read_training_sets(warehouse)
+    if company is not None:
+        examples = examples.where(F.col("company_id") == company)
+    predictions = tenants.predict_renewals(examples, warehouse.read(CALIBRATED_MODELS), warehouse.read(CALIBRATION_CURVES))
     if company is not None and warehouse.has(PREDICTIONS):
         others = warehouse.read(PREDICTIONS).where(F.col("company_id") != company)
         predictions = materialize(others.unionByName(predictions))

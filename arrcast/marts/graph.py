@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from arrcast.marts import calendar, deals, forecast, health, movements, reliability, retention, revenue, risk, staging, summary
 from arrcast.models import features
+from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse
+from arrcast.vocabulary import CUSTOMER, DEAL
 
 # Tables that several others read on the way to a result. Passing them to `Marts.store` computes
 # each of them once, and lets the planner see how small the per-company ones are.
@@ -86,15 +88,15 @@ class Facts:
 
     @table
     def staged_lines(self):
-        return staging.stage_lines(self.sources["subscription_line_items"])
+        return staging.stage_lines(colocated(self.sources["subscription_line_items"], CUSTOMER))
 
     @table
     def staged_deals(self):
-        return staging.stage_deals(self.sources["opportunity_snapshots"])
+        return staging.stage_deals(colocated(self.sources["opportunity_snapshots"], DEAL))
 
     @table
     def staged_usage(self):
-        return staging.stage_usage(self.sources["usage_monthly"])
+        return staging.stage_usage(colocated(self.sources["usage_monthly"], CUSTOMER))
 
     @table
     def staged_payments(self):

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from arrcast.functions import NOISE, formulas, is_in, months_apart, named, over
 from arrcast.marts.deals import DEAL_HISTORY
 from arrcast.marts.revenue import earning_lines, monthly_sums
-from arrcast.operators.reshape import for_each
+from arrcast.operators.reshape import stack
 from arrcast.vocabulary import CUSTOMER, DEAL, RENEWAL
 
 # A company's own model counts a customer as renewed when lines with these statuses earn in the
-# renewal month or this many months after it.
+# renewal month or up to this many months after it.
 LIVE_STATUSES = ("active", "non_renewing")
-GRACE_MONTHS = (0, 1, 2)
+GRACE_MONTHS = 2
 
 
 def _in_month(events: DataFrame, month: str, monthly: DataFrame, *columns: str) -> DataFrame:
@@ -81,17 +81,13 @@ def deal_features(deals: DataFrame) -> DataFrame:
 def tenant_training_sets(lines: DataFrame, mrr: DataFrame, health: DataFrame) -> DataFrame:
     """Every contract end, past or future, as seen one month ahead, for the companies' own models."""
     live = monthly_sums(earning_lines(lines).where(is_in("status", LIVE_STATUSES)), ["mrr"]).where(f"mrr > {NOISE}")
-    renewed = (
-        for_each(live, "grace", GRACE_MONTHS)
-        .selectExpr(*CUSTOMER, "add_months(month, -grace) AS renewal_month", "1 AS renewed")
-        .distinct()
-    )
+    ends = lines.where("end_month IS NOT NULL").selectExpr(*CUSTOMER, "end_month AS month").distinct()
+    # Walking back in time, each contract end sees the first live month at or after it.
     events = (
-        lines.where("end_month IS NOT NULL")
-        .selectExpr(*CUSTOMER, "end_month AS renewal_month")
-        .distinct()
-        .join(renewed, RENEWAL, "left")
-        .withColumns(formulas(as_of_month="add_months(renewal_month, -1)"))
+        stack([ends, live.selectExpr(*CUSTOMER, "month", "month AS live_month")])
+        .withColumns(formulas(next_live=f"min(live_month) {over(CUSTOMER, 'month DESC')}"))
+        .where("live_month IS NULL")
+        .selectExpr(*CUSTOMER, "month AS renewal_month", "add_months(month, -1) AS as_of_month", "next_live")
     )
     categories = ["segment", "segment_group", "slope_bucket"]
     measures = ["health_score", "usage_per_user", "trailing_usage_per_user"]
@@ -103,5 +99,5 @@ def tenant_training_sets(lines: DataFrame, mrr: DataFrame, health: DataFrame) ->
         "coalesce(mrr, 0D) AS mrr_pre_renewal",
         *measures,
         "1 AS months_to_renewal",
-        "coalesce(renewed, 0) AS label_renewed",
+        f"if(next_live <= add_months(renewal_month, {GRACE_MONTHS}), 1, 0) AS label_renewed",
     )

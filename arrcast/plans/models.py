@@ -94,13 +94,13 @@ def tenant_calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
 def calibrate_tenant_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each company's validation rows with their probability before and after calibration."""
     warehouse = _with_training_sets(spark, source_dir)
-    tenant_models.train_tenant_models(warehouse)
+    tenant_models.save_tenant_models(warehouse)
     return tenant_models.calibrate_tenant_models(warehouse)
 
 
 def score_tenant_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The published chance of every renewal, by each company's calibrated model."""
     warehouse = _with_training_sets(spark, source_dir)
-    tenant_models.train_tenant_models(warehouse)
+    tenant_models.save_tenant_models(warehouse)
     tenant_models.calibrate_tenant_models(warehouse)
     return tenant_models.score_tenant_renewals(warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 from arrcast.functions import formulas, literal, named
 from arrcast.marts.staging import segment_group
 from arrcast.operators.reshape import labelled
+from arrcast.operators.skew import colocated
 from arrcast.quality.rules import (
     accepted_range,
     accepted_values,
@@ -66,11 +67,17 @@ VALUE_RULES = (
 
 def _redelivered_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     values = [column for column in rows.columns if column not in (*key, "loaded_at")]
-    varies = [f"count({column}) NOT IN (0, count(*)) OR NOT min({column}) <=> max({column})" for column in values]
-    versions = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    content = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in values)})"
     return (
-        versions.groupBy(*key)
-        .agg(*named(row_count="sum(copies)", version_count="count(*)", conflicting=" OR ".join(varies)))
+        colocated(rows.selectExpr(*key, "loaded_at", f"{content} AS content"), key)
+        .groupBy(*key)
+        .agg(
+            *named(
+                row_count="count(*)",
+                version_count="count(DISTINCT loaded_at)",
+                conflicting="min(content) != max(content)",
+            )
+        )
         .where("row_count > 1")
         .selectExpr(
             *COMPANY,
@@ -85,7 +92,7 @@ def _redelivered_keys(rows: DataFrame, key: list[str]) -> DataFrame:
 def duplicate_keys(sources: Sources) -> DataFrame:
     """Raw keys delivered more than once, and whether the deliveries disagree.
 
-    One export holds one value per key, so a key's distinct rows are its versions.
+    Values are compared by a 64-bit fingerprint, which keeps long names out of the shuffle.
     """
     return labelled("table_name", {table: _redelivered_keys(sources[table], key) for table, key in SOURCE_KEYS.items()})
 

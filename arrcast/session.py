@@ -1,6 +1,5 @@
 """The Spark session for jobs, and running independent steps side by side in it."""
 
-import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
@@ -15,30 +14,38 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's join partition even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state is never evicted, so it has to live on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Neither is needed by a single application, and both slow down building and compiling plans.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # One machine reads small files: split them finely and do not reserve 64 MB pages for every sort.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.ui.showConsoleProgress": "false",
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def get_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The job's session: sized for `local_cores` on this machine, else as `spark-submit` set it up.
-
-    Zero cores means all of the machine's.
-    """
+    """The job's session: sized for `local_cores` on this machine, else as `spark-submit` set it up."""
     chosen = dict(SETTINGS)
     if local_cores is not None:
-        cores = local_cores or os.cpu_count()
-        chosen |= LOCAL_SETTINGS | {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+        chosen |= LOCAL_SETTINGS
+        chosen |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("arrcast").config(map=chosen | dict(settings or {})).getOrCreate()
 
 

@@ -28,11 +28,16 @@ class Sources:
     folder: str
     file_format: str = "parquet"
     cutoff: date | None = None
+    company: str | None = None
 
     def as_of(self, day: date) -> "Sources":
         """The sources as they stood at the start of a day. Settings have no history and count whole."""
         return replace(self, cutoff=day)
 
+    def of_company(self, company: str | None) -> "Sources":
+        """Only one company's rows, or everyone's for None."""
+        return replace(self, company=company)
+
     def path(self, table: str) -> str:
         return files.child(self.folder, f"{table}.{self.file_format}")
 
@@ -53,6 +58,8 @@ class Sources:
             rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
         if self.cutoff and "loaded_at" in rows.columns:
             rows = rows.where(loaded_before(self.cutoff))
+        if self.company is not None and "company_id" in rows.columns:
+            rows = rows.where(F.col("company_id") == self.company)
         return rows
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:

@@ -14,7 +14,8 @@ from arrcast.marts import graph
 from arrcast.models import selection
 from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, DEFAULT_MODEL, MODEL_NAMES, VALIDATION_MONTHS
 from arrcast.serving.report import REPORTED_MONTHS
-from arrcast.session import get_session
+from arrcast.session import get_session, size_shuffles
+from arrcast.sources import files
 from arrcast.sources.deliveries import FILE_FORMATS, Sources
 from arrcast.sources.warehouse import Warehouse
 from arrcast.streaming import corrections, telemetry
@@ -294,6 +295,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     submitted = "PYSPARK_GATEWAY_PORT" in os.environ
     spark = SparkSession.getActiveSession() or get_session(local_cores=None if submitted else os.cpu_count())
+    size_shuffles(spark, files.size(spark, getattr(args, "sources", args.warehouse)))
     try:
         return 1 if args.run(args, Warehouse(spark, args.warehouse)) is False else 0
     except ArrcastError as error:

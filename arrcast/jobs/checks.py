@@ -29,7 +29,7 @@ LOGGED_FAILURES = 50
 
 def validate_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Run the five plausibility checks, store every failure with its allowed range, and return the summary."""
-    sources.require(VALIDATED_SOURCES)
+    sources.verify(VALIDATED_SOURCES)
     facts = Facts(sources).share("staged_customers", "staged_lines", "closing_months")
     definitions = {
         "segment_mix": lambda: plausibility.segment_mix_check(facts.staged_customers),

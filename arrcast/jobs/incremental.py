@@ -1,21 +1,19 @@
 """Keep stored results current from deliveries, recomputing only the customers they touch."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from arrcast.functions import named, snap
 from arrcast.marts import revenue, staging, telemetry
-from arrcast.operators.ranking import first_per_key
 from arrcast.operators.reshape import stack
+from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources, loaded_before
-from arrcast.sources.keyed_table import KeyedTable
-from arrcast.sources.schemas import SCHEMAS, SOURCE_KEYS
+from arrcast.sources.keyed_table import keyed_table
 from arrcast.sources.scratch import materialize
+from arrcast.sources.source_state import SourceState
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import CUSTOMER, FEATURE_MONTH, SEGMENT_MONTH
 
@@ -26,24 +24,6 @@ RESTATEMENT_THRESHOLD = 0.001
 REVIEW_MONTHS = 6
 
 
-def keyed_table(warehouse: Warehouse, name: str, key: Sequence[str], schema: str | StructType) -> KeyedTable:
-    """A warehouse table that is changed by key rather than replaced."""
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return KeyedTable(warehouse.spark, warehouse.path(name), key, columns)
-
-
-def source_versions(warehouse: Warehouse, owner: str, source: str) -> KeyedTable:
-    """Where the job that maintains table `owner` keeps the newest version of each source row it has seen."""
-    return keyed_table(warehouse, f"state/{owner}/{source}", SOURCE_KEYS[source], SCHEMAS[source])
-
-
-def absorb(versions: KeyedTable, delivery: DataFrame, version: int) -> None:
-    """Store those rows of a delivery that are newer than the known ones. Replays change nothing."""
-    known = versions.read(before=version).selectExpr(*versions.key, "loaded_at AS known_since")
-    arrived = first_per_key(delivery, versions.key, staging.NEWEST_FIRST).join(known, list(versions.key), "left")
-    versions.write(version, arrived.where("known_since IS NULL OR loaded_at > known_since"))
-
-
 class IncrementalActuals:
     """Revenue actuals that take in late and corrected customers and contract lines.
 
@@ -57,38 +37,58 @@ class IncrementalActuals:
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.customers = source_versions(warehouse, self.NAME, "customers")
-        self.lines = source_versions(warehouse, self.NAME, "subscription_line_items")
+        self.customers = SourceState(warehouse, self.NAME, "customers")
+        self.lines = SourceState(warehouse, self.NAME, "subscription_line_items")
         schema = f"company_id string, month date, segment string, arr {self.ARR}, customers bigint"
         self.totals = keyed_table(warehouse, self.NAME, SEGMENT_MONTH, schema)
 
     def merge(self, customers: DataFrame, lines: DataFrame) -> DataFrame:
         """Apply one delivery of raw rows, and return every cell's MRR before and after it."""
         version = self.totals.next_version()
-        concurrently(self.spark, [lambda: absorb(self.customers, customers, version), lambda: absorb(self.lines, lines, version)])
         if version == 0:
-            self.totals.write(version, self._summed(self._contributions(version + 1, None)))
+            self._first_load(customers, lines)
         else:
-            touched = materialize(stack([customers.select(*CUSTOMER), lines.select(*CUSTOMER)]).distinct())
-            withdrawn = self._contributions(version, touched).selectExpr(*SEGMENT_MONTH, "-arr AS arr", "-customers AS customers")
-            change = self._summed(stack([self._contributions(version + 1, touched), withdrawn]))
-            change = materialize(change.where("arr != 0 OR customers != 0"))
-            cells = self._summed(stack([change, self.totals.read(version, matching=change.select(*SEGMENT_MONTH))]))
-            self.totals.write(version, upserts=cells.where("customers > 0"), deletes=cells.where("customers = 0"))
+            self._later_load(customers, lines, version)
         return restatements(self.actuals(before=version), self.actuals())
 
     def actuals(self, before: int | None = None) -> DataFrame:
         """MRR per company, month and segment."""
         return self.totals.read(before).selectExpr(*SEGMENT_MONTH, f"{snap('double(arr) / 12')} AS mrr")
 
-    def _contributions(self, before: int, touched: DataFrame | None) -> DataFrame:
-        mrr = revenue.customer_mrr(staging.stage_lines(self.lines.read(before, touched)))
-        segmented = revenue.with_segment(mrr, staging.stage_customers(self.customers.read(before, touched)))
-        return segmented.selectExpr(*SEGMENT_MONTH, f"CAST(arr AS {self.ARR}) AS arr", "1L AS customers")
-
-    @staticmethod
-    def _summed(contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy(*SEGMENT_MONTH).agg(*named(arr="sum(arr)", customers="sum(customers)"))
+    def _first_load(self, customers: DataFrame, lines: DataFrame) -> None:
+        lines = colocated(lines, CUSTOMER)
+        steps = [
+            lambda: materialize(self._contributions(customers, lines)),
+            lambda: self.customers.start(customers),
+            lambda: self.lines.start(lines),
+        ]
+        self.totals.write(0, concurrently(self.spark, steps)[0])
+
+    def _later_load(self, customers: DataFrame, lines: DataFrame, version: int) -> None:
+        touched = materialize(stack([customers.select(*CUSTOMER), lines.select(*CUSTOMER)]).distinct())
+        old_customers, old_lines = concurrently(
+            self.spark,
+            [
+                lambda: materialize(self.customers.known(version, touched)),
+                lambda: materialize(self.lines.known(version, touched)),
+            ],
+        )
+        steps = [
+            lambda: materialize(self._contributions(old_customers, old_lines, sign=-1)),
+            lambda: materialize(self._contributions(stack([old_customers, customers]), stack([old_lines, lines]))),
+            lambda: self.customers.absorb(version, old_customers, customers),
+            lambda: self.lines.absorb(version, old_lines, lines),
+        ]
+        withdrawn, added, *_ = concurrently(self.spark, steps)
+        stored = self.totals.read(before=version)
+        cells = stack([stored, withdrawn, added]).groupBy(*SEGMENT_MONTH)
+        merged = cells.agg(*named(arr="sum(arr)", customers="sum(customers)")).where("customers > 0")
+        self.totals.write_difference(version, stored, merged)
+
+    def _contributions(self, customers: DataFrame, lines: DataFrame, sign: int = 1) -> DataFrame:
+        mrr = revenue.customer_mrr(staging.stage_lines(lines))
+        cells = revenue.with_segment(mrr, staging.stage_customers(customers)).groupBy(*SEGMENT_MONTH)
+        return cells.agg(*named(arr=f"sum(CAST({sign} * arr AS {self.ARR}))", customers=f"{sign} * count(*)"))
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

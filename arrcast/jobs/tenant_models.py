@@ -70,8 +70,9 @@ def train_tenant_models(warehouse: Warehouse) -> DataFrame:
         .agg(*named(calibration="sort_array(collect_list(struct(bin_id, n_rows, p_pred_mean, y_true_rate)))"))
     )
     results = materialize(tenants.validation_metrics(splits, scores).join(curves, COMPANY, "left"))
-    documents = results.withColumn(FOLDER, F.col("company_id")).repartition(warehouse.spark.sparkContext.defaultParallelism, FOLDER)
-    documents.write.mode("overwrite").partitionBy(FOLDER).json(warehouse.path(METRICS), ignoreNullFields=False)
+    documents = results.withColumn(FOLDER, F.col("company_id"))
+    documents = documents.repartition(warehouse.spark.sparkContext.defaultParallelism, FOLDER)
+    files.table_writer(documents, warehouse.path(METRICS), "json").partitionBy(FOLDER).save(ignoreNullFields=False)
     return results
 
 

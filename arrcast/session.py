@@ -10,10 +10,20 @@ from pyspark.sql import SparkSession
 # Steps submitted to Spark at once. Threads only wait for their jobs, so this is not a core count.
 MAX_CONCURRENT_STEPS = 64
 
-SETTINGS = {
+# Parquet grows about tenfold when it is unpacked, which makes this a few hundred MB in a task.
+INPUT_BYTES_PER_PARTITION = 32 * 2**20
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Neither is needed by a single application, and both slow down building and compiling plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Used unless the cluster or the submitter has chosen otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streaming state is never evicted, so it has to live on disk rather than on the heap.
@@ -21,9 +31,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Neither is needed by a single application, and both slow down building and compiling plans.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # One machine reads small files: split them finely and do not reserve 64 MB pages for every sort.
@@ -42,11 +49,28 @@ LOCAL_SETTINGS = {
 
 def get_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The job's session: sized for `local_cores` on this machine, else as `spark-submit` set it up."""
-    chosen = dict(SETTINGS)
+    chosen = dict(STARTUP_SETTINGS)
     if local_cores is not None:
-        chosen |= LOCAL_SETTINGS
-        chosen |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
-    return SparkSession.builder.appName("arrcast").config(map=chosen | dict(settings or {})).getOrCreate()
+        chosen |= LOCAL_SETTINGS | {"spark.master": f"local[{local_cores}]"}
+    spark = SparkSession.builder.appName("arrcast").config(map=chosen | dict(settings or {})).getOrCreate()
+    _set_unless_configured(spark, DEFAULT_SETTINGS)
+    if local_cores is not None:
+        size_shuffles(spark, 0)
+    return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose enough shuffle partitions for an input to fit in memory. Spark merges those that turn out small."""
+    needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    _set_unless_configured(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    configured = spark.sparkContext.getConf()
+    for name, value in settings.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list:

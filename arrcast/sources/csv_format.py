@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from arrcast.sources import files
+
 DIALECT = {
     "header": "true",
     "escape": '"',
@@ -17,6 +19,8 @@ READ_OPTIONS = DIALECT | {
     "enforceSchema": "false",
     # Spark turns any text equal to its null marker into null, and the default marker is "".
     "nullValue": "\0null\0",
+    # Left unset this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
 }
 
 WRITE_OPTIONS = DIALECT | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -29,4 +33,4 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a folder of CSV files."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    files.table_writer(rows, path, "csv").save(**WRITE_OPTIONS)

@@ -1,13 +1,16 @@
 """Source tables as they are delivered: `<table>.parquet` or `<table>.csv`, a file or a folder of files."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timezone
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrcast.errors import MissingTableError
+from arrcast.errors import InvalidInputError, MissingTableError
+from arrcast.session import concurrently
 from arrcast.sources import files
 from arrcast.sources.csv_format import READ_OPTIONS, read_csv
 from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS
@@ -50,6 +53,21 @@ class Sources:
         if missing:
             raise MissingTableError(f"Sources are missing from {self.folder}: {', '.join(missing)}")
 
+    def verify(self, tables: Sequence[str] = REQUIRED_TABLES) -> None:
+        """`require` the tables, and their columns too: Spark would read a missing Parquet column as nulls."""
+        self.require(tables)
+        if self.file_format == "parquet":
+            concurrently(self.spark, [partial(self._verify_columns, table) for table in tables])
+
+    def _verify_columns(self, table: str) -> None:
+        try:
+            found = self.spark.read.parquet(self.path(table)).columns
+        except AnalysisException as error:
+            raise InvalidInputError(f"{self.path(table)} holds no readable Parquet files.") from error
+        missing = [column for column in self[table].columns if column not in map(str.lower, found)]
+        if missing:
+            raise InvalidInputError(f"{self.path(table)} lacks the columns {', '.join(missing)}.")
+
     def __getitem__(self, table: str) -> DataFrame:
         self.require([table])
         if self.file_format == "csv":

@@ -1,13 +1,26 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from arrcast.errors import ArrcastError
 
-def _locate(spark: SparkSession, path: str):
+# All that Spark leaves in a table's folder: data files, partitions, markers and hidden staging files.
+TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+
+
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path or URL, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _entries(spark: SparkSession, folder: str, pattern: str):
+    system, location = locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
+
 def child(folder: str, name: str) -> str:
     """A path or URL inside a folder."""
     return f"{str(folder).rstrip('/')}/{name}"
@@ -15,17 +28,19 @@ def child(folder: str, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in a folder and all below it; zero if there is neither."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the folder's entries that match a glob pattern."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    chosen = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return [entry.getPath().getName() for entry in chosen]
+    return [entry.getPath().getName() for entry in _entries(spark, folder, pattern)]
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -33,20 +48,20 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
+    """A writer whose `save()` replaces the table in a folder. A folder that holds anything else is refused."""
+    spark = rows.sparkSession
+    present = len(_entries(spark, folder, "*"))
+    if present and present != len(_entries(spark, folder, TABLE_ENTRIES)):
+        raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
+    return rows.write.format(file_format).mode("overwrite").option("path", folder)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-
-
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away with the application. An existing one is never taken over."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)

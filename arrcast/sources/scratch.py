@@ -1,7 +1,12 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Each lives in a folder with a new random name. Only those folders are ever removed.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +26,34 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
     folder = files.child(_shared_folder(spark), f"arrcast-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, folder)
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
     return folder
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table.
 
     Unlike a cache it outlives lost executors. It also tells the planner its true size, so a small
     result is broadcast without the other side being shuffled first, and a large one never is.
     """
-    spark = rows.sparkSession
-    path = files.child(scratch_folder(spark), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for streams, which would otherwise pile up scratch tables."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        system, location = files.locate(rows.sparkSession, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

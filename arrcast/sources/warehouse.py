@@ -57,13 +57,12 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table in full and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        files.table_writer(rows, self.path(name)).save()
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` has values for and leave the others alone."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(column).parquet(self.path(name))
+        files.table_writer(rows, self.path(name)).partitionBy(column).save(partitionOverwriteMode="dynamic")
         # In this mode Spark leaves no completion marker of its own.
         files.write_text(self.spark, files.child(self.path(name), "_SUCCESS"), "")
 

@@ -7,40 +7,58 @@ equals the batch result, whatever the batches and their order.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from arrcast.jobs.incremental import absorb, keyed_table, source_versions
+from arrcast.functions import formulas, month_of, over
 from arrcast.marts import deals, health, revenue, staging
+from arrcast.operators.reshape import stack
+from arrcast.operators.skew import colocated
+from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
-from arrcast.sources.scratch import materialize
+from arrcast.sources.keyed_table import keyed_table
+from arrcast.sources.schemas import SCHEMAS
+from arrcast.sources.scratch import materialized
+from arrcast.sources.source_state import SourceState
 from arrcast.sources.warehouse import Warehouse, no_rows
 from arrcast.streaming.live_table import FILES_PER_BATCH, LiveTable, batch_writer
 from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, DEAL
 
+# An alert compares a customer's latest month with the one two observations before it.
+ALERT_MONTHS = 3
 
-def _recomputed_per_entity(
-    stream: DataFrame,
-    source: str,
-    warehouse: Warehouse,
-    name: str,
-    entity: Sequence[str],
-    key: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-) -> LiveTable:
-    """Maintain `derive(all raw rows)`, given that an entity's result depends only on its own rows."""
-    versions = source_versions(warehouse, name, source)
-    table = keyed_table(warehouse, name, key, derive(no_rows(warehouse.spark, versions.schema)).schema)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        absorb(versions, batch, batch_id)
-        if batch_id == 0:
-            table.write(batch_id, derive(versions.read()))
-            return
-        touched = materialize(batch.select(*entity).distinct())
-        table.write_difference(batch_id, table.read(batch_id, touched), derive(versions.read(matching=touched)))
+@dataclass(frozen=True)
+class PerEntityView:
+    """The table `derive(all raw rows of source)`, in which an entity's result depends only on its own rows."""
 
-    return LiveTable(table, batch_writer(stream, warehouse, name, apply))
+    name: str
+    source: str
+    entity: Sequence[str]
+    key: Sequence[str]
+    derive: Callable[[DataFrame], DataFrame]
+    # Drops raw rows that can never affect the result again.
+    prune: Callable[[DataFrame], DataFrame] | None = None
+
+    def live(self, sources: Sources, warehouse: Warehouse, files_per_batch: int) -> LiveTable:
+        spark = warehouse.spark
+        state = SourceState(warehouse, self.name, self.source, self.prune)
+        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, SCHEMAS[self.source])).schema)
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                backlog = colocated(batch, self.entity)
+                concurrently(spark, [lambda: state.start(backlog), lambda: table.write(0, self.derive(backlog))])
+                return
+            with (
+                materialized(batch.select(*self.entity).distinct()) as touched,
+                materialized(state.known(batch_id, touched)) as known,
+            ):
+                state.absorb(batch_id, known, batch)
+                table.write_difference(batch_id, table.read(batch_id, touched), self.derive(stack([known, batch])))
+
+        return LiveTable(table, batch_writer(sources.stream(self.source, files_per_batch), warehouse, self.name, apply))
 
 
 def live_customer_mrr(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
@@ -49,20 +67,19 @@ def live_customer_mrr(sources: Sources, warehouse: Warehouse, files_per_batch: i
     def derive(lines: DataFrame) -> DataFrame:
         return revenue.customer_mrr(staging.stage_lines(lines))
 
-    source = "subscription_line_items"
-    stream = sources.stream(source, files_per_batch)
-    return _recomputed_per_entity(stream, source, warehouse, "live_customer_mrr", CUSTOMER, CUSTOMER_MONTH, derive)
+    view = PerEntityView("live_customer_mrr", "subscription_line_items", CUSTOMER, CUSTOMER_MONTH, derive)
+    return view.live(sources, warehouse, files_per_batch)
 
 
 def live_deal_state(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
     """Each deal's current stage, history and weighted value, by the settings in force when it last changed."""
 
     def derive(snapshots: DataFrame) -> DataFrame:
-        return deals.deal_state(staging.stage_deals(snapshots), sources["stage_probability_config"], sources["scenario_config"])
+        settings = sources["stage_probability_config"], sources["scenario_config"]
+        return deals.deal_state(staging.stage_deals(snapshots), *settings)
 
-    source = "opportunity_snapshots"
-    stream = sources.stream(source, files_per_batch)
-    return _recomputed_per_entity(stream, source, warehouse, "live_deal_state", DEAL, DEAL, derive)
+    view = PerEntityView("live_deal_state", "opportunity_snapshots", DEAL, DEAL, derive)
+    return view.live(sources, warehouse, files_per_batch)
 
 
 def live_usage_alerts(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
@@ -71,6 +88,10 @@ def live_usage_alerts(sources: Sources, warehouse: Warehouse, files_per_batch: i
     def derive(usage: DataFrame) -> DataFrame:
         return health.usage_alerts(health.usage_totals(staging.stage_usage(usage)))
 
-    source = "usage_monthly"
-    stream = sources.stream(source, files_per_batch)
-    return _recomputed_per_entity(stream, source, warehouse, "live_usage_alerts", CUSTOMER, CUSTOMER, derive)
+    def latest_months(usage: DataFrame) -> DataFrame:
+        """Months are corrected but never withdrawn, so an older one cannot become recent again."""
+        age = f"dense_rank() {over(CUSTOMER, month_of('month') + ' DESC')}"
+        return usage.withColumns(formulas(age=age)).where(f"age <= {ALERT_MONTHS}").drop("age")
+
+    view = PerEntityView("live_usage_alerts", "usage_monthly", CUSTOMER, CUSTOMER, derive, latest_months)
+    return view.live(sources, warehouse, files_per_batch)

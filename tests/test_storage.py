@@ -1,19 +1,20 @@
 """Reading deliveries and writing tables, including after a stop."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from arrcast.errors import ArrcastError, InvalidInputError, MissingTableError
 from arrcast.jobs import load
-from arrcast.jobs.incremental import keyed_table
 from arrcast.quality.integrity import column_profile
 from arrcast.sources import keyed_table as keyed
-from arrcast.sources.csv_format import write_csv
+from arrcast.sources.csv_format import read_csv, write_csv
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.schemas import REQUIRED_TABLES
-from arrcast.sources.scratch import scratch_folder
+from arrcast.sources.scratch import materialized, scratch_folder
 from arrcast.sources.warehouse import few_rows
 from tests.awkward import write_awkward_sources
 from tests.support import assert_same, day, instant, raw_table, values
@@ -66,6 +67,33 @@ def test_all_missing_sources_are_named(spark, tmp_path):
         Sources(spark, str(tmp_path)).require()
 
 
+def test_missing_parquet_columns_are_named(spark, tmp_path):
+    pq.write_table(raw_table("products", {}).drop_columns("loaded_at"), tmp_path / "products.parquet")
+    with pytest.raises(InvalidInputError, match="lacks the columns loaded_at"):
+        Sources(spark, str(tmp_path)).verify(["products"])
+    (tmp_path / "customers.parquet").mkdir()
+    with pytest.raises(InvalidInputError, match="no readable Parquet"):
+        Sources(spark, str(tmp_path)).verify(["customers"])
+
+
+def test_folder_with_other_files_is_not_replaced(spark, warehouse):
+    notes = Path(warehouse.path("summary"), "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep")
+    for name in ("summary", "summary/notes.txt"):
+        with pytest.raises(ArrcastError, match="not replaced"):
+            warehouse.replace(name, spark.range(1))
+    assert notes.read_text() == "keep"
+
+
+def test_short_lived_scratch_table_is_removed(spark):
+    with materialized(spark.range(3)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parent.exists()
+    assert Path(spark.conf.get("spark.checkpoint.dir")).exists()
+
+
 def test_unfinished_table_counts_as_missing(warehouse):
     Path(warehouse.path("half"), "_temporary").mkdir(parents=True)
     assert not warehouse.has("half")
@@ -86,7 +114,7 @@ def test_cluster_must_name_a_shared_folder():
 
 @pytest.fixture
 def table(warehouse):
-    return keyed_table(warehouse, "keyed", ["k"], "k int, v string")
+    return keyed.keyed_table(warehouse, "keyed", ["k"], "k int, v string")
 
 
 @pytest.fixture
@@ -119,3 +147,11 @@ def test_repeated_upsert_writes_nothing(table, rows):
     for _ in range(2):
         table.upsert(rows((2, None), (3, "c")))
         assert (values(table.read(), "k", "v"), table.next_version()) == ([(1, "a"), (2, None), (3, "c")], 2)
+
+
+def test_csv_keeps_any_text(spark, tmp_path):
+    pieces = ["", '"', "\\", ",", "\n", "\r", " ", "\t", "a", "#", "\0", "\N{BOM}", "\N{LINE SEPARATOR}"]
+    texts = [None, *map("".join, itertools.product(pieces, repeat=3))]
+    rows = few_rows(spark, [(text, n, text) for n, text in enumerate(texts)], "first string, n int, last string")
+    write_csv(rows, str(tmp_path / "texts"))
+    assert_same(read_csv(spark, str(tmp_path / "texts"), rows.schema), rows)

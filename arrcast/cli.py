@@ -8,8 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrcast.errors import ArrcastError
-from arrcast.jobs import build, checks, history, incremental, load, modelling, publishing, runs, tenant_models
+from arrcast.errors import ArrcastError, FailedCheckError
+from arrcast.jobs import build, catalog, checks, history, incremental, load, modelling, publishing, runs, tenant_models
 from arrcast.marts import graph
 from arrcast.models import selection
 from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, DEFAULT_MODEL, MODEL_NAMES, VALIDATION_MONTHS
@@ -40,10 +40,12 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-SOURCES = {
+DELIVERY = {
     "--sources": {"required": True, "help": "folder holding <table>.parquet or <table>.csv"},
-    "--format": {"choices": FILE_FORMATS, "default": "parquet"},
+    "--text-ids": {"action": "store_true", "help": "customer ids are text, not numbers"},
+    "--undated": {"action": "store_true", "help": "the files have no loaded_at column; use their modification times"},
 }
+SOURCES = DELIVERY | {"--format": {"choices": FILE_FORMATS, "default": "parquet"}}
 MODELS = {
     "dataset": {"choices": DATASETS},
     "--model": {"choices": (*MODEL_NAMES, "both"), "default": "both"},
@@ -77,7 +79,7 @@ def command(name: str, options: dict | None = None) -> Callable:
 
 
 def _sources(args: argparse.Namespace, warehouse: Warehouse) -> Sources:
-    return Sources(warehouse.spark, args.sources, args.format)
+    return Sources(warehouse.spark, args.sources, getattr(args, "format", "csv"), args.text_ids, args.undated)
 
 
 def _models(args: argparse.Namespace) -> Sequence[str]:
@@ -104,10 +106,11 @@ def _release_verdict(gates: DataFrame) -> bool:
     return _verdict(gates, "dataset_passed")
 
 
-@command("load-csv", {"--sources": SOURCES["--sources"]})
+@command("load-csv", DELIVERY)
 def _load_csv(args, warehouse):
     """Load CSV deliveries into typed tables under <warehouse>/raw."""
-    load.load_profile(load.load_csv_sources(args.sources, warehouse)).show(SHOWN_ROWS, truncate=False)
+    loaded = load.load_csv_sources(_sources(args, warehouse), warehouse)
+    load.load_profile(loaded).show(SHOWN_ROWS, truncate=False)
 
 
 @command("validate", SOURCES | WARN_ONLY)
@@ -116,6 +119,12 @@ def _validate(args, warehouse):
     return _verdict(checks.validate_sources(_sources(args, warehouse), warehouse)) or args.warn_only
 
 
+@command("inspect", SOURCES | WARN_ONLY)
+def _inspect(args, warehouse):
+    """Store the sources' repeated keys, bad values, unknown ids, missing settings and faulty settings."""
+    return _verdict(checks.inspect_sources(_sources(args, warehouse), warehouse)) or args.warn_only
+
+
 @command("build", SOURCES | {"--rules-only": {"action": "store_true", "help": "ignore stored predictions"}})
 def _build(args, warehouse):
     """Build all staging tables, facts, marts and feature tables."""
@@ -125,7 +134,7 @@ def _build(args, warehouse):
 
 @command("test")
 def _test(args, warehouse):
-    """Test the built tables' business rules and keys."""
+    """Test the built tables' business rules, keys and column values."""
     verdicts = [_verdict(results) for results in checks.audit_warehouse(warehouse)]
     return all(verdicts)
 
@@ -216,7 +225,8 @@ def _report(args, warehouse):
 @command("pack", SOURCES | OUTPUT | REPORT | WARN_ONLY)
 def _pack(args, warehouse):
     """Run everything, from validating the sources to writing the extracts and the report."""
-    steps = runs.publish_report_pack(_sources(args, warehouse), warehouse, args.output, _report_options(args), args.warn_only)
+    sources, report = _sources(args, warehouse), _report_options(args)
+    steps = runs.publish_report_pack(sources, warehouse, args.output, report, args.warn_only)
     steps.show(truncate=False)
 
 
@@ -249,7 +259,8 @@ def _tenant_score(args, warehouse):
 def _merge_actuals(args, warehouse):
     """Merge a delivery of customers and contract lines into the stored actuals."""
     delivery = _sources(args, warehouse)
-    changes = incremental.IncrementalActuals(warehouse).merge(delivery["customers"], delivery["subscription_line_items"])
+    actuals = incremental.IncrementalActuals(warehouse)
+    changes = actuals.merge(delivery["customers"], delivery["subscription_line_items"])
     warehouse.replace("restatements", changes).groupBy("change_type").count().show()
 
 
@@ -264,7 +275,7 @@ def _merge_usage(args, warehouse):
     {"table": {"choices": STREAMS}}
     | SOURCES
     | {
-        "--follow": {"metavar": "INTERVAL", "help": "keep running, such as every '5 minutes' (default: catch up and stop)"},
+        "--follow": {"metavar": "INTERVAL", "help": "keep running and look again after, say, '5 minutes'"},
         "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH},
     },
 )
@@ -277,6 +288,13 @@ def _stream(args, warehouse):
         live.catch_up()
 
 
+@command("sql", {"statement": {}, "--rows": {"type": _positive, "default": SHOWN_ROWS, "help": "rows to print"}})
+def _sql(args, warehouse):
+    """Answer a Spark SQL query over the stored tables."""
+    catalog.register_views(warehouse, mentioned_in=args.statement)
+    warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="arrcast", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -300,4 +318,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1 if args.run(args, Warehouse(spark, args.warehouse)) is False else 0
     except ArrcastError as error:
         log.error("%s", error)
-        return 2
+        return 1 if isinstance(error, FailedCheckError) else 2

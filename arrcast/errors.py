@@ -11,3 +11,7 @@ class MissingTableError(ArrcastError):
 
 class InvalidInputError(ArrcastError):
     """A table is there but cannot be used: it is empty, lacks columns or holds mistyped values."""
+
+
+class FailedCheckError(ArrcastError):
+    """A data check failed, and the run was told to stop on that."""

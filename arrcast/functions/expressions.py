@@ -1,6 +1,6 @@
 """Columns, literals and window clauses from SQL text."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -38,6 +38,18 @@ def is_in(value: str, allowed: Iterable) -> str:
     return f"({value} IN ({', '.join(map(literal, allowed))}))"
 
 
+def lookup(value: str, cases: Mapping[str, str]) -> str:
+    """The formula that belongs to a label; null for any other."""
+    branches = " ".join(f"WHEN {literal(label)} THEN {formula}" for label, formula in cases.items())
+    return f"CASE {value} {branches} END"
+
+
+def as_rows(rows: Sequence[Sequence[str]], *names: str) -> str:
+    """A select item that turns one row into several, with one formula per row and named column."""
+    cells = ", ".join(formula for row in rows for formula in row)
+    return f"stack({len(rows)}, {cells}) AS ({', '.join(names)})"
+
+
 def over(keys: Sequence[str], order: str = "", rows: str = "") -> str:
     """A window clause. `rows` is the text that follows ROWS, such as '2 PRECEDING'."""
     clause = f"PARTITION BY {', '.join(keys)}"

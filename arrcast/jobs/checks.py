@@ -1,8 +1,9 @@
-"""Gates before and after a build. Each runs all its checks and logs every failure before it returns."""
+"""Gates before and after a build. Each runs all of its checks, however many of them fail."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from arrcast.functions import formulas
 from arrcast.jobs.build import TABLE_KEYS
 from arrcast.marts.graph import Facts
 from arrcast.operators.reshape import labelled, stack
-from arrcast.quality import audits, plausibility
+from arrcast.quality import audits, integrity, plausibility
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize
@@ -26,35 +27,59 @@ VALIDATED_SOURCES = ("customers", "subscription_line_items", "opportunity_snapsh
 # The log shows this many failures; the table `source_failures` holds them all.
 LOGGED_FAILURES = 50
 
+PLAUSIBILITY_CHECKS = {
+    "segment_mix": (plausibility.segment_mix_check, ["staged_customers"]),
+    "logo_churn": (plausibility.logo_churn_check, ["staged_lines", "staged_customers"]),
+    "concentration": (plausibility.concentration_check, ["staged_lines", "staged_customers", "closing_months"]),
+    "deal_flow": (plausibility.deal_flow_check, ["staged_deals"]),
+    "usage_signal": (plausibility.usage_signal_check, ["staged_usage", "staged_customers"]),
+}
+
 
 def validate_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Run the five plausibility checks, store every failure with its allowed range, and return the summary."""
     sources.verify(VALIDATED_SOURCES)
     facts = Facts(sources).share("staged_customers", "staged_lines", "closing_months")
-    definitions = {
-        "segment_mix": lambda: plausibility.segment_mix_check(facts.staged_customers),
-        "logo_churn": lambda: plausibility.logo_churn_check(facts.staged_lines, facts.staged_customers),
-        "concentration": lambda: plausibility.concentration_check(facts.staged_lines, facts.staged_customers, facts.closing_months),
-        "deal_flow": lambda: plausibility.deal_flow_check(facts.staged_deals),
-        "usage_signal": lambda: plausibility.usage_signal_check(facts.staged_usage, facts.staged_customers),
-    }
 
-    def run(name: str) -> DataFrame:
-        return materialize(definitions[name]())
-
-    checks = dict(zip(definitions, concurrently(sources.spark, [partial(run, name) for name in definitions])))
-    summary, failures = concurrently(
-        sources.spark,
-        [
-            lambda: warehouse.replace("source_validation", plausibility.validation_summary(facts.staged_customers, checks)),
-            lambda: warehouse.replace("source_failures", plausibility.validation_failures(checks)),
-        ],
-    )
+    def run(check: Callable[..., DataFrame], inputs: list[str]) -> DataFrame:
+        return materialize(check(*map(facts.read, inputs)))
+
+    results = concurrently(sources.spark, [partial(run, *check) for check in PLAUSIBILITY_CHECKS.values()])
+    checks = dict(zip(PLAUSIBILITY_CHECKS, results))
+    writes = [
+        partial(
+            warehouse.replace, "source_validation", plausibility.validation_summary(facts.staged_customers, checks)
+        ),
+        partial(warehouse.replace, "source_failures", plausibility.validation_failures(checks)),
+    ]
+    summary, failures = concurrently(sources.spark, writes)
     for failure in failures.orderBy("company_id", "check_name", "subject").take(LOGGED_FAILURES):
         log.info("%s fails %s (%s): %s is %s, allowed from %s to %s", *failure)
     return summary
 
 
+def inspect_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Store the row-level faults of a delivery, one table per kind, and count the `findings` in each."""
+    sources.verify()
+    staged = ("staged_customers", "staged_products", "staged_lines", "staged_deals", "staged_usage")
+    tables = dict(zip(staged, map(Facts(sources).store(*staged).read, staged)))
+    findings = {
+        "duplicate_keys": integrity.duplicate_keys(sources),
+        "value_violations": integrity.value_violations(tables),
+        "orphan_references": integrity.orphan_references(*tables.values()),
+        "config_gaps": integrity.config_gaps(tables["staged_customers"], tables["staged_deals"], sources),
+        "settings_violations": integrity.settings_violations(sources),
+    }
+
+    def store(name: str) -> tuple:
+        count = warehouse.replace(name, findings[name]).count()
+        # Staging resolves keys that come again, so they are worth knowing of but are no fault.
+        return name, count, count == 0 or name == "duplicate_keys"
+
+    results = concurrently(sources.spark, [partial(store, name) for name in findings])
+    return few_rows(sources.spark, results, "table_name string, findings bigint, passed boolean")
+
+
 def audit_rules(table: audits.Tables) -> DataFrame:
     """Every business-rule test with the number of rows that break it."""
     return stack(audits.business_rule_tests(table)).withColumns(formulas(passed="failures = 0"))
@@ -65,21 +90,29 @@ def audit_keys(table: audits.Tables, names: Iterable[str] = tuple(TABLE_KEYS)) -
     return labelled("table_name", {name: audits.key_test(table(name), TABLE_KEYS[name]) for name in names})
 
 
-def audit_warehouse(warehouse: Warehouse, keyed: Iterable[str] = tuple(TABLE_KEYS)) -> tuple[DataFrame, DataFrame]:
-    """Test the built tables, and store and return the results for the business rules and for the keys."""
-    rules, keys = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace("rule_tests", audit_rules(warehouse.read)),
-            lambda: warehouse.replace("key_tests", audit_keys(warehouse.read, keyed)),
-        ],
-    )
-    # Both results have a fixed number of rows, one per test.
-    for test in rules.where("NOT passed").collect():
-        log.warning("Test '%s' fails for %d rows.", test.test_name, test.failures)
-    for test in keys.where("NOT passed").collect():
-        log.warning("Table '%s' has %d null and %d repeated keys.", test.table_name, test.null_keys, test.repeated_keys)
-    return rules, keys
+def audit_columns(table: audits.Tables, names: Iterable[str] = tuple(TABLE_KEYS)) -> DataFrame:
+    """Missing, unknown and out-of-range values in the derived columns of the named tables."""
+    tests = {name: stack(found) for name in names if (found := audits.column_tests(table, name))}
+    return labelled("table_name", tests).withColumns(formulas(passed="failures = 0"))
+
+
+class Audit(NamedTuple):
+    """The results of testing a warehouse, each with one row per test and a column `passed`."""
+
+    rules: DataFrame
+    keys: DataFrame
+    columns: DataFrame
+
+
+def audit_warehouse(warehouse: Warehouse, names: Iterable[str] = tuple(TABLE_KEYS)) -> Audit:
+    """Test the business rules, and the keys and columns of the named tables; store and return the results."""
+    table = warehouse.reader()
+    steps = [
+        lambda: warehouse.replace("rule_tests", audit_rules(table)),
+        lambda: warehouse.replace("key_tests", audit_keys(table, names)),
+        lambda: warehouse.replace("column_tests", audit_columns(table, names)),
+    ]
+    return Audit(*concurrently(warehouse.spark, steps))
 
 
 def check_dashboard_data(spark: SparkSession, table: audits.Tables) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrcast.functions import named, snap
+from arrcast.functions import month_of, named, snap
 from arrcast.marts import revenue, staging, telemetry
 from arrcast.operators.reshape import stack
 from arrcast.operators.skew import colocated
@@ -36,9 +36,7 @@ class IncrementalActuals:
     ARR = "decimal(38, 6)"
 
     def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.customers = SourceState(warehouse, self.NAME, "customers")
-        self.lines = SourceState(warehouse, self.NAME, "subscription_line_items")
+        self.warehouse = warehouse
         schema = f"company_id string, month date, segment string, arr {self.ARR}, customers bigint"
         self.totals = keyed_table(warehouse, self.NAME, SEGMENT_MONTH, schema)
 
@@ -55,31 +53,37 @@ class IncrementalActuals:
         """MRR per company, month and segment."""
         return self.totals.read(before).selectExpr(*SEGMENT_MONTH, f"{snap('double(arr) / 12')} AS mrr")
 
+    def _states(self, customers: DataFrame, lines: DataFrame) -> tuple[SourceState, SourceState]:
+        return (
+            SourceState(self.warehouse, self.NAME, "customers", customers.schema),
+            SourceState(self.warehouse, self.NAME, "subscription_line_items", lines.schema),
+        )
+
     def _first_load(self, customers: DataFrame, lines: DataFrame) -> None:
+        customer_state, line_state = self._states(customers, lines)
         lines = colocated(lines, CUSTOMER)
         steps = [
             lambda: materialize(self._contributions(customers, lines)),
-            lambda: self.customers.start(customers),
-            lambda: self.lines.start(lines),
+            lambda: customer_state.start(customers),
+            lambda: line_state.start(lines),
         ]
-        self.totals.write(0, concurrently(self.spark, steps)[0])
+        self.totals.write(0, concurrently(self.warehouse.spark, steps)[0])
 
     def _later_load(self, customers: DataFrame, lines: DataFrame, version: int) -> None:
+        customer_state, line_state = self._states(customers, lines)
         touched = materialize(stack([customers.select(*CUSTOMER), lines.select(*CUSTOMER)]).distinct())
-        old_customers, old_lines = concurrently(
-            self.spark,
-            [
-                lambda: materialize(self.customers.known(version, touched)),
-                lambda: materialize(self.lines.known(version, touched)),
-            ],
-        )
+        lookups = [
+            lambda: materialize(customer_state.known(version, touched)),
+            lambda: materialize(line_state.known(version, touched)),
+        ]
+        old_customers, old_lines = concurrently(self.warehouse.spark, lookups)
         steps = [
             lambda: materialize(self._contributions(old_customers, old_lines, sign=-1)),
             lambda: materialize(self._contributions(stack([old_customers, customers]), stack([old_lines, lines]))),
-            lambda: self.customers.absorb(version, old_customers, customers),
-            lambda: self.lines.absorb(version, old_lines, lines),
+            lambda: customer_state.absorb(version, old_customers, customers),
+            lambda: line_state.absorb(version, old_lines, lines),
         ]
-        withdrawn, added, *_ = concurrently(self.spark, steps)
+        withdrawn, added, *_ = concurrently(self.warehouse.spark, steps)
         stored = self.totals.read(before=version)
         cells = stack([stored, withdrawn, added]).groupBy(*SEGMENT_MONTH)
         merged = cells.agg(*named(arr="sum(arr)", customers="sum(customers)")).where("customers > 0")
@@ -98,14 +102,15 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
         WHEN mrr_after IS NULL THEN 'deleted'
         WHEN abs(mrr_after - mrr_before) > {RESTATEMENT_THRESHOLD} THEN 'updated'
         ELSE 'unchanged' END"""
-    both = before.withColumnRenamed("mrr", "mrr_before").join(after.withColumnRenamed("mrr", "mrr_after"), SEGMENT_MONTH, "full")
-    return both.selectExpr("*", f"{change} AS change_type")
+    old, new = before.withColumnRenamed("mrr", "mrr_before"), after.withColumnRenamed("mrr", "mrr_after")
+    return old.join(new, SEGMENT_MONTH, "full").selectExpr("*", f"{change} AS change_type")
 
 
 def restated_since(sources: Sources, warehouse: Warehouse, cutoff: date | None = None) -> DataFrame:
     """Store the actuals as they stood on a day, merge all that came after, and report what that restated."""
     customers, lines = sources["customers"], sources["subscription_line_items"]
-    cutoff = cutoff or lines.selectExpr(f"add_months(trunc(max(contract_start_date), 'MM'), -{REVIEW_MONTHS})").first()[0]
+    newest = month_of("max(contract_start_date)")
+    cutoff = cutoff or lines.selectExpr(f"add_months({newest}, -{REVIEW_MONTHS})").first()[0]
     early = loaded_before(cutoff) if cutoff else F.lit(False)
     actuals = IncrementalActuals(warehouse)
     actuals.merge(customers.where(early), lines.where(early))

@@ -6,6 +6,7 @@ deals can be run separately or at the same time.
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,42 +28,66 @@ SELECTION_SCHEMA = """
     dataset string, preferred_model string, selection_reason string, score_logistic double, score_boosted double,
     updated_at timestamp"""
 
+_BACKTEST_SCHEMA = "dataset string, model_name string, cutoff_month date"
+REPORT_SCHEMAS = {
+    "backtest_metrics": f"""{_BACKTEST_SCHEMA},
+        segment string, n_rows bigint, auc double, brier double, logloss double, accuracy double""",
+    "calibration_bins": f"{_BACKTEST_SCHEMA}, bin_id int, n_rows bigint, p_pred_mean double, y_true_rate double",
+    "threshold_metrics": f"""{_BACKTEST_SCHEMA},
+        threshold_pct int, predicted_positive bigint, tp bigint, fp bigint, tn bigint, fn bigint,
+        precision double, recall double, fpr double, fnr double""",
+    "cost_curves": f"{_BACKTEST_SCHEMA}, threshold_pct int, expected_cost double",
+}
+
+
+def model_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the backtest reports, or its columns without rows while no backtest has been run."""
+    return warehouse.read_optional(name, REPORT_SCHEMAS[name])
+
 
 def _as_scores(scored: DataFrame, dataset: Dataset) -> DataFrame:
     return scored.select("model_name", *evaluation.example_columns(dataset), "p_pred")
 
 
-def train_models(
-    warehouse: Warehouse, dataset: Dataset, models: Sequence[str] = MODEL_NAMES, validation_months: int = VALIDATION_MONTHS
-) -> DataFrame:
-    """Validate on the latest months, refit on all rows, and store and return a prediction for every row."""
-    features = warehouse.read(dataset.feature_table)
-    latest = latest_periods(features, dataset.month, validation_months + 1)
-    final = folds.final_fold(latest, dataset)
-    scored = folds.score_folds(features, dataset, [final, *folds.validation_folds(latest, dataset, validation_months)], models)
-
-    as_of_month = literal(latest[0])
-    predictions = _as_scores(scored.where("fold = 'final'"), dataset).selectExpr(
+def _as_predictions(scores: DataFrame, as_of_month: date) -> DataFrame:
+    return scores.selectExpr(
         "dataset",
         "model_name",
         "company_id",
         "entity_id",
         "cutoff_month AS month",
-        f"{as_of_month} AS as_of_month",
+        f"{literal(as_of_month)} AS as_of_month",
         "p_pred AS p_ml",
         "current_timestamp() AS created_at",
     )
 
-    def write_metrics() -> None:
-        held_out = _as_scores(scored.where("fold = 'validation'"), dataset)
-        metrics = evaluation.classification_metrics(held_out.withColumns(formulas(cutoff_month=as_of_month, segment="'all'")))
-        overall = metrics.drop("segment").withColumnRenamed("cutoff_month", "as_of_month")
-        warehouse.replace_partition("validation_metrics", overall, "dataset", dataset.name)
 
-    stored, _ = concurrently(
-        warehouse.spark, [lambda: warehouse.replace_partition("predictions", predictions, "dataset", dataset.name), write_metrics]
-    )
-    return stored
+def _overall_metrics(scores: DataFrame, as_of_month: date) -> DataFrame:
+    pooled = scores.withColumns(formulas(cutoff_month=literal(as_of_month), segment="'all'"))
+    return evaluation.classification_metrics(pooled).drop("segment").withColumnRenamed("cutoff_month", "as_of_month")
+
+
+def _store(warehouse: Warehouse, name: str, rows: DataFrame, dataset: Dataset) -> DataFrame:
+    return warehouse.replace_partition(name, rows, "dataset", dataset.name)
+
+
+def train_models(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    models: Sequence[str] = MODEL_NAMES,
+    validation_months: int = VALIDATION_MONTHS,
+) -> DataFrame:
+    """Validate on the latest months, refit on all rows, and store and return a prediction for every row."""
+    features = warehouse.read(dataset.feature_table)
+    latest = latest_periods(features, dataset.month, validation_months + 1)
+    splits = [folds.final_fold(latest, dataset), *folds.validation_folds(latest, dataset, validation_months)]
+    scored = folds.score_folds(features, dataset, splits, models)
+    final, held_out = (_as_scores(scored.where(F.col("fold") == name), dataset) for name in ("final", "validation"))
+    steps = [
+        lambda: _store(warehouse, "predictions", _as_predictions(final, latest[0]), dataset),
+        lambda: _store(warehouse, "validation_metrics", _overall_metrics(held_out, latest[0]), dataset),
+    ]
+    return concurrently(warehouse.spark, steps)[0]
 
 
 def backtest_models(
@@ -71,8 +96,8 @@ def backtest_models(
     """Score each of the latest months with models fitted on the months before it; store scores and metrics."""
     features = warehouse.read(dataset.feature_table)
     scored = folds.score_folds(features, dataset, folds.walk_forward_folds(features, dataset, cutoffs), models)
-    results = warehouse.replace_partition("backtest_results", _as_scores(scored, dataset), "dataset", dataset.name)
-    warehouse.replace_partition("backtest_metrics", evaluation.classification_metrics(results), "dataset", dataset.name)
+    results = _store(warehouse, "backtest_results", _as_scores(scored, dataset), dataset)
+    _store(warehouse, "backtest_metrics", evaluation.classification_metrics(results), dataset)
     return results
 
 
@@ -97,15 +122,13 @@ def publish_selection(warehouse: Warehouse, choices: DataFrame) -> DataFrame:
 
 def choose_champions(warehouse: Warehouse) -> DataFrame:
     """Select each dataset's model by the stored backtests, or the default where there are none."""
-    schema = "dataset string, model_name string, cutoff_month date, segment string, brier double, logloss double"
-    return publish_selection(warehouse, selection.select_champion(warehouse.read_optional("backtest_metrics", schema)))
+    return publish_selection(warehouse, selection.select_champion(model_report(warehouse, "backtest_metrics")))
 
 
 def published_predictions(warehouse: Warehouse) -> DataFrame:
     """The predictions the forecast should use. Both tables may be missing."""
-    return selection.preferred_predictions(
-        warehouse.read_optional("predictions", PREDICTION_SCHEMA), warehouse.read_optional("model_selection", SELECTION_SCHEMA)
-    )
+    predictions = warehouse.read_optional("predictions", PREDICTION_SCHEMA)
+    return selection.preferred_predictions(predictions, warehouse.read_optional("model_selection", SELECTION_SCHEMA))
 
 
 def check_quality_gates(warehouse: Warehouse, ceilings: Mapping[str, selection.Ceilings] | None = None) -> DataFrame:

@@ -98,7 +98,8 @@ def score_tenant_renewals(warehouse: Warehouse, company: str | None = None) -> D
     examples = read_training_sets(warehouse)
     if company is not None:
         examples = examples.where(F.col("company_id") == company)
-    predictions = tenants.predict_renewals(examples, warehouse.read(CALIBRATED_MODELS), warehouse.read(CALIBRATION_CURVES))
+    models, curves = warehouse.read(CALIBRATED_MODELS), warehouse.read(CALIBRATION_CURVES)
+    predictions = tenants.predict_renewals(examples, models, curves)
     if company is not None and warehouse.has(PREDICTIONS):
         others = warehouse.read(PREDICTIONS).where(F.col("company_id") != company)
         predictions = materialize(others.unionByName(predictions))

@@ -19,8 +19,8 @@ def month_spine(lines: DataFrame, deals: DataFrame) -> DataFrame:
         ]
     )
     bounds = periods.agg(*named(opening="min(start_month)", closing=f"add_months(max(end_month), {MONTHS_AHEAD})"))
-    last = f"least(closing, add_months(opening, {HORIZON_MONTHS - 1}))"
-    return bounds.where("opening <= closing").selectExpr(f"explode(sequence(opening, {last}, INTERVAL 1 MONTH)) AS month")
+    months = f"sequence(opening, least(closing, add_months(opening, {HORIZON_MONTHS - 1})), INTERVAL 1 MONTH)"
+    return bounds.where("opening <= closing").selectExpr(f"explode({months}) AS month")
 
 
 def segment_months(customers: DataFrame, spine: DataFrame) -> DataFrame:

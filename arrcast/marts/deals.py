@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import clamp, formulas, is_in, literal, named, over, ratio_or_zero
+from arrcast.functions import as_rows, clamp, formulas, is_in, literal, named, over, ratio_or_zero
 from arrcast.marts.predictions import with_prediction
 from arrcast.marts.staging import segment_group
 from arrcast.operators.ranking import first_per_key
@@ -88,6 +88,7 @@ def new_business_outlook(
 def deal_state(deals: DataFrame, stage_config: DataFrame, scenario_config: DataFrame) -> DataFrame:
     """One row per deal: the span of its history, how often it changed stage and what it is worth now."""
     so_far = over(DEAL, "snapshot_date", "UNBOUNDED PRECEDING")
+    changed = "n_snapshots > 1 AND stage IS DISTINCT FROM prior_stage"
     latest = (
         deals.withColumns(
             formulas(
@@ -97,7 +98,7 @@ def deal_state(deals: DataFrame, stage_config: DataFrame, scenario_config: DataF
                 next_date=f"lead(snapshot_date) {DEAL_HISTORY}",
             )
         )
-        .withColumns(formulas(stage_changes=f"count_if(n_snapshots > 1 AND stage IS DISTINCT FROM prior_stage) {so_far}"))
+        .withColumns(formulas(stage_changes=f"count_if({changed}) {so_far}"))
         .where("next_date IS NULL")
     )
     base_shift = _scenario_shifts(scenario_config).where("scenario = 'base'").select("shift").scalar()
@@ -141,16 +142,16 @@ def stage_win_probabilities(deals: DataFrame) -> DataFrame:
 
     for removed in opened:
         onward = every[removed + 1 :]
-        leaving = " + ".join(flow(removed, j) for j in onward)
+        leaving = f"({' + '.join(flow(removed, j) for j in onward)})"
         # What enters a stage with no way out is as good as lost.
-        shares = {f"share_{j}": f"coalesce(try_divide({flow(removed, j)}, {leaving}), {int(j == lost)})" for j in onward}
+        shares = {f"share_{j}": f"if({leaving} > 0, {flow(removed, j)} / {leaving}, {int(j == lost)})" for j in onward}
         rerouted = {
             flow(i, j): f"{flow(i, j)} + {flow(i, removed)} * share_{j}" for i in opened if i != removed for j in onward
         }
         chain = chain.withColumns(formulas(**shares)).withColumns(formulas(**rerouted))
 
-    results = ", ".join(
-        f"{literal(STAGES[i])}, moves_{i}, {ratio_or_zero(flow(i, won), f'{flow(i, won)} + {flow(i, lost)}')}"
+    results = [
+        (literal(STAGES[i]), f"moves_{i}", ratio_or_zero(flow(i, won), f"{flow(i, won)} + {flow(i, lost)}"))
         for i in opened
-    )
-    return chain.selectExpr(*COMPANY, f"stack({len(opened)}, {results}) AS (stage, n_moves, p_win)").where("n_moves > 0")
+    ]
+    return chain.selectExpr(*COMPANY, as_rows(results, "stage", "n_moves", "p_win")).where("n_moves > 0")

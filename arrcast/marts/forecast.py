@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from arrcast.functions import array_of, clamp, formulas, named, snap
 from arrcast.marts.predictions import with_prediction
 from arrcast.operators.reshape import along, for_each, stack
+from arrcast.operators.skew import never_broadcast
 from arrcast.vocabulary import CELL, COMPANY, CUSTOMER, CUSTOMER_MONTH, SCENARIOS, SEGMENT_MONTH, SLOPES
 
 COMPONENTS = ("renewal", "new_biz", "expansion")
@@ -44,14 +45,16 @@ def renewals_due(accounts: DataFrame, health: DataFrame, closing_months: DataFra
     They carry their last known health before that month, and as `health_in_month` that month's own.
     """
     # The slope is aggregated as a number: with text, Spark would have to sort instead of hash.
-    slopes, earlier = array_of(SLOPES), "FILTER (WHERE month < closing_month)"
+    slopes = array_of(SLOPES)
+    slope_number = f"int(array_position({slopes}, slope_bucket))"
+    earlier = "FILTER (WHERE month < closing_month)"
     last_known = (
         health.join(closing_months, COMPANY)
         .groupBy(*CUSTOMER)
         .agg(
             *named(
                 last_score=f"max_by(health_score, month) {earlier}",
-                last_slope=f"element_at({slopes}, max_by(int(array_position({slopes}, slope_bucket)), month) {earlier})",
+                last_slope=f"element_at({slopes}, max_by({slope_number}, month) {earlier})",
                 health_in_month="max(health_score) FILTER (WHERE month = closing_month)",
             )
         )
@@ -85,7 +88,7 @@ def renewal_outlook(due: DataFrame, segment_config: DataFrame, predictions: Data
 def scored_revenue(accounts: DataFrame, health: DataFrame) -> DataFrame:
     """The months in which a customer has both revenue and a health score."""
     signals = health.selectExpr(*CUSTOMER_MONTH, "segment", "slope_bucket", "health_score AS health_in_month")
-    return accounts.select(*CUSTOMER_MONTH, "mrr").join(signals, CUSTOMER_MONTH)
+    return never_broadcast(accounts).select(*CUSTOMER_MONTH, "mrr").join(signals, CUSTOMER_MONTH)
 
 
 def expansion_outlook(scored: DataFrame, segment_config: DataFrame, scenario_config: DataFrame) -> DataFrame:

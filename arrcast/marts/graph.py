@@ -7,7 +7,19 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from arrcast.marts import calendar, deals, forecast, health, movements, reliability, retention, revenue, risk, staging, summary
+from arrcast.marts import (
+    calendar,
+    deals,
+    forecast,
+    health,
+    movements,
+    reliability,
+    retention,
+    revenue,
+    risk,
+    staging,
+    summary,
+)
 from arrcast.models import features
 from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
@@ -217,7 +229,9 @@ class Facts:
 
     @table
     def expansion_outlook(self):
-        return forecast.expansion_outlook(self.scored_revenue, self.sources["segment_config"], self.sources["scenario_config"])
+        return forecast.expansion_outlook(
+            self.scored_revenue, self.sources["segment_config"], self.sources["scenario_config"]
+        )
 
     @table
     def expansion_forecast(self):
@@ -255,7 +269,9 @@ class Marts(Facts):
     @table
     def deal_weighted_value(self):
         valued = deals.with_weighted_value(
-            self.staged_deals, self.sources["stage_probability_config"], self.sources["scenario_config"], self.predictions
+            self.staged_deals, self.sources[
+                "stage_probability_config"
+            ], self.sources["scenario_config"], self.predictions
         )
         return valued.select(*deals.WEIGHTED_VALUE_COLUMNS)
 
@@ -284,7 +300,11 @@ class Marts(Facts):
     @table
     def scenario_forecast(self):
         return forecast.scenario_forecast(
-            self.segment_months, self.renewal_outlook, self.new_business_outlook, self.expansion_outlook, self.revenue_actuals
+            self.segment_months,
+            self.renewal_outlook,
+            self.new_business_outlook,
+            self.expansion_outlook,
+            self.revenue_actuals,
         )
 
     @table

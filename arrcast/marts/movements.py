@@ -8,6 +8,7 @@ from arrcast.functions import formulas, named, over, rounded, snap
 from arrcast.marts.revenue import earning_lines, monthly_sums, with_segment
 from arrcast.operators.ranking import top_per_key
 from arrcast.operators.reshape import for_each, stack
+from arrcast.operators.skew import never_broadcast
 from arrcast.vocabulary import CELL, CUSTOMER, CUSTOMER_MONTH, PRODUCT, SCENARIOS, SEGMENT_MONTH, SERIES
 
 TOP_MOVERS = 10
@@ -107,7 +108,7 @@ def arr_waterfall(forecast: DataFrame, actual: DataFrame) -> DataFrame:
             )
         )
     )
-    amounts = stack([base, projected]).selectExpr(*CELL, *(f"coalesce({name}, 0D) AS {name}" for name in WATERFALL_AMOUNTS))
+    amounts = stack([base, projected]).select(*CELL, *WATERFALL_AMOUNTS).fillna(0.0)
     net_new = snap("new_arr + expansion_arr - contraction_arr - churn_arr")
     return with_retention(amounts.withColumns(formulas(net_new_arr=net_new)))
 
@@ -142,7 +143,7 @@ def arr_price_quantity(lines: DataFrame, products: DataFrame) -> DataFrame:
     sold = earning_lines(lines).join(products.select(*PRODUCT, "product_family"), PRODUCT)
     results = (
         monthly_sums(sold, ["quantity", "mrr"], by=["product_family"])
-        .withColumns(formulas(prior_quantity=previous_month("quantity", family), prior_mrr=previous_month("mrr", family)))
+        .withColumns(formulas(**{f"prior_{name}": previous_month(name, family) for name in ("quantity", "mrr")}))
         .withColumns(
             formulas(
                 avg_price="try_divide(mrr, quantity)",
@@ -152,7 +153,8 @@ def arr_price_quantity(lines: DataFrame, products: DataFrame) -> DataFrame:
             )
         )
         .withColumns(formulas(price_delta="avg_price - coalesce(prior_avg_price, 0D)"))
-        .withColumns(formulas(qty_effect="qty_delta * coalesce(prior_avg_price, 0D)", price_effect="price_delta * quantity"))
+        .withColumns(formulas(qty_effect="qty_delta * coalesce(prior_avg_price, 0D)"))
+        .withColumns(formulas(price_effect="price_delta * quantity"))
     )
     return results.select(
         *family,
@@ -178,7 +180,7 @@ def top_arr_movers(changes: DataFrame, customers: DataFrame, health: DataFrame)
     movers = top_per_key(changes, SEGMENT_MONTH, "abs(arr_delta) DESC, customer_id", TOP_MOVERS, "mover_rank")
     return (
         movers.join(customers.select(*CUSTOMER, "customer_name"), CUSTOMER)
-        .join(health.select(*CUSTOMER_MONTH, "health_score", "slope_bucket"), CUSTOMER_MONTH, "left")
+        .join(never_broadcast(health).select(*CUSTOMER_MONTH, "health_score", "slope_bucket"), CUSTOMER_MONTH, "left")
         .select(
             *SEGMENT_MONTH,
             "mover_rank",

@@ -72,7 +72,8 @@ def line_months(lines: DataFrame) -> DataFrame:
 def customer_mrr(lines: DataFrame) -> DataFrame:
     """MRR and ARR per customer and month. ARR keeps six decimals, so that equal amounts compare equal."""
     arr = rounded("12 * mrr", 6)
-    return monthly_sums(earning_lines(lines), ["mrr"]).selectExpr(*CUSTOMER_MONTH, f"{arr} / 12 AS mrr", f"{arr} AS arr")
+    monthly = monthly_sums(earning_lines(lines), ["mrr"])
+    return monthly.selectExpr(*CUSTOMER_MONTH, f"{arr} / 12 AS mrr", f"{arr} AS arr")
 
 
 def closing_months(lines: DataFrame) -> DataFrame:

@@ -8,10 +8,17 @@ from arrcast.marts.revenue import RENEWAL_NOTICE_MONTHS
 from arrcast.operators.ranking import top_per_key
 from arrcast.operators.reshape import for_each, stack
 from arrcast.operators.running import with_rank
+from arrcast.operators.skew import never_broadcast
 from arrcast.vocabulary import CUSTOMER_MONTH, SEGMENT_MONTH
 
 # Most urgent first: declining use, then poor health, then the nearest renewal.
-URGENCY = ["slope_bucket != 'declining'", "health_score", "months_to_renewal IS NULL", "months_to_renewal", "customer_id"]
+URGENCY = [
+    "slope_bucket != 'declining'",
+    "health_score",
+    "months_to_renewal IS NULL",
+    "months_to_renewal",
+    "customer_id",
+]
 
 RISK_REASON = f"""concat_ws(' ',
     concat('Renewal in ', months_to_renewal, ' months;'),
@@ -34,7 +41,7 @@ def customers_at_risk(renewals: DataFrame, health: DataFrame, accounts: DataFram
     ailing = health.where(f"health_score <= {LOW_HEALTH} OR slope_bucket = 'declining'").select(*signals)
     return (
         stack([renewing, ailing.join(renewing, CUSTOMER_MONTH, "anti")])
-        .join(accounts.select(*CUSTOMER_MONTH, "arr"), CUSTOMER_MONTH, "left")
+        .join(never_broadcast(accounts).select(*CUSTOMER_MONTH, "arr"), CUSTOMER_MONTH, "left")
         .selectExpr(
             "company_id",
             "month",

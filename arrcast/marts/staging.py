@@ -81,9 +81,8 @@ def stage_usage(usage: DataFrame) -> DataFrame:
     A correction may spell the feature or date the month differently, so keys are standardised
     before versions are compared. Within one export the greatest raw month and spelling win.
     """
-    keyed = usage.withColumns(
-        formulas(raw_month="month", raw_feature="feature_key", month=month_of("month"), feature_key="lower(feature_key)")
-    )
+    delivered = usage.withColumnsRenamed({"month": "raw_month", "feature_key": "raw_feature"})
+    keyed = delivered.withColumns(formulas(month=month_of("raw_month"), feature_key="lower(raw_feature)"))
     current = first_per_key(
         keyed,
         ["customer_id", "month", "company_id", "feature_key"],

@@ -55,7 +55,8 @@ def executive_summary(forecast: DataFrame, intervals: DataFrame, confidence: Dat
                 avg_confidence_score="avg(confidence_score)",
             )
         )
-        .withColumns(formulas(month_ago=f"lag(total_actual_mrr) {history}", year_ago=f"lag(total_actual_mrr, 12) {history}"))
+        .withColumns(formulas(month_ago=f"lag(total_actual_mrr) {history}"))
+        .withColumns(formulas(year_ago=f"lag(total_actual_mrr, 12) {history}"))
         .select(
             *COMPANY_CELL,
             *sums,

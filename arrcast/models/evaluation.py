@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from arrcast.functions import clamp, formulas, literal, named, ratio_or_zero
+from arrcast.functions import clamp, formulas, literal, lookup, named, ratio_or_zero
 from arrcast.models.datasets import DATASETS, Dataset
 from arrcast.operators.isotonic import fit_isotonic, with_isotonic
 from arrcast.operators.reshape import for_each
@@ -49,7 +49,8 @@ def score_counts(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _score_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`score_counts` with the positives and negatives at or above each prediction."""
-    return with_running_totals(score_counts(scores, keys), keys, ["-p_pred"], true_hits="positives", false_hits="negatives")
+    points = score_counts(scores, keys)
+    return with_running_totals(points, keys, ["-p_pred"], true_hits="positives", false_hits="negatives")
 
 
 def _mean_over_rows(if_positive: str, if_negative: str) -> str:
@@ -121,17 +122,16 @@ def calibration_bins(scores: DataFrame, keys: Sequence[str] = tuple(BACKTEST)) -
 
 def threshold_costs(scores: DataFrame) -> DataFrame:
     """Confusion counts, error rates and business cost of acting on predictions from 10, 20, ... 90 percent."""
-    reached = " ".join(f"WHEN p_pred >= {literal(percent / 100)} THEN {percent}" for percent in reversed(THRESHOLD_PERCENTS))
+    reached = " ".join(f"WHEN p_pred >= {literal(pct / 100)} THEN {pct}" for pct in reversed(THRESHOLD_PERCENTS))
     bands = scores.groupBy(*BACKTEST, "y_true", *named(reached=f"CASE {reached} ELSE 0 END")).count()
 
     def rows(condition: str) -> str:
         return f"sum(if({condition}, count, 0))"
 
     flagged = "reached >= threshold_pct"
-    costs = " ".join(
-        f"WHEN {literal(dataset.name)} THEN {literal(dataset.miss_cost)} * fn + {literal(dataset.alarm_cost)} * fp"
-        for dataset in DATASETS.values()
-    )
+    costs = {
+        name: f"{literal(task.miss_cost)} * fn + {literal(task.alarm_cost)} * fp" for name, task in DATASETS.items()
+    }
     return (
         for_each(bands, "threshold_pct", THRESHOLD_PERCENTS)
         .groupBy(*BACKTEST, "threshold_pct")
@@ -150,7 +150,7 @@ def threshold_costs(scores: DataFrame) -> DataFrame:
                 recall=ratio_or_zero("tp", "tp + fn"),
                 fpr=ratio_or_zero("fp", "fp + tn"),
                 fnr=ratio_or_zero("fn", "tp + fn"),
-                expected_cost=f"CASE dataset {costs} END",
+                expected_cost=lookup("dataset", costs),
             )
         )
     )

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrcast.functions import formulas, is_in, literal, named, over
+from arrcast.functions import formulas, is_in, literal, lookup, named, over
 from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, DEFAULT_MODEL, MODEL_NAMES
 from arrcast.models.evaluation import BACKTEST
 from arrcast.operators.ranking import first_per_key
@@ -40,10 +40,9 @@ def in_latest_cutoffs(results: DataFrame, count: int, keys: tuple[str, ...] = ("
 def fixed_selection(spark: SparkSession, choices: Mapping[str, str]) -> DataFrame:
     """A selection made by hand. Datasets without a valid choice get the default model."""
     chosen = {name: choices[name] if choices.get(name) in MODEL_NAMES else DEFAULT_MODEL for name in DATASETS}
-    cases = " ".join(f"WHEN {literal(name)} THEN {literal(model)}" for name, model in chosen.items())
     return constants(spark, "dataset", DATASETS).withColumns(
         formulas(
-            preferred_model=f"CASE dataset {cases} END",
+            preferred_model=lookup("dataset", {name: literal(model) for name, model in chosen.items()}),
             selection_reason="'configured'",
             **{f"score_{name}": "double(NULL)" for name in MODEL_NAMES},
         )
@@ -78,14 +77,13 @@ def select_champion(metrics: DataFrame) -> DataFrame:
 
 def quality_gates(metrics: DataFrame, ceilings: Mapping[str, Ceilings] | None = None) -> DataFrame:
     """Each model's latest backtest against its ceilings. A dataset passes if any of its models does."""
-    within = " ".join(
-        f"WHEN {literal(name)} THEN brier <= {literal(limit.brier)} AND logloss <= {literal(limit.logloss)}"
+    within = {
+        name: f"brier <= {literal(limit.brier)} AND logloss <= {literal(limit.logloss)}"
         for name, limit in (DEFAULT_CEILINGS | dict(ceilings or {})).items()
-    )
+    }
     latest = first_per_key(metrics.where("segment = 'all'"), ["dataset", "model_name"], "cutoff_month DESC")
-    return latest.selectExpr(
-        "dataset", "model_name", "cutoff_month", "brier", "logloss", f"CASE dataset {within} END AS model_passed"
-    ).withColumns(formulas(dataset_passed=f"bool_or(model_passed) {over(['dataset'])}"))
+    judged = latest.select(*BACKTEST, "brier", "logloss", *named(model_passed=lookup("dataset", within)))
+    return judged.withColumns(formulas(dataset_passed=f"bool_or(model_passed) {over(['dataset'])}"))
 
 
 def with_backtest_sizes(gates: DataFrame, results: DataFrame) -> DataFrame:

@@ -39,10 +39,9 @@ def fit_models(examples: DataFrame, splits: DataFrame) -> DataFrame:
 
 def validation_scores(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's `p_pred` and the outcome `y_true` on the complete rows it has not seen."""
-    held_out = examples.dropna().join(models.select(*COMPANY, "last_training_month"), COMPANY)
-    scored = with_linear_score(
-        held_out.where("renewal_month > last_training_month").drop("last_training_month"), models, COMPANY, TENANT_INPUTS
-    )
+    dated = examples.dropna().join(models.select(*COMPANY, "last_training_month"), COMPANY)
+    held_out = dated.where("renewal_month > last_training_month").drop("last_training_month")
+    scored = with_linear_score(held_out, models, COMPANY, TENANT_INPUTS)
     return scored.selectExpr(*RENEWAL, f"{TENANT_INPUTS.label} AS y_true", "p_pred")
 
 

@@ -84,7 +84,7 @@ def fit_logistic(rows: DataFrame, keys: Sequence[str], design: Design) -> DataFr
         sums = _derivative_sums(rows.join(pending.select(*keys, "coefficients"), keys), keys, design)
         stepped = sums.join(pending, keys).groupBy(*keys).applyInPandas(partial(_full_step, keys, design), schema)
         fits = materialize(stepped.unionByName(fits.where("converged")))
-    raise ArrcastError(f"Logistic regression did not converge in {MAX_STEPS} steps; check the inputs for extreme values.")
+    raise ArrcastError(f"Logistic regression did not converge in {MAX_STEPS} steps; look for extreme inputs.")
 
 
 def _derivative_sums(rows: DataFrame, keys: list[str], design: Design) -> DataFrame:

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from arrcast.functions import array_of, formulas, literal, named, over
+from arrcast.operators.skew import has_hot_key
 from arrcast.sources.scratch import materialize
 
-# Groups up to this many values are sorted whole; larger ones are narrowed down first.
-MAX_SORTED_GROUP = 250_000
-
 # A sketch misplaces a rank by at most 1 / accuracy of the group. The margin leaves room for that
 # and for the two neighbours that are interpolated.
 SKETCH_ACCURACY = 10_000
@@ -19,11 +17,10 @@ SKETCH_MARGIN = 3 / SKETCH_ACCURACY
 def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction: float) -> DataFrame:
     """Per group, `n_values` that are not null and their linearly interpolated `percentile`.
 
-    `rows` is read more than once and should be a stored table.
+    Groups are sorted whole only if none is hot. `rows` is read more than once and should be stored.
     """
     values = rows.selectExpr(*keys, f"{value} AS value", f"bigint({value} IS NOT NULL) AS copies")
-    large_groups = values.groupBy(*keys).count().where(f"count > {MAX_SORTED_GROUP}")
-    if not large_groups.isEmpty():
+    if has_hot_key(rows, keys):
         values = _narrowed(values, keys, fraction)
 
     placed = values.withColumns(
@@ -53,7 +50,6 @@ def _narrowed(values: DataFrame, keys: Sequence[str], fraction: float) -> DataFr
         *named(size="count(value)", bracket=f"percentile_approx(value, {edges}, {SKETCH_ACCURACY})")
     )
     brackets = materialize(sketches.where(f"size > {SKETCH_ACCURACY}").select(*keys, "bracket"))
-    moved = values.join(brackets, list(keys), "left").withColumns(
-        formulas(value="CASE WHEN value < bracket[0] THEN bracket[0] WHEN value > bracket[1] THEN bracket[1] ELSE value END")
-    )
+    inside = "CASE WHEN value < bracket[0] THEN bracket[0] WHEN value > bracket[1] THEN bracket[1] ELSE value END"
+    moved = values.join(brackets, list(keys), "left").withColumns(formulas(value=inside))
     return moved.groupBy(*keys, "value").agg(*named(copies="sum(copies)"))

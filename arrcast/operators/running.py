@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrcast.functions import formulas, named, over
+from arrcast.operators.skew import has_hot_key
 from arrcast.sources.scratch import materialize
 
 
 def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **summands: str) -> DataFrame:
     """Add, for each summand, its sum over the group's rows up to and including this one.
 
-    A plain window would sort each group in a single task. Here the rows are cut into sorted slices
-    of even size; each slice is summed on its own and starts from what the slices before it carry
-    over. `order` lists ascending expressions that tell all rows of a group apart, and the keys are
-    not null.
+    `order` lists ascending expressions that tell all rows of a group apart. The keys are not null.
+    """
+    rows = materialize(rows)
+    if has_hot_key(rows, keys):
+        return _totals_by_slice(rows, keys, order, summands)
+    so_far = over(keys, ", ".join(order), "UNBOUNDED PRECEDING")
+    return rows.withColumns(formulas(**{name: f"sum({value}) {so_far}" for name, value in summands.items()}))
+
+
+def _totals_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], summands: dict) -> DataFrame:
+    """Running totals that never bring a group into one task, as a plain window would.
+
+    The rows are cut into sorted slices of even size. Each slice is summed on its own and starts from
+    what the slices before it carry over.
     """
     ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
     # Slice borders come from a sample, so they are stored for both readers below to agree on them.

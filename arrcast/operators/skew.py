@@ -1,4 +1,4 @@
-"""Choosing between one shuffle and several by looking at how rows are spread over keys."""
+"""Choosing how rows travel, by how many they are and how they are spread over keys. No choice changes a result."""
 
 from collections.abc import Sequence
 
@@ -29,3 +29,12 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     shuffles on its own, finer key. The result is the same either way.
     """
     return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows sort and merge, which spills if it must and splits hot keys.
+
+    Tables with a row per customer and month repeat themselves so much that millions of rows fit
+    under the broadcast threshold on disk, though not in memory.
+    """
+    return rows.hint("merge")

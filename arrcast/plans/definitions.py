@@ -23,7 +23,8 @@ def load(*folders: Path) -> dict[str, str]:
 def prerequisites(name: str, known: Mapping[str, str]) -> list[str]:
     """The results that one builds on, each after those it needs itself."""
     _, dated, cutoff = name.partition("_as_of_")
-    direct = [cutoff] if dated else [table for table in re.findall(r"(?:FROM|JOIN) (\w+)", known[name]) if table in known]
+    mentioned = [cutoff] if dated else re.findall(r"(?:FROM|JOIN) (\w+)", known[name])
+    direct = [table for table in mentioned if table in known]
     return list(dict.fromkeys(needed for table in direct for needed in (*prerequisites(table, known), table)))
 
 

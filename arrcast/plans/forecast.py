@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcast.jobs import history
-from arrcast.marts import deals, graph, reliability
+from arrcast.marts import deals, graph
 from arrcast.plans.common import marts
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
@@ -92,27 +92,17 @@ def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).executive_summary
 
 
-def _recorded(sources: Sources, runs: int) -> Warehouse:
-    warehouse = Warehouse.temporary(sources.spark)
-    run_dates = history.recent_run_dates(sources)[:runs]
-    concurrently(sources.spark, [partial(history.record_forecast, sources, warehouse, day) for day in run_dates])
-    return warehouse
-
-
 def forecast_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast history after recording how it stood at the start of the last two months with deals."""
-    return history.forecast_history(_recorded(Sources(spark, source_dir), runs=2))
-
-
-def marts_with_drift(spark: SparkSession, source_dir: str, *shared: str) -> tuple[graph.Marts, DataFrame]:
-    """The current marts, and their drift since the start of the last month with deals."""
-    current, warehouse = concurrently(
-        spark,
-        [lambda: marts(spark, source_dir, *graph.FORECAST, *shared), lambda: _recorded(Sources(spark, source_dir), runs=1)],
-    )
-    return current, reliability.forecast_drift(current.scenario_forecast, history.latest_snapshot(warehouse))
+    warehouse = Warehouse.temporary(spark)
+    history.record_recent(Sources(spark, source_dir), warehouse, runs=2)
+    return history.forecast_history(warehouse)
 
 
 def forecast_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How far each forecast cell has moved since the last snapshot."""
-    return marts_with_drift(spark, source_dir)[1]
+    """How far each forecast cell has moved since the start of the last month with deals."""
+    warehouse = Warehouse.temporary(spark)
+    model = marts(spark, source_dir)
+    build = partial(model.store, *graph.FORECAST_INPUTS, published=["scenario_forecast"], warehouse=warehouse)
+    concurrently(spark, [build, partial(history.record_recent, model.sources, warehouse, runs=1)])
+    return history.write_drift(warehouse)

@@ -41,7 +41,8 @@ def fit_renewal_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
     """The logistic model's chance of renewal for the months it was not trained on."""
     features = renewal_features(spark, source_dir)
     split = folds.validation_folds(latest_periods(features, RENEWALS.month, VALIDATION_MONTHS + 1), RENEWALS)
-    return folds.score_folds(features, RENEWALS, split, ["logistic"]).selectExpr(*RENEWAL, "renewed_flag", "p_pred AS p_renew_ml")
+    scored = folds.score_folds(features, RENEWALS, split, ["logistic"])
+    return scored.selectExpr(*RENEWAL, "renewed_flag", "p_pred AS p_renew_ml")
 
 
 def train_renewal_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +73,8 @@ def backtest_deal_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _with_training_sets(spark: SparkSession, source_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    tenant_models.export_training_sets(marts(spark, source_dir, *graph.TENANT_SET_INPUTS).tenant_training_sets, warehouse)
+    model = marts(spark, source_dir, *graph.TENANT_SET_INPUTS)
+    tenant_models.export_training_sets(model.tenant_training_sets, warehouse)
     return warehouse
 
 
@@ -88,7 +90,8 @@ def train_tenant_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tenant_calibration_bins(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted against observed renewal rates of each company's own model, before calibration."""
-    return tenant_models.train_tenant_models(_with_training_sets(spark, source_dir)).selectExpr(*COMPANY, "inline(calibration)")
+    results = tenant_models.train_tenant_models(_with_training_sets(spark, source_dir))
+    return results.selectExpr(*COMPANY, "inline(calibration)")
 
 
 def calibrate_tenant_models(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,9 +23,8 @@ def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts that have business rules, and count the rows that break each rule."""
     warehouse = Warehouse.temporary(spark)
     shared = (*graph.COVERAGE_INPUTS, *graph.WATCHLIST_INPUTS, *graph.FEATURE_INPUTS)
-    marts(spark, source_dir).store(*shared, published=TESTED_TABLES, warehouse=warehouse)
-    rules, _ = checks.audit_warehouse(warehouse, TESTED_TABLES)
-    return rules
+    marts(spark, source_dir).store(*shared, published=["staged_customers", *TESTED_TABLES], warehouse=warehouse)
+    return checks.audit_warehouse(warehouse, TESTED_TABLES).rules
 
 
 def warehouse_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,9 +32,15 @@ def warehouse_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.audit_keys(build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark)).read)
 
 
+def warehouse_column_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build every table, and count the bad values in each column that the model derives."""
+    return checks.audit_columns(build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark)).read)
+
+
 def check_dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the marts behind the dashboards hold anything."""
-    return checks.check_dashboard_data(spark, marts(spark, source_dir, *graph.CONFIDENCE_INPUTS, *graph.WATERFALL_INPUTS).read)
+    model = marts(spark, source_dir, *graph.CONFIDENCE_INPUTS, *graph.WATERFALL_INPUTS)
+    return checks.check_dashboard_data(spark, model.read)
 
 
 def export_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +50,8 @@ def export_artifacts(spark: SparkSession, source_dir: str) -> DataFrame:
     model = marts(spark, source_dir).store(
         *shared, published=["executive_summary", "arr_waterfall", "churn_watchlist"], warehouse=warehouse
     )
-    scores = warehouse.replace("backtest_results", baselines.baseline_scores(model.renewal_features, model.deal_features))
+    predicted = baselines.baseline_scores(model.renewal_features, model.deal_features)
+    scores = warehouse.replace("backtest_results", predicted)
     concurrently(
         spark,
         [
@@ -69,4 +75,5 @@ def run_full_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_report_pack(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run everything from validation to the report, going on past failed data checks; one row per step."""
-    return runs.publish_report_pack(Sources(spark, source_dir), Warehouse.temporary(spark), scratch_folder(spark), warn_only=True)
+    sources, warehouse = Sources(spark, source_dir), Warehouse.temporary(spark)
+    return runs.publish_report_pack(sources, warehouse, scratch_folder(spark), warn_only=True)

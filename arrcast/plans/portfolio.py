@@ -1,13 +1,17 @@
 """Views across all companies, for dashboards and the management report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast.jobs import history, publishing
 from arrcast.marts import graph, risk
 from arrcast.plans.common import marts
-from arrcast.plans.forecast import forecast_drift, marts_with_drift
+from arrcast.plans.forecast import forecast_drift
 from arrcast.serving import portfolio, report
 from arrcast.session import concurrently
 from arrcast.sources.scratch import materialize
+from arrcast.sources.warehouse import Warehouse
 
 KPI_INPUTS = (*graph.CONFIDENCE_INPUTS, *graph.COVERAGE_INPUTS)
 
@@ -20,11 +24,6 @@ def _waterfall(model: graph.Marts) -> DataFrame:
     return portfolio.portfolio_waterfall(model.arr_waterfall, model.reconciliation_checks)
 
 
-def _churn_risks(model: graph.Marts) -> DataFrame:
-    most_urgent = risk.watchlist_head(model.customers_at_risk, portfolio.LISTED_RISKS)
-    return portfolio.portfolio_churn_risks(most_urgent, model.staged_customers)
-
-
 def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline figures of every month and scenario."""
     return _kpis(marts(spark, source_dir, *KPI_INPUTS))
@@ -53,7 +52,9 @@ def portfolio_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def portfolio_churn_risks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty most urgent churn risks of every month and segment filter."""
-    return _churn_risks(marts(spark, source_dir, *graph.WATCHLIST_INPUTS))
+    model = marts(spark, source_dir, *graph.WATCHLIST_INPUTS)
+    most_urgent = risk.watchlist_head(model.customers_at_risk, portfolio.LISTED_RISKS)
+    return portfolio.portfolio_churn_risks(most_urgent, model.staged_customers)
 
 
 def portfolio_top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -77,17 +78,22 @@ def portfolio_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The facts and recommended actions of the management report, for every month it could cover."""
-    model, drift = marts_with_drift(spark, source_dir, *KPI_INPUTS, *graph.WATCHLIST_INPUTS)
-    sections = concurrently(
+    """Write the management report, and return its facts and actions for every month it could cover."""
+    warehouse = Warehouse.temporary(spark)
+    model = marts(spark, source_dir)
+    build = partial(model.store, *KPI_INPUTS, *graph.WATCHLIST_INPUTS, published=report.MARTS, warehouse=warehouse)
+    concurrently(spark, [build, partial(history.record_recent, model.sources, warehouse, runs=1)])
+    drift = history.write_drift(warehouse)
+    *sections, _ = concurrently(
         spark,
         [
-            lambda: materialize(portfolio.forecast_timeseries(model.scenario_forecast)),
+            lambda: materialize(portfolio.forecast_timeseries(model.forecast_intervals)),
             lambda: materialize(_kpis(model)),
             lambda: materialize(_waterfall(model)),
             lambda: materialize(portfolio.portfolio_coverage(model.forecast_coverage)),
-            lambda: materialize(_churn_risks(model)),
+            lambda: materialize(portfolio.portfolio_churn_risks(model.churn_watchlist, model.staged_customers)),
             lambda: materialize(portfolio.portfolio_drift(drift)),
+            lambda: publishing.write_report(warehouse, warehouse.path("report.md")),
         ],
     )
     return report.report_facts(*sections)

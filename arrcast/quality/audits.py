@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrcast.functions import formulas, named
+from arrcast.marts.forecast import COMPONENTS
 from arrcast.marts.movements import BALANCE_TOLERANCE, TOP_MOVERS
 from arrcast.quality.rules import (
     accepted_range,
+    accepted_values,
     any_broken,
     count_failures,
+    count_violations,
     is_true,
     key_counts,
+    missing_parents,
     non_negative,
     not_null,
     probability,
+    rules_for,
 )
-from arrcast.vocabulary import SCENARIOS, SEGMENT_MONTH
+from arrcast.vocabulary import CUSTOMER, PRODUCT_FAMILIES, SCENARIOS, SEGMENT_GROUPS, SEGMENT_MONTH, SLOPES
 
 Tables = Callable[[str], DataFrame]
 
@@ -47,13 +52,55 @@ ROW_TESTS = {
     "forecast_coverage": {
         "coverage": _negative("new_biz_coverage_ratio", "renewal_coverage_ratio", "concentration_ratio_top5")
     },
-    "reconciliation_checks": {"arr_balance": is_true("arr_ok").broken, "forecast_balance": is_true("forecast_ok").broken},
+    "reconciliation_checks": {
+        "arr_balance": is_true("arr_ok").broken,
+        "forecast_balance": is_true("forecast_ok").broken,
+    },
     "renewal_forecast": {"p_renew": probability("p_renew").broken},
     "top_arr_movers": {"mover_rank": accepted_range("mover_rank", 1, TOP_MOVERS).broken},
 }
 
 TESTED_TABLES = (*ROW_TESTS, "renewal_features", "line_months")
 
+# What the model promises of the columns it derives, in whichever table they appear. Bad source
+# values cannot break these; `integrity.VALUE_RULES` covers those.
+NEVER_NULL = (
+    "mrr",
+    "arr_delta",
+    "bookings_arr",
+    "recognized_arr",
+    "current_arr",
+    "starting_arr",
+    "ending_arr",
+    "mrr_pre_renewal",
+    "forecast_mrr_total",
+    "total_forecast_mrr",
+    "actual_mrr",
+    "forecast_lower",
+    "forecast_upper",
+    "confidence_score",
+    "p_close",
+    "risk_reason",
+)
+COLUMN_RULES = (
+    *map(not_null, NEVER_NULL),
+    *map(probability, ("p_close", "p_renew", "health_raw", "survival_rate_logo")),
+    *map(non_negative, ("new_arr", "expansion_arr", "contraction_arr", "churn_arr")),
+    *map(non_negative, ("forecast_lower", "confidence_score", "months_to_renewal", "deal_age_months")),
+    accepted_range("health_score", 1, 10),
+    accepted_values("scenario", SCENARIOS),
+    accepted_values("segment_group", SEGMENT_GROUPS),
+    accepted_values("product_family", PRODUCT_FAMILIES),
+    accepted_values("slope_bucket", SLOPES),
+    accepted_values("bridge_category", ("NEW", "EXPANSION", "CONTRACTION", "CHURN", "FLAT")),
+    accepted_values("top_driver", (*COMPONENTS, "residual")),
+    accepted_values("renewed_flag", (0, 1)),
+    accepted_values("closed_won_flag", (0, 1)),
+)
+
+# Tables that may name only customers of the customer dimension.
+KNOWN_CUSTOMERS_ONLY = ("customer_bookings", "renewal_forecast", "top_arr_movers", "churn_watchlist")
+
 
 def _scenario_gaps(cells: DataFrame, test_name: str) -> DataFrame:
     groups = cells.groupBy(*SEGMENT_MONTH).agg(*named(cells="count(*)", scenarios="count(DISTINCT scenario)"))
@@ -85,9 +132,22 @@ def key_test(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def column_tests(table: Tables, name: str) -> list[DataFrame]:
+    """Tables of `column_name`, `rule` and `failures` that together cover one table's columns."""
+    rows = table(name)
+    applicable = rules_for(rows, COLUMN_RULES)
+    tests = [count_violations(rows, applicable)] if applicable else []
+    if name in KNOWN_CUSTOMERS_ONLY:
+        orphans = missing_parents(rows, table("staged_customers"), CUSTOMER)
+        counted = named(column_name="'customer_id'", rule="'orphan'", failures="coalesce(sum(row_count), 0)")
+        tests.append(orphans.agg(*counted))
+    return tests
+
+
 def _waterfall_months(table: Tables) -> DataFrame:
     months = table("arr_waterfall").where("scenario = 'base'").groupBy("month")
-    return months.agg(*named(opening="sum(starting_arr)", closing="sum(ending_arr)")).where("opening > 0 OR closing > 0")
+    totals = months.agg(*named(opening="sum(starting_arr)", closing="sum(ending_arr)"))
+    return totals.where("opening > 0 OR closing > 0")
 
 
 def _smoke_test(rows: DataFrame, n: str, amount: str, passed: str, **more: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from arrcast.functions import formulas, literal, named
+from arrcast.functions import as_rows, formulas, literal, named
 from arrcast.marts.staging import segment_group
-from arrcast.operators.reshape import labelled
+from arrcast.operators.reshape import labelled, stack
 from arrcast.operators.skew import colocated
 from arrcast.quality.rules import (
     accepted_range,
@@ -17,9 +17,12 @@ from arrcast.quality.rules import (
     non_negative,
     not_before,
     not_null,
+    probability,
+    repeated_keys,
+    rules_for,
 )
 from arrcast.sources.deliveries import Sources
-from arrcast.sources.schemas import SOURCE_KEYS
+from arrcast.sources.schemas import SETTINGS_KEYS, SOURCE_KEYS
 from arrcast.vocabulary import (
     BILLING_FREQUENCIES,
     COMPANY,
@@ -27,6 +30,8 @@ from arrcast.vocabulary import (
     DEAL_TYPES,
     FEATURES,
     PRODUCT,
+    SCENARIOS,
+    SEGMENT_GROUPS,
     SEGMENTS,
     STAGES,
     STATUSES,
@@ -64,6 +69,14 @@ VALUE_RULES = (
     not_before("contract_end_date", "contract_start_date"),
 )
 
+SETTINGS_RULES = (
+    accepted_values("scenario", SCENARIOS),
+    accepted_values("segment", SEGMENTS),
+    accepted_values("segment_group", SEGMENT_GROUPS),
+    accepted_values("stage", STAGES),
+    *map(probability, ("renewal_baseline_p", "p_base", "p_upside", "p_downside", "default_crm_if_null")),
+)
+
 
 def _redelivered_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     values = [column for column in rows.columns if column not in (*key, "loaded_at")]
@@ -99,10 +112,8 @@ def duplicate_keys(sources: Sources) -> DataFrame:
 
 def value_violations(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Missing, unknown and out-of-range values per table, column and company."""
-    counts = {
-        name: count_violations(rows, [rule for rule in VALUE_RULES if rule.column in rows.columns], COMPANY)
-        for name, rows in staged.items()
-    }
+    applicable = {name: rules_for(rows, VALUE_RULES) for name, rows in staged.items()}
+    counts = {name: count_violations(staged[name], rules, COMPANY) for name, rules in applicable.items() if rules}
     failing = labelled("table_name", counts).where("failures > 0")
     return failing.select("table_name", "column_name", "rule", *COMPANY, "failures")
 
@@ -144,6 +155,19 @@ def config_gaps(customers: DataFrame, deals: DataFrame, sources: Sources) -> Dat
     return labelled("config_table", gaps)
 
 
+def settings_violations(sources: Sources) -> DataFrame:
+    """Missing, unknown and out-of-range settings, and repeated keys, which would multiply a forecast's rows."""
+
+    def violations(rows: DataFrame, key: list[str]) -> DataFrame:
+        required = [not_null(column) for column in rows.columns if column != "description"]
+        repeats = named(column_name=literal(", ".join(key)), rule="'repeated'", failures="count(*)")
+        values = count_violations(rows, required + rules_for(rows, SETTINGS_RULES))
+        return stack([values, repeated_keys(rows, key).agg(*repeats)])
+
+    counts = {table: violations(sources[table], key) for table, key in SETTINGS_KEYS.items()}
+    return labelled("table_name", counts).where("failures > 0")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and, for text, characters. A fingerprint of a load."""
     measures, results = {"row_count": "count(*)"}, []
@@ -152,7 +176,6 @@ def column_profile(rows: DataFrame) -> DataFrame:
         measures[f"nulls_{i}"] = f"count_if({field.name} IS NULL)"
         measures[f"values_{i}"] = f"count(DISTINCT {field.name})"
         measures[f"chars_{i}"] = f"coalesce(sum(length({field.name})), 0)" if is_text else "bigint(NULL)"
-        results.append(f"{literal(field.name)}, row_count, nulls_{i}, values_{i}, chars_{i}")
-    return rows.agg(*named(**measures)).selectExpr(
-        f"stack({len(results)}, {', '.join(results)}) AS (column_name, row_count, null_count, distinct_count, total_chars)"
-    )
+        results.append((literal(field.name), "row_count", f"nulls_{i}", f"values_{i}", f"chars_{i}"))
+    profile = as_rows(results, "column_name", "row_count", "null_count", "distinct_count", "total_chars")
+    return rows.agg(*named(**measures)).selectExpr(profile)

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import is_in, literal, named
+from arrcast.functions import as_rows, is_in, literal, named
 
 
 class Rule(NamedTuple):
@@ -44,6 +44,11 @@ def is_true(column: str) -> Rule:
     return Rule(column, "false", f"NOT {column}")
 
 
+def rules_for(rows: DataFrame, rules: Iterable[Rule]) -> list[Rule]:
+    """Those of the rules whose column the table has."""
+    return [rule for rule in rules if rule.column in rows.columns]
+
+
 def any_broken(*rules: Rule) -> str:
     """The condition that a row breaks at least one of the rules."""
     return " OR ".join(f"({rule.broken})" for rule in rules)
@@ -57,8 +62,8 @@ def violating_rows(rows: DataFrame, *rules: Rule) -> DataFrame:
 def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """The `failures` of each `column_name` and `rule`, counted in a single pass."""
     counts = rows.groupBy(*by).agg(*named(**{f"rule_{i}": f"count_if({rule.broken})" for i, rule in enumerate(rules)}))
-    results = ", ".join(f"{literal(rule.column)}, {literal(rule.kind)}, rule_{i}" for i, rule in enumerate(rules))
-    return counts.selectExpr(*by, f"stack({len(rules)}, {results}) AS (column_name, rule, failures)")
+    results = [(literal(rule.column), literal(rule.kind), f"rule_{i}") for i, rule in enumerate(rules)]
+    return counts.selectExpr(*by, as_rows(results, "column_name", "rule", "failures"))
 
 
 def count_failures(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime, time, timezone
+from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arrcast.errors import InvalidInputError, MissingTableError
 from arrcast.session import concurrently
 from arrcast.sources import files
-from arrcast.sources.csv_format import READ_OPTIONS, read_csv
+from arrcast.sources.csv_format import READ_OPTIONS
 from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS
 
 FILE_FORMATS = ("parquet", "csv")
@@ -20,16 +20,22 @@ FILE_FORMATS = ("parquet", "csv")
 
 def loaded_before(day: date) -> Column:
     """Whether a row was delivered before 00:00 UTC on the given day."""
-    return F.col("loaded_at") < datetime.combine(day, time.min, timezone.utc)
+    return F.col("loaded_at") < datetime.combine(day, time.min, UTC)
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw tables in one folder, read with their declared schemas: `sources["customers"]`."""
+    """The raw tables in one folder, read with their declared schemas: `sources["customers"]`.
+
+    With `text_ids` customer ids are text rather than numbers. With `undated` the files have no
+    `loaded_at` column, as in a one-off export, and each row takes the time its file was written.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
+    text_ids: bool = False
+    undated: bool = False
     cutoff: date | None = None
     company: str | None = None
 
@@ -44,12 +50,12 @@ class Sources:
     def path(self, table: str) -> str:
         return files.child(self.folder, f"{table}.{self.file_format}")
 
-    def has(self, table: str) -> bool:
-        return files.exists(self.spark, self.path(table))
+    def schema(self, table: str) -> str:
+        return SCHEMAS[table].replace("customer_id bigint", "customer_id string") if self.text_ids else SCHEMAS[table]
 
     def require(self, tables: Iterable[str] = REQUIRED_TABLES) -> None:
         """Name every missing table at once, before any work is done."""
-        missing = [f"{table}.{self.file_format}" for table in tables if not self.has(table)]
+        missing = [f"{table}.{self.file_format}" for table in tables if not files.exists(self.spark, self.path(table))]
         if missing:
             raise MissingTableError(f"Sources are missing from {self.folder}: {', '.join(missing)}")
 
@@ -59,32 +65,38 @@ class Sources:
         if self.file_format == "parquet":
             concurrently(self.spark, [partial(self._verify_columns, table) for table in tables])
 
-    def _verify_columns(self, table: str) -> None:
-        try:
-            found = self.spark.read.parquet(self.path(table)).columns
-        except AnalysisException as error:
-            raise InvalidInputError(f"{self.path(table)} holds no readable Parquet files.") from error
-        missing = [column for column in self[table].columns if column not in map(str.lower, found)]
-        if missing:
-            raise InvalidInputError(f"{self.path(table)} lacks the columns {', '.join(missing)}.")
-
     def __getitem__(self, table: str) -> DataFrame:
+        return self._load(self.spark.read, table, self.path(table))
+
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """The table as a stream of the files that arrive in its folder."""
+        # Spark streams only from folders, unless the path is a pattern; braces make it one.
+        pattern = files.child(self.folder, f"{{{table}.{self.file_format}}}")
+        return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), table, pattern)
+
+    def _file_schema(self, table: str) -> str:
+        columns = [column.strip() for column in self.schema(table).split(",")]
+        return ", ".join(column for column in columns if not (self.undated and column.startswith("loaded_at")))
+
+    def _load(self, reader, table: str, path: str) -> DataFrame:
         self.require([table])
-        if self.file_format == "csv":
-            rows = read_csv(self.spark, self.path(table), SCHEMAS[table])
-        else:
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-        if self.cutoff and "loaded_at" in rows.columns:
+        options = READ_OPTIONS if self.file_format == "csv" else {}
+        rows = reader.load(path, self.file_format, self._file_schema(table), **options)
+        has_history = "loaded_at" in SCHEMAS[table]
+        if has_history and self.undated:
+            rows = rows.withColumn("loaded_at", F.col("_metadata.file_modification_time"))
+        if has_history and self.cutoff:
             rows = rows.where(loaded_before(self.cutoff))
-        if self.company is not None and "company_id" in rows.columns:
+        if self.company is not None and "company_id" in SCHEMAS[table]:
             rows = rows.where(F.col("company_id") == self.company)
         return rows
 
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of the files that arrive in its folder."""
-        self.require([table])
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-        if self.file_format == "csv":
-            reader = reader.options(**READ_OPTIONS)
-        # Spark streams only from folders, unless the path is a pattern; braces make it one.
-        return reader.format(self.file_format).load(files.child(self.folder, f"{{{table}.{self.file_format}}}"))
+    def _verify_columns(self, table: str) -> None:
+        try:
+            found = {column.lower() for column in self.spark.read.parquet(self.path(table)).columns}
+        except AnalysisException as error:
+            raise InvalidInputError(f"{self.path(table)} holds no readable Parquet files.") from error
+        declared = [column.split()[0] for column in self._file_schema(table).split(",")]
+        missing = [column for column in declared if column not in found]
+        if missing:
+            raise InvalidInputError(f"{self.path(table)} lacks the columns {', '.join(missing)}.")

@@ -49,12 +49,12 @@ SOURCE_KEYS = {
     "usage_monthly": ["company_id", "month", "customer_id", "feature_key"],
 }
 
-SETTINGS_TABLES = (
-    "segment_config",
-    "stage_probability_config",
-    "slippage_config",
-    "health_weights_config",
-    "scenario_config",
-)
+SETTINGS_KEYS = {
+    "segment_config": ["company_id", "segment"],
+    "stage_probability_config": ["company_id", "segment", "stage"],
+    "slippage_config": ["company_id", "segment_group", "stage"],
+    "health_weights_config": ["company_id", "segment_group"],
+    "scenario_config": ["scenario"],
+}
 
-REQUIRED_TABLES = (*SOURCE_KEYS, *SETTINGS_TABLES)
+REQUIRED_TABLES = (*SOURCE_KEYS, *SETTINGS_KEYS)

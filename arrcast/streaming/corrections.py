@@ -18,7 +18,6 @@ from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.keyed_table import keyed_table
-from arrcast.sources.schemas import SCHEMAS
 from arrcast.sources.scratch import materialized
 from arrcast.sources.source_state import SourceState
 from arrcast.sources.warehouse import Warehouse, no_rows
@@ -42,9 +41,9 @@ class PerEntityView:
     prune: Callable[[DataFrame], DataFrame] | None = None
 
     def live(self, sources: Sources, warehouse: Warehouse, files_per_batch: int) -> LiveTable:
-        spark = warehouse.spark
-        state = SourceState(warehouse, self.name, self.source, self.prune)
-        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, SCHEMAS[self.source])).schema)
+        spark, schema = warehouse.spark, sources.schema(self.source)
+        state = SourceState(warehouse, self.name, self.source, schema, self.prune)
+        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, schema)).schema)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id == 0:

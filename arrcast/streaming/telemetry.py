@@ -31,4 +31,5 @@ def live_usage_rollup(sources: Sources, warehouse: Warehouse, files_per_batch: i
     )
     name = "live_usage_rollup"
     table = keyed_table(warehouse, name, FEATURE_MONTH, totals.schema)
-    return LiveTable(table, batch_writer(totals, warehouse, name, lambda changed, batch_id: table.write(batch_id, changed)))
+    writer = batch_writer(totals, warehouse, name, lambda changed, batch_id: table.write(batch_id, changed))
+    return LiveTable(table, writer)

@@ -19,6 +19,7 @@ SERIES = ["company_id", "segment", "scenario"]
 SCENARIOS = ("base", "upside", "downside")
 SEGMENTS = ("enterprise", "large", "medium", "smb")
 BIG_SEGMENTS = ("enterprise", "large")
+SEGMENT_GROUPS = ("enterprise_large", "mid_smb")
 PRODUCT_FAMILIES = ("a", "b", "c", "d")
 BILLING_FREQUENCIES = ("monthly", "annual")
 STATUSES = ("active", "non_renewing", "cancelled")

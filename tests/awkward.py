@@ -80,7 +80,11 @@ def write_awkward_sources(folder: Path, seed: int = 0) -> str:
     configured = ["acme", "007", "Ünï/co=de", "default"]
     groups = ["enterprise_large", "mid_smb"]
     events = [event(number) for number in range(300)]
-    open_ended = {"contract_id": "forever", "contract_start_date": day("2020-07-01"), "contract_end_date": day("2099-12-31")}
+    open_ended = {
+        "contract_id": "forever",
+        "contract_start_date": day("2020-07-01"),
+        "contract_end_date": day("2099-12-31"),
+    }
     return write_sources(
         folder,
         customers=delivered(
@@ -93,7 +97,9 @@ def write_awkward_sources(folder: Path, seed: int = 0) -> str:
                 "crm_health_input": mostly(chance.randrange(1, 11), None, -4, 85),
             },
         ),
-        products=delivered(16, lambda: {"product_id": pick(["p1", "p2", "P1"]), "product_family": pick([" A ", "b", "Pro", None])}),
+        products=delivered(
+            16, lambda: {"product_id": pick(["p1", "p2", "P1"]), "product_family": pick([" A ", "b", "Pro", None])}
+        ),
         subscription_line_items=[*delivered(700, line), open_ended],
         opportunity_snapshots=delivered(700, snapshot),
         usage_monthly=delivered(2500, usage),

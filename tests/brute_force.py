@@ -16,7 +16,9 @@ def logistic(train: pd.DataFrame, score: pd.DataFrame, inputs: Inputs) -> np.nda
         columns = [np.ones(len(rows))]
         for name in inputs.numeric:
             seen = train[name].astype(float).fillna(0)
-            columns.append((rows[name].astype(float).fillna(0) - seen.mean()) / (seen.std(ddof=0) if seen.nunique() > 1 else 1))
+            columns.append(
+                (rows[name].astype(float).fillna(0) - seen.mean()) / (seen.std(ddof=0) if seen.nunique() > 1 else 1)
+            )
         for name in inputs.categorical:
             levels = sorted(set(train[name].fillna("__null__")))[int(inputs.has_baseline) :]
             columns += [rows[name].fillna("__null__") == level for level in levels]
@@ -38,7 +40,9 @@ def isotonic(scores: pd.Series, labels: pd.Series) -> pd.Series:
     points = labels.groupby(scores).agg(["sum", "count"])
     sums, counts = (np.concatenate([[0], points[column].cumsum()]) for column in ("sum", "count"))
     fitted = [
-        ((sums[None, i + 1 :] - sums[: i + 1, None]) / (counts[None, i + 1 :] - counts[: i + 1, None])).min(axis=1).max()
+        (
+            (sums[None, i + 1 :] - sums[: i + 1, None]) / (counts[None, i + 1 :] - counts[: i + 1, None])
+        ).min(axis=1).max()
         for i in range(len(points))
     ]
     return pd.Series(fitted, index=points.index)

@@ -57,7 +57,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             raise AssertionError(f"{name} differs:\n{got}\n{wanted}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"nulls in {name} differ"
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-6, err_msg=name)
+        np.testing.assert_allclose(
+            actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, atol=1e-6, err_msg=name
+        )
 
 
 def day(text: str) -> date:
@@ -108,7 +110,12 @@ DEFAULTS = {
         "event_ts": instant("2026-01-15"),
         "event_count": 1,
     },
-    "payments_monthly": {"month": day("2024-01"), "customer_id": 1, "amount_collected": 100.0, "amount_invoiced": 100.0},
+    "payments_monthly": {
+        "month": day("2024-01"),
+        "customer_id": 1,
+        "amount_collected": 100.0,
+        "amount_invoiced": 100.0,
+    },
 }
 
 

@@ -6,9 +6,14 @@ from pathlib import Path
 import pytest
 
 from arrcast import cli
+from arrcast.functions import formulas
 from arrcast.jobs import modelling
 from arrcast.jobs.build import TABLE_KEYS
 from arrcast.plans import operations
+from arrcast.serving.dashboard import Dashboard
+from arrcast.sources.csv_format import write_csv
+from arrcast.sources.deliveries import Sources
+from arrcast.sources.schemas import REQUIRED_TABLES
 from arrcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.awkward import write_awkward_sources
@@ -32,7 +37,13 @@ def test_pack_writes_everything(pack):
     warehouse, output = pack
     model_tables = ["validation_metrics", "backtest_metrics", "calibration_bins", "threshold_metrics", "cost_curves"]
     assert all(warehouse.has(name) for name in [*TABLE_KEYS, *model_tables])
-    assert set(values(warehouse.read("key_tests"), "passed")) == {True}
+    for tests in ("key_tests", "column_tests"):
+        assert set(values(warehouse.read(tests), "passed")) == {True}
+    for name in modelling.REPORT_SCHEMAS:
+        assert_same(modelling.model_report(warehouse, name), warehouse.read(name))
+    board = Dashboard(warehouse.reader())
+    everyone = board.latest_backtest("deals").where("segment = 'all' AND model_name = 'boosted'")
+    assert [sum(values(board.latest_calibration("deals", "boosted"), "n_rows"))] == values(everyone, "n_rows")
     assert len(list((output / "extracts").iterdir())) == 7
     assert "Not available" not in (output / "report.md").read_text()
 
@@ -68,7 +79,9 @@ def test_rebuild_uses_the_model_chosen_by_hand_or_the_rules(pack, warehouse, sou
     assert run("set-models --deals boosted", warehouse) == 0
     assert run("build", warehouse, "--sources", source_dir) == 0
     offered = modelling.published_predictions(warehouse).where("source = 'ml_boosted'")
-    assert set(values(warehouse.read("new_business_forecast").where("scenario = 'base'"), "p_close")) <= set(values(offered, "p_ml"))
+    assert set(
+        values(warehouse.read("new_business_forecast").where("scenario = 'base'"), "p_close")
+    ) <= set(values(offered, "p_ml"))
 
     Path(warehouse.path("executive_summary"), "_temporary").mkdir()
     assert run("build --rules-only", warehouse, "--sources", source_dir) == 0
@@ -85,29 +98,68 @@ def test_failed_checks_set_the_exit_status(pack, warehouse, source_dir, tmp_path
 
 
 def test_strict_pack_stops_at_the_first_failed_step(warehouse, source_dir, tmp_path):
-    assert run("pack", warehouse, "--sources", source_dir, "--output", tmp_path / "out") != 0
+    assert run("pack", warehouse, "--sources", source_dir, "--output", tmp_path / "out") == 1
     assert not warehouse.has("scenario_forecast")
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("command", ["gates", "train deals", "backtest renewals", "calibration-reports", "tenant-train", "drift"])
+@pytest.mark.parametrize(
+    "command", ["gates", "train deals", "backtest renewals", "calibration-reports", "tenant-train", "drift"]
+)
 def test_missing_input_is_reported(command, warehouse, caplog):
     assert run(command, warehouse) == 2
     assert "is missing" in caplog.text
 
 
-def test_small_jobs_on_one_customer(warehouse, tmp_path):
-    folder = write_sources(tmp_path / "sources", customers=[{}], subscription_line_items=[{}], usage_events=[{"event_id": 1}])
+def test_small_jobs_on_one_customer(warehouse, tmp_path, capsys):
+    folder = write_sources(
+        tmp_path / "sources", customers=[{}], subscription_line_items=[{}], usage_events=[{"event_id": 1}]
+    )
     assert run("build", warehouse, "--sources", tmp_path / "nowhere") == 2
-    for command in ("merge-actuals", "merge-usage", "stream customer-mrr", "snapshot --run-date 2025-02-01", "tenant-export --company acme"):
+    for command in (
+        "merge-actuals",
+        "merge-usage",
+        "stream customer-mrr",
+        "snapshot --run-date 2025-02-01",
+        "tenant-export --company acme",
+    ):
         assert run(command, warehouse, "--sources", folder) == 0
     assert run("select-champions", warehouse) == 0
     assert values(warehouse.read("restatements"), "change_type") == ["inserted"] * 3
     assert values(warehouse.read("model_selection"), "selection_reason") == ["no_backtest_data_default"] * 2
+    totals = "SELECT sum(mrr), sum(arr) FROM live_customer_mrr JOIN restatements USING (company_id, month)"
+    assert run("sql", warehouse, totals) == 0
+    assert "3600.0" in capsys.readouterr().out
+
+
+def test_build_from_an_undated_csv_export_with_text_ids(spark, warehouse, tmp_path):
+    originals = Sources(spark, write_sources(tmp_path / "parquet", customers=[{}], subscription_line_items=[{}]))
+    for table in REQUIRED_TABLES:
+        rows = originals[table].drop("loaded_at")
+        if "customer_id" in rows.columns:
+            rows = rows.withColumns(formulas(customer_id="concat('C-', customer_id)"))
+        write_csv(rows, str(tmp_path / "csv" / f"{table}.csv"))
+    assert run("build --format csv --text-ids --undated", warehouse, "--sources", tmp_path / "csv") == 0
+    assert values(warehouse.read("customer_bookings"), "customer_id", "bookings_arr") == [("C-1", 1200.0)]
+
+
+def test_inspection_finds_faulty_settings(warehouse, tmp_path):
+    setting = {"segment": "smb", "stage": "Proposal", "p_base": 1.5, "p_upside": 1.0}
+    folder = write_sources(tmp_path / "sources", products=[{}, {}], stage_probability_config=[setting, setting])
+    assert run("inspect", warehouse, "--sources", folder) == 1
+    assert values(warehouse.read("duplicate_keys"), "key_text", "conflicting") == [("p", False)]
+    assert values(warehouse.read("settings_violations"), "rule", "column_name", "failures") == [
+        ("missing", "p_downside", 2),
+        ("range", "p_base", 2),
+        ("repeated", "company_id, segment, stage", 1),
+        ("unknown", "stage", 2),
+    ]
 
 
 def test_release_check_on_awkward_sources(spark, tmp_path):
     gates = operations.model_release_check(spark, write_awkward_sources(tmp_path)).toPandas()
     assert len(gates) == 4
     assert gates.notna().all(axis=None)
-    assert gates["dataset_passed"].equals(gates.groupby("dataset")["model_passed"].transform("any").rename("dataset_passed"))
+    assert gates["dataset_passed"].equals(
+        gates.groupby("dataset")["model_passed"].transform("any").rename("dataset_passed")
+    )

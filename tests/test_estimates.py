@@ -43,7 +43,9 @@ def test_estimated_percentile(spark, folder, wanted):
 
 
 def test_estimated_percentile_of_a_large_company(spark):
-    totals = spark.range(200_003).selectExpr("'acme' AS company_id", "'m' AS month", "double(id * 7919 % 200003) AS usage_per_user")
+    totals = spark.range(200_003).selectExpr(
+        "'acme' AS company_id", "'m' AS month", "double(id * 7919 % 200003) AS usage_per_user"
+    )
     assert health.usage_p90_approx(totals).first().p90_usage_per_user == pytest.approx(180_000, abs=400)
 
 

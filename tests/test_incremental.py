@@ -56,7 +56,9 @@ def stop_at(monkeypatch, table: KeyedTable, after_writing: bool) -> None:
         (corrections.live_usage_alerts, "usage_monthly", "stream_usage_alerts", False),
     ],
 )
-def test_stream_resumes_after_a_stop(warehouse, deliver, folder, monkeypatch, live_table, source, result, after_writing):
+def test_stream_resumes_after_a_stop(
+    warehouse, deliver, folder, monkeypatch, live_table, source, result, after_writing
+):
     for settings in ("stage_probability_config", "scenario_config"):
         deliver(settings, pq.read_table(Path(folder, f"{settings}.parquet")))
     rows = pq.read_table(Path(folder, f"{source}.parquet"))
@@ -110,7 +112,9 @@ def test_merge_moves_revenue_between_segments_and_months(spark, warehouse, monke
 def test_history_ignores_late_rows_and_unfinished_runs(spark, warehouse, tmp_path):
     assert history.latest_snapshot(warehouse).isEmpty()
     correction = {"quantity": 5, "loaded_at": instant("2025-02-01")}
-    sources = Sources(spark, write_sources(tmp_path / "sources", customers=[{}], subscription_line_items=[{}, correction]))
+    sources = Sources(
+        spark, write_sources(tmp_path / "sources", customers=[{}], subscription_line_items=[{}, correction])
+    )
     for run_date in ("2025-02-01", "2025-02-02", "2025-02-01"):
         history.record_forecast(sources, warehouse, day(run_date))
     Path(warehouse.path(history.HISTORY), "run_date=2025-03-01", "_temporary").mkdir(parents=True)

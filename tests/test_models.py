@@ -82,7 +82,9 @@ def test_backtests_learn_from_earlier_months(spark, source_dir, expected, query,
 
 
 def test_trees_find_an_interaction_without_seeing_later_labels(warehouse):
-    rows = made_up_deals(2, 1500, lambda rows: np.where((rows["stage"] == "proposal") == (rows["deal_age_months"] < 4), 0.9, 0.1))
+    rows = made_up_deals(
+        2, 1500, lambda rows: np.where((rows["stage"] == "proposal") == (rows["deal_age_months"] < 4), 0.9, 0.1)
+    )
 
     def backtest(features: pd.DataFrame) -> pd.DataFrame:
         store_deals(warehouse, features)
@@ -109,7 +111,10 @@ def test_trees_are_no_worse_than_a_very_rare_rate(warehouse):
 
 def test_a_single_label_is_predicted_as_it_is(warehouse):
     store_deals(warehouse, made_up_deals(2, 5, lambda rows: 1))
-    assert set(values(modelling.train_models(warehouse, DEALS), "model_name", "p_ml")) == {("logistic", 1.0), ("boosted", 1.0)}
+    assert set(values(modelling.train_models(warehouse, DEALS), "model_name", "p_ml")) == {
+        ("logistic", 1.0),
+        ("boosted", 1.0),
+    }
     assert values(warehouse.read("validation_metrics"), "model_name", "n_rows", "auc", "accuracy") == [
         ("boosted", 10, 0.0, 1.0),
         ("logistic", 10, 0.0, 1.0),
@@ -126,7 +131,9 @@ def test_empty_features_cannot_be_trained_on_and_have_no_backtest(warehouse):
 
 def test_splits_with_too_few_months():
     april, march, february, january = (day(f"2024-0{month}") for month in (4, 3, 2, 1))
-    assert folds.validation_folds([april, march, february, january], DEALS) == [folds.Fold("validation", february, february)]
+    assert folds.validation_folds([april, march, february, january], DEALS) == [
+        folds.Fold("validation", february, february)
+    ]
     assert folds.validation_folds([april, march, february], RENEWALS) == [folds.Fold("validation", april, april)]
     assert folds.validation_folds([april, march, february], DEALS) == [folds.Fold("validation", date.max, february)]
     assert folds.validation_folds([april], RENEWALS) == folds.validation_folds([], DEALS) == []
@@ -148,7 +155,9 @@ def test_ties_count_half_and_lone_segments_are_left_out(spark):
 def test_edges_belong_to_the_bin_and_threshold_above(spark):
     rows = scores(spark, *(("smb", 1, p) for p in (-0.2, 0.1, 0.3, 0.7, 1.0)))
     assert values(evaluation.calibration_bins(rows), "bin_id") == [1, 2, 4, 8, 10]
-    assert values(evaluation.threshold_costs(rows).where("threshold_pct = 30"), "tp", "fn", "expected_cost") == [(3, 2, 10.0)]
+    assert values(
+        evaluation.threshold_costs(rows).where("threshold_pct = 30"), "tp", "fn", "expected_cost"
+    ) == [(3, 2, 10.0)]
 
 
 def test_reports_need_backtests(warehouse):
@@ -168,14 +177,24 @@ def test_reports_need_backtests(warehouse):
     ],
 )
 def test_champion(spark, losses, choice):
-    metrics = few_rows(spark, [("deals", name, day("2024-01"), "all", 0.0, loss) for name, loss in losses.items()], METRICS)
-    assert values(selection.select_champion(metrics).where("dataset = 'deals'"), "preferred_model", "selection_reason") == [choice]
+    metrics = few_rows(
+        spark, [("deals", name, day("2024-01"), "all", 0.0, loss) for name, loss in losses.items()], METRICS
+    )
+    assert values(
+        selection.select_champion(metrics).where("dataset = 'deals'"), "preferred_model", "selection_reason"
+    ) == [choice]
 
 
 def test_one_failing_model_is_only_a_warning(spark, warehouse, caplog):
-    rows = [("deals", "logistic", day("2024-01"), "all", 0.30, 0.80), ("deals", "boosted", day("2024-01"), "all", 0.31, 0.1)]
+    rows = [
+        ("deals", "logistic", day("2024-01"), "all", 0.30, 0.80),
+        ("deals", "boosted", day("2024-01"), "all", 0.31, 0.1),
+    ]
     warehouse.replace("backtest_metrics", few_rows(spark, rows, METRICS))
-    assert values(modelling.check_quality_gates(warehouse), "model_passed", "dataset_passed") == [(False, True), (True, True)]
+    assert values(modelling.check_quality_gates(warehouse), "model_passed", "dataset_passed") == [
+        (False, True),
+        (True, True),
+    ]
     assert [record.levelname for record in caplog.records if "boosted" in record.getMessage()] == ["WARNING"]
 
 

@@ -8,7 +8,7 @@ import pytest
 from arrcast.models.datasets import Inputs
 from arrcast.models.evaluation import score_counts
 from arrcast.models.linear import fit_linear, with_linear_score
-from arrcast.operators import logistic, percentiles
+from arrcast.operators import logistic, percentiles, running
 from arrcast.operators.isotonic import fit_isotonic, with_isotonic
 from arrcast.operators.ranking import in_latest_periods, top_totals
 from arrcast.operators.reshape import MAX_AXIS_LENGTH, along
@@ -30,6 +30,12 @@ def chance():
     return np.random.default_rng(1)
 
 
+@pytest.fixture(params=[False, True], ids=["even", "hot"])
+def either_plan(request, monkeypatch):
+    for operator in (percentiles, running):
+        monkeypatch.setattr(operator, "has_hot_key", lambda rows, keys: request.param)
+
+
 def groups(chance, size):
     return chance.choice(["a", "hot", "z"], size, p=[0.05, 0.8, 0.15])
 
@@ -38,26 +44,29 @@ def table(spark, frame):
     return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
 
 
-def test_running_totals_carry_across_slices(spark, chance):
+def test_running_totals_carry_across_slices(spark, chance, either_plan):
     rows = pd.DataFrame({"g": groups(chance, 900), "at": chance.permutation(900), "x": chance.integers(-5, 9, 900)})
-    found = with_running_totals(table(spark, rows), ["g"], ["-at"], so_far="x").toPandas().sort_values("at", ascending=False)
+    found = with_running_totals(
+        table(spark, rows), ["g"], ["-at"], so_far="x"
+    ).toPandas().sort_values("at", ascending=False)
     assert found["so_far"].tolist() == rows.sort_values("at", ascending=False).groupby("g")["x"].cumsum().tolist()
 
 
-def test_rank_follows_several_columns_with_nulls(spark):
-    rows = few_rows(spark, [("g", None, 1), ("g", 2, 3), ("g", 2, 2), ("g", 1, 4), ("h", None, 5)], "g string, x int, id int")
+def test_rank_follows_several_columns_with_nulls(spark, either_plan):
+    rows = few_rows(
+        spark, [("g", None, 1), ("g", 2, 3), ("g", 2, 2), ("g", 1, 4), ("h", None, 5)], "g string, x int, id int"
+    )
     ranked = with_rank(rows, ["g"], ["x IS NULL", "x", "id"], "place")
     assert values(ranked, "g", "place", "id") == [("g", 1, 4), ("g", 2, 2), ("g", 3, 3), ("g", 4, 1), ("h", 1, 5)]
 
 
-@pytest.mark.parametrize("sorted_whole", [10**9, 20_000], ids=["sorted", "narrowed"])
 @pytest.mark.parametrize("fraction", [0.0, 0.9, 1.0])
-def test_percentile_is_exact(spark, monkeypatch, sorted_whole, fraction):
-    monkeypatch.setattr(percentiles, "MAX_SORTED_GROUP", sorted_whole)
+def test_percentile_is_exact(spark, either_plan, fraction):
     rows = spark.range(120_000, numPartitions=7).selectExpr(
         """CASE WHEN id < 1 THEN 'single' WHEN id < 8 THEN 'few' WHEN id < 20 THEN 'nulls'
             WHEN id < 10100 THEN 'barely sketched' WHEN id < 40000 THEN 'ties' ELSE 'spread' END AS g""",
-        "CASE WHEN g = 'nulls' OR id % 999 = 5 THEN NULL WHEN g = 'ties' THEN double(id % 10 = 0) ELSE tan(id) END AS x",
+        """CASE WHEN g = 'nulls' OR id % 999 = 5 THEN NULL
+            WHEN g = 'ties' THEN double(id % 10 = 0) ELSE tan(id) END AS x""",
     )
     found = percentiles.exact_percentile(rows, ["g"], "x", fraction).toPandas().set_index("g").sort_index()
     by_group = rows.toPandas().groupby("g")["x"]
@@ -73,12 +82,19 @@ def test_top_totals(spark, chance):
 
 def test_latest_periods_are_distinct_and_per_group(spark):
     rows = few_rows(spark, [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("b", 1)], "g string, period int")
-    assert values(in_latest_periods(rows, "period", 2, ["g"]), "g", "period") == [("a", 2), ("a", 3), ("a", 3), ("b", 1)]
+    assert values(in_latest_periods(rows, "period", 2, ["g"]), "g", "period") == [
+        ("a", 2),
+        ("a", 3),
+        ("a", 3),
+        ("b", 1),
+    ]
 
 
 def test_isotonic_fit_is_optimal_however_it_is_sliced(spark, chance):
     scores = chance.integers(0, 301, 1500) / 300
-    rows = pd.DataFrame({"g": groups(chance, 1500), "p_pred": scores, "y_true": (chance.random(1500) < scores).astype(int)})
+    rows = pd.DataFrame(
+        {"g": groups(chance, 1500), "p_pred": scores, "y_true": (chance.random(1500) < scores).astype(int)}
+    )
     rows.loc[rows["g"] == "z", "y_true"] ^= 1
     points = score_counts(table(spark, rows), ["g"])
     found = with_isotonic(points, fit_isotonic(points, ["g"]), ["g"], "p_pred", "fitted").toPandas()
@@ -88,8 +104,12 @@ def test_isotonic_fit_is_optimal_however_it_is_sliced(spark, chance):
 
 
 def test_isotonic_curve_is_linear_between_blocks_and_flat_beyond(spark):
-    curves = few_rows(spark, [("g", 0.2, 0.4, 0.1), ("g", 0.8, 0.9, 0.5)], "g string, low double, high double, level double")
-    rows = few_rows(spark, [*(("g", x) for x in (0.0, 0.3, 0.4, 0.5, 0.8, 1.0)), ("no curve", 0.5)], "g string, x double")
+    curves = few_rows(
+        spark, [("g", 0.2, 0.4, 0.1), ("g", 0.8, 0.9, 0.5)], "g string, low double, high double, level double"
+    )
+    rows = few_rows(
+        spark, [*(("g", x) for x in (0.0, 0.3, 0.4, 0.5, 0.8, 1.0)), ("no curve", 0.5)], "g string, x double"
+    )
     assert values(with_isotonic(rows, curves, ["g"], "x", "y"), "y") == pytest.approx([0.1, 0.1, 0.1, 0.2, 0.5, 0.5])
 
 

@@ -18,7 +18,13 @@ SMB_SETTINGS = {
     "expansion_flat_uplift_pct": 0.01,
     "expansion_declining_uplift_pct": -0.01,
 }
-WEIGHTS = {"segment_group": "mid_smb", "weight_crm": 0.5, "weight_usage": 0.3, "weight_trend": 0.2, "default_crm_if_null": 0.4}
+WEIGHTS = {
+    "segment_group": "mid_smb",
+    "weight_crm": 0.5,
+    "weight_usage": 0.3,
+    "weight_trend": 0.2,
+    "default_crm_if_null": 0.4,
+}
 SCENARIOS = [
     {"scenario": "base"},
     {"scenario": "upside", "stage_probability_adjustment": 0.05, "expansion_adjustment": 0.01},
@@ -52,26 +58,39 @@ def test_usage_ties_go_to_the_greatest_raw_month_then_spelling(spark):
         {"usage_count": 2.0, "month": day("2024-01-31"), "feature_key": "FEATURE_A"},
         {"usage_count": 3.0, "month": day("2024-01-31"), "feature_key": "Feature_A"},
     )
-    assert values(staging.stage_usage(rows), "month", "feature_key", "usage_count") == [(day("2024-01"), "feature_a", 3.0)]
+    assert values(staging.stage_usage(rows), "month", "feature_key", "usage_count") == [
+        (day("2024-01"), "feature_a", 3.0)
+    ]
 
 
 def test_annual_line_earns_a_twelfth_for_at_most_five_years(spark):
-    line = term("2020-01-20", "2026-01-19", billing_frequency="Annual", quantity=2, unit_price=1200.0, discount_pct=0.25)
-    months = values(revenue.line_months(staging.stage_lines(raw(spark, "subscription_line_items", line))), "month", "mrr")
+    line = term(
+        "2020-01-20", "2026-01-19", billing_frequency="Annual", quantity=2, unit_price=1200.0, discount_pct=0.25
+    )
+    months = values(
+        revenue.line_months(staging.stage_lines(raw(spark, "subscription_line_items", line))), "month", "mrr"
+    )
     assert (len(months), months[0], months[-1]) == (60, (day("2020-01"), 150.0), (day("2024-12"), 150.0))
 
 
 def test_bridge_follows_calendar_months_and_churn_rates_see_the_gap(model):
     prices = {"2024-01": 100.0, "2024-02": 200.0, "2024-03": 50.0, "2024-05": 50.0, "2024-06": 50.0, "2024-07": 0.0}
-    marts = model(customers=[{}], subscription_line_items=[term(month, month, unit_price=p) for month, p in prices.items()])
+    marts = model(
+        customers=[{}], subscription_line_items=[term(month, month, unit_price=p) for month, p in prices.items()]
+    )
     kinds = [kind for _, kind in values(marts.arr_changes, "month", "bridge_category")]
     assert kinds == ["NEW", "EXPANSION", "CONTRACTION", "NEW", "FLAT", "CHURN"]
     assert values(marts.churn_rates.where("lost_customers = 1"), "month") == [day("2024-04"), day("2024-07")]
 
 
 def test_seat_and_price_effects_add_up(model):
-    lines = [term("2024-01", "2024-01", quantity=10, unit_price=5.0), term("2024-02", "2024-02", quantity=12, unit_price=6.0)]
-    effects = model(products=[{}], subscription_line_items=lines).arr_price_quantity.where("prior_qty_total IS NOT NULL")
+    lines = [
+        term("2024-01", "2024-01", quantity=10, unit_price=5.0),
+        term("2024-02", "2024-02", quantity=12, unit_price=6.0),
+    ]
+    effects = model(products=[{}], subscription_line_items=lines).arr_price_quantity.where(
+        "prior_qty_total IS NOT NULL"
+    )
     assert values(effects, "mrr_delta", "qty_effect", "price_effect", "residual") == [(22.0, 10.0, 12.0, 0.0)]
 
 
@@ -79,7 +98,13 @@ def test_trend_compares_observations_and_includes_its_limits(spark):
     observed = {"2024-01": 100.0, "2024-02": 100.0, "2024-06": 105.0, "2024-07": 95.0, "2024-08": 104.0}
     rows = raw(spark, "usage_monthly", *({"month": day(month), "usage_count": n} for month, n in observed.items()))
     trend = health.usage_trend(health.usage_totals(staging.stage_usage(rows)))
-    assert [slope for _, slope in values(trend, "month", "slope_bucket")] == ["flat", "flat", "growing", "declining", "flat"]
+    assert [slope for _, slope in values(trend, "month", "slope_bucket")] == [
+        "flat",
+        "flat",
+        "growing",
+        "declining",
+        "flat",
+    ]
 
 
 def test_unmeasurable_use_gets_full_marks_and_the_template_company_is_no_fallback(model):
@@ -88,12 +113,20 @@ def test_unmeasurable_use_gets_full_marks_and_the_template_company_is_no_fallbac
         usage_monthly=[{"active_users": 0}, {"company_id": "other"}],
         health_weights_config=[WEIGHTS, WEIGHTS | {"company_id": "default"}],
     )
-    assert values(marts.customer_health, "company_id", "health_raw", "health_score") == [("acme", pytest.approx(0.6), 6)]
+    assert values(marts.customer_health, "company_id", "health_raw", "health_score") == [
+        ("acme", pytest.approx(0.6), 6)
+    ]
 
 
 def test_only_customers_earning_in_the_last_two_months_renew(model):
-    lines = [term("2024-01", "2024-03"), term("2024-01", "2024-02", customer_id=2), term("2024-03", "2024-03", customer_id=3)]
-    marts = model(customers=[{"customer_id": n} for n in (1, 2, 3)], subscription_line_items=lines, segment_config=[SMB_SETTINGS])
+    lines = [
+        term("2024-01", "2024-03"),
+        term("2024-01", "2024-02", customer_id=2),
+        term("2024-03", "2024-03", customer_id=3),
+    ]
+    marts = model(
+        customers=[{"customer_id": n} for n in (1, 2, 3)], subscription_line_items=lines, segment_config=[SMB_SETTINGS]
+    )
     assert values(marts.renewal_forecast, "customer_id", "scenario", "p_renew") == [
         (1, "base", pytest.approx(0.75)),
         (1, "downside", pytest.approx(0.65)),
@@ -122,7 +155,9 @@ def test_expansion_never_shrinks_by_more_than_two_percent(model):
 
 def test_scenarios_shift_closed_deals_but_not_unconfigured_ones(model):
     marts = model(
-        opportunity_snapshots=[{"opportunity_id": stage, "stage": stage} for stage in ("CLOSED_WON", "Closed Lost", "limbo")],
+        opportunity_snapshots=[
+            {"opportunity_id": stage, "stage": stage} for stage in ("CLOSED_WON", "Closed Lost", "limbo")
+        ],
         stage_probability_config=[
             {"segment": "smb", "stage": "closed won", "p_base": 1.0},
             {"segment": "smb", "stage": "closed lost", "p_base": 0.0},
@@ -140,7 +175,10 @@ def test_equal_components_rank_in_order_and_no_change_has_no_share(spark):
         """company_id string, month date, segment string, scenario string, forecast_mrr_renewal double,
         forecast_mrr_new_biz double, forecast_mrr_expansion double, forecast_mrr_total double""",
     )
-    assert values(summary.forecast_drivers(cells), "top_driver", "top_driver_share") == [("new_biz", None), ("residual", None)]
+    assert values(summary.forecast_drivers(cells), "top_driver", "top_driver_share") == [
+        ("new_biz", None),
+        ("residual", None),
+    ]
 
 
 def test_win_chances_with_loops_and_dead_ends(spark):

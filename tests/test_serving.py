@@ -1,7 +1,5 @@
 """Dashboard views, extracts and the report, on a stored warehouse."""
 
-from pathlib import Path
-
 import pyarrow.compute as pc
 import pytest
 
@@ -37,9 +35,16 @@ def test_views_are_slices_of_the_portfolio(built, expected, scenario, segment):
     view = {"scenario": scenario, "segment": segment}
     assert_same(board.timeseries(), only(expected["forecast_timeseries"], **view))
     assert_same(board.accuracy(), only(expected["forecast_accuracy"], **view))
-    assert_same(board.kpis(), only(expected["portfolio_kpis"], scenario=scenario, is_latest=True).drop_columns("is_latest"))
-    assert_same(board.waterfall(MONTH), only(expected["portfolio_waterfall"], month=MONTH, **view).drop_columns("is_recent"))
-    assert_same(board.recent_waterfalls(), only(expected["portfolio_waterfall"], is_recent=True, **view).drop_columns("is_recent"))
+    assert_same(
+        board.kpis(), only(expected["portfolio_kpis"], scenario=scenario, is_latest=True).drop_columns("is_latest")
+    )
+    assert_same(
+        board.waterfall(MONTH), only(expected["portfolio_waterfall"], month=MONTH, **view).drop_columns("is_recent")
+    )
+    assert_same(
+        board.recent_waterfalls(),
+        only(expected["portfolio_waterfall"], is_recent=True, **view).drop_columns("is_recent"),
+    )
     assert_same(board.drivers(MONTH), only(expected["portfolio_drivers"], month=MONTH, **view))
     assert_same(board.coverage(MONTH), only(expected["portfolio_coverage"], month=MONTH, **view))
     assert_same(board.churn_risks(MONTH), only(expected["portfolio_churn_risks"], month=MONTH, segment_filter=segment))
@@ -48,7 +53,9 @@ def test_views_are_slices_of_the_portfolio(built, expected, scenario, segment):
 
 def test_month_pickers_and_samples(built, expected):
     board = Dashboard(built.reader())
-    assert [row.month for row in board.months().collect()] == sorted(expected["month_spine"]["month"].to_pylist(), reverse=True)
+    assert [row.month for row in board.months().collect()] == sorted(
+        expected["month_spine"]["month"].to_pylist(), reverse=True
+    )
     assert set(values(board.churn_risks(), "month")) == {board.months("churn_watchlist").first().month}
     assert values(board.timeseries(2, until=MONTH), "month") == [day("2025-09"), MONTH]
     assert board.sample("arr_waterfall").count() == 100
@@ -72,7 +79,9 @@ def test_report_notes_missing_model_tables(built, expected, tmp_path):
     assert f"{facts['actual_mrr']:,.2f}" in sections["Forecast against actuals"]
     assert ("Call the customers" in sections["Recommended actions"]) == facts["act_on_churn"]
     assert ("Confidence is low" in sections["Recommended actions"]) == facts["act_on_confidence"]
-    listed = [sections[name].count("| 2025-") for name in ("Forecast against actuals", "Top churn risks", "Top ARR movers")]
+    listed = [
+        sections[name].count("| 2025-") for name in ("Forecast against actuals", "Top churn risks", "Top ARR movers")
+    ]
     assert listed == [3, 10, 5]
     assert "Not available" in sections["Model selection"]
 

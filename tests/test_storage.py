@@ -20,11 +20,11 @@ from tests.awkward import write_awkward_sources
 from tests.support import assert_same, day, instant, raw_table, values
 
 
-def csv_delivery(folder: Path, **bodies: str) -> str:
+def csv_delivery(spark, folder: Path, **bodies: str) -> Sources:
     """Hand-written CSV files: every table's header, and any rows given for it."""
     for table in REQUIRED_TABLES:
         (folder / f"{table}.csv").write_text(",".join(raw_table(table).column_names) + "\n" + bodies.get(table, ""))
-    return str(folder)
+    return Sources(spark, str(folder), "csv")
 
 
 def test_csv_loses_nothing_and_loading_twice_changes_nothing(spark, warehouse, tmp_path):
@@ -32,15 +32,17 @@ def test_csv_loses_nothing_and_loading_twice_changes_nothing(spark, warehouse, t
     delivery = Sources(spark, str(tmp_path / "csv"), "csv")
     for table in REQUIRED_TABLES:
         write_csv(originals[table], delivery.path(table))
-    load.load_csv_sources(delivery.folder, warehouse)
-    loaded = load.load_csv_sources(delivery.folder, warehouse)
+    load.load_csv_sources(delivery, warehouse)
+    loaded = load.load_csv_sources(delivery, warehouse)
     for table in REQUIRED_TABLES:
         assert_same(loaded[table], originals[table])
 
 
 def test_csv_from_another_tool(spark, warehouse, tmp_path):
-    folder = csv_delivery(tmp_path, customers='acme,5000000001," A, ""B""\nC\\",smb,NA,"",,2024-01-31,2025-01-01 10:00:00+02\n')
-    customers = load.load_csv_sources(folder, warehouse)["customers"]
+    delivery = csv_delivery(
+        spark, tmp_path, customers='acme,5000000001," A, ""B""\nC\\",smb,NA,"",,2024-01-31,2025-01-01 10:00:00+02\n'
+    )
+    customers = load.load_csv_sources(delivery, warehouse)["customers"]
     (row,) = customers.toArrow().to_pylist()
     assert list(row.values()) == [
         *("acme", 5000000001, ' A, "B"\nC\\', "smb", "NA", "", None),
@@ -50,16 +52,16 @@ def test_csv_from_another_tool(spark, warehouse, tmp_path):
     assert values(profile, "null_count", "distinct_count", "total_chars") == [(0, 1, 0), (1, 0, None)]
 
 
-def test_mistyped_value_names_its_file(warehouse, tmp_path):
+def test_mistyped_value_names_its_file(spark, warehouse, tmp_path):
     with pytest.raises(InvalidInputError, match="slippage_config.csv"):
-        load.load_csv_sources(csv_delivery(tmp_path, slippage_config="acme,mid_smb,proposal,soon\n"), warehouse)
+        load.load_csv_sources(csv_delivery(spark, tmp_path, slippage_config="acme,mid_smb,proposal,soon\n"), warehouse)
 
 
-def test_swapped_header_is_refused(warehouse, tmp_path):
-    folder = csv_delivery(tmp_path)
+def test_swapped_header_is_refused(spark, warehouse, tmp_path):
+    delivery = csv_delivery(spark, tmp_path)
     (tmp_path / "slippage_config.csv").write_text("company_id,stage,segment_group,slippage_months\nacme,a,b,1\n")
     with pytest.raises(InvalidInputError, match="header"):
-        load.load_csv_sources(folder, warehouse)
+        load.load_csv_sources(delivery, warehouse)
 
 
 def test_all_missing_sources_are_named(spark, tmp_path):
@@ -124,7 +126,14 @@ def rows(spark):
 
 def test_keyed_changes_survive_full_copies(table, rows, monkeypatch):
     monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 3)
-    states = [[(1, "a"), (2, "b"), (3, None)], [(1, "a"), (2, None)], [(1, "a"), (3, "c")], [(1, "a"), (4, "d")], [(4, "e")], []]
+    states = [
+        [(1, "a"), (2, "b"), (3, None)],
+        [(1, "a"), (2, None)],
+        [(1, "a"), (3, "c")],
+        [(1, "a"), (4, "d")],
+        [(4, "e")],
+        [],
+    ]
     for version, state in enumerate(states):
         table.write_difference(version, table.read(), rows(*state))
         assert values(table.read(), "k", "v") == state

@@ -46,7 +46,7 @@ def renewals_due(accounts: DataFrame, health: DataFrame, closing_months: DataFra
     """
     # The slope is aggregated as a number: with text, Spark would have to sort instead of hash.
     slopes = array_of(SLOPES)
-    slope_number = f"int(array_position({slopes}, slope_bucket))"
+    slope_number = f"int(array_position({slopes}, slope_bucket)) - 1"
     earlier = "FILTER (WHERE month < closing_month)"
     last_known = (
         health.join(closing_months, COMPANY)
@@ -54,7 +54,7 @@ def renewals_due(accounts: DataFrame, health: DataFrame, closing_months: DataFra
         .agg(
             *named(
                 last_score=f"max_by(health_score, month) {earlier}",
-                last_slope=f"element_at({slopes}, max_by({slope_number}, month) {earlier})",
+                last_slope=f"get({slopes}, max_by({slope_number}, month) {earlier})",
                 health_in_month="max(health_score) FILTER (WHERE month = closing_month)",
             )
         )

@@ -46,7 +46,7 @@ class Design:
     def log_odds(self) -> str:
         """The formula of the linear predictor, for rows joined with their model's `coefficients`."""
         scaled = [f"coefficients[{position}] * {number}" for position, number in enumerate(self.numbers, 1)]
-        switched = [f"coalesce(coefficients[{indicator}], 0D)" for indicator in self.indicators]
+        switched = [f"coalesce(get(coefficients, {indicator}), 0D)" for indicator in self.indicators]
         return " + ".join(["coefficients[0]", *scaled, *switched])
 
     def probability(self) -> str:

@@ -134,6 +134,17 @@ def test_only_customers_earning_in_the_last_two_months_renew(model):
     ]
 
 
+def test_renewal_ignores_health_first_seen_in_its_own_month(model):
+    marts = model(
+        customers=[{}],
+        subscription_line_items=[{}],
+        usage_monthly=[{"month": day("2024-03")}],
+        segment_config=[SMB_SETTINGS],
+        health_weights_config=[WEIGHTS],
+    )
+    assert values(marts.renewals_due, "health_score", "slope_bucket", "health_in_month") == [(5, "flat", 6)]
+
+
 def test_prediction_is_shifted_before_it_is_clamped(spark, model):
     marts = model(customers=[{}], subscription_line_items=[{}], segment_config=[SMB_SETTINGS])
     schema = "dataset string, company_id string, entity_id string, month date, p_ml double, source string"

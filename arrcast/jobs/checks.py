@@ -39,7 +39,7 @@ PLAUSIBILITY_CHECKS = {
 def validate_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Run the five plausibility checks, store every failure with its allowed range, and return the summary."""
     sources.verify(VALIDATED_SOURCES)
-    facts = Facts(sources).share("staged_customers", "staged_lines", "closing_months")
+    facts = Facts(sources).share("staged_customers", "staged_lines", "line_bounds")
 
     def run(check: Callable[..., DataFrame], inputs: list[str]) -> DataFrame:
         return materialize(check(*map(facts.read, inputs)))

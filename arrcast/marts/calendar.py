@@ -1,23 +1,39 @@
-"""The month axis that all companies' reports share."""
+"""Where each company's data ends, and the month axis that all companies' reports share."""
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import named
+from arrcast.functions import month_of, month_start, named
+from arrcast.marts.revenue import EARNS, LAST_EARNING_MONTH
 from arrcast.operators.reshape import along, stack
-from arrcast.vocabulary import SEGMENT_MONTH
+from arrcast.vocabulary import COMPANY, SEGMENT_MONTH
 
 MONTHS_AHEAD = 6
 HORIZON_MONTHS = 120
 
 
-def month_spine(lines: DataFrame, deals: DataFrame) -> DataFrame:
-    """Every month from the first contract or deal until half a year past the last, within the horizon."""
-    periods = stack(
-        [
-            lines.select("start_month", "end_month"),
-            deals.selectExpr("snapshot_month AS start_month", "snapshot_month AS end_month"),
-        ]
+def line_bounds(lines: DataFrame) -> DataFrame:
+    """Per company: its first `start_month`, its last `end_month` and the last month in which a line earns."""
+    return lines.groupBy(*COMPANY).agg(
+        *named(
+            start_month="min(start_month)",
+            end_month="max(end_month)",
+            closing_month=month_start(f"max({LAST_EARNING_MONTH}) FILTER (WHERE {EARNS})"),
+        )
     )
+
+
+def closing_months(bounds: DataFrame) -> DataFrame:
+    """The `closing_month` of each company that has any revenue, from its `line_bounds`."""
+    return bounds.select(*COMPANY, "closing_month").where("closing_month IS NOT NULL")
+
+
+def month_spine(contracts: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every month from the first contract or deal until half a year past the last, within the horizon.
+
+    `contracts` are the `line_bounds`. No correction can move a snapshot's date, so raw snapshots will do.
+    """
+    seen = month_of("snapshot_date")
+    periods = stack([contracts, snapshots.select(*named(start_month=seen, end_month=seen))])
     bounds = periods.agg(*named(opening="min(start_month)", closing=f"add_months(max(end_month), {MONTHS_AHEAD})"))
     months = f"sequence(opening, least(closing, add_months(opening, {HORIZON_MONTHS - 1})), INTERVAL 1 MONTH)"
     return bounds.where("opening <= closing").selectExpr(f"explode({months}) AS month")

@@ -100,10 +100,8 @@ def expansion_outlook(scored: DataFrame, segment_config: DataFrame, scenario_con
     rated = scored.join(segment_config, ["company_id", "segment"]).withColumns(formulas(trend_uplift=by_trend))
     shifts = scenario_config.selectExpr("scenario", "coalesce(expansion_adjustment, 0D) AS shift")
     uplift = f"greatest(trend_uplift + shift, {MIN_UPLIFT})"
-    return (
-        along(rated, shifts)
-        .withColumns(formulas(uplift=uplift, forecast_mrr=f"mrr * {uplift}"))
-        .select(*EXPANSION_COLUMNS, "health_in_month")
+    return along(rated, shifts).select(
+        *scored.columns, "scenario", *named(uplift=uplift, forecast_mrr=f"mrr * {uplift}")
     )
 
 

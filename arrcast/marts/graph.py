@@ -26,21 +26,21 @@ from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse
-from arrcast.vocabulary import CUSTOMER, DEAL
+from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL
 
 # Tables that several others read on the way to a result. Passing them to `Marts.store` computes
 # each of them once, and lets the planner see how small the per-company ones are.
 HEALTH_INPUTS = ("customer_usage", "usage_p90")
 ACCOUNT_INPUTS = (*HEALTH_INPUTS, "staged_customers", "account_months")
-RENEWAL_INPUTS = (*ACCOUNT_INPUTS, "staged_lines", "closing_months")
+RENEWAL_INPUTS = (*ACCOUNT_INPUTS, "line_bounds")
 WATCHLIST_INPUTS = (*RENEWAL_INPUTS, "month_spine", "renewal_outlook")
-FORECAST_INPUTS = (*RENEWAL_INPUTS, "staged_deals", "segment_months", "revenue_actuals", "new_business_outlook")
+FORECAST_INPUTS = (*RENEWAL_INPUTS, "segment_months", "revenue_actuals", "new_business_outlook")
 FORECAST = (*FORECAST_INPUTS, "scenario_forecast")
 WATERFALL_INPUTS = (*FORECAST, "actual_waterfall")
 COVERAGE_INPUTS = (*WATERFALL_INPUTS, "arr_up_for_renewal", "revenue_concentration")
 CONFIDENCE_INPUTS = (*FORECAST, "scored_revenue", "renewal_outlook", "customer_exposure")
-TENANT_SET_INPUTS = (*HEALTH_INPUTS, "staged_lines", "customer_mrr")
-FEATURE_INPUTS = (*TENANT_SET_INPUTS, "staged_customers", "closing_months")
+TENANT_SET_INPUTS = (*HEALTH_INPUTS, "customer_mrr")
+FEATURE_INPUTS = (*TENANT_SET_INPUTS, "staged_customers", "line_bounds")
 
 
 def table(define: Callable[..., DataFrame]) -> property:
@@ -114,9 +114,13 @@ class Facts:
     def staged_payments(self):
         return staging.stage_payments(self.sources["payments_monthly"])
 
+    @table
+    def line_bounds(self):
+        return calendar.line_bounds(self.staged_lines)
+
     @table
     def month_spine(self):
-        return calendar.month_spine(self.staged_lines, self.staged_deals)
+        return calendar.month_spine(self.line_bounds, self.sources["opportunity_snapshots"])
 
     @table
     def segment_months(self):
@@ -124,7 +128,7 @@ class Facts:
 
     @table
     def closing_months(self):
-        return revenue.closing_months(self.staged_lines)
+        return calendar.closing_months(self.line_bounds)
 
     @table
     def line_months(self):
@@ -227,11 +231,12 @@ class Facts:
     def scored_revenue(self):
         return forecast.scored_revenue(self.account_months, self.customer_health)
 
+    def _expansion_of(self, scored: DataFrame) -> DataFrame:
+        return forecast.expansion_outlook(scored, self.sources["segment_config"], self.sources["scenario_config"])
+
     @table
     def expansion_outlook(self):
-        return forecast.expansion_outlook(
-            self.scored_revenue, self.sources["segment_config"], self.sources["scenario_config"]
-        )
+        return self._expansion_of(self.scored_revenue)
 
     @table
     def expansion_forecast(self):
@@ -333,7 +338,8 @@ class Marts(Facts):
 
     @table
     def customer_exposure(self):
-        return reliability.customer_exposure(self.renewal_outlook, self.expansion_outlook, self.closing_months)
+        dated = self.scored_revenue.join(self.closing_months, COMPANY)
+        return reliability.customer_exposure(self.renewal_outlook, self._expansion_of(dated))
 
     @table
     def forecast_confidence(self):

@@ -6,7 +6,7 @@ from arrcast.functions import NOISE, formulas, named, over, ratio_or_zero, round
 from arrcast.marts.health import LOW_HEALTH
 from arrcast.operators.ranking import top_totals
 from arrcast.operators.reshape import stack
-from arrcast.vocabulary import CELL, COMPANY, SEGMENT_MONTH, SERIES
+from arrcast.vocabulary import CELL, SEGMENT_MONTH, SERIES
 
 ERROR_WINDOW_MONTHS = 6
 TOP_CUSTOMERS = 5
@@ -46,13 +46,15 @@ def forecast_intervals(errors: DataFrame) -> DataFrame:
     )
 
 
-def customer_exposure(renewal_outlook: DataFrame, expansion_outlook: DataFrame, closing_months: DataFrame) -> DataFrame:
-    """Per cell, the forecast from existing customers: all of it, the five largest and the unhealthy."""
+def customer_exposure(renewals: DataFrame, expansion: DataFrame) -> DataFrame:
+    """Per cell, the forecast from existing customers: all of it, the five largest and the unhealthy.
+
+    The inputs are the two outlooks, that of expansion with its company's `closing_month` on every row.
+    """
     columns = [*CELL, "customer_id", "health_in_month", "forecast_mrr"]
-    expansion = expansion_outlook.join(closing_months, COMPANY)
     # Renewals fall in the closing month, so only there can a customer have two rows to add up.
     closing = (
-        stack([renewal_outlook.select(*columns), expansion.where("month = closing_month").select(*columns)])
+        stack([renewals.select(*columns), expansion.where("month = closing_month").select(*columns)])
         .groupBy(*CELL, "customer_id", "health_in_month")
         .agg(*named(forecast_mrr="sum(forecast_mrr)"))
     )

@@ -20,6 +20,9 @@ RENEWAL_NOTICE_MONTHS = (1, 2, 3)
 
 BILLED_AMOUNT = "quantity * unit_price * (1 - discount_pct)"
 LINE_MRR = f"{BILLED_AMOUNT} / if(billing_frequency = 'annual', 12, 1)"
+EARNS = "start_month <= end_month AND quantity IS NOT NULL AND unit_price IS NOT NULL"
+FIRST_EARNING_MONTH = month_number("start_month")
+LAST_EARNING_MONTH = f"least({month_number('end_month')}, {FIRST_EARNING_MONTH} + {MAX_EARNING_MONTHS - 1})"
 
 
 def with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
@@ -29,11 +32,8 @@ def with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def earning_lines(lines: DataFrame) -> DataFrame:
     """Lines that earn revenue, with their `mrr` and the numbers of their first and last earning months."""
-    priced = lines.where("start_month <= end_month AND quantity IS NOT NULL AND unit_price IS NOT NULL")
-    start, end = month_number("start_month"), month_number("end_month")
-    return priced.withColumns(
-        formulas(mrr=LINE_MRR, earns_from=start, earns_to=f"least({end}, {start} + {MAX_EARNING_MONTHS - 1})")
-    )
+    earnings = formulas(mrr=LINE_MRR, earns_from=FIRST_EARNING_MONTH, earns_to=LAST_EARNING_MONTH)
+    return lines.where(EARNS).withColumns(earnings)
 
 
 def monthly_sums(earning: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -76,11 +76,6 @@ def customer_mrr(lines: DataFrame) -> DataFrame:
     return monthly.selectExpr(*CUSTOMER_MONTH, f"{arr} / 12 AS mrr", f"{arr} AS arr")
 
 
-def closing_months(lines: DataFrame) -> DataFrame:
-    """Each company's `closing_month`: the last in which any of its lines earns."""
-    return earning_lines(lines).groupBy(*COMPANY).agg(*named(closing_month=month_start("max(earns_to)")))
-
-
 def revenue_actuals(segmented_mrr: DataFrame) -> DataFrame:
     """Actual MRR per company, month and segment, from customer MRR that carries the segment."""
     return segmented_mrr.groupBy(*SEGMENT_MONTH).agg(*named(mrr=snap("sum(mrr)")))

@@ -34,5 +34,7 @@ def fit_linear(training: DataFrame, keys: Sequence[str], inputs: Inputs) -> Data
 
 def with_linear_score(rows: DataFrame, models: DataFrame, keys: Sequence[str], inputs: Inputs) -> DataFrame:
     """Add `p_pred` to the rows whose group has a model. A model that saw one label predicts that label."""
-    probability = f"coalesce(only_label, {_design(inputs).probability()})"
+    # The last value is never reached. Without it, a later join on the score would make Spark push a
+    # null check with the whole formula into this join, which is then too large for the JVM to compile.
+    probability = f"coalesce(only_label, {_design(inputs).probability()}, double('NaN'))"
     return _encoded(rows, models, keys, inputs).selectExpr(*rows.columns, f"{probability} AS p_pred")

@@ -53,7 +53,7 @@ def with_isotonic(rows: DataFrame, curves: DataFrame, keys: Sequence[str], score
     cells = f"sequence(int(_from * {LOOKUP_CELLS}), int(coalesce(_until, 1D) * {LOOKUP_CELLS}))"
     climb = f"({score} - _high) / (_until - _high) * (_next_level - _level)"
     return (
-        rows.withColumns(formulas(_cell=f"int({score} * {LOOKUP_CELLS})"))
+        rows.withColumns(formulas(_cell=f"coalesce(int({score} * {LOOKUP_CELLS}), -1)"))
         .join(pieces.selectExpr("*", f"explode({cells}) AS _cell"), [*keys, "_cell"])
         .where(f"{score} >= _from AND (_until IS NULL OR {score} < _until)")
         .selectExpr(

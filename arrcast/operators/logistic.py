@@ -25,7 +25,7 @@ from arrcast.sources.scratch import materialize
 # Send the numeric helpers along with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WARM_START_ROWS = 50_000
+WARM_START_ROWS = 20_000
 MAX_STEPS = 100
 
 # Newton's method converges quadratically: after a step this small the error is about its square.

@@ -1,7 +1,8 @@
 """Choosing how rows travel, by how many they are and how they are spread over keys. No choice changes a result."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrcast.functions import named
@@ -31,6 +32,21 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each batch of a task, without a shuffle; at least one of every row stays.
+
+    Batch deduplication does this by itself. That of a stream does not, and would send every copy
+    of a much repeated row to the same task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join of these rows sort and merge, which spills if it must and splits hot keys.
 

@@ -48,7 +48,7 @@ def logo_churn_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def concentration_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five largest customers' share of each company's closing ARR."""
-    model = marts(spark, source_dir, "staged_lines", "closing_months")
+    model = marts(spark, source_dir, "staged_lines", "line_bounds")
     return plausibility.concentration_check(model.staged_lines, model.staged_customers, model.closing_months)
 
 

@@ -36,7 +36,7 @@ def customer_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bookings_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked against recognised ARR by month and segment."""
-    return marts(spark, source_dir, "staged_lines", "staged_customers").bookings_vs_revenue
+    return marts(spark, source_dir, "staged_customers").bookings_vs_revenue
 
 
 def arr_up_for_renewal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_survival(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer and revenue retention by cohort, segment and tenure."""
-    return marts(spark, source_dir, "staged_lines", "customer_cohorts").cohort_survival
+    return marts(spark, source_dir, "customer_cohorts").cohort_survival
 
 
 def churn_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly gross, net and logo churn."""
-    return marts(spark, source_dir, "staged_lines").churn_rates
+    return marts(spark, source_dir).churn_rates
 
 
 def arr_bridge(spark: SparkSession, source_dir: str) -> DataFrame:

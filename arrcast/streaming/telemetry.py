@@ -1,9 +1,10 @@
 """Monthly usage from a stream of product events."""
 
-from arrcast.functions import named
-from arrcast.jobs.incremental import keyed_table
+from arrcast.functions import as_rows, formulas, named
 from arrcast.marts.telemetry import attributed_events
+from arrcast.operators.skew import without_nearby_copies
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.keyed_table import keyed_table
 from arrcast.sources.warehouse import Warehouse
 from arrcast.streaming.live_table import FILES_PER_BATCH, LiveTable, batch_writer
 from arrcast.vocabulary import FEATURE_MONTH
@@ -17,17 +18,15 @@ def live_usage_rollup(sources: Sources, warehouse: Warehouse, files_per_batch: i
     ever gathered in one place.
     """
     events = attributed_events(sources.stream("usage_events", files_per_batch))
-    new_events = events.dropDuplicates(["event_id"]).selectExpr(*FEATURE_MONTH, "1 AS events", "actions", "0 AS users")
-    new_users = (
-        events.where("user_id IS NOT NULL")
-        .select(*FEATURE_MONTH, "user_id")
-        .dropDuplicates()
-        .selectExpr(*FEATURE_MONTH, "0 AS events", "0 AS actions", "1 AS users")
-    )
+    both = as_rows([("event_id", "actions", "NULL"), ("NULL", "0", "user_id")], "event_id", "actions", "user_id")
+    sightings = events.selectExpr(*FEATURE_MONTH, both).where("event_id IS NOT NULL OR user_id IS NOT NULL")
+    active_user = f"if(user_id IS NULL, NULL, struct({', '.join(FEATURE_MONTH)}, user_id))"
     totals = (
-        new_events.unionByName(new_users)
+        without_nearby_copies(sightings)
+        .withColumns(formulas(active_user=active_user))
+        .dropDuplicates(["event_id", "active_user"])
         .groupBy(*FEATURE_MONTH)
-        .agg(*named(n_events="sum(events)", usage_count="double(sum(actions))", active_users="int(sum(users))"))
+        .agg(*named(n_events="count(event_id)", usage_count="double(sum(actions))", active_users="int(count(user_id))"))
     )
     name = "live_usage_rollup"
     table = keyed_table(warehouse, name, FEATURE_MONTH, totals.schema)

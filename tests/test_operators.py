@@ -13,7 +13,7 @@ from arrcast.operators.isotonic import fit_isotonic, with_isotonic
 from arrcast.operators.ranking import in_latest_periods, top_totals
 from arrcast.operators.reshape import MAX_AXIS_LENGTH, along
 from arrcast.operators.running import with_rank, with_running_totals
-from arrcast.operators.skew import colocated, has_hot_key
+from arrcast.operators.skew import colocated, has_hot_key, without_nearby_copies
 from arrcast.sources.warehouse import few_rows
 from tests import brute_force
 from tests.support import values
@@ -152,3 +152,11 @@ def test_hot_key_is_not_gathered_in_one_partition(spark):
     sizes = values(colocated(skewed, ["k"]).selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     assert sum(sizes) == 90_000
     assert max(sizes) < 30_000
+
+
+def test_nearby_copies_go_but_every_row_stays(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS k", "'same' AS text")
+    thinned = without_nearby_copies(rows)
+    assert thinned.where("k IS NULL").count() == 9
+    assert values(thinned.distinct(), "k", "text") == values(rows.distinct(), "k", "text")

@@ -1,7 +1,7 @@
 """How the tables of the revenue model feed each other."""
 
-import threading
 from collections.abc import Callable, Iterable
+from concurrent.futures import Future
 from functools import partial
 from typing import Self
 
@@ -53,9 +53,8 @@ class Facts:
 
     def __init__(self, sources: Sources):
         self.sources = sources
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, Future[DataFrame]] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
-        self._locks: dict[str, threading.Lock] = {}
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
@@ -70,7 +69,7 @@ class Facts:
         """Compute tables now: `shared` ones into scratch space and `published` ones into the warehouse.
 
         They are written side by side, each as soon as its inputs are, and everything defined from
-        then on reads the stored rows.
+        then on reads the stored rows. A table that was stored before stays where it is.
         """
         writers = dict.fromkeys(shared, materialize) | {name: partial(warehouse.replace, name) for name in published}
         self._write_with(writers)
@@ -78,17 +77,21 @@ class Facts:
         return self
 
     def _write_with(self, writers: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
-        """What is stored already stays; lazy tables are defined anew, on top of what will be stored."""
+        """Lazy tables are forgotten, to be defined anew on top of what will be stored."""
         self._tables = {name: rows for name, rows in self._tables.items() if name in self._writers}
         self._writers = writers | self._writers
 
     def _resolve(self, define: Callable[..., DataFrame]) -> DataFrame:
-        name = define.__name__
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._tables:
+        """The first to ask for a table builds it; everyone else waits for that result, or that failure."""
+        name, claim = define.__name__, Future()
+        outcome = self._tables.setdefault(name, claim)
+        if outcome is claim:
+            try:
                 rows = define(self)
-                self._tables[name] = self._writers[name](rows) if name in self._writers else rows
-            return self._tables[name]
+                claim.set_result(self._writers[name](rows) if name in self._writers else rows)
+            except BaseException as failure:
+                claim.set_exception(failure)
+        return outcome.result()
 
     @table
     def staged_customers(self):

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from arrcast.errors import ArrcastError
 
-# All that Spark leaves in a table's folder: data files, partitions, markers and hidden staging files.
-TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_temporary,.*.crc,.spark-staging-*}"
+# All that a write leaves in a table's folder: data files, partitions, markers and hidden staging files.
+TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_FULL_COPY,_temporary,.*.crc,.spark-staging-*}"
 
 
 def locate(spark: SparkSession, path: str):
@@ -54,7 +54,9 @@ def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     present = len(_entries(spark, folder, "*"))
     if present and present != len(_entries(spark, folder, TABLE_ENTRIES)):
         raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
-    return rows.write.format(file_format).mode("overwrite").option("path", folder)
+    writer = rows.write.format(file_format).mode("overwrite").option("path", folder)
+    # `is_complete` relies on the marker, which some clusters switch off.
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -9,6 +9,7 @@ import pytest
 
 from arrcast.errors import ArrcastError, InvalidInputError, MissingTableError
 from arrcast.jobs import load
+from arrcast.marts.graph import Facts
 from arrcast.quality.integrity import column_profile
 from arrcast.sources import keyed_table as keyed
 from arrcast.sources.csv_format import read_csv, write_csv
@@ -96,6 +97,19 @@ def test_short_lived_scratch_table_is_removed(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
+def test_failed_table_is_not_retried_by_its_readers(spark, source_dir):
+    attempts = []
+
+    def full_disk(name, rows):
+        attempts.append(name)
+        raise OSError("no space left")
+
+    with pytest.raises(OSError, match="no space left"):
+        tables = ["staged_lines", "line_months", "customer_mrr"]
+        Facts(Sources(spark, source_dir)).store(published=tables, warehouse=SimpleNamespace(replace=full_disk))
+    assert attempts == ["staged_lines"]
+
+
 def test_unfinished_table_counts_as_missing(warehouse):
     Path(warehouse.path("half"), "_temporary").mkdir(parents=True)
     assert not warehouse.has("half")
@@ -125,7 +139,8 @@ def rows(spark):
 
 
 def test_keyed_changes_survive_full_copies(table, rows, monkeypatch):
-    monkeypatch.setattr(keyed, "FULL_COPY_EVERY", 3)
+    monkeypatch.setattr(keyed, "SEVERAL_CHANGES", 2)
+    monkeypatch.setattr(keyed, "MANY_CHANGES", 2)
     states = [
         [(1, "a"), (2, "b"), (3, None)],
         [(1, "a"), (2, None)],
@@ -140,6 +155,23 @@ def test_keyed_changes_survive_full_copies(table, rows, monkeypatch):
     assert values(table.read(before=3), "k", "v") == states[2]
     assert not any("version=2" in file for file in table.read().inputFiles())
 
+    Path(table.path, "version=3", keyed.FULL_COPY_MARKER).unlink()
+    assert values(table.read(before=4), "k", "v") == states[3]
+
+
+def test_large_table_is_copied_only_after_as_large_changes(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "SEVERAL_CHANGES", 1)
+    table.write(0, spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"))
+    for version in (1, 2, 3):
+        table.write(version, rows((version, "changed")))
+    assert not list(Path(table.path).glob(f"*/{keyed.FULL_COPY_MARKER}"))
+    assert values(table.read().where("v = 'changed'"), "k") == [1, 2, 3]
+
+    table.write(4, spark.range(30_000).selectExpr("int(id) AS k", "md5(string(-id)) AS v"))
+    table.write(5, rows())
+    assert Path(table.path, "version=5", keyed.FULL_COPY_MARKER).exists()
+    assert table.read().count() == 30_000
+
 
 def test_keyed_version_can_be_replayed_but_not_overtaken(table, rows):
     table.write(0, rows((1, "a")))

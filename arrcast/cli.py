@@ -8,9 +8,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast import graph
 from arrcast.errors import ArrcastError, FailedCheckError
 from arrcast.jobs import build, catalog, checks, history, incremental, load, modelling, publishing, runs, tenant_models
-from arrcast.marts import graph
 from arrcast.models import selection
 from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, DEFAULT_MODEL, MODEL_NAMES, VALIDATION_MONTHS
 from arrcast.serving.report import REPORTED_MONTHS

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from arrcast import graph
 from arrcast.functions import named
 from arrcast.jobs.load import typed_sources
 from arrcast.jobs.modelling import published_predictions
-from arrcast.marts import graph
 from arrcast.operators.reshape import constants, labelled, stack
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.warehouse import Warehouse

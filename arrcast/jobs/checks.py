@@ -1,7 +1,7 @@
 """Gates before and after a build. Each runs all of its checks, however many of them fail."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrcast.errors import ArrcastError
 from arrcast.functions import formulas
+from arrcast.graph import Facts
 from arrcast.jobs.build import TABLE_KEYS
-from arrcast.marts.graph import Facts
 from arrcast.operators.reshape import labelled, stack
 from arrcast.quality import audits, integrity, plausibility
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize
-from arrcast.sources.warehouse import Warehouse, few_rows
+from arrcast.sources.warehouse import Tables, Warehouse, few_rows
 
 log = logging.getLogger(__name__)
 
@@ -46,11 +46,10 @@ def validate_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
     results = concurrently(sources.spark, [partial(run, *check) for check in PLAUSIBILITY_CHECKS.values()])
     checks = dict(zip(PLAUSIBILITY_CHECKS, results))
+    customers = facts.staged_customers
     writes = [
-        partial(
-            warehouse.replace, "source_validation", plausibility.validation_summary(facts.staged_customers, checks)
-        ),
-        partial(warehouse.replace, "source_failures", plausibility.validation_failures(checks)),
+        lambda: warehouse.replace("source_validation", plausibility.validation_summary(customers, checks)),
+        lambda: warehouse.replace("source_failures", plausibility.validation_failures(checks)),
     ]
     summary, failures = concurrently(sources.spark, writes)
     for failure in failures.orderBy("company_id", "check_name", "subject").take(LOGGED_FAILURES):
@@ -62,12 +61,13 @@ def inspect_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Store the row-level faults of a delivery, one table per kind, and count the `findings` in each."""
     sources.verify()
     staged = ("staged_customers", "staged_products", "staged_lines", "staged_deals", "staged_usage")
-    tables = dict(zip(staged, map(Facts(sources).store(*staged).read, staged)))
+    facts = Facts(sources).store(*staged)
+    tables = {name: facts.read(name) for name in staged}
     findings = {
         "duplicate_keys": integrity.duplicate_keys(sources),
         "value_violations": integrity.value_violations(tables),
         "orphan_references": integrity.orphan_references(*tables.values()),
-        "config_gaps": integrity.config_gaps(tables["staged_customers"], tables["staged_deals"], sources),
+        "config_gaps": integrity.config_gaps(facts.staged_customers, facts.staged_deals, sources),
         "settings_violations": integrity.settings_violations(sources),
     }
 
@@ -80,17 +80,17 @@ def inspect_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return few_rows(sources.spark, results, "table_name string, findings bigint, passed boolean")
 
 
-def audit_rules(table: audits.Tables) -> DataFrame:
+def audit_rules(table: Tables) -> DataFrame:
     """Every business-rule test with the number of rows that break it."""
     return stack(audits.business_rule_tests(table)).withColumns(formulas(passed="failures = 0"))
 
 
-def audit_keys(table: audits.Tables, names: Iterable[str] = tuple(TABLE_KEYS)) -> DataFrame:
+def audit_keys(table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
     """Null and repeated keys in each of the named tables."""
     return labelled("table_name", {name: audits.key_test(table(name), TABLE_KEYS[name]) for name in names})
 
 
-def audit_columns(table: audits.Tables, names: Iterable[str] = tuple(TABLE_KEYS)) -> DataFrame:
+def audit_columns(table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
     """Missing, unknown and out-of-range values in the derived columns of the named tables."""
     tests = {name: stack(found) for name in names if (found := audits.column_tests(table, name))}
     return labelled("table_name", tests).withColumns(formulas(passed="failures = 0"))
@@ -104,7 +104,7 @@ class Audit(NamedTuple):
     columns: DataFrame
 
 
-def audit_warehouse(warehouse: Warehouse, names: Iterable[str] = tuple(TABLE_KEYS)) -> Audit:
+def audit_warehouse(warehouse: Warehouse, names: Sequence[str] = tuple(TABLE_KEYS)) -> Audit:
     """Test the business rules, and the keys and columns of the named tables; store and return the results."""
     table = warehouse.reader()
     steps = [
@@ -115,7 +115,7 @@ def audit_warehouse(warehouse: Warehouse, names: Iterable[str] = tuple(TABLE_KEY
     return Audit(*concurrently(warehouse.spark, steps))
 
 
-def check_dashboard_data(spark: SparkSession, table: audits.Tables) -> DataFrame:
+def check_dashboard_data(spark: SparkSession, table: Tables) -> DataFrame:
     """Whether the marts behind the dashboards hold anything. One that cannot be read fails its check."""
 
     def run(name: str) -> tuple:

@@ -37,7 +37,7 @@ class IncrementalActuals:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        schema = f"company_id string, month date, segment string, arr {self.ARR}, customers bigint"
+        schema = f"company_id string, month date, segment string, mrr double, arr {self.ARR}, customers bigint"
         self.totals = keyed_table(warehouse, self.NAME, SEGMENT_MONTH, schema)
 
     def merge(self, customers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ class IncrementalActuals:
 
     def actuals(self, before: int | None = None) -> DataFrame:
         """MRR per company, month and segment."""
-        return self.totals.read(before).selectExpr(*SEGMENT_MONTH, f"{snap('double(arr) / 12')} AS mrr")
+        return self.totals.read(before).select(*SEGMENT_MONTH, "mrr")
 
     def _states(self, customers: DataFrame, lines: DataFrame) -> tuple[SourceState, SourceState]:
         return (
@@ -67,7 +67,8 @@ class IncrementalActuals:
             lambda: customer_state.start(customers),
             lambda: line_state.start(lines),
         ]
-        self.totals.write(0, concurrently(self.warehouse.spark, steps)[0])
+        added, *_ = concurrently(self.warehouse.spark, steps)
+        self.totals.write(0, self._combined(added))
 
     def _later_load(self, customers: DataFrame, lines: DataFrame, version: int) -> None:
         customer_state, line_state = self._states(customers, lines)
@@ -85,9 +86,12 @@ class IncrementalActuals:
         ]
         withdrawn, added, *_ = concurrently(self.warehouse.spark, steps)
         stored = self.totals.read(before=version)
-        cells = stack([stored, withdrawn, added]).groupBy(*SEGMENT_MONTH)
-        merged = cells.agg(*named(arr="sum(arr)", customers="sum(customers)")).where("customers > 0")
-        self.totals.write_difference(version, stored, merged)
+        self.totals.write_difference(version, stored, self._combined(stored, withdrawn, added))
+
+    def _combined(self, *parts: DataFrame) -> DataFrame:
+        """Add up contributions; a cell that is left without customers goes away."""
+        sums = named(mrr=snap("double(sum(arr)) / 12"), arr="sum(arr)", customers="sum(customers)")
+        return stack(parts).groupBy(*SEGMENT_MONTH).agg(*sums).where("customers > 0")
 
     def _contributions(self, customers: DataFrame, lines: DataFrame, sign: int = 1) -> DataFrame:
         mrr = revenue.customer_mrr(staging.stage_lines(lines))

@@ -9,9 +9,11 @@ from arrcast.functions import named
 
 PROBE_FRACTION = 0.01
 
-# A key is hot when it would fill this share of an average shuffle partition, unless it is tiny.
+# A key is hot when it would fill this share of an average shuffle partition. Below the first number
+# of rows it never is, and above the second it always is.
 HOT_PARTITION_SHARE = 0.25
-MIN_HOT_ROWS = 5_000
+NEVER_HOT_ROWS = 5_000
+ALWAYS_HOT_ROWS = 2_000_000
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -19,7 +21,8 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
     largest, total = counts.agg(*named(largest="coalesce(max(count), 0)", total="coalesce(sum(count), 0)")).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return largest > max(MIN_HOT_ROWS * PROBE_FRACTION, HOT_PARTITION_SHARE * total / partitions)
+    fair_share = HOT_PARTITION_SHARE * total / PROBE_FRACTION / partitions
+    return largest / PROBE_FRACTION > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

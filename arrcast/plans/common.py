@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from arrcast.marts.graph import Marts
+from arrcast.graph import Marts
 from arrcast.sources.deliveries import Sources
 
 

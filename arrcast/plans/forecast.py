@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast import graph
 from arrcast.jobs import history
-from arrcast.marts import deals, graph
+from arrcast.marts import deals
 from arrcast.plans.common import marts
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources

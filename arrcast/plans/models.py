@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast import graph
 from arrcast.jobs import modelling, tenant_models
-from arrcast.marts import graph
 from arrcast.models import folds
 from arrcast.models.datasets import DEALS, RENEWALS, VALIDATION_MONTHS, Dataset
 from arrcast.operators.ranking import latest_periods

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast import graph
 from arrcast.jobs import build, checks, modelling, publishing, runs
-from arrcast.marts import graph
 from arrcast.models import baselines, evaluation
 from arrcast.plans.common import marts
 from arrcast.plans.evaluation import BASELINE_INPUTS

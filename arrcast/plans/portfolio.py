@@ -4,8 +4,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast import graph
 from arrcast.jobs import history, publishing
-from arrcast.marts import graph, risk
+from arrcast.marts import risk
 from arrcast.plans.common import marts
 from arrcast.plans.forecast import forecast_drift
 from arrcast.serving import portfolio, report

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast.graph import ACCOUNT_INPUTS
 from arrcast.jobs import incremental
-from arrcast.marts.graph import ACCOUNT_INPUTS
 from arrcast.plans.common import marts
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.warehouse import Warehouse

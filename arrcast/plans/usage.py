@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrcast.graph import HEALTH_INPUTS
 from arrcast.jobs import incremental
 from arrcast.marts import health, telemetry
-from arrcast.marts.graph import HEALTH_INPUTS
 from arrcast.plans.common import marts
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize

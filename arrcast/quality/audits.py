@@ -1,6 +1,4 @@
-"""Tests of the built warehouse. `table` is a function from a table's name to its rows."""
-
-from collections.abc import Callable
+"""Tests of the built warehouse."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +20,9 @@ from arrcast.quality.rules import (
     probability,
     rules_for,
 )
+from arrcast.sources.warehouse import Tables
 from arrcast.vocabulary import CUSTOMER, PRODUCT_FAMILIES, SCENARIOS, SEGMENT_GROUPS, SEGMENT_MONTH, SLOPES
 
-Tables = Callable[[str], DataFrame]
-
 # Price and quantity effects must explain all but this share of a change.
 MAX_RESIDUAL_SHARE = 0.02
 

@@ -1,6 +1,5 @@
 """The questions a dashboard asks, for one choice of scenario and segment."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from arrcast.errors import MissingTableError
 from arrcast.models.selection import in_latest_cutoffs
 from arrcast.serving import portfolio
+from arrcast.sources.warehouse import Tables
 from arrcast.vocabulary import ALL
 
 
@@ -29,7 +29,7 @@ class Dashboard:
     that is the end of the reporting axis, which may lie past all actuals.
     """
 
-    table: Callable[[str], DataFrame]
+    table: Tables
     scenario: str = "base"
     segment: str = ALL
 

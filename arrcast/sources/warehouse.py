@@ -15,6 +15,9 @@ from arrcast.errors import MissingTableError
 from arrcast.sources import files
 from arrcast.sources.scratch import scratch_folder
 
+# A way to get a table by name, such as `Warehouse.read` or `Marts.read`.
+Tables = Callable[[str], DataFrame]
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -45,7 +48,7 @@ class Warehouse:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
-    def reader(self) -> Callable[[str], DataFrame]:
+    def reader(self) -> Tables:
         """A `read` that opens each table only once, for a job that does not change them."""
         return cache(self.read)
 

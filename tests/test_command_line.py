@@ -79,9 +79,8 @@ def test_rebuild_uses_the_model_chosen_by_hand_or_the_rules(pack, warehouse, sou
     assert run("set-models --deals boosted", warehouse) == 0
     assert run("build", warehouse, "--sources", source_dir) == 0
     offered = modelling.published_predictions(warehouse).where("source = 'ml_boosted'")
-    assert set(
-        values(warehouse.read("new_business_forecast").where("scenario = 'base'"), "p_close")
-    ) <= set(values(offered, "p_ml"))
+    in_use = warehouse.read("new_business_forecast").where("scenario = 'base'")
+    assert set(values(in_use, "p_close")) <= set(values(offered, "p_ml"))
 
     Path(warehouse.path("executive_summary"), "_temporary").mkdir()
     assert run("build --rules-only", warehouse, "--sources", source_dir) == 0

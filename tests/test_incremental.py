@@ -85,6 +85,28 @@ def test_correction_withdraws_months_and_a_replay_does_not_restore_them(warehous
         assert values(table, "mrr") == mrr
 
 
+def test_following_csv_files_opens_and_clears_an_alert(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox" / "usage_monthly.csv"
+    inbox.mkdir(parents=True)
+    live = corrections.live_usage_alerts(Sources(spark, str(inbox.parent), "csv"), warehouse)
+    query = live.follow("1 second")
+
+    def alerts_after(loaded_at: str, counts: dict[int, int]) -> list:
+        lines = [f"acme,2024-0{month}-01,1,feature_a,{count},1,{loaded_at}" for month, count in counts.items()]
+        file = tmp_path / f"{loaded_at}.csv"
+        file.write_text("\n".join([",".join(raw_table("usage_monthly").column_names), *lines]))
+        (inbox / file.name).hardlink_to(file)
+        query.processAllAvailable()
+        return values(live.table.read(), "month", "usage_per_user")
+
+    try:
+        assert alerts_after("2024-04-01", {1: 100, 2: 100, 3: 50}) == [(day("2024-03"), 50.0)]
+        assert alerts_after("2024-05-01", {4: 60}) == [(day("2024-04"), 60.0)]
+        assert alerts_after("2024-05-02", {1: 1, 2: 60}) == []
+    finally:
+        query.stop()
+
+
 def test_merge_moves_revenue_between_segments_and_months(spark, warehouse, monkeypatch):
     actuals = IncrementalActuals(warehouse)
     actuals.merge(

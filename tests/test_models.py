@@ -14,7 +14,7 @@ from arrcast.models.datasets import DEALS, RENEWALS
 from arrcast.plans import models
 from arrcast.sources.warehouse import few_rows
 from tests import brute_force
-from tests.support import day, instant, values
+from tests.support import day, instant, values, write_sources
 
 METRICS = "dataset string, model_name string, cutoff_month date, segment string, brier double, logloss double"
 
@@ -109,6 +109,22 @@ def test_trees_are_no_worse_than_a_very_rare_rate(warehouse):
     assert brute_force.log_loss(scored["p_pred"], labels) <= brute_force.log_loss(labels.mean(), labels)
 
 
+def test_too_few_rows_to_split_give_the_overall_rate(warehouse):
+    rows = made_up_deals(1, 4, lambda rows: np.array([1, 0, 0, 0]))
+    store_deals(warehouse, rows)
+    assert values(modelling.train_models(warehouse, DEALS, ["boosted"]), "p_ml") == pytest.approx([0.25] * 4)
+
+
+def test_one_renewal_month_leaves_nothing_to_validate_with(spark, tmp_path):
+    lines = [{}, {"contract_id": "next", "contract_end_date": day("2024-06-30")}]
+    folder = write_sources(tmp_path, customers=[{}], subscription_line_items=lines)
+    encoded = models.encode_renewal_features(spark, folder)
+    assert values(encoded, "split", "segment_index", "z_mrr") == [("validation", None, None)]
+    assert models.fit_renewal_logistic(spark, folder).isEmpty()
+    assert models.backtest_renewal_models(spark, folder).isEmpty()
+    assert values(models.train_renewal_models(spark, folder), "p_renew_ml") == [1.0, 1.0]
+
+
 def test_a_single_label_is_predicted_as_it_is(warehouse):
     store_deals(warehouse, made_up_deals(2, 5, lambda rows: 1))
     assert set(values(modelling.train_models(warehouse, DEALS), "model_name", "p_ml")) == {

@@ -154,6 +154,10 @@ def test_hot_key_is_not_gathered_in_one_partition(spark):
     assert max(sizes) < 30_000
 
 
+def test_very_large_key_is_hot_even_among_its_equals(spark):
+    assert has_hot_key(spark.range(150_000_000).selectExpr("id % 50 AS k"), ["k"])
+
+
 def test_nearby_copies_go_but_every_row_stays(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS k", "'same' AS text")

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
+from arrcast.graph import Marts
 from arrcast.jobs.build import TABLE_KEYS
 from arrcast.marts import staging
-from arrcast.marts.graph import Marts
 from arrcast.operators import skew
 from arrcast.sources.deliveries import Sources
 from tests.support import assert_same, day

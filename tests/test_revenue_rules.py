@@ -2,8 +2,8 @@
 
 import pytest
 
+from arrcast.graph import Marts
 from arrcast.marts import deals, health, revenue, staging, summary, telemetry
-from arrcast.marts.graph import Marts
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.warehouse import few_rows
 from tests.support import day, instant, raw, values, write_sources

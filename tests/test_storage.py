@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from arrcast.errors import ArrcastError, InvalidInputError, MissingTableError
+from arrcast.graph import Facts
 from arrcast.jobs import load
-from arrcast.marts.graph import Facts
 from arrcast.quality.integrity import column_profile
 from arrcast.sources import keyed_table as keyed
 from arrcast.sources.csv_format import read_csv, write_csv

@@ -19,8 +19,15 @@ LOADS = ("bytes", "tokens", "documents")
 ITEMS_PER_TASK = 8192
 ITEMS_PER_BUNDLE = 16
 
-# The last level keeps at least this many items for each shard, so that it has small ones to even them out with.
-MIN_ITEMS_PER_SHARD = 32
+# Short and long documents are bundled apart. Were all bundles alike, none could make up for a lopsided group.
+BUNDLE_KINDS = 2
+
+# Bundling leaves at least this many items for each shard, so that there are small ones to even them out with.
+MIN_ITEMS_PER_SHARD = 512
+
+# An item is placed while bins still have this many times its size to spare, and so many per bin are kept for last.
+HEADROOM = 8
+GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 def stored_size(text: Column | str) -> Column:
@@ -42,8 +49,8 @@ def with_shards(
     not depend on partitioning, except for the order of rows with the same doc_id and text. No rows
     give no rows, and columns named shard or slot are replaced.
     """
-    if shards < 1:
-        raise InvalidInputError("There must be at least one shard.")
+    if shards < 1 or items_per_task < ITEMS_PER_BUNDLE:
+        raise InvalidInputError(f"There must be at least one shard, and {ITEMS_PER_BUNDLE} items per task.")
     rows = packed(
         docs,
         item=F.xxhash64(text_or_empty("text")),
@@ -68,15 +75,18 @@ def with_shards(
 def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
     """The bin for each row of `loads`, whose first column is the one that has to come out even.
 
-    The largest go first, each to the bin whose remaining capacity has the highest dot product with it,
-    among the bins that have room in the first column. If none has, it goes to the one with the most.
+    Each item goes to the bin whose remaining capacity has the highest dot product with it, both
+    measured against what is still to be placed. Only bins with room in the first column take part; if
+    there are none, the item goes to the one with the most.
     """
     demands = loads / [_fair_share(column, bins) for column in loads.T]
+    order = _packing_order(demands, bins)
+    unplaced = np.maximum(np.cumsum(demands[order][::-1], axis=0)[::-1], 1e-12)
     room, first_room = np.ones((bins, loads.shape[1])), np.ones(bins)
     chosen = np.empty(len(loads), np.int64)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable").tolist():
+    for item, weighted in zip(order.tolist(), demands[order] / unplaced**2):
         demand = demands[item]
-        best = np.where(first_room >= demand[0], room @ demand, -1).argmax()
+        best = np.where(first_room >= demand[0], room @ weighted, -1).argmax()
         if first_room[best] < demand[0]:
             best = first_room.argmax()
         chosen[item] = best
@@ -85,6 +95,20 @@ def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
     return chosen
 
 
+def _packing_order(demands: np.ndarray, bins: int) -> np.ndarray:
+    """Very large items first, then the others with their sizes evenly mixed, and the last few by falling size.
+
+    In falling order throughout, a bin that lacks bytes but not rows would find only small items left.
+    """
+    sizes = demands.sum(axis=1)
+    order = np.argsort(-sizes, kind="stable")
+    turns = np.arange(len(sizes)) * GOLDEN_RATIO % 1 * np.maximum(1 - HEADROOM * sizes[order], 0)
+    order = order[np.argsort(turns, kind="stable")]
+    last = order[-HEADROOM * bins :]
+    last[:] = last[np.argsort(-sizes[last], kind="stable")]
+    return order
+
+
 def _fair_share(loads: np.ndarray, bins: int) -> float:
     """What each bin holds if the loads too large for that get bins of their own and the rest is spread evenly."""
     rest = loads.sum() - offsets_of(np.sort(loads)[::-1][: bins - 1])
@@ -98,28 +122,34 @@ def _summed(rows: DataFrame, key: str) -> DataFrame:
 def _placed(items: DataFrame, shards: int, items_per_task: int) -> DataFrame:
     """Each item's shard and the `first_slot` of its documents there."""
     items = materialize(items)
-    count = items.count()
-    if count <= max(items_per_task, MIN_ITEMS_PER_SHARD * ITEMS_PER_BUNDLE * shards):
-        return _packed(items, 1, shards).selectExpr("item", "int(bin) AS shard", "offset AS first_slot")
+    count, last_level = items.count(), max(items_per_task, MIN_ITEMS_PER_SHARD * shards)
+    if count <= last_level:
+        return _packed(items, shards).selectExpr("item", "int(bin) AS shard", "offset AS first_slot")
 
     lanes = ceil(count / items_per_task)
-    bundled = _packed(items, lanes, ceil(count / lanes / ITEMS_PER_BUNDLE))
+    bundles_per_lane = max(count // ITEMS_PER_BUNDLE, last_level) // lanes
+    bundled = _packed(items, max(bundles_per_lane // BUNDLE_KINDS, 1), lanes, BUNDLE_KINDS)
     bundles = _placed(_summed(bundled, "bin"), shards, items_per_task).withColumnRenamed("item", "bin")
     return bundled.join(bundles, "bin").selectExpr("item", "shard", "first_slot + offset AS first_slot")
 
 
-def _packed(items: DataFrame, lanes: int, bins: int) -> DataFrame:
-    """Deal the items into lanes and pack each into bins of its own. `offset` counts the documents before an item."""
+def _packed(items: DataFrame, bins: int, lanes: int = 1, kinds: int = 1) -> DataFrame:
+    """Deal the items into lanes, part each lane into kinds by bytes per document, and pack each into bins of its own.
+
+    `offset` counts the documents that come before an item in its bin.
+    """
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("item")
-        chosen = pack_vectors(np.column_stack([lane[load] for load in LOADS]), bins)
+        loads, chosen = np.column_stack([lane[load] for load in LOADS]), lane["lane"].to_numpy() * kinds * bins
+        for kind, members in enumerate(np.array_split(np.argsort(loads[:, 0] / loads[:, -1], kind="stable"), kinds)):
+            chosen[members] += kind * bins + pack_vectors(loads[members], bins)
         order = np.argsort(chosen, kind="stable")
         lane, chosen = lane.take(order), chosen[order]
         before = offsets_of(lane["documents"].to_numpy())
         return (
             lane.drop_columns("lane")
-            .append_column("bin", [lane["lane"].to_numpy() * bins + chosen])
+            .append_column("bin", [chosen])
             .append_column("offset", [before[:-1] - before[np.searchsorted(chosen, chosen)]])
         )
 

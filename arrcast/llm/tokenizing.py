@@ -1,5 +1,6 @@
 """Turning texts into token ids with the `tokenizers` library."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -27,6 +28,9 @@ BYTE_LEVEL_SPACE = "Ġ"
 # The first bytes of all characters that Unicode counts as white space.
 SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# The first byte of the accented Latin-1 letters. It also begins the signs for times and divided by, 97 and B7.
+LATIN_1_LEAD = 0xC3
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -36,13 +40,16 @@ class Vocabulary:
     end_id: int
     size: int
     splits_at_words: bool
+    word_starts: np.ndarray
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Vocabulary":
         """Load a `tokenizers` JSON file from this machine. Any truncation or padding in it is ignored."""
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
-        return cls(definition, end_id, max(end_id, *tokenizer.get_vocab().values()) + 1, _splits_at_words(tokenizer))
+        ids = tokenizer.get_vocab()
+        word_starts = np.array([number for token, number in ids.items() if token.startswith(BYTE_LEVEL_SPACE)], int)
+        return cls(definition, end_id, max(end_id, *ids.values()) + 1, _splits_at_words(tokenizer), word_starts)
 
     @property
     def id_type(self) -> np.dtype:
@@ -57,6 +64,8 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, on which the library's thread pool only costs time and memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(vocabulary)
         for batch in batches:
             done = 0
@@ -64,6 +73,7 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 for ids in encoder.encode(batch["text"][rows]):
                     yield pa.record_batch({"doc_id": batch["doc_id"][done : done + len(ids)], "ids": ids})
                     done += len(ids)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids binary")
@@ -85,7 +95,7 @@ class TextEncoder:
         self.word_tokenizer = Tokenizer(self.tokenizer.model)
         self.word_tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.begins_word = np.zeros(vocabulary.size, bool)
-        self.begins_word[[n for token, n in self.tokenizer.get_vocab().items() if token[:1] == BYTE_LEVEL_SPACE]] = True
+        self.begins_word[vocabulary.word_starts] = True
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Binary arrays of ids that together have one value for each text."""
@@ -93,6 +103,8 @@ class TextEncoder:
         cuts = _piece_borders(data, text_offsets) if self.vocabulary.splits_at_words else np.unique(text_offsets)
         pieces = binary_array(data, cuts).view(pa.string()).dictionary_encode()
         first_pieces, piece_numbers = np.searchsorted(cuts, text_offsets.astype(cuts.dtype)), pieces.indices.to_numpy()
+        del cuts
+        pa.default_memory_pool().release_unused()
         known_ids, starts, counts = self._distinct_pieces(pieces.dictionary)
 
         for rows in slices_by_size(np.diff(text_offsets), STEP_BYTES):
@@ -133,17 +145,23 @@ class TextEncoder:
 
 
 def _piece_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Text borders, spaces that begin a word, and the punctuation that follows a letter."""
+    """Text borders, spaces that begin a word, punctuation that ends one, and the starts of lines."""
     may_follow_space = np.ones(256, bool)
     may_follow_space[list(SPACE_LEADS + b"<")] = False
-    is_border = np.zeros(len(data) + 1, bool)
-    for start in range(1, len(data) - 1, STEP_BYTES):
-        around = data[start - 1 : start + STEP_BYTES + 1]
-        before, here, after = around[:-2], around[1:-1], around[2:]
-        ends_word = ((before | 0x20) - ord("a") < 26) & ((here == ord(",")) | (here == ord(".")) | (here == ord("!")))
-        is_border[start : start + len(here)] = ends_word | ((here == ord(" ")) & may_follow_space.take(after))
-    is_border[text_offsets] = True
-    return np.flatnonzero(is_border).astype(np.int32)
+    borders = []
+    for start in range(0, len(data) + 1, STEP_BYTES):
+        around = np.pad(data[max(start - 2, 0) : start + STEP_BYTES + 1], (0 if start else 2, 2))
+        count = min(STEP_BYTES, len(data) + 1 - start)
+        earlier, before, here, after = (around[shift : shift + count] for shift in range(4))
+        follows_letter = ((before | 0x20) - ord("a") < 26) | ((earlier == LATIN_1_LEAD) & (before | 0x20 != 0xB7))
+        is_border = (
+            ((here == ord(" ")) & may_follow_space.take(after))
+            | (follows_letter & ((here == ord(",")) | (here == ord(".")) | (here == ord("!"))))
+            | ((earlier - ord("!") < 94) & (before == ord("\n")) & may_follow_space.take(here))
+        )
+        is_border[text_offsets[(text_offsets >= start) & (text_offsets < start + count)] - start] = True
+        borders.append((start + np.flatnonzero(is_border)).astype(np.int32))
+    return np.concatenate(borders)
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:

@@ -13,7 +13,8 @@ from arrcast.llm.batches import run_starts, whole_groups
 from arrcast.llm.components import merged_roots
 from arrcast.sources.scratch import materialize
 
-TRIE_FINGERPRINTS = 4096
+# Dividing a trie repeats its fingerprints once per block, which costs more than traversing one of this size.
+TRIE_FINGERPRINTS = 2**17
 FINGERPRINTS_AT_ONCE = 10_000
 PAIRS_AT_ONCE = 2**15
 

@@ -6,7 +6,7 @@ histogram of words by hash bucket, of which only the boundary bucket is refined.
 sorted, and nothing here runs Python on the executors.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 

@@ -20,6 +20,16 @@ class Inputs:
     has_baseline: bool = False
 
 
+@dataclass(frozen=True)
+class Boosting:
+    """The size of a boosted model. Training passes over the rows once per level of each tree."""
+
+    trees: int = 15
+    depth: int = 4
+    learning_rate: float = 0.3
+    min_leaf_rows: int = 10
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A prediction task that all companies share."""
@@ -34,6 +44,7 @@ class Dataset:
     alarm_cost: float
     # With too few months to hold some back: validate on the training rows, or hold back just one.
     validates_in_sample: bool
+    boosting: Boosting = Boosting()
 
 
 RENEWALS = Dataset(

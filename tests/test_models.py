@@ -1,5 +1,6 @@
 """The shared classifiers: optimal where that is defined, and never learning from the future."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from arrcast.errors import InvalidInputError, MissingTableError
 from arrcast.jobs import modelling
 from arrcast.models import evaluation, folds, selection
-from arrcast.models.datasets import DEALS, RENEWALS
+from arrcast.models.datasets import DEALS, RENEWALS, Boosting
 from arrcast.plans import models
 from arrcast.sources.warehouse import few_rows
 from tests import brute_force
@@ -102,6 +103,14 @@ def test_trees_find_an_interaction_without_seeing_later_labels(warehouse):
     np.testing.assert_allclose(backtest(rows)["p_pred"], honest["p_pred"], atol=1e-12)
 
 
+def test_trees_tell_amounts_apart_that_differ_by_two_percent(warehouse):
+    rows = made_up_deals(1, 200, lambda rows: 0.5)
+    rows["amount"] = np.where(rows["closed_won_flag"] == 1, 1020.0, 1000.0)
+    one_stump = replace(DEALS, boosting=Boosting(trees=1, depth=1))
+    scored = folds.score_folds(store_deals(warehouse, rows), one_stump, [folds.Fold("all")], ["boosted"]).toPandas()
+    assert brute_force.roc_area(scored["p_pred"], scored["closed_won_flag"]) == 1 and scored["p_pred"].nunique() == 2
+
+
 def test_trees_are_no_worse_than_a_very_rare_rate(warehouse):
     rows = made_up_deals(1, 4000, lambda rows: 0.002)
     scored = folds.score_folds(store_deals(warehouse, rows), DEALS, [folds.Fold("all")], ["boosted"]).toPandas()

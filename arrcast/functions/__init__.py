@@ -4,12 +4,13 @@ Business formulas are written as SQL text, which reads like the definition an an
 The helpers here take and return such text; `named` and `formulas` turn it into columns.
 """
 
-from arrcast.functions.expressions import array_of, as_rows, formulas, is_in, literal, lookup, named, over
+from arrcast.functions.expressions import any_of, array_of, as_rows, formulas, is_in, literal, lookup, named, over
 from arrcast.functions.months import month_number, month_of, month_start, months_apart, utc_month
 from arrcast.functions.numbers import NOISE, clamp, finite, ratio_or_zero, rounded, snap
 
 __all__ = [
     "NOISE",
+    "any_of",
     "array_of",
     "as_rows",
     "clamp",

@@ -38,6 +38,12 @@ def is_in(value: str, allowed: Iterable) -> str:
     return f"({value} IN ({', '.join(map(literal, allowed))}))"
 
 
+def any_of(conditions: Sequence[str]) -> str:
+    """Whether one of some conditions holds. They are nested evenly, so a thousand of them make no deep expression."""
+    half = len(conditions) // 2
+    return f"({any_of(conditions[:half])} OR {any_of(conditions[half:])})" if half else conditions[0]
+
+
 def lookup(value: str, cases: Mapping[str, str]) -> str:
     """The formula that belongs to a label; null for any other."""
     branches = " ".join(f"WHEN {literal(label)} THEN {formula}" for label, formula in cases.items())

@@ -12,7 +12,7 @@ from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources, loaded_before
 from arrcast.sources.keyed_table import keyed_table
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import materialize, materialized
 from arrcast.sources.source_state import SourceState
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import CUSTOMER, FEATURE_MONTH, SEGMENT_MONTH
@@ -122,11 +122,25 @@ def restated_since(sources: Sources, warehouse: Warehouse, cutoff: date | None =
 
 
 def merge_usage(events: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Roll events up, upsert them into the monthly usage table and return it.
+    """Merge a delivery of events, however late or repeated, into the monthly usage table and return it.
 
-    A month's rows are replaced, not added to, so `events` must hold whole months.
+    Every event is remembered, and the months of the customers and features that got new ones are
+    rolled up again. The usage is written last, so a merge that stops early is not seen.
     """
-    monthly = telemetry.usage_rollup(events)
-    table = keyed_table(warehouse, "usage_rollup", FEATURE_MONTH, monthly.schema)
-    table.upsert(monthly)
-    return table.read()
+    name, delivered = "usage_rollup", telemetry.attributed_events(events).distinct()
+    seen = keyed_table(warehouse, f"state/{name}/events", ["event_id"], delivered.schema, CUSTOMER)
+    usage = keyed_table(warehouse, name, FEATURE_MONTH, telemetry.monthly_usage(delivered).schema)
+    version = usage.next_version()
+    if version == 0:
+        seen.write(version, delivered)
+        usage.write(version, telemetry.monthly_usage(seen.read()))
+        return usage.read()
+
+    with (
+        materialized(seen.read(version, matching=delivered.select(*FEATURE_MONTH).distinct())) as known,
+        materialized(delivered.join(known, "event_id", "anti")) as new,
+    ):
+        if not new.isEmpty():
+            seen.write(version, new)
+            usage.write(version, telemetry.monthly_usage(stack([known, new])))
+    return usage.read()

@@ -24,12 +24,13 @@ def attributed_events(events: DataFrame) -> DataFrame:
 
 def usage_rollup(events: DataFrame) -> DataFrame:
     """Actions and distinct users per customer, month and feature, each event counted once."""
-    return (
-        attributed_events(events)
-        .distinct()
-        .groupBy(*FEATURE_MONTH)
-        .agg(*named(usage_count="double(sum(actions))", active_users="int(count(DISTINCT user_id))"))
-    )
+    return monthly_usage(attributed_events(events).distinct())
+
+
+def monthly_usage(attributed: DataFrame) -> DataFrame:
+    """`usage_rollup` of `attributed_events` that hold no repeats."""
+    totals = named(usage_count="double(sum(actions))", active_users="int(count(DISTINCT user_id))")
+    return attributed.groupBy(*FEATURE_MONTH).agg(*totals)
 
 
 def active_users_approx(events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ DIALECT = {
 }
 
 READ_OPTIONS = DIALECT | {
-    # Quoted line breaks make a file unsplittable, so a large table should come as many files.
+    # Any line break might be a quoted one, so each file is read by a single task.
     "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
@@ -23,6 +23,9 @@ READ_OPTIONS = DIALECT | {
     "charToEscapeQuoteEscaping": '"',
 }
 
+# For files that are known to hold no quoted line break. Spark reads a large one in many tasks.
+SINGLE_LINE_OPTIONS = READ_OPTIONS | {"multiLine": "false"}
+
 WRITE_OPTIONS = DIALECT | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from arrcast.errors import InvalidInputError, MissingTableError
 from arrcast.session import concurrently
 from arrcast.sources import files
-from arrcast.sources.csv_format import READ_OPTIONS
+from arrcast.sources.csv_format import READ_OPTIONS, SINGLE_LINE_OPTIONS
 from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS
 
 FILE_FORMATS = ("parquet", "csv")
@@ -29,6 +29,7 @@ class Sources:
 
     With `text_ids` customer ids are text rather than numbers. With `undated` the files have no
     `loaded_at` column, as in a one-off export, and each row takes the time its file was written.
+    With `single_line` no CSV value holds a line break, which lets a large file be read in many tasks.
     """
 
     spark: SparkSession
@@ -36,6 +37,7 @@ class Sources:
     file_format: str = "parquet"
     text_ids: bool = False
     undated: bool = False
+    single_line: bool = False
     cutoff: date | None = None
     company: str | None = None
 
@@ -80,7 +82,8 @@ class Sources:
 
     def _load(self, reader, table: str, path: str) -> DataFrame:
         self.require([table])
-        options = READ_OPTIONS if self.file_format == "csv" else {}
+        csv_options = SINGLE_LINE_OPTIONS if self.single_line else READ_OPTIONS
+        options = csv_options if self.file_format == "csv" else {}
         rows = reader.load(path, self.file_format, self._file_schema(table), **options)
         has_history = "loaded_at" in SCHEMAS[table]
         if has_history and self.undated:

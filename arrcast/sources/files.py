@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from arrcast.errors import ArrcastError
 
 # All that a write leaves in a table's folder: data files, partitions, markers and hidden staging files.
-TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_FULL_COPY,_temporary,.*.crc,.spark-staging-*}"
+TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_SCHEMA,_FULL_COPY,_temporary,.*.crc,.spark-staging-*}"
+
+MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def locate(spark: SparkSession, path: str):
@@ -48,6 +50,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, "_SUCCESS"))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Finish a write that leaves no marker of its own."""
+    write_text(spark, child(folder, "_SUCCESS"), "")
+
+
 def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
     """A writer whose `save()` replaces the table in a folder. A folder that holds anything else is refused."""
     spark = rows.sparkSession
@@ -56,7 +63,17 @@ def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") ->
         raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
     writer = rows.write.format(file_format).mode("overwrite").option("path", folder)
     # `is_complete` relies on the marker, which some clusters switch off.
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return writer.option(MARKS_SUCCESS, "true")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

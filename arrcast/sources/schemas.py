@@ -49,6 +49,15 @@ SOURCE_KEYS = {
     "usage_monthly": ["company_id", "month", "customer_id", "feature_key"],
 }
 
+# The customer, product or deal that each source's rows belong to.
+SOURCE_ENTITIES = {
+    "customers": ["company_id", "customer_id"],
+    "products": ["company_id", "product_id"],
+    "subscription_line_items": ["company_id", "customer_id"],
+    "opportunity_snapshots": ["company_id", "opportunity_id"],
+    "usage_monthly": ["company_id", "customer_id"],
+}
+
 SETTINGS_KEYS = {
     "segment_config": ["company_id", "segment"],
     "stage_probability_config": ["company_id", "segment", "stage"],

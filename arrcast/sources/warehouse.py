@@ -1,5 +1,6 @@
 """A folder of named Parquet tables."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,6 +19,8 @@ from arrcast.sources.scratch import scratch_folder
 # A way to get a table by name, such as `Warehouse.read` or `Marts.read`.
 Tables = Callable[[str], DataFrame]
 
+SCHEMA_FILE = "_SCHEMA"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -35,18 +38,21 @@ class Warehouse:
         return files.child(self.root, name)
 
     def has(self, name: str) -> bool:
-        folder = self.path(name)
-        return files.is_complete(self.spark, folder) or any(
-            files.is_complete(self.spark, files.child(folder, partition))
-            for partition in files.matching(self.spark, folder, "*=*")
-        )
+        return bool(self._complete_folders(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A stored table. Partitioned tables need `schema`, or Spark guesses their partition types."""
-        if not self.has(name):
+        """A stored table, without any partition whose write was cut short.
+
+        Tables that are written partition by partition need `schema`, or Spark guesses the partitions' type.
+        """
+        folders, declaration = self._complete_folders(name), files.child(self.path(name), SCHEMA_FILE)
+        if not folders:
             raise MissingTableError(f"Table '{name}' is missing from {self.root}; run the job that writes it first.")
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+        reader = self.spark.read.option("basePath", self.path(name))
+        if files.exists(self.spark, declaration):
+            declared = StructType.fromJson(json.loads(files.read_text(self.spark, declaration)))
+            return reader.schema(declared).parquet(*folders).select(*declared.names)
+        return (reader.schema(schema) if schema else reader).parquet(*folders)
 
     def reader(self) -> Tables:
         """A `read` that opens each table only once, for a job that does not change them."""
@@ -58,21 +64,43 @@ class Warehouse:
             return self.read(name, schema)
         return no_rows(self.spark, schema)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in full and return it as stored."""
-        files.table_writer(rows, self.path(name)).save()
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a table in full and return it as stored. A filter on `partition_by` then opens only its own files."""
+        folder = self.path(name)
+        if partition_by is None:
+            files.table_writer(rows, folder).save()
+            return self.spark.read.schema(rows.schema).parquet(folder)
+
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        writer = files.table_writer(rows.hint("rebalance", partition_by), folder).partitionBy(partition_by)
+        writer.option(files.MARKS_SUCCESS, "false").save()
+        if not self.is_partitioned(name):
+            return self.replace(name, no_rows(self.spark, rows.schema))
+        # Folder names keep neither the column's type nor its place among the others.
+        files.write_text(self.spark, files.child(folder, SCHEMA_FILE), rows.schema.json())
+        files.mark_complete(self.spark, folder)
+        return self.read(name)
+
+    def is_partitioned(self, name: str) -> bool:
+        return bool(files.matching(self.spark, self.path(name), "*=*"))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` has values for and leave the others alone."""
         files.table_writer(rows, self.path(name)).partitionBy(column).save(partitionOverwriteMode="dynamic")
         # In this mode Spark leaves no completion marker of its own.
-        files.write_text(self.spark, files.child(self.path(name), "_SUCCESS"), "")
+        files.mark_complete(self.spark, self.path(name))
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, value: str | date) -> DataFrame:
+    def replace_partition(self, name: str, rows: DataFrame, column: str, value: str | int | date) -> DataFrame:
         """Replace one partition, even with no rows, and return it. Others may be written at the same time."""
         return self.replace(f"{name}/{column}={value}", rows.drop(column)).select(F.lit(value).alias(column), "*")
 
+    def _complete_folders(self, name: str) -> list[str]:
+        folder = self.path(name)
+        if files.is_complete(self.spark, folder):
+            return [folder]
+        partitions = (files.child(folder, partition) for partition in files.matching(self.spark, folder, "*=*"))
+        return [partition for partition in partitions if files.is_complete(self.spark, partition)]
+
 
 def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A handful of known rows as a table. Going through Arrow needs no Python workers to read it."""

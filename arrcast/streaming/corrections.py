@@ -43,7 +43,7 @@ class PerEntityView:
     def live(self, sources: Sources, warehouse: Warehouse, files_per_batch: int) -> LiveTable:
         spark, schema = warehouse.spark, sources.schema(self.source)
         state = SourceState(warehouse, self.name, self.source, schema, self.prune)
-        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, schema)).schema)
+        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, schema)).schema, self.entity)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             if batch_id == 0:

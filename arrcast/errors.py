@@ -13,5 +13,9 @@ class InvalidInputError(ArrcastError):
     """A table is there but cannot be used: it is empty, lacks columns or holds mistyped values."""
 
 
+class NoModelError(InvalidInputError):
+    """A company that was named has no model, or too little data to get one."""
+
+
 class FailedCheckError(ArrcastError):
     """A data check failed, and the run was told to stop on that."""

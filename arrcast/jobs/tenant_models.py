@@ -1,23 +1,28 @@
-"""Export, train, calibrate and apply each company's own renewal model, for all companies in one job."""
+"""Export, train, calibrate and apply each company's own renewal model, for one company or for all in one job."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrcast.errors import InvalidInputError
+from arrcast.errors import InvalidInputError, NoModelError
 from arrcast.functions import named
 from arrcast.models import evaluation, tenants
+from arrcast.models.datasets import TENANT_INPUTS
+from arrcast.models.linear import with_linear_score
+from arrcast.models.tenants import TenantSettings
+from arrcast.operators.reshape import stack
 from arrcast.session import concurrently
 from arrcast.sources import files
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse, no_rows
-from arrcast.vocabulary import COMPANY
+from arrcast.vocabulary import COMPANY, RENEWAL
 
 TRAINING_SETS = "tenant_training_sets"
 SPLITS = "tenant_splits"
 MODELS = "tenant_models"
 METRICS = "tenant_metrics"
 CALIBRATED_MODELS = "tenant_calibrated_models"
-CALIBRATION_CURVES = "tenant_calibration_curves"
 PREDICTIONS = "tenant_predictions"
 
 TRAINING_SET_SCHEMA = """
@@ -49,58 +54,106 @@ def read_training_sets(warehouse: Warehouse) -> DataFrame:
     return stored.select(*expected.columns)
 
 
-def save_tenant_models(warehouse: Warehouse) -> None:
-    """Fit and save a model, with its encoding, for every company that can have one."""
-    examples = read_training_sets(warehouse)
-    splits = warehouse.replace(SPLITS, tenants.time_splits(examples))
-    warehouse.replace(MODELS, tenants.fit_models(examples, splits))
+def save_tenant_models(
+    warehouse: Warehouse, company: str | None = None, settings: TenantSettings = TenantSettings()
+) -> None:
+    """Fit and save a model, with its encoding, for every company that can have one, or for one company alone.
+
+    If that one company cannot have a model, nothing is changed.
+    """
+    examples = _own(read_training_sets(warehouse), company)
+    splits = materialize(tenants.time_splits(examples, settings))
+    models = tenants.fit_models(examples, splits, settings)
+    if company is not None and models.isEmpty():
+        lacking = "complete exported rows" if splits.isEmpty() else "one of the outcomes, or a month to validate on"
+        raise NoModelError(f"Company '{company}' cannot be trained: it lacks {lacking}.")
+    steps = [partial(_store, warehouse, name, rows, company) for name, rows in ((SPLITS, splits), (MODELS, models))]
+    concurrently(warehouse.spark, steps)
 
 
-def train_tenant_models(warehouse: Warehouse) -> DataFrame:
-    """Save the companies' models, and return each company's validation results.
+def train_tenant_models(
+    warehouse: Warehouse, company: str | None = None, settings: TenantSettings = TenantSettings()
+) -> DataFrame:
+    """Save the models of one company or of all, and return their validation results.
 
     The results are also written as a JSON document per company; `calibration` is its ten-bin curve.
     """
-    save_tenant_models(warehouse)
-    splits = warehouse.read(SPLITS)
-    scores = materialize(tenants.validation_scores(read_training_sets(warehouse), warehouse.read(MODELS)))
+    save_tenant_models(warehouse, company, settings)
+    splits, models = (_own(warehouse.read(name), company) for name in (SPLITS, MODELS))
+    scores = materialize(tenants.validation_scores(_own(read_training_sets(warehouse), company), models))
     curves = (
         evaluation.calibration_bins(scores, COMPANY)
         .groupBy(*COMPANY)
         .agg(*named(calibration="sort_array(collect_list(struct(bin_id, n_rows, p_pred_mean, y_true_rate)))"))
     )
     results = materialize(tenants.validation_metrics(splits, scores).join(curves, COMPANY, "left"))
-    documents = results.withColumn(FOLDER, F.col("company_id"))
-    documents = documents.repartition(warehouse.spark.sparkContext.defaultParallelism, FOLDER)
-    files.table_writer(documents, warehouse.path(METRICS), "json").partitionBy(FOLDER).save(ignoreNullFields=False)
+    writer = files.table_writer(_by_folder(results), warehouse.path(METRICS), "json").partitionBy(FOLDER)
+    writer.save(ignoreNullFields=False, partitionOverwriteMode="static" if company is None else "dynamic")
     return results
 
 
-def calibrate_tenant_models(warehouse: Warehouse) -> DataFrame:
-    """Fit each saved model's calibration, and return the validation rows before and after it.
+def calibrate_tenant_models(warehouse: Warehouse, company: str | None = None) -> DataFrame:
+    """Calibrate the saved model of one company or of all, and return the validation rows before and after.
 
-    The curves are saved with a copy of the models they belong to, so retraining cannot mismatch them.
+    The curves and a copy of the models they belong to are rows of one table, so neither retraining nor
+    a stop can mismatch them.
     """
-    models = warehouse.read(MODELS)
-    scores = materialize(tenants.validation_scores(read_training_sets(warehouse), models))
-    curves, _ = concurrently(
-        warehouse.spark,
-        [
-            lambda: warehouse.replace(CALIBRATION_CURVES, tenants.fit_calibration(scores)),
-            lambda: warehouse.replace(CALIBRATED_MODELS, models),
-        ],
-    )
-    return tenants.calibrated_validation(scores, curves)
+    models = _own(warehouse.read(MODELS), company)
+    if company is not None and models.isEmpty():
+        raise NoModelError(f"Company '{company}' has no saved model to calibrate.")
+    scores = materialize(tenants.validation_scores(_own(read_training_sets(warehouse), company), models))
+    curves = tenants.fit_calibration(scores).selectExpr(*COMPANY, "struct(low, high, level) AS curve")
+    _store(warehouse, CALIBRATED_MODELS, stack([models, curves]), company)
+    return tenants.calibrated_validation(scores, read_calibrated(warehouse, company)[1])
+
+
+def read_calibrated(warehouse: Warehouse, company: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The calibrated models and their curves."""
+    stored = _own(warehouse.read(CALIBRATED_MODELS), company)
+    return stored.where("curve IS NULL").drop("curve"), stored.where("curve IS NOT NULL").select(*COMPANY, "curve.*")
 
 
 def score_tenant_renewals(warehouse: Warehouse, company: str | None = None) -> DataFrame:
     """Replace the predictions of one company or of all, and return the table; it may be empty."""
-    examples = read_training_sets(warehouse)
-    if company is not None:
-        examples = examples.where(F.col("company_id") == company)
-    models, curves = warehouse.read(CALIBRATED_MODELS), warehouse.read(CALIBRATION_CURVES)
-    predictions = tenants.predict_renewals(examples, models, curves)
-    if company is not None and warehouse.has(PREDICTIONS):
-        others = warehouse.read(PREDICTIONS).where(F.col("company_id") != company)
-        predictions = materialize(others.unionByName(predictions))
-    return warehouse.replace(PREDICTIONS, predictions)
+    examples = _own(read_training_sets(warehouse), company)
+    _store(warehouse, PREDICTIONS, tenants.predict_renewals(examples, *read_calibrated(warehouse, company)), company)
+    return warehouse.read(PREDICTIONS).drop(FOLDER)
+
+
+def retrain_tenant(warehouse: Warehouse, company: str, settings: TenantSettings) -> None:
+    """Train, calibrate and score one company anew. No other company's files are touched."""
+    train_tenant_models(warehouse, company, settings)
+    calibrate_tenant_models(warehouse, company)
+    score_tenant_renewals(warehouse, company)
+
+
+def review_retraining(warehouse: Warehouse, company: str | None) -> DataFrame:
+    """All stored predictions. Those of the `retrained` company, if any, also show their `split` and `p_raw`."""
+    retrained = F.col("company_id").eqNullSafe(company)
+    models = read_calibrated(warehouse)[0].where(retrained)
+    rows = tenants.with_split(read_training_sets(warehouse), models)
+    details = with_linear_score(rows, models, COMPANY, TENANT_INPUTS).selectExpr(*RENEWAL, "split", "p_pred AS p_raw")
+    reviewed = warehouse.read(PREDICTIONS).join(details, RENEWAL, "left")
+    return reviewed.select(*RENEWAL, retrained.alias("retrained"), "split", "p_raw", "p_renew_ml")
+
+
+def _own(rows: DataFrame, company: str | None) -> DataFrame:
+    return (rows if company is None else rows.where(F.col("company_id") == company)).drop(FOLDER)
+
+
+def _by_folder(rows: DataFrame) -> DataFrame:
+    """Few rows per company, spread so that all cores share the work of opening their files."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.withColumn(FOLDER, F.col("company_id")).repartition(tasks, FOLDER)
+
+
+def _store(warehouse: Warehouse, name: str, rows: DataFrame, company: str | None) -> None:
+    """Replace a table that has a folder per company: all of it, or only one company's folder."""
+    filed = rows.withColumn(FOLDER, F.col("company_id"))
+    if company is not None and warehouse.has(name) and warehouse.is_partitioned(name):
+        warehouse.replace_partitions(name, filed, FOLDER)
+        return
+    warehouse.replace(name, filed, FOLDER)
+    if not warehouse.is_partitioned(name):
+        # Without rows there are no folders to name.
+        warehouse.replace(name, no_rows(warehouse.spark, rows.schema))

@@ -1,24 +1,50 @@
 """A calibrated renewal model of its own for every company. No company's rows affect another's model."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from arrcast.functions import formulas, named, over
+from arrcast.errors import InvalidInputError
+from arrcast.functions import array_of, formulas, literal, named, over
 from arrcast.models.datasets import TENANT_INPUTS
 from arrcast.models.evaluation import curve_areas, score_counts
 from arrcast.models.linear import fit_linear, with_linear_score
 from arrcast.operators.isotonic import fit_isotonic, with_isotonic
 from arrcast.vocabulary import COMPANY, RENEWAL
 
-# The earliest share of a company's renewal months trains; the rest validates and calibrates.
-TRAINING_SHARE = 0.8
+FEATURES = (*TENANT_INPUTS.categorical, *TENANT_INPUTS.numeric)
+
+
+@dataclass(frozen=True)
+class TenantSettings:
+    """The features a model uses, and the earliest share of renewal months that trains it.
+
+    The other months validate and calibrate. A row counts as complete if no feature in use is null.
+    """
+
+    features: Sequence[str] = FEATURES
+    training_share: float = 0.8
 
+    def __post_init__(self):
+        if unknown := sorted(set(self.features) - set(FEATURES)):
+            raise InvalidInputError(f"The training sets have no feature columns {', '.join(unknown)}.")
+        if not self.features or not 0 < self.training_share < 1:
+            raise InvalidInputError("A model needs a feature, and a training share between 0 and 1.")
 
-def time_splits(examples: DataFrame) -> DataFrame:
+    def complete_rows(self, examples: DataFrame) -> DataFrame:
+        """Unused features are made constant. They then get no weight, and all models keep the same shape."""
+        unused = [name for name in FEATURES if name not in self.features]
+        constants = {name: "''" if name in TENANT_INPUTS.categorical else "0" for name in unused}
+        return examples.withColumns(formulas(**constants)).dropna()
+
+
+def time_splits(examples: DataFrame, settings: TenantSettings = TenantSettings()) -> DataFrame:
     """Per company with complete rows: its `last_training_month`, and the rows on either side of it."""
-    months = examples.dropna().groupBy(*COMPANY, "renewal_month").count()
+    months = settings.complete_rows(examples).groupBy(*COMPANY, "renewal_month").count()
     position, n_months = f"row_number() {over(COMPANY, 'renewal_month')}", f"count(*) {over(COMPANY)}"
     return (
-        months.withColumns(formulas(trains=f"{position} <= greatest(1, floor({TRAINING_SHARE} * {n_months}))"))
+        months.withColumns(formulas(trains=f"{position} <= greatest(1, floor({settings.training_share} * {n_months}))"))
         .groupBy(*COMPANY)
         .agg(
             *named(
@@ -30,17 +56,28 @@ def time_splits(examples: DataFrame) -> DataFrame:
     )
 
 
-def fit_models(examples: DataFrame, splits: DataFrame) -> DataFrame:
+def fit_models(examples: DataFrame, splits: DataFrame, settings: TenantSettings = TenantSettings()) -> DataFrame:
     """A model for each company whose training rows hold both labels and that has rows to validate on."""
-    training = examples.dropna().join(splits.where("n_val > 0"), COMPANY).where("renewal_month <= last_training_month")
-    models = fit_linear(training, COMPANY, TENANT_INPUTS).where("only_label IS NULL")
-    return models.join(splits.select(*COMPANY, "last_training_month"), COMPANY)
+    dated = settings.complete_rows(examples).join(splits.where("n_val > 0"), COMPANY)
+    models = fit_linear(dated.where("renewal_month <= last_training_month"), COMPANY, TENANT_INPUTS)
+    trained_on = splits.selectExpr(*COMPANY, "last_training_month", f"{array_of(settings.features)} AS features")
+    return models.where("only_label IS NULL").join(trained_on, COMPANY)
+
+
+def with_split(examples: DataFrame, models: DataFrame) -> DataFrame:
+    """The rows of the companies that have a model, with the `split` they fell in: train, validation or dropped."""
+    gaps = [f"{name} IS NULL AND array_contains(features, {literal(name)})" for name in FEATURES]
+    split = f"""CASE
+        WHEN {TENANT_INPUTS.label} IS NULL OR {" OR ".join(gaps)} THEN 'dropped'
+        WHEN renewal_month <= last_training_month THEN 'train'
+        ELSE 'validation' END"""
+    dated = examples.join(models.select(*COMPANY, "last_training_month", "features"), COMPANY)
+    return dated.selectExpr(*examples.columns, f"{split} AS split")
 
 
 def validation_scores(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Each model's `p_pred` and the outcome `y_true` on the complete rows it has not seen."""
-    dated = examples.dropna().join(models.select(*COMPANY, "last_training_month"), COMPANY)
-    held_out = dated.where("renewal_month > last_training_month").drop("last_training_month")
+    held_out = with_split(examples, models).where("split = 'validation'")
     scored = with_linear_score(held_out, models, COMPANY, TENANT_INPUTS)
     return scored.selectExpr(*RENEWAL, f"{TENANT_INPUTS.label} AS y_true", "p_pred")
 

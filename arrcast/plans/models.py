@@ -1,11 +1,15 @@
 """Feature tables, trained models and backtests."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcast import graph
+from arrcast.errors import NoModelError
 from arrcast.jobs import modelling, tenant_models
 from arrcast.models import folds
 from arrcast.models.datasets import DEALS, RENEWALS, VALIDATION_MONTHS, Dataset
+from arrcast.models.tenants import FEATURES, TenantSettings
 from arrcast.operators.ranking import latest_periods
 from arrcast.plans.common import marts
 from arrcast.sources.warehouse import Warehouse
@@ -14,6 +18,9 @@ from arrcast.vocabulary import COMPANY, RENEWAL
 CUSTOMER_ID = "bigint(entity_id) AS customer_id"
 OPPORTUNITY_ID = "entity_id AS opportunity_id"
 
+# Leaves out the two features that largely repeat others, and holds back more months.
+LEAN_MODEL = TenantSettings([name for name in FEATURES if name not in ("segment_group", "usage_per_user")], 0.75)
+
 
 def _with_features(spark: SparkSession, source_dir: str, dataset: Dataset) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
@@ -107,3 +114,17 @@ def score_tenant_renewals(spark: SparkSession, source_dir: str) -> DataFrame:
     tenant_models.save_tenant_models(warehouse)
     tenant_models.calibrate_tenant_models(warehouse)
     return tenant_models.score_tenant_renewals(warehouse)
+
+
+def retrain_one_tenant(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All companies' predictions after the one with the most training rows was retrained alone, as a `LEAN_MODEL`."""
+    warehouse = _with_training_sets(spark, source_dir)
+    trained = tenant_models.train_tenant_models(warehouse).where("trained")
+    tenant_models.calibrate_tenant_models(warehouse)
+    tenant_models.score_tenant_renewals(warehouse)
+    retrained = None
+    if largest := trained.orderBy(trained.n_train.desc(), "company_id").first():
+        with suppress(NoModelError):
+            tenant_models.retrain_tenant(warehouse, largest.company_id, LEAN_MODEL)
+            retrained = largest.company_id
+    return tenant_models.review_retraining(warehouse, retrained)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from arrcast.errors import ArrcastError
 from arrcast.functions import formulas, named
+from arrcast.operators.reshape import stack
 from arrcast.sources.scratch import materialize
 
 # Send the numeric helpers along with the tasks, so executors need not have this package installed.
@@ -70,20 +71,24 @@ def fit_logistic(rows: DataFrame, keys: Sequence[str], design: Design) -> DataFr
     """The `coefficients` of each group's model.
 
     Besides the design's columns, `rows` has a 0/1 `label` and its group's `n_rows` and
-    `n_coefficients`. Every group holds both labels. `rows` is read once per pass.
+    `n_coefficients`. Every group holds both labels. `rows` is read twice.
     """
     keys = list(keys)
     schema = f"{rows.select(*keys).schema.toDDL()}, {_FIT_SCHEMA}"
-    start = rows.select(*keys, *design.numbers, *design.indicators, "label", "n_rows", "n_coefficients")
-    start = start.where(f"n_rows <= {WARM_START_ROWS} OR rand(0) * n_rows < {WARM_START_ROWS}")
-    fits = materialize(start.groupBy(*keys).applyInPandas(partial(_warm_start, keys, design), schema))
-    for _ in range(MAX_STEPS):
+    rows = rows.select(*keys, *design.numbers, *design.indicators, "label", "n_rows", "n_coefficients")
+    start = rows.where(f"n_rows <= {WARM_START_ROWS} OR rand(0) * n_rows < {WARM_START_ROWS}")
+    fits, finished = materialize(start.groupBy(*keys).applyInPandas(partial(_warm_start, keys, design), schema)), []
+    for step in range(MAX_STEPS):
+        finished.append(fits.where("converged").select(*keys, "coefficients"))
         pending = fits.where("NOT converged")
         if pending.isEmpty():
-            return fits.select(*keys, "coefficients")
-        sums = _derivative_sums(rows.join(pending.select(*keys, "coefficients"), keys), keys, design)
+            return stack(finished)
+        if step == 0:
+            # Every step reads these rows again, so they are encoded only once.
+            rows = materialize(rows.join(pending, keys, "semi"))
+        sums = _derivative_sums(rows.join(pending, keys), keys, design)
         stepped = sums.join(pending, keys).groupBy(*keys).applyInPandas(partial(_full_step, keys, design), schema)
-        fits = materialize(stepped.unionByName(fits.where("converged")))
+        fits = materialize(stepped)
     raise ArrcastError(f"Logistic regression did not converge in {MAX_STEPS} steps; look for extreme inputs.")
 
 

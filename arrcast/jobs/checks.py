@@ -13,10 +13,11 @@ from arrcast.errors import ArrcastError
 from arrcast.functions import formulas
 from arrcast.graph import Facts
 from arrcast.jobs.build import TABLE_KEYS
-from arrcast.operators.reshape import labelled, stack
 from arrcast.quality import audits, integrity, plausibility
+from arrcast.quality.plausibility import Targets
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.schemas import SETTINGS_KEYS
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Tables, Warehouse, few_rows
 
@@ -24,36 +25,43 @@ log = logging.getLogger(__name__)
 
 VALIDATED_SOURCES = ("customers", "subscription_line_items", "opportunity_snapshots", "usage_monthly")
 
-# The log shows this many failures; the table `source_failures` holds them all.
-LOGGED_FAILURES = 50
+NO_FAILURES = "failures <=> 0"
 
-PLAUSIBILITY_CHECKS = {
-    "segment_mix": (plausibility.segment_mix_check, ["staged_customers"]),
-    "logo_churn": (plausibility.logo_churn_check, ["staged_lines", "staged_customers"]),
-    "concentration": (plausibility.concentration_check, ["staged_lines", "staged_customers", "closing_months"]),
-    "deal_flow": (plausibility.deal_flow_check, ["staged_deals"]),
-    "usage_signal": (plausibility.usage_signal_check, ["staged_usage", "staged_customers"]),
-}
 
+class _Check(NamedTuple):
+    """Values to put before each result row, how to get the results, and the rows that stand in if that fails."""
 
-def validate_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """Run the five plausibility checks, store every failure with its allowed range, and return the summary."""
+    label: tuple
+    run: Callable[[], list[DataFrame]]
+    otherwise: list[tuple]
+
+
+def validate_sources(sources: Sources, warehouse: Warehouse, targets: Targets = Targets()) -> DataFrame:
+    """Run the five plausibility checks, log and store every failure with its allowed range, and return the summary."""
     sources.verify(VALIDATED_SOURCES)
-    facts = Facts(sources).share("staged_customers", "staged_lines", "line_bounds")
+    facts = Facts(sources).share("customer_profiles", "staged_lines", "line_bounds")
+    planned = {
+        "segment_mix": (partial(plausibility.segment_mix_check, targets=targets), ["customer_profiles"]),
+        "logo_churn": (partial(plausibility.logo_churn_check, targets=targets), ["staged_lines", "customer_profiles"]),
+        "concentration": (plausibility.concentration_check, ["staged_lines", "customer_profiles", "closing_months"]),
+        "deal_flow": (plausibility.deal_flow_check, ["staged_deals"]),
+        "usage_signal": (plausibility.usage_signal_check, ["staged_usage", "customer_profiles"]),
+    }
 
     def run(check: Callable[..., DataFrame], inputs: list[str]) -> DataFrame:
         return materialize(check(*map(facts.read, inputs)))
 
-    results = concurrently(sources.spark, [partial(run, *check) for check in PLAUSIBILITY_CHECKS.values()])
-    checks = dict(zip(PLAUSIBILITY_CHECKS, results))
-    customers = facts.staged_customers
+    checks = dict(zip(planned, concurrently(sources.spark, [partial(run, *check) for check in planned.values()])))
+    customers = facts.customer_profiles
     writes = [
         lambda: warehouse.replace("source_validation", plausibility.validation_summary(customers, checks)),
-        lambda: warehouse.replace("source_failures", plausibility.validation_failures(checks)),
+        lambda: warehouse.replace("source_failures", plausibility.validation_failures(checks, targets)),
     ]
     summary, failures = concurrently(sources.spark, writes)
-    for failure in failures.orderBy("company_id", "check_name", "subject").take(LOGGED_FAILURES):
+    logged = 0
+    for logged, failure in enumerate(failures.orderBy("company_id", "check_name", "subject").toLocalIterator(), 1):
         log.info("%s fails %s (%s): %s is %s, allowed from %s to %s", *failure)
+    log.info("%d failures in all; they are stored in the table 'source_failures'.", logged)
     return summary
 
 
@@ -80,20 +88,55 @@ def inspect_sources(sources: Sources, warehouse: Warehouse) -> DataFrame:
     return few_rows(sources.spark, results, "table_name string, findings bigint, passed boolean")
 
 
-def audit_rules(table: Tables) -> DataFrame:
-    """Every business-rule test with the number of rows that break it."""
-    return stack(audits.business_rule_tests(table)).withColumns(formulas(passed="failures = 0"))
+def _attempted(spark: SparkSession, checks: Sequence[_Check], schema: str) -> DataFrame:
+    """The few result rows of all checks. One that cannot read its table says so and reports its `otherwise`."""
+
+    def attempt(check: _Check) -> list[tuple]:
+        try:
+            return [(*check.label, *row) for result in check.run() for row in result.collect()]
+        except (ArrcastError, PySparkException, Py4JJavaError) as error:
+            failed = [(*check.label, *row) for row in check.otherwise]
+            log.error("Check '%s' could not read its table: %s", failed[0][0], str(error).splitlines()[0])
+            return failed
+
+    results = concurrently(spark, [partial(attempt, check) for check in checks])
+    return few_rows(spark, [row for rows in results for row in rows], schema)
+
+
+def audit_rules(spark: SparkSession, table: Tables) -> DataFrame:
+    """Every business-rule test with the number of rows that break it, which is null if a mart cannot be read."""
+    checks = [
+        _Check((), lambda test=test: [test(table)], [(name, None) for name in names])
+        for names, test in audits.RULE_TESTS.items()
+    ]
+    return _attempted(spark, checks, "test_name string, failures bigint").withColumns(formulas(passed=NO_FAILURES))
 
 
-def audit_keys(table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
+def audit_keys(spark: SparkSession, table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
     """Null and repeated keys in each of the named tables."""
-    return labelled("table_name", {name: audits.key_test(table(name), TABLE_KEYS[name]) for name in names})
+    checks = [
+        _Check((name,), lambda name=name: [audits.key_test(table(name), TABLE_KEYS[name])], [(None, None, False)])
+        for name in names
+    ]
+    return _attempted(spark, checks, "table_name string, null_keys bigint, repeated_keys bigint, passed boolean")
 
 
-def audit_columns(table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
+def audit_columns(spark: SparkSession, table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
     """Missing, unknown and out-of-range values in the derived columns of the named tables."""
-    tests = {name: stack(found) for name in names if (found := audits.column_tests(table, name))}
-    return labelled("table_name", tests).withColumns(formulas(passed="failures = 0"))
+    checks = [_Check((name,), partial(audits.column_tests, table, name), [("*", "readable", None)]) for name in names]
+    results = _attempted(spark, checks, "table_name string, column_name string, rule string, failures bigint")
+    return results.withColumns(formulas(passed=NO_FAILURES))
+
+
+def audit_settings(sources: Sources) -> DataFrame:
+    """Per settings table, the rows with a missing value, a repeated key, an unknown label or an impossible number."""
+    unreadable = [(rule, None) for rule in integrity.SETTINGS_FAULTS]
+    checks = [
+        _Check((name,), lambda name=name: [integrity.faulty_settings(sources[name], name)], unreadable)
+        for name in SETTINGS_KEYS
+    ]
+    results = _attempted(sources.spark, checks, "table_name string, rule string, failures bigint")
+    return results.withColumns(formulas(passed=NO_FAILURES))
 
 
 class Audit(NamedTuple):
@@ -106,24 +149,19 @@ class Audit(NamedTuple):
 
 def audit_warehouse(warehouse: Warehouse, names: Sequence[str] = tuple(TABLE_KEYS)) -> Audit:
     """Test the business rules, and the keys and columns of the named tables; store and return the results."""
-    table = warehouse.reader()
+    spark, table = warehouse.spark, warehouse.reader()
     steps = [
-        lambda: warehouse.replace("rule_tests", audit_rules(table)),
-        lambda: warehouse.replace("key_tests", audit_keys(table, names)),
-        lambda: warehouse.replace("column_tests", audit_columns(table, names)),
+        lambda: warehouse.replace("rule_tests", audit_rules(spark, table)),
+        lambda: warehouse.replace("key_tests", audit_keys(spark, table, names)),
+        lambda: warehouse.replace("column_tests", audit_columns(spark, table, names)),
     ]
-    return Audit(*concurrently(warehouse.spark, steps))
+    return Audit(*concurrently(spark, steps))
 
 
 def check_dashboard_data(spark: SparkSession, table: Tables) -> DataFrame:
     """Whether the marts behind the dashboards hold anything. One that cannot be read fails its check."""
-
-    def run(name: str) -> tuple:
-        try:
-            return (name, *audits.DASHBOARD_CHECKS[name](table).first())
-        except (ArrcastError, PySparkException, Py4JJavaError) as error:
-            log.error("Check '%s' could not read its mart: %s", name, str(error).splitlines()[0])
-            return (name, 0, 0.0, False)
-
-    results = concurrently(spark, [partial(run, name) for name in audits.DASHBOARD_CHECKS])
-    return few_rows(spark, results, "check_name string, n bigint, amount double, passed boolean")
+    checks = [
+        _Check((name,), lambda check=check: [check(table)], [(0, 0.0, False)])
+        for name, check in audits.DASHBOARD_CHECKS.items()
+    ]
+    return _attempted(spark, checks, "check_name string, n bigint, amount double, passed boolean")

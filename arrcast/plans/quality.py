@@ -35,6 +35,11 @@ def config_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.config_gaps(model.staged_customers, model.staged_deals, model.sources)
 
 
+def audit_settings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values, repeated keys, unknown labels and impossible numbers in the hand-kept settings."""
+    return checks.audit_settings(Sources(spark, source_dir))
+
+
 def segment_mix_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each company's mix of segments against the target."""
     return plausibility.segment_mix_check(marts(spark, source_dir).staged_customers)

@@ -1,5 +1,7 @@
 """Tests of the built warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,25 +101,28 @@ COLUMN_RULES = (
 KNOWN_CUSTOMERS_ONLY = ("customer_bookings", "renewal_forecast", "top_arr_movers", "churn_watchlist")
 
 
-def _scenario_gaps(cells: DataFrame, test_name: str) -> DataFrame:
-    groups = cells.groupBy(*SEGMENT_MONTH).agg(*named(cells="count(*)", scenarios="count(DISTINCT scenario)"))
+def _broken_rows(name: str, table: Tables) -> DataFrame:
+    return count_failures(table(name), ROW_TESTS[name])
+
+
+def _scenario_gaps(name: str, test_name: str, table: Tables) -> DataFrame:
+    groups = table(name).groupBy(*SEGMENT_MONTH).agg(*named(cells="count(*)", scenarios="count(DISTINCT scenario)"))
     return count_failures(groups, {test_name: f"cells != {len(SCENARIOS)} OR scenarios != {len(SCENARIOS)}"})
 
 
-def _leakage(features: DataFrame, line_months: DataFrame) -> DataFrame:
+def _leakage(table: Tables) -> DataFrame:
     """Renewals that carry a label although the month that decides it is not in the data yet."""
-    dated = features.withColumn("last_month", line_months.agg(F.max("month")).scalar())
+    dated = table("renewal_features").withColumn("last_month", table("line_months").agg(F.max("month")).scalar())
     return count_failures(dated, {"leakage": "renewal_month >= last_month"})
 
 
-def business_rule_tests(table: Tables) -> list[DataFrame]:
-    """Tables of `test_name` and `failures` that together cover all business rules."""
-    return [
-        *(count_failures(table(name), conditions) for name, conditions in ROW_TESTS.items()),
-        _scenario_gaps(table("scenario_forecast"), "forecast_scenarios"),
-        _scenario_gaps(table("forecast_coverage"), "coverage_scenarios"),
-        _leakage(table("renewal_features"), table("line_months")),
-    ]
+# All business rules. Tests that share a pass are listed together; it gives their `test_name` and `failures`.
+RULE_TESTS = {
+    **{tuple(conditions): partial(_broken_rows, name) for name, conditions in ROW_TESTS.items()},
+    ("forecast_scenarios",): partial(_scenario_gaps, "scenario_forecast", "forecast_scenarios"),
+    ("coverage_scenarios",): partial(_scenario_gaps, "forecast_coverage", "coverage_scenarios"),
+    ("leakage",): _leakage,
+}
 
 
 def key_test(rows: DataFrame, key: list[str]) -> DataFrame:

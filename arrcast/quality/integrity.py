@@ -10,8 +10,10 @@ from arrcast.marts.staging import segment_group
 from arrcast.operators.reshape import labelled, stack
 from arrcast.operators.skew import colocated
 from arrcast.quality.rules import (
+    Rule,
     accepted_range,
     accepted_values,
+    any_broken,
     count_violations,
     missing_parents,
     non_negative,
@@ -69,12 +71,19 @@ VALUE_RULES = (
     not_before("contract_end_date", "contract_start_date"),
 )
 
+SETTINGS_FAULTS = ("missing", "repeated", "unknown", "range")
+
+# A scenario without adjustments simply shifts nothing.
+OPTIONAL_SETTINGS = ("description", "renewal_adjustment", "expansion_adjustment", "stage_probability_adjustment")
+
 SETTINGS_RULES = (
     accepted_values("scenario", SCENARIOS),
     accepted_values("segment", SEGMENTS),
     accepted_values("segment_group", SEGMENT_GROUPS),
     accepted_values("stage", STAGES),
     *map(probability, ("renewal_baseline_p", "p_base", "p_upside", "p_downside", "default_crm_if_null")),
+    *map(probability, ("renewal_upside_add", "renewal_downside_sub", "weight_crm", "weight_usage", "weight_trend")),
+    Rule("weight_trend", "sum", "abs(weight_crm + weight_usage + weight_trend - 1) > 1e-6"),
 )
 
 
@@ -159,7 +168,7 @@ def settings_violations(sources: Sources) -> DataFrame:
     """Missing, unknown and out-of-range settings, and repeated keys, which would multiply a forecast's rows."""
 
     def violations(rows: DataFrame, key: list[str]) -> DataFrame:
-        required = [not_null(column) for column in rows.columns if column != "description"]
+        required = [not_null(column) for column in rows.columns if column not in OPTIONAL_SETTINGS]
         repeats = named(column_name=literal(", ".join(key)), rule="'repeated'", failures="count(*)")
         values = count_violations(rows, required + rules_for(rows, SETTINGS_RULES))
         return stack([values, repeated_keys(rows, key).agg(*repeats)])
@@ -168,6 +177,21 @@ def settings_violations(sources: Sources) -> DataFrame:
     return labelled("table_name", counts).where("failures > 0")
 
 
+def faulty_settings(rows: DataFrame, table: str) -> DataFrame:
+    """For each of the `SETTINGS_FAULTS`, how many rows of one settings table have it, in however many columns."""
+    required = [not_null(column) for column in rows.columns if column not in OPTIONAL_SETTINGS]
+    labels = [rule for rule in rules_for(rows, SETTINGS_RULES) if rule.kind == "unknown"]
+    numbers = [rule for rule in rules_for(rows, SETTINGS_RULES) if rule.kind != "unknown"]
+    broken = {"missing": required, "unknown": labels, "range": numbers}
+    counts = {fault: f"count_if({any_broken(*rules) or 'false'})" for fault, rules in broken.items()}
+    return (
+        rows.groupBy(*SETTINGS_KEYS[table])
+        .agg(*named(**counts, repeated="if(count(*) > 1, count(*), 0)"))
+        .agg(*named(**{fault: f"coalesce(sum(`{fault}`), 0)" for fault in SETTINGS_FAULTS}))
+        .unpivot([], list(SETTINGS_FAULTS), "rule", "failures")
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and, for text, characters. A fingerprint of a load."""
     measures, results = {"row_count": "count(*)"}, []

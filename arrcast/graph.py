@@ -20,27 +20,33 @@ from arrcast.marts import (
     staging,
     summary,
 )
+from arrcast.marts.predictions import applied_probabilities, forecast_sources
 from arrcast.models import features
 from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse
-from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL
+from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL, SNAPSHOT
 
 # Tables that several others read on the way to a result. Passing them to `Marts.store` computes
 # each of them once, and lets the planner see how small the per-company ones are.
 HEALTH_INPUTS = ("customer_usage", "usage_p90")
-ACCOUNT_INPUTS = (*HEALTH_INPUTS, "staged_customers", "account_months")
+ACCOUNT_INPUTS = (*HEALTH_INPUTS, "customer_profiles", "account_months")
+MOVER_INPUTS = (*ACCOUNT_INPUTS, "largest_changes")
 RENEWAL_INPUTS = (*ACCOUNT_INPUTS, "line_bounds")
 WATCHLIST_INPUTS = (*RENEWAL_INPUTS, "month_spine", "renewal_outlook")
 FORECAST_INPUTS = (*RENEWAL_INPUTS, "segment_months", "revenue_actuals", "new_business_outlook")
 FORECAST = (*FORECAST_INPUTS, "scenario_forecast")
 WATERFALL_INPUTS = (*FORECAST, "actual_waterfall")
 COVERAGE_INPUTS = (*WATERFALL_INPUTS, "arr_up_for_renewal", "revenue_concentration")
-CONFIDENCE_INPUTS = (*FORECAST, "scored_revenue", "renewal_outlook", "customer_exposure")
+CONFIDENCE_INPUTS = (*FORECAST, "scored_revenue", "revenue_by_trend", "renewal_outlook")
 TENANT_SET_INPUTS = (*HEALTH_INPUTS, "customer_mrr")
-FEATURE_INPUTS = (*TENANT_SET_INPUTS, "staged_customers", "line_bounds")
+FEATURE_INPUTS = (*TENANT_SET_INPUTS, "customer_profiles", "line_bounds")
+
+
+# Large tables that are read a month at a time, and therefore published with a partition for each.
+PARTITIONS = {"churn_watchlist": "month", "customer_health": "month"}
 
 
 def table(define: Callable[..., DataFrame]) -> property:
@@ -71,7 +77,8 @@ class Facts:
         They are written side by side, each as soon as its inputs are, and everything defined from
         then on reads the stored rows. A table that was stored before stays where it is.
         """
-        writers = dict.fromkeys(shared, materialize) | {name: partial(warehouse.replace, name) for name in published}
+        writers = dict.fromkeys(shared, materialize)
+        writers |= {name: partial(warehouse.replace, name, partition_by=PARTITIONS.get(name)) for name in published}
         self._write_with(writers)
         concurrently(self.sources.spark, [partial(self.read, name) for name in writers])
         return self
@@ -97,6 +104,11 @@ class Facts:
     def staged_customers(self):
         return staging.stage_customers(self.sources["customers"])
 
+    @table
+    def customer_profiles(self):
+        """What the calculations need of a customer. Names can be long, and only lists for people show them."""
+        return self.staged_customers.select(*CUSTOMER, "segment", "segment_group", "crm_health_input")
+
     @table
     def staged_products(self):
         return staging.stage_products(self.sources["products"])
@@ -127,7 +139,7 @@ class Facts:
 
     @table
     def segment_months(self):
-        return calendar.segment_months(self.staged_customers, self.month_spine)
+        return calendar.segment_months(self.customer_profiles, self.month_spine)
 
     @table
     def closing_months(self):
@@ -143,7 +155,7 @@ class Facts:
 
     @table
     def account_months(self):
-        return movements.account_months(self.customer_mrr, self.staged_customers)
+        return movements.account_months(self.customer_mrr, self.customer_profiles)
 
     @table
     def revenue_actuals(self):
@@ -151,7 +163,7 @@ class Facts:
 
     @table
     def customer_bookings(self):
-        return revenue.customer_bookings(self.staged_lines, self.staged_customers)
+        return revenue.customer_bookings(self.staged_lines, self.customer_profiles)
 
     @table
     def bookings_vs_revenue(self):
@@ -159,7 +171,7 @@ class Facts:
 
     @table
     def arr_up_for_renewal(self):
-        return revenue.arr_up_for_renewal(self.staged_lines, self.staged_customers)
+        return revenue.arr_up_for_renewal(self.staged_lines, self.customer_profiles)
 
     @table
     def invoice_reconciliation(self):
@@ -167,7 +179,7 @@ class Facts:
 
     @table
     def customer_cohorts(self):
-        return retention.customer_cohorts(self.staged_lines, self.staged_customers)
+        return retention.customer_cohorts(self.staged_lines, self.customer_profiles)
 
     @table
     def cohort_survival(self):
@@ -175,7 +187,7 @@ class Facts:
 
     @table
     def churn_rates(self):
-        return retention.churn_rates(self.customer_mrr, self.staged_customers, self.closing_months)
+        return retention.churn_rates(self.customer_mrr, self.customer_profiles, self.closing_months)
 
     @table
     def arr_changes(self):
@@ -193,9 +205,13 @@ class Facts:
     def arr_price_quantity(self):
         return movements.arr_price_quantity(self.staged_lines, self.staged_products)
 
+    @table
+    def largest_changes(self):
+        return movements.largest_changes(self.arr_changes)
+
     @table
     def top_arr_movers(self):
-        return movements.top_arr_movers(self.arr_changes, self.staged_customers, self.customer_health)
+        return movements.top_arr_movers(self.largest_changes, self.staged_customers, self.customer_health)
 
     @table
     def revenue_concentration(self):
@@ -211,7 +227,7 @@ class Facts:
 
     @table
     def customer_usage(self):
-        return health.customer_usage(self.usage_trend, self.staged_customers)
+        return health.customer_usage(self.usage_trend, self.customer_profiles)
 
     @table
     def usage_p90(self):
@@ -234,6 +250,10 @@ class Facts:
     def scored_revenue(self):
         return forecast.scored_revenue(self.account_months, self.customer_health)
 
+    @table
+    def revenue_by_trend(self):
+        return forecast.revenue_by_trend(self.scored_revenue)
+
     def _expansion_of(self, scored: DataFrame) -> DataFrame:
         return forecast.expansion_outlook(scored, self.sources["segment_config"], self.sources["scenario_config"])
 
@@ -241,14 +261,39 @@ class Facts:
     def expansion_outlook(self):
         return self._expansion_of(self.scored_revenue)
 
+    @table
+    def expansion_totals(self):
+        return self._expansion_of(self.revenue_by_trend)
+
     @table
     def expansion_forecast(self):
         return self.expansion_outlook.select(*forecast.EXPANSION_COLUMNS)
 
+    def _valued_deals(self, predictions: DataFrame | None = None) -> DataFrame:
+        settings = self.sources["stage_probability_config"], self.sources["scenario_config"]
+        return deals.with_weighted_value(self.staged_deals, *settings, predictions)
+
+    def _new_business(self, predictions: DataFrame | None = None) -> DataFrame:
+        settings = (self.sources[name] for name in ("stage_probability_config", "slippage_config", "scenario_config"))
+        return deals.new_business_outlook(self.staged_deals, *settings, predictions)
+
+    def _renewals(self, predictions: DataFrame | None = None) -> DataFrame:
+        return forecast.renewal_outlook(self.renewals_due, self.sources["segment_config"], predictions)
+
+    def _forecast_of(self, renewals: DataFrame, new_business: DataFrame) -> DataFrame:
+        return forecast.scenario_forecast(
+            self.segment_months, renewals, new_business, self.expansion_totals, self.revenue_actuals
+        )
+
+    @table
+    def open_deal_coverage(self):
+        settings = self.sources["stage_probability_config"], self.sources["scenario_config"]
+        return deals.open_deal_coverage(self.staged_deals, *settings, self.revenue_actuals)
+
     @table
     def renewal_features(self):
         return features.renewal_features(
-            self.staged_lines, self.staged_customers, self.customer_mrr, self.customer_health, self.closing_months
+            self.staged_lines, self.customer_profiles, self.customer_mrr, self.customer_health, self.closing_months
         )
 
     @table
@@ -276,22 +321,16 @@ class Marts(Facts):
 
     @table
     def deal_weighted_value(self):
-        valued = deals.with_weighted_value(
-            self.staged_deals, self.sources[
-                "stage_probability_config"
-            ], self.sources["scenario_config"], self.predictions
-        )
-        return valued.select(*deals.WEIGHTED_VALUE_COLUMNS)
+        return self._valued_deals(self.predictions).select(*deals.WEIGHTED_VALUE_COLUMNS)
+
+    @table
+    def deal_probabilities(self):
+        """The chance of a win in every deal snapshot and scenario, and whether a model or the rules gave it."""
+        return self._valued_deals(self.predictions).select(*SNAPSHOT, "scenario", "p_close", "source")
 
     @table
     def new_business_outlook(self):
-        return deals.new_business_outlook(
-            self.staged_deals,
-            self.sources["stage_probability_config"],
-            self.sources["slippage_config"],
-            self.sources["scenario_config"],
-            self.predictions,
-        )
+        return self._new_business(self.predictions)
 
     @table
     def new_business_forecast(self):
@@ -299,7 +338,7 @@ class Marts(Facts):
 
     @table
     def renewal_outlook(self):
-        return forecast.renewal_outlook(self.renewals_due, self.sources["segment_config"], self.predictions)
+        return self._renewals(self.predictions)
 
     @table
     def renewal_forecast(self):
@@ -307,13 +346,24 @@ class Marts(Facts):
 
     @table
     def scenario_forecast(self):
-        return forecast.scenario_forecast(
-            self.segment_months,
-            self.renewal_outlook,
-            self.new_business_outlook,
-            self.expansion_outlook,
-            self.revenue_actuals,
-        )
+        return self._forecast_of(self.renewal_outlook, self.new_business_outlook)
+
+    @table
+    def rules_forecast(self):
+        """The forecast without any prediction. Snapshots record this one, so that retraining is no drift."""
+        if self.predictions is None:
+            return self.scenario_forecast
+        return self._forecast_of(self._renewals(), self._new_business())
+
+    @table
+    def applied_probabilities(self):
+        return applied_probabilities(self.renewal_outlook, self.new_business_outlook)
+
+    @table
+    def forecast_sources(self):
+        renewals = self.renewal_outlook, self._renewals()
+        new_business = self.new_business_outlook, self._new_business()
+        return forecast_sources(self.scenario_forecast, renewals, new_business, self.expansion_totals)
 
     @table
     def arr_waterfall(self):
@@ -342,7 +392,7 @@ class Marts(Facts):
     @table
     def customer_exposure(self):
         dated = self.scored_revenue.join(self.closing_months, COMPANY)
-        return reliability.customer_exposure(self.renewal_outlook, self._expansion_of(dated))
+        return reliability.customer_exposure(self.renewal_outlook, self._expansion_of(dated), self.expansion_totals)
 
     @table
     def forecast_confidence(self):

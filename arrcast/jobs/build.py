@@ -58,7 +58,11 @@ TABLE_KEYS = {
     "executive_summary": ["company_id", "month", "scenario"],
 }
 
+# Published beside them: the forecast by the rules alone, and where each probability in use came from.
+PROVENANCE_TABLES = ("rules_forecast", "applied_probabilities", "deal_probabilities")
+
 SHARED_TABLES = (
+    *graph.MOVER_INPUTS,
     *graph.CONFIDENCE_INPUTS,
     *graph.COVERAGE_INPUTS,
     *graph.WATCHLIST_INPUTS,
@@ -68,16 +72,20 @@ SHARED_TABLES = (
 
 def publish(marts: graph.Marts, warehouse: Warehouse) -> graph.Marts:
     """Write every table that these marts have not stored yet, replacing its previous version."""
-    return marts.store(*SHARED_TABLES, published=TABLE_KEYS, warehouse=warehouse)
+    return marts.store(*SHARED_TABLES, published=(*TABLE_KEYS, *PROVENANCE_TABLES), warehouse=warehouse)
 
 
 def build_warehouse(sources: Sources, warehouse: Warehouse, rules_only: bool = False) -> graph.Marts:
     """Rebuild all tables. The forecast uses the warehouse's predictions if it has any, else the rules."""
-    use_models = not rules_only and warehouse.has("predictions")
-    predictions = published_predictions(warehouse) if use_models else None
+    predictions = None if rules_only else predictions_in_use(warehouse)
     return publish(graph.Marts(typed_sources(sources, warehouse), predictions), warehouse)
 
 
+def predictions_in_use(warehouse: Warehouse) -> DataFrame | None:
+    """The preferred models' predictions, or None if no model has been trained."""
+    return published_predictions(warehouse) if warehouse.has("predictions") else None
+
+
 def table_sizes(marts: graph.Marts) -> DataFrame:
     """Rows and companies in every published table, empty ones included."""
     owners = {

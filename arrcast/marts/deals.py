@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import as_rows, clamp, formulas, is_in, literal, named, over, ratio_or_zero
+from arrcast.functions import as_rows, clamp, formulas, is_in, literal, named, over, ratio_or_zero, snap
 from arrcast.marts.predictions import with_prediction
 from arrcast.marts.staging import segment_group
 from arrcast.operators.ranking import first_per_key
-from arrcast.operators.reshape import along
-from arrcast.vocabulary import COMPANY, DEAL, OPEN_STAGES, SNAPSHOT, STAGES
+from arrcast.operators.reshape import along, stack
+from arrcast.vocabulary import ALL, CLOSED_STAGES, COMPANY, COMPANY_MONTH, DEAL, OPEN_STAGES, SNAPSHOT, STAGES
 
 SLIPPAGE_COLUMNS = [
     *SNAPSHOT,
@@ -57,6 +57,14 @@ def _scenario_shifts(scenario_config: DataFrame) -> DataFrame:
     return scenario_config.selectExpr("scenario", "coalesce(stage_probability_adjustment, 0D) AS shift")
 
 
+def _with_base_value(deals: DataFrame, stage_config: DataFrame, scenario_config: DataFrame) -> DataFrame:
+    """Add the `expected_value` by the rules of the base scenario; null if there is no such scenario."""
+    base_shift = _scenario_shifts(scenario_config).where("scenario = 'base'").select("shift").scalar()
+    value = f"if(shift IS NULL, NULL, amount * {_close_probability('p_base')})"
+    rated = _with_stage_probability(deals, stage_config).withColumn("shift", base_shift)
+    return rated.withColumns(formulas(expected_value=value))
+
+
 def with_weighted_value(
     deals: DataFrame, stage_config: DataFrame, scenario_config: DataFrame, predictions: DataFrame | None = None
 ) -> DataFrame:
@@ -101,19 +109,49 @@ def deal_state(deals: DataFrame, stage_config: DataFrame, scenario_config: DataF
         .withColumns(formulas(stage_changes=f"count_if({changed}) {so_far}"))
         .where("next_date IS NULL")
     )
-    base_shift = _scenario_shifts(scenario_config).where("scenario = 'base'").select("shift").scalar()
+    return _with_base_value(latest, stage_config, scenario_config).selectExpr(
+        *DEAL,
+        "first_snapshot_date",
+        "snapshot_date AS last_snapshot_date",
+        "n_snapshots",
+        "stage_changes",
+        "stage",
+        "amount",
+        "expected_value",
+    )
+
+
+def open_deal_coverage(
+    deals: DataFrame, stage_config: DataFrame, scenario_config: DataFrame, actuals: DataFrame
+) -> DataFrame:
+    """The deals open at each month's last snapshot, plain and weighted by stage, as a multiple of the company's ARR.
+
+    There is a row for each type that has open deals, and always one for all types together. A deal is
+    open if it has any stage but a closed one. `deals` is read twice.
+    """
+    last_days = deals.groupBy(*COMPANY, *named(month="snapshot_month")).agg(*named(snapshot_date="max(snapshot_date)"))
+    still_open = deals.where(f"NOT {is_in('stage', CLOSED_STAGES)}").join(last_days, [*COMPANY, "snapshot_date"])
+    typed = _with_base_value(still_open, stage_config, scenario_config).withColumns(
+        formulas(opportunity_type=f"explode(array(coalesce(opportunity_type, 'unknown'), {literal(ALL)}))")
+    )
+    arr = actuals.groupBy(*COMPANY_MONTH).agg(*named(arr=snap("12 * sum(mrr)")))
     return (
-        _with_stage_probability(latest, stage_config)
-        .withColumn("shift", base_shift)
-        .selectExpr(
-            *DEAL,
-            "first_snapshot_date",
-            "snapshot_date AS last_snapshot_date",
-            "n_snapshots",
-            "stage_changes",
-            "stage",
-            "amount",
-            f"if(shift IS NULL, NULL, amount * {_close_probability('p_base')}) AS expected_value",
+        stack([typed, last_days.withColumns(formulas(opportunity_type=literal(ALL)))])
+        .groupBy(*COMPANY_MONTH, "opportunity_type", "snapshot_date")
+        .agg(
+            *named(
+                open_deals="count(opportunity_id)",
+                open_amount=snap("coalesce(sum(amount), 0D)"),
+                weighted_amount=snap("coalesce(sum(expected_value), 0D)"),
+            )
+        )
+        .join(arr, COMPANY_MONTH, "left")
+        .fillna(0.0, "arr")
+        .withColumns(
+            formulas(
+                coverage_ratio="if(arr > 0, open_amount / arr, NULL)",
+                weighted_coverage_ratio="if(arr > 0, weighted_amount / arr, NULL)",
+            )
         )
     )
 

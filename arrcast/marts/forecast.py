@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from arrcast.functions import array_of, clamp, formulas, named, snap
+from arrcast.marts.health import LOW_HEALTH
 from arrcast.marts.predictions import with_prediction
 from arrcast.operators.reshape import along, for_each, stack
 from arrcast.operators.skew import never_broadcast
@@ -18,6 +19,7 @@ HEALTH_EFFECT = """CASE
     ELSE -0.12D END"""
 TREND_EFFECT = "CASE slope_bucket WHEN 'growing' THEN 0.03D WHEN 'declining' THEN -0.04D ELSE 0D END"
 UNKNOWN_HEALTH = 5
+UNHEALTHY = f"health_in_month <= {LOW_HEALTH}"
 
 # No renewal is ever taken as certain or hopeless.
 RENEWAL_LIMITS = (0.05, 0.99)
@@ -91,8 +93,14 @@ def scored_revenue(accounts: DataFrame, health: DataFrame) -> DataFrame:
     return never_broadcast(accounts).select(*CUSTOMER_MONTH, "mrr").join(signals, CUSTOMER_MONTH)
 
 
+def revenue_by_trend(scored: DataFrame) -> DataFrame:
+    """`scored_revenue` summed over the customers who expand at the same rate, those of low health apart."""
+    alike = scored.groupBy(*SEGMENT_MONTH, "slope_bucket", *named(unhealthy=UNHEALTHY))
+    return alike.agg(*named(mrr="sum(mrr)", n_rows="count(*)"))
+
+
 def expansion_outlook(scored: DataFrame, segment_config: DataFrame, scenario_config: DataFrame) -> DataFrame:
-    """How much each `scored_revenue` row is expected to grow or shrink under each scenario."""
+    """How much each row of `scored_revenue` or `revenue_by_trend` should grow or shrink under each scenario."""
     by_trend = """CASE slope_bucket
         WHEN 'growing' THEN expansion_growing_uplift_pct
         WHEN 'flat' THEN expansion_flat_uplift_pct

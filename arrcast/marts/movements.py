@@ -8,7 +8,6 @@ from arrcast.functions import formulas, named, over, rounded, snap
 from arrcast.marts.revenue import earning_lines, monthly_sums, with_segment
 from arrcast.operators.ranking import top_per_key
 from arrcast.operators.reshape import for_each, stack
-from arrcast.operators.skew import never_broadcast
 from arrcast.vocabulary import CELL, CUSTOMER, CUSTOMER_MONTH, PRODUCT, SCENARIOS, SEGMENT_MONTH, SERIES
 
 TOP_MOVERS = 10
@@ -175,12 +174,20 @@ def arr_price_quantity(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_arr_movers(changes: DataFrame, customers: DataFrame, health: DataFrame) -> DataFrame:
-    """The ten largest ARR changes of each company, month and segment, with the customers' health."""
-    movers = top_per_key(changes, SEGMENT_MONTH, "abs(arr_delta) DESC, customer_id", TOP_MOVERS, "mover_rank")
+def largest_changes(changes: DataFrame) -> DataFrame:
+    """The ten largest ARR changes of each company, month and segment."""
+    return top_per_key(changes, SEGMENT_MONTH, "abs(arr_delta) DESC, customer_id", TOP_MOVERS, "mover_rank")
+
+
+def top_arr_movers(movers: DataFrame, customers: DataFrame, health: DataFrame) -> DataFrame:
+    """The stored `largest_changes` with the customers' names and health.
+
+    Health is first narrowed to the movers, which needs no shuffle of it while they are few enough to broadcast.
+    """
+    their_health = health.select(*CUSTOMER_MONTH, "health_score", "slope_bucket").join(movers, CUSTOMER_MONTH, "semi")
     return (
         movers.join(customers.select(*CUSTOMER, "customer_name"), CUSTOMER)
-        .join(never_broadcast(health).select(*CUSTOMER_MONTH, "health_score", "slope_bucket"), CUSTOMER_MONTH, "left")
+        .join(their_health, CUSTOMER_MONTH, "left")
         .select(
             *SEGMENT_MONTH,
             "mover_rank",

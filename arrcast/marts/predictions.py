@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import formulas, literal
-from arrcast.operators.reshape import stack
+from arrcast.functions import formulas, literal, named, over, snap
+from arrcast.operators.reshape import labelled, stack
+from arrcast.vocabulary import CELL, CUSTOMER, DEAL
 
 
 def with_prediction(rows: DataFrame, predictions: DataFrame | None, dataset: str, entity: str, month: str) -> DataFrame:
@@ -42,3 +43,35 @@ def applied_probabilities(renewal_outlook: DataFrame, new_business_outlook: Data
             component("new_biz", new_business_outlook, "opportunity_id", "p_close"),
         ]
     )
+
+
+def forecast_sources(
+    cells: DataFrame,
+    renewals: tuple[DataFrame, DataFrame],
+    new_business: tuple[DataFrame, DataFrame],
+    expansion_totals: DataFrame,
+) -> DataFrame:
+    """How much of each company's forecast rests on a model and how much on the rules, by scenario and component.
+
+    `renewals` and `new_business` each are the outlook in use and the one by the rules alone. Rows
+    that fall in none of the forecast's `cells` do not count. Expansion always follows the rules.
+    """
+
+    def compared(in_use: DataFrame, by_rules: DataFrame, entity: list[str]) -> DataFrame:
+        key = [*entity, "scenario"]
+        return in_use.join(by_rules.selectExpr(*key, "forecast_mrr AS rules_mrr", "1L AS n_rows"), key)
+
+    components = {
+        "renewal": compared(*renewals, CUSTOMER),
+        "new_biz": compared(*new_business, DEAL),
+        "expansion": expansion_totals.withColumns(formulas(source="'rules'", rules_mrr="forecast_mrr")),
+    }
+    amounts = {name: snap(f"coalesce(sum({name}), 0D)") for name in ("rules_mrr", "forecast_mrr")}
+    whole = snap(f"sum(forecast_mrr) {over(['company_id', 'scenario'])}")
+    return (
+        labelled("component", components)
+        .join(cells, CELL, "semi")
+        .groupBy("company_id", "scenario", "component", *named(from_model="source != 'rules'"), "source")
+        .agg(*named(n_rows="sum(n_rows)", **amounts))
+        .withColumns(formulas(mrr_share=f"try_divide(forecast_mrr, {whole})"))
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from arrcast.functions import NOISE, formulas, named, over, ratio_or_zero, rounded, snap
-from arrcast.marts.health import LOW_HEALTH
-from arrcast.operators.ranking import top_totals
+from arrcast.marts.forecast import UNHEALTHY
+from arrcast.operators.ranking import top_per_key, top_totals
 from arrcast.operators.reshape import stack
 from arrcast.vocabulary import CELL, SEGMENT_MONTH, SERIES
 
@@ -46,21 +46,25 @@ def forecast_intervals(errors: DataFrame) -> DataFrame:
     )
 
 
-def customer_exposure(renewals: DataFrame, expansion: DataFrame) -> DataFrame:
+def customer_exposure(renewals: DataFrame, expansion: DataFrame, expansion_totals: DataFrame) -> DataFrame:
     """Per cell, the forecast from existing customers: all of it, the five largest and the unhealthy.
 
-    The inputs are the two outlooks, that of expansion with its company's `closing_month` on every row.
+    The inputs are outlooks: that of expansion once by customer, with the company's `closing_month` on
+    every row, and once by trend.
     """
-    columns = [*CELL, "customer_id", "health_in_month", "forecast_mrr"]
+    columns = [*CELL, "customer_id", "forecast_mrr"]
     # Renewals fall in the closing month, so only there can a customer have two rows to add up.
     closing = (
         stack([renewals.select(*columns), expansion.where("month = closing_month").select(*columns)])
-        .groupBy(*CELL, "customer_id", "health_in_month")
+        .groupBy(*CELL, "customer_id")
         .agg(*named(forecast_mrr="sum(forecast_mrr)"))
     )
     amounts = stack([closing, expansion.where("month != closing_month").select(*columns)])
-    unhealthy = f"sum(forecast_mrr) FILTER (WHERE health_in_month <= {LOW_HEALTH})"
-    return top_totals(amounts, CELL, "forecast_mrr", TOP_CUSTOMERS, unhealthy_total=unhealthy)
+    largest = top_per_key(amounts.selectExpr(*CELL, "forecast_mrr AS top"), CELL, "top DESC", TOP_CUSTOMERS, "place")
+    unhealthy = "sum(forecast_mrr) FILTER (WHERE unhealthy)"
+    totals = named(total="sum(forecast_mrr)", unhealthy_total=unhealthy, top_total="sum(top)")
+    parts = [largest, renewals.withColumns(formulas(unhealthy=UNHEALTHY)), expansion_totals]
+    return stack(parts).groupBy(*CELL).agg(*totals)
 
 
 def forecast_confidence(forecast: DataFrame, exposure: DataFrame) -> DataFrame:

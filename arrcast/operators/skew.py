@@ -15,6 +15,9 @@ HOT_PARTITION_SHARE = 0.25
 NEVER_HOT_ROWS = 5_000
 ALWAYS_HOT_ROWS = 2_000_000
 
+# Files of this size in all are no burden even for a single task, so their keys are not looked at.
+UNPROBED_BYTES = 8 * 2**20
+
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key holds enough rows to unbalance a shuffle. Reads only the key columns."""
@@ -32,7 +35,12 @@ def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     hot key the rows are left as they are, so that each of those steps combines rows before it
     shuffles on its own, finer key. The result is the same either way.
     """
-    return rows if has_hot_key(rows, keys) else rows.repartition(*keys)
+    return rows if not _is_small(rows) and has_hot_key(rows, keys) else rows.repartition(*keys)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Spark takes the size of a table that it cannot measure, such as a micro-batch, as huge."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < UNPROBED_BYTES
 
 
 def without_nearby_copies(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def stage_win_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return deals.stage_win_probabilities(marts(spark, source_dir).staged_deals)
 
 
+def open_deal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's open deal value, plain and weighted by stage, as a multiple of the company's ARR."""
+    return marts(spark, source_dir, "staged_deals", "revenue_actuals").open_deal_coverage
+
+
 def renewal_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of renewal and expected MRR per customer and scenario."""
     return marts(spark, source_dir, *graph.RENEWAL_INPUTS).renewal_forecast
@@ -104,6 +109,6 @@ def forecast_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each forecast cell has moved since the start of the last month with deals."""
     warehouse = Warehouse.temporary(spark)
     model = marts(spark, source_dir)
-    build = partial(model.store, *graph.FORECAST_INPUTS, published=["scenario_forecast"], warehouse=warehouse)
+    build = partial(model.store, *graph.FORECAST_INPUTS, published=["rules_forecast"], warehouse=warehouse)
     concurrently(spark, [build, partial(history.record_recent, model.sources, warehouse, runs=1)])
     return history.write_drift(warehouse)

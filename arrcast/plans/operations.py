@@ -22,19 +22,21 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the marts that have business rules, and count the rows that break each rule."""
     warehouse = Warehouse.temporary(spark)
-    shared = (*graph.COVERAGE_INPUTS, *graph.WATCHLIST_INPUTS, *graph.FEATURE_INPUTS)
+    shared = (*graph.COVERAGE_INPUTS, *graph.WATCHLIST_INPUTS, *graph.MOVER_INPUTS, *graph.FEATURE_INPUTS)
     marts(spark, source_dir).store(*shared, published=["staged_customers", *TESTED_TABLES], warehouse=warehouse)
     return checks.audit_warehouse(warehouse, TESTED_TABLES).rules
 
 
 def warehouse_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every table, and count its null and repeated keys."""
-    return checks.audit_keys(build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark)).read)
+    built = build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark))
+    return checks.audit_keys(spark, built.read)
 
 
 def warehouse_column_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build every table, and count the bad values in each column that the model derives."""
-    return checks.audit_columns(build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark)).read)
+    built = build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark))
+    return checks.audit_columns(spark, built.read)
 
 
 def check_dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,7 +72,12 @@ def model_release_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_full_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forecast with the champion models' predictions, beside the one by the rules."""
-    return runs.run_full_forecast(Sources(spark, source_dir), Warehouse.temporary(spark))
+    return runs.run_full_forecast(Sources(spark, source_dir), Warehouse.temporary(spark)).beside_rules()
+
+
+def forecast_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After a full run: the share of each company's forecast that rests on a model, and on the rules."""
+    return runs.run_full_forecast(Sources(spark, source_dir), Warehouse.temporary(spark)).marts.forecast_sources
 
 
 def publish_report_pack(spark: SparkSession, source_dir: str) -> DataFrame:

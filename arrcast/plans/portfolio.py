@@ -14,7 +14,7 @@ from arrcast.session import concurrently
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse
 
-KPI_INPUTS = (*graph.CONFIDENCE_INPUTS, *graph.COVERAGE_INPUTS)
+KPI_INPUTS = (*graph.CONFIDENCE_INPUTS, *graph.COVERAGE_INPUTS, "forecast_confidence")
 
 
 def _kpis(model: graph.Marts) -> DataFrame:
@@ -60,7 +60,7 @@ def portfolio_churn_risks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def portfolio_top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-ranked ARR movers of every month and segment filter."""
-    return portfolio.portfolio_top_movers(marts(spark, source_dir, *graph.ACCOUNT_INPUTS).top_arr_movers)
+    return portfolio.portfolio_top_movers(marts(spark, source_dir, *graph.MOVER_INPUTS).top_arr_movers)
 
 
 def portfolio_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,11 +78,20 @@ def portfolio_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.portfolio_drift(forecast_drift(spark, source_dir))
 
 
+def dashboard_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months that have data in each dashboard mart, numbered from the newest."""
+    warehouse = Warehouse.temporary(spark)
+    shared = (*graph.CONFIDENCE_INPUTS, *graph.WATERFALL_INPUTS, *graph.WATCHLIST_INPUTS, *graph.MOVER_INPUTS)
+    marts(spark, source_dir).store(*shared, published=publishing.SELECTOR_MARTS, warehouse=warehouse)
+    return publishing.dashboard_months(warehouse)
+
+
 def revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the management report, and return its facts and actions for every month it could cover."""
     warehouse = Warehouse.temporary(spark)
     model = marts(spark, source_dir)
-    build = partial(model.store, *KPI_INPUTS, *graph.WATCHLIST_INPUTS, published=report.MARTS, warehouse=warehouse)
+    shared = (*KPI_INPUTS, *graph.WATCHLIST_INPUTS, *graph.MOVER_INPUTS)
+    build = partial(model.store, *shared, published=(*report.MARTS, "rules_forecast"), warehouse=warehouse)
     concurrently(spark, [build, partial(history.record_recent, model.sources, warehouse, runs=1)])
     drift = history.write_drift(warehouse)
     *sections, _ = concurrently(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrcast.graph import ACCOUNT_INPUTS
+from arrcast.graph import MOVER_INPUTS
 from arrcast.jobs import incremental
 from arrcast.plans.common import marts
 from arrcast.sources.deliveries import Sources
@@ -36,7 +36,7 @@ def customer_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bookings_vs_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Booked against recognised ARR by month and segment."""
-    return marts(spark, source_dir, "staged_customers").bookings_vs_revenue
+    return marts(spark, source_dir, "customer_profiles").bookings_vs_revenue
 
 
 def arr_up_for_renewal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,4 +76,4 @@ def arr_price_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_arr_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest ARR changes of each company, month and segment."""
-    return marts(spark, source_dir, *ACCOUNT_INPUTS).top_arr_movers
+    return marts(spark, source_dir, *MOVER_INPUTS).top_arr_movers

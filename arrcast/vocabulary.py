@@ -29,7 +29,8 @@ SLOPES = ("declining", "flat", "growing")
 
 # Sales stages, in the order a deal passes through them.
 OPEN_STAGES = ("prospecting", "discovery", "proposal", "negotiation")
-STAGES = (*OPEN_STAGES, "closed won", "closed lost")
+CLOSED_STAGES = ("closed won", "closed lost")
+STAGES = (*OPEN_STAGES, *CLOSED_STAGES)
 
 # The label of a total over segments or features. Staged labels are lower case, so none can clash.
 ALL = "All"

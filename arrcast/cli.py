@@ -2,21 +2,43 @@
 
 import argparse
 import logging
-import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from arrcast import graph
 from arrcast.errors import ArrcastError, FailedCheckError
-from arrcast.jobs import build, catalog, checks, history, incremental, load, modelling, publishing, runs, tenant_models
+from arrcast.jobs import (
+    build,
+    catalog,
+    checks,
+    history,
+    incremental,
+    load,
+    modelling,
+    publishing,
+    refresh,
+    runs,
+    tenant_models,
+)
 from arrcast.models import selection
-from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, DEFAULT_MODEL, MODEL_NAMES, VALIDATION_MONTHS
+from arrcast.models.datasets import (
+    BACKTEST_CUTOFFS,
+    DATASETS,
+    DEFAULT_MODEL,
+    MODEL_NAMES,
+    VALIDATION_MONTHS,
+    Boosting,
+    Dataset,
+)
+from arrcast.models.tenants import TenantSettings
+from arrcast.quality.plausibility import Targets
 from arrcast.serving.report import REPORTED_MONTHS
-from arrcast.session import get_session, size_shuffles
-from arrcast.sources import files
+from arrcast.session import job_session
 from arrcast.sources.deliveries import FILE_FORMATS, Sources
+from arrcast.sources.settings_file import read_settings
 from arrcast.sources.warehouse import Warehouse
 from arrcast.streaming import corrections, telemetry
 from arrcast.streaming.live_table import FILES_PER_BATCH
@@ -44,11 +66,14 @@ DELIVERY = {
     "--sources": {"required": True, "help": "folder holding <table>.parquet or <table>.csv"},
     "--text-ids": {"action": "store_true", "help": "customer ids are text, not numbers"},
     "--undated": {"action": "store_true", "help": "the files have no loaded_at column; use their modification times"},
+    "--single-line": {"action": "store_true", "help": "no CSV value holds a line break, so large files can be split"},
 }
 SOURCES = DELIVERY | {"--format": {"choices": FILE_FORMATS, "default": "parquet"}}
 MODELS = {
     "dataset": {"choices": DATASETS},
     "--model": {"choices": (*MODEL_NAMES, "both"), "default": "both"},
+    "--trees": {"type": _positive, "default": Boosting.trees, "help": "boosted trees (default: %(default)s)"},
+    "--depth": {"type": _positive, "default": Boosting.depth, "help": "levels of each tree (default: %(default)s)"},
 }
 CEILINGS = {
     f"--{dataset}-{metric}": {"type": float, "default": limit, "help": "ceiling (default: %(default)s)"}
@@ -63,6 +88,7 @@ REPORT = {
 }
 OUTPUT = {"--output": {"required": True}}
 ONE_COMPANY = {"--company": {"help": "only this company (default: all)"}}
+TARGETS = {"--targets": {"metavar": "FILE", "help": "TOML file with the expected segment mix and churn"}}
 WARN_ONLY = {"--warn-only": {"action": "store_true", "help": "report failed data checks but succeed"}}
 
 COMMANDS: dict[str, tuple[Callable, dict]] = {}
@@ -78,8 +104,13 @@ def command(name: str, options: dict | None = None) -> Callable:
     return register
 
 
-def _sources(args: argparse.Namespace, warehouse: Warehouse) -> Sources:
-    return Sources(warehouse.spark, args.sources, getattr(args, "format", "csv"), args.text_ids, args.undated)
+def _sources(args: argparse.Namespace, warehouse: Warehouse, folder: str | None = None) -> Sources:
+    file_format = getattr(args, "format", "csv")
+    return Sources(warehouse.spark, folder or args.sources, file_format, args.text_ids, args.undated, args.single_line)
+
+
+def _dataset(args: argparse.Namespace) -> Dataset:
+    return replace(DATASETS[args.dataset], boosting=Boosting(args.trees, args.depth))
 
 
 def _models(args: argparse.Namespace) -> Sequence[str]:
@@ -113,10 +144,17 @@ def _load_csv(args, warehouse):
     load.load_profile(loaded).show(SHOWN_ROWS, truncate=False)
 
 
-@command("validate", SOURCES | WARN_ONLY)
+@command("validate", SOURCES | TARGETS | WARN_ONLY)
 def _validate(args, warehouse):
     """Check that each company's source data is plausible."""
-    return _verdict(checks.validate_sources(_sources(args, warehouse), warehouse)) or args.warn_only
+    targets = read_settings(warehouse.spark, args.targets, Targets)
+    return _verdict(checks.validate_sources(_sources(args, warehouse), warehouse, targets)) or args.warn_only
+
+
+@command("test-settings", SOURCES)
+def _test_settings(args, warehouse):
+    """Test the settings tables for missing values, repeated keys, unknown labels and impossible numbers."""
+    return _verdict(warehouse.replace("settings_tests", checks.audit_settings(_sources(args, warehouse))))
 
 
 @command("inspect", SOURCES | WARN_ONLY)
@@ -132,6 +170,13 @@ def _build(args, warehouse):
     build.table_sizes(marts).orderBy("table_name").show(SHOWN_ROWS, truncate=False)
 
 
+@command("refresh", SOURCES | {"--sources": {"required": True, "nargs": "+", "help": "delivery folders, in order"}})
+def _refresh(args, warehouse):
+    """Merge the waiting deliveries into the warehouse, record each one's forecast and drift, and rebuild the marts."""
+    summaries = refresh.refresh_warehouse([_sources(args, warehouse, folder) for folder in args.sources], warehouse)
+    summaries.orderBy(summaries.run_number.desc(), "company_id").show(SHOWN_ROWS, truncate=False)
+
+
 @command("test")
 def _test(args, warehouse):
     """Test the built tables' business rules, keys and column values."""
@@ -148,14 +193,14 @@ def _check_dashboards(args, warehouse):
 @command("train", MODELS | {"--validation-months": {"type": _positive, "default": VALIDATION_MONTHS}})
 def _train(args, warehouse):
     """Validate and refit the classifiers, and store their predictions."""
-    modelling.train_models(warehouse, DATASETS[args.dataset], _models(args), args.validation_months)
+    modelling.train_models(warehouse, _dataset(args), _models(args), args.validation_months)
     warehouse.read("validation_metrics").show(truncate=False)
 
 
 @command("backtest", MODELS | {"--cutoffs": {"type": _positive, "default": BACKTEST_CUTOFFS}})
 def _backtest(args, warehouse):
     """Backtest the classifiers month by month."""
-    modelling.backtest_models(warehouse, DATASETS[args.dataset], _models(args), args.cutoffs)
+    modelling.backtest_models(warehouse, _dataset(args), _models(args), args.cutoffs)
     overall = warehouse.read("backtest_metrics").where("segment = 'all'")
     overall.orderBy("dataset", "model_name", "cutoff_month").show(SHOWN_ROWS, truncate=False)
 
@@ -195,7 +240,8 @@ def _release_check(args, warehouse):
 @command("forecast", SOURCES)
 def _forecast(args, warehouse):
     """Build, train, backtest, choose champions and rebuild the forecast with their predictions."""
-    runs.run_full_forecast(_sources(args, warehouse), warehouse)
+    shares = runs.run_full_forecast(_sources(args, warehouse), warehouse).marts.forecast_sources
+    shares.where("scenario = 'base'").orderBy("company_id", "component", "source").show(SHOWN_ROWS, truncate=False)
 
 
 @command("snapshot", SOURCES | {"--run-date": {"type": date.fromisoformat, "required": True}})
@@ -222,12 +268,28 @@ def _report(args, warehouse):
     publishing.write_report(warehouse, args.output, _report_options(args))
 
 
-@command("pack", SOURCES | OUTPUT | REPORT | WARN_ONLY)
+@command("months")
+def _months(args, warehouse):
+    """List the months that have data in each dashboard mart, newest first."""
+    for row in publishing.dashboard_months(warehouse).orderBy("mart", "position").toLocalIterator():
+        print(row.mart, row.month, row.row_count, sep="\t")
+
+
+@command(
+    "pack",
+    SOURCES
+    | OUTPUT
+    | REPORT
+    | TARGETS
+    | WARN_ONLY
+    | {"--run-date": {"type": date.fromisoformat, "help": "day to record the forecast under (default: today)"}},
+)
 def _pack(args, warehouse):
     """Run everything, from validating the sources to writing the extracts and the report."""
     sources, report = _sources(args, warehouse), _report_options(args)
-    steps = runs.publish_report_pack(sources, warehouse, args.output, report, args.warn_only)
-    steps.show(truncate=False)
+    targets = read_settings(warehouse.spark, args.targets, Targets)
+    steps = runs.publish_report_pack(sources, warehouse, args.output, report, args.warn_only, targets, args.run_date)
+    warehouse.replace("pack_steps", steps).orderBy("step_number").show(truncate=False)
 
 
 @command("tenant-export", SOURCES | ONE_COMPANY)
@@ -237,16 +299,18 @@ def _tenant_export(args, warehouse):
     tenant_models.export_training_sets(facts.tenant_training_sets, warehouse)
 
 
-@command("tenant-train")
+@command("tenant-train", ONE_COMPANY | {"--settings": {"metavar": "FILE", "help": "TOML: features, training_share"}})
 def _tenant_train(args, warehouse):
     """Train and validate each company's own renewal model."""
-    tenant_models.train_tenant_models(warehouse).drop("calibration").orderBy("company_id").show(SHOWN_ROWS)
+    settings = read_settings(warehouse.spark, args.settings, TenantSettings)
+    results = tenant_models.train_tenant_models(warehouse, args.company, settings)
+    results.drop("calibration").orderBy("company_id").show(SHOWN_ROWS)
 
 
-@command("tenant-calibrate")
+@command("tenant-calibrate", ONE_COMPANY)
 def _tenant_calibrate(args, warehouse):
     """Calibrate each company's saved model on its validation months."""
-    tenant_models.calibrate_tenant_models(warehouse)
+    tenant_models.calibrate_tenant_models(warehouse, args.company)
 
 
 @command("tenant-score", ONE_COMPANY)
@@ -266,7 +330,7 @@ def _merge_actuals(args, warehouse):
 
 @command("merge-usage", SOURCES)
 def _merge_usage(args, warehouse):
-    """Roll whole months of product events up into the monthly usage table."""
+    """Merge a delivery of product events, however late, into the monthly usage table."""
     incremental.merge_usage(_sources(args, warehouse)["usage_events"], warehouse)
 
 
@@ -311,9 +375,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    spark = SparkSession.getActiveSession() or get_session(local_cores=None if submitted else os.cpu_count())
-    size_shuffles(spark, files.size(spark, getattr(args, "sources", args.warehouse)))
+    read = [*args.sources, args.warehouse] if args.run is _refresh else [getattr(args, "sources", args.warehouse)]
+    spark = job_session(read)
     try:
         return 1 if args.run(args, Warehouse(spark, args.warehouse)) is False else 0
     except ArrcastError as error:

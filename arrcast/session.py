@@ -1,5 +1,6 @@
 """The Spark session for jobs, and running independent steps side by side in it."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
@@ -7,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from arrcast.sources import files
+
 # Steps submitted to Spark at once. Threads only wait for their jobs, so this is not a core count.
 MAX_CONCURRENT_STEPS = 64
 
@@ -59,6 +62,14 @@ def get_session(local_cores: int | None = None, settings: Mapping[str, str] | No
     return spark
 
 
+def job_session(inputs: Iterable[str]) -> SparkSession:
+    """The session for a command that reads these folders, whether `spark-submit` or plain Python started it."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = SparkSession.getActiveSession() or get_session(local_cores=None if submitted else os.cpu_count())
+    size_shuffles(spark, sum(files.size(spark, folder) for folder in inputs))
+    return spark
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Choose enough shuffle partitions for an input to fit in memory. Spark merges those that turn out small."""
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)

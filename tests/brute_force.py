@@ -55,5 +55,14 @@ def roc_area(scores, labels) -> float:
     return (np.sign(gaps).mean() + 1) / 2 if gaps.size else 0.5
 
 
+def precision_recall_area(scores, labels) -> float:
+    """The trapezoids under precision against recall, from precision 1 through every distinct score as a threshold."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    if not labels.any():
+        return np.nan
+    chosen = [labels[scores >= threshold] for threshold in np.unique(scores)[::-1]]
+    return np.trapezoid([1, *(hits.mean() for hits in chosen)], [0, *(hits.sum() / labels.sum() for hits in chosen)])
+
+
 def log_loss(scores, labels) -> float:
     return -np.log(np.where(np.asarray(labels) == 1, scores, 1 - np.asarray(scores)).clip(1e-7, 1 - 1e-7)).mean()

@@ -3,12 +3,16 @@
 import shutil
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from arrcast import cli
 from arrcast.functions import formulas
 from arrcast.jobs import modelling
 from arrcast.jobs.build import TABLE_KEYS
+from arrcast.models.datasets import DATASETS
 from arrcast.plans import operations
 from arrcast.serving.dashboard import Dashboard
 from arrcast.sources.csv_format import write_csv
@@ -17,7 +21,7 @@ from arrcast.sources.schemas import REQUIRED_TABLES
 from arrcast.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.awkward import write_awkward_sources
-from tests.support import assert_same, values, write_sources
+from tests.support import Expected, assert_same, values, write_sources
 
 
 def run(command: str, warehouse: Warehouse, *options) -> int:
@@ -63,6 +67,38 @@ def test_forecast_follows_the_champions_predictions(pack, expected):
     assert cells["forecast_mrr_new_biz"].sum() == pytest.approx(deals.merge(cells)["forecast_mrr"].sum())
 
 
+def test_pack_accounts_for_its_steps(pack):
+    warehouse, _ = pack
+    steps = warehouse.read("pack_steps").orderBy("step_number").collect()
+    assert [step.step_number for step in steps] == list(range(1, 15))
+    assert (steps[0].step, steps[-1].step) == ("validate_sources", "record_snapshot")
+    for step in steps:
+        if step.output not in ("extracts", "report.md"):
+            stored = warehouse.read(step.output)
+            failures = stored.where("NOT passed").count() if "passed" in stored.columns else 0
+            assert (step.row_count, step.failures, step.passed) == (stored.count(), failures, failures == 0), step
+
+
+def test_models_cause_no_drift_and_a_correction_only_its_own(pack, warehouse, source_dir, tmp_path):
+    shutil.copytree(pack[0].root, warehouse.root)
+    assert run("drift", warehouse) == 0
+    assert set(values(warehouse.read("forecast_drift"), "drift")) == {0.0}
+
+    rules = Expected(source_dir).frame("new_business_forecast").query("scenario == 'base'").dropna(subset="month")
+    deal = rules.loc[rules["forecast_mrr"].idxmax()]
+    corrected = shutil.copytree(source_dir, tmp_path / "sources", copy_function=shutil.copyfile)
+    snapshots = pq.read_table(corrected / "opportunity_snapshots.parquet")
+    own = (pc.field("company_id") == deal["company_id"]) & (pc.field("opportunity_id") == deal["opportunity_id"])
+    requoted = [row | {"amount": 1e9} for row in snapshots.filter(own).to_pylist()]
+    changed = pa.concat_tables([snapshots.filter(~own), pa.Table.from_pylist(requoted, snapshots.schema)])
+    pq.write_table(changed, corrected / "opportunity_snapshots.parquet")
+
+    assert run("build", warehouse, "--sources", corrected) == run("drift", warehouse) == 0
+    assert {"rules"} < set(values(warehouse.read("applied_probabilities"), "source"))
+    flagged = values(warehouse.read("forecast_drift").where("drift_flag"), "company_id", "month", "segment")
+    assert set(flagged) == {(deal["company_id"], deal["month"], deal["segment"])}
+
+
 def test_gates_agree_with_the_stored_backtests(pack):
     warehouse, _ = pack
     lenient = "gates --renewals-brier 1 --renewals-logloss 99 --deals-logloss 99"
@@ -85,11 +121,15 @@ def test_rebuild_uses_the_model_chosen_by_hand_or_the_rules(pack, warehouse, sou
     Path(warehouse.path("executive_summary"), "_temporary").mkdir()
     assert run("build --rules-only", warehouse, "--sources", source_dir) == 0
     assert_same(warehouse.read("executive_summary"), expected["executive_summary"])
+    for name in ("applied_probabilities", "deal_probabilities"):
+        assert set(values(warehouse.read(name), "source")) == {"rules"}
 
 
 def test_failed_checks_set_the_exit_status(pack, warehouse, source_dir, tmp_path, capsys):
     assert run("check-dashboards", pack[0]) == 0
     assert run("check-dashboards", warehouse) == 1
+    assert run("months", pack[0]) == 0
+    assert "top_arr_movers\t2025-12-01" in capsys.readouterr().out
     assert run("test", pack[0]) == 1
     assert "leakage" in capsys.readouterr().out
     assert run("validate", warehouse, "--sources", source_dir) == 1
@@ -121,6 +161,7 @@ def test_small_jobs_on_one_customer(warehouse, tmp_path, capsys):
         "stream customer-mrr",
         "snapshot --run-date 2025-02-01",
         "tenant-export --company acme",
+        "refresh",
     ):
         assert run(command, warehouse, "--sources", folder) == 0
     assert run("select-champions", warehouse) == 0
@@ -156,7 +197,13 @@ def test_inspection_finds_faulty_settings(warehouse, tmp_path):
 
 
 def test_release_check_on_awkward_sources(spark, tmp_path):
-    gates = operations.model_release_check(spark, write_awkward_sources(tmp_path)).toPandas()
+    folder = write_awkward_sources(tmp_path)
+    gates = operations.model_release_check(spark, folder).toPandas()
+    for gate in gates.itertuples():
+        dataset = DATASETS[gate.dataset]
+        features = Expected(folder).frame(dataset.feature_table)
+        labels = features[features[dataset.month] == gate.cutoff_month][dataset.inputs.label]
+        assert (gate.n_rows, gate.n_positive) == (len(labels), labels.sum())
     assert len(gates) == 4
     assert gates.notna().all(axis=None)
     assert gates["dataset_passed"].equals(

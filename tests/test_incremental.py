@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from arrcast.jobs import history
-from arrcast.jobs.incremental import IncrementalActuals
+from arrcast.jobs import build, history, refresh
+from arrcast.jobs.incremental import IncrementalActuals, merge_usage
 from arrcast.sources.deliveries import Sources
-from arrcast.sources.keyed_table import KeyedTable
+from arrcast.sources.keyed_table import KeyedTable, keyed_table
+from arrcast.sources.schemas import REQUIRED_TABLES, SOURCE_KEYS
+from arrcast.sources.source_state import SourceState
 from arrcast.streaming import corrections, telemetry
 from tests.awkward import write_awkward_sources
 from tests.support import Expected, assert_same, day, instant, raw, raw_table, values, write_sources
@@ -131,6 +133,77 @@ def test_merge_moves_revenue_between_segments_and_months(spark, warehouse, monke
     assert values(actuals.merge(*delivery), "change_type") == ["unchanged"] * 2
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet readers hand on while a plan runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
+
+
+def test_a_small_delivery_across_many_companies_reads_little_of_a_large_state(spark, warehouse, deliver, configure):
+    source = "subscription_line_items"
+    lines = [{"company_id": f"co{number % 29}", "customer_id": number} for number in range(150_000)]
+    sources = deliver(source, raw_table(source, *lines))
+    live = corrections.live_customer_mrr(sources, warehouse)
+    live.catch_up()
+    corrected = [line | {"quantity": 2, "loaded_at": instant("2025-06-01")} for line in lines[::7500]]
+    deliver(source, raw_table(source, *corrected))
+    assert values(live.catch_up().groupBy("mrr").count(), "mrr", "count") == [(100.0, 449_940), (200.0, 60)]
+
+    configure("spark.sql.adaptive.enabled", "false")
+    touched = raw(spark, source, *corrected).select("company_id", "customer_id")
+    state = SourceState(warehouse, "live_customer_mrr", source, sources.schema(source))
+    assert len({line["company_id"] for line in corrected}) == 20
+    assert 20 <= rows_scanned(state.known(1, touched)) < 150_000 / 10
+    assert 60 <= rows_scanned(live.table.read(1, touched)) < 450_000 / 30
+
+
+def test_a_late_event_adds_to_its_month_and_a_replay_writes_nothing(spark, warehouse, monkeypatch):
+    def merged(*events: tuple) -> list:
+        rows = (dict(zip(("event_id", "user_id", "event_count"), event)) for event in events)
+        return values(merge_usage(raw(spark, "usage_events", *rows), warehouse), "usage_count", "active_users")
+
+    usage = keyed_table(warehouse, "usage_rollup", [], "usage_count double")
+    assert merged((1, 1, 100), (2, 2, 50), (2, 2, 50)) == [(150.0, 2)]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        stop_at(patch, usage, after_writing=False)
+        merged((3, 1, 1))
+    assert merged((3, 1, 1)) == [(151.0, 2)]
+    assert merged((3, 1, 1), (1, 1, 100)) == [(151.0, 2)]
+    assert usage.next_version() == 2
+
+
+def test_refresh_survives_a_stop_and_ends_at_a_full_build(spark, warehouse, folder, tmp_path, monkeypatch):
+    def delivery(name: str, part: int) -> Sources:
+        (tmp_path / name).mkdir()
+        for table in REQUIRED_TABLES:
+            rows = pq.read_table(Path(folder, f"{table}.parquet"))
+            pq.write_table(rows[part::2] if table in SOURCE_KEYS else rows, tmp_path / name / f"{table}.parquet")
+        return Sources(spark, str(tmp_path / name))
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    first, second, first_again = delivery("first", 0), delivery("second", 1), delivery("renamed", 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(build, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            refresh.refresh_warehouse([first], warehouse)
+        assert_same(warehouse.read("scenario_forecast"), Expected(first.folder)["scenario_forecast"])
+        patch.setattr(refresh, "few_rows", stop)
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            refresh.refresh_warehouse([second], warehouse)
+
+    summaries, wanted = refresh.refresh_warehouse([second, first_again], warehouse), Expected(folder)
+    for name in build.TABLE_KEYS:
+        assert_same(warehouse.read(name), wanted[name])
+    assert set(values(summaries, "run_number")) == {1, 2}
+    assert len(set(values(history.forecast_history(warehouse), "run_date"))) == 2
+    flagged = warehouse.read("forecast_drift").where("drift_flag").count()
+    assert 0 < flagged == sum(values(summaries, "drifted_cells"))
+
+
 def test_history_ignores_late_rows_and_unfinished_runs(spark, warehouse, tmp_path):
     assert history.latest_snapshot(warehouse).isEmpty()
     correction = {"quantity": 5, "loaded_at": instant("2025-02-01")}

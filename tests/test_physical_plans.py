@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from arrcast.graph import Marts
+from arrcast.graph import CONFIDENCE_INPUTS, Marts
 from arrcast.jobs.build import TABLE_KEYS
 from arrcast.marts import staging
 from arrcast.operators import skew
+from arrcast.serving.dashboard import Dashboard
 from arrcast.sources.deliveries import Sources
 from tests.support import assert_same, day
 
@@ -42,6 +43,7 @@ def test_evenly_spread_source_is_shuffled_once(sources, plan, name):
 @pytest.mark.parametrize("name", ["customer_mrr", "usage_trend", "deal_features"])
 def test_hot_key_plan_drops_copies_before_its_first_shuffle(sources, plan, expected, monkeypatch, name):
     monkeypatch.setattr(skew, "has_hot_key", lambda rows, keys: True)
+    monkeypatch.setattr(skew, "UNPROBED_BYTES", 0)
     rows = Marts(sources).read(name)
     assert re.search("WindowGroupLimit.*Partial", plan(rows).rpartition("Exchange")[2])
     assert_same(rows, expected[name])
@@ -51,6 +53,17 @@ def test_scans_read_only_what_they_need(sources, plan):
     assert not re.search("customer_name|industry|status", plan(Marts(sources).revenue_actuals))
 
 
+def test_the_forecast_stores_no_customer_names_on_its_way(sources):
+    marts = Marts(sources)
+    assert not [name for name in CONFIDENCE_INPUTS if "customer_name" in marts.read(name).columns]
+
+
+def test_a_month_of_churn_risks_opens_only_its_partition(sources, built, plan):
+    board = Dashboard(built.read)
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2025-10-01", plan(board.churn_risks(day("2025-10"))))
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = Subquery", plan(board.churn_risks()))
+
+
 def test_date_and_company_filters_reach_the_scan(sources, plan):
     scan = plan(staging.stage_usage(sources.as_of(day("2024-01")).of_company("acme")["usage_monthly"]))
     assert re.search(r"PushedFilters: .*LessThan\(loaded_at.*EqualTo\(company_id,acme\)", scan)

@@ -3,7 +3,7 @@
 import pytest
 
 from arrcast.graph import Marts
-from arrcast.marts import deals, health, revenue, staging, summary, telemetry
+from arrcast.marts import deals, health, reliability, revenue, staging, summary, telemetry
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.warehouse import few_rows
 from tests.support import day, instant, raw, values, write_sources
@@ -216,3 +216,101 @@ def test_event_months_are_utc_in_any_session(spark, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     events = raw(spark, "usage_events", {"event_id": 1, "event_ts": instant("2026-01-31T23:59:59")})
     assert values(telemetry.usage_rollup(events), "month") == [day("2026-01")]
+
+
+def cells(spark, columns: str, *rows: tuple):
+    """One series of the base forecast from January 2024 on, with the named amounts."""
+    amounts = ", ".join(f"{name} double" for name in columns.split())
+    keyed = [("acme", day(f"2024-{month:02d}"), "smb", "base", *row) for month, row in enumerate(rows, 1)]
+    return few_rows(spark, keyed, f"company_id string, month date, segment string, scenario string, {amounts}")
+
+
+def by_month(rows, columns: str) -> list:
+    return [pytest.approx(row[1:]) for row in values(rows, "month", *columns.split())]
+
+
+def test_cohort_loses_a_customer_and_gains_revenue(model):
+    lines = [term("2024-01-01", "2024-01-31"), term("2024-01-01", "2024-03-31", customer_id=2, quantity=3)]
+    lines.append(term("2024-03-01", "2024-03-31", customer_id=2, quantity=2))
+    curve = model(customers=[{}, {"customer_id": 2}], subscription_line_items=lines).cohort_survival
+    rates = values(curve, "tenure_month", "survival_rate_logo", "survival_rate_revenue")
+    assert rates[:4] == [(0, 1.0, 1.0), (1, 0.5, 0.75), (2, 0.5, 1.25), (3, 0.0, 0.0)] and len(rates) == 60
+
+
+def test_waterfall_names_each_kind_of_movement(model):
+    seats = {1: (2, 5), 2: (4, 3), 3: (2, 0), 4: (None, 7)}
+    lines = [
+        term(f"2024-0{month}-01", f"2024-0{month}-28", customer_id=customer, quantity=quantity)
+        for customer, history in seats.items()
+        for month, quantity in enumerate(history, 1)
+        if quantity is not None
+    ]
+    waterfall = model(customers=[{"customer_id": n} for n in seats], subscription_line_items=lines).arr_waterfall
+    february = waterfall.where("scenario = 'base' AND month = '2024-02-01'")
+    columns = "starting_arr new_arr expansion_arr contraction_arr churn_arr ending_arr nrr grr"
+    assert by_month(february, columns) == [(9600, 8400, 3600, 1200, 2400, 18000, 1.0, 0.625)]
+
+
+def test_errors_and_the_bands_that_follow_from_them(spark):
+    errors = reliability.forecast_errors(cells(spark, "forecast_mrr_total actual_mrr", (10, 0), (90, 100), (530, 300)))
+    assert by_month(errors, "error ape wape_6m") == [(10, None, None), (-10, 0.1, 0.2), (230, 230 / 300, 0.625)]
+    bands = by_month(reliability.forecast_intervals(errors), "volatility forecast_lower forecast_upper")
+    assert bands == [(0.625, 3.75, 16.25), (0.2, 72, 108), (0.625, 198.75, 861.25)]
+
+
+def test_confidence_falls_with_each_kind_of_exposure(spark):
+    forecast = cells(spark, "forecast_mrr_total forecast_mrr_new_biz", (200, 40), (0, 0), (10, 0))
+    exposure = cells(spark, "total top_total unhealthy_total", (160, 64, 50), (0, 0, 0), (10, 30, 20))
+    scores = by_month(reliability.forecast_confidence(forecast, exposure), "confidence_score")
+    assert scores == [(100 - 10 - 7 - 10,), (100,), (100 - 40 - 25,)]
+
+
+def test_coverage_counts_the_months_that_the_axis_still_has(spark):
+    coverage = reliability.forecast_coverage(
+        cells(spark, "forecast_mrr_total forecast_mrr_new_biz", *[(100, 25)] * 3),
+        cells(spark, "renewing_arr", *[(1200,)] * 3).drop("scenario"),
+        cells(spark, "top5_share", (0.8,)).drop("scenario"),
+        cells(spark, "new_arr ending_arr", (30, 120), (0, 120), (0, 0)),
+    )
+    columns = "new_biz_coverage_ratio renewal_coverage_ratio concentration_ratio_top5 new_logo_share"
+    assert by_month(coverage, columns) == [(0.25, 1.5, 0.8, 0.25), (0.25, 3, 0, 0), (0, 0, 0, None)]
+
+
+def test_summary_adds_segments_and_averages_their_confidence(spark):
+    columns = "forecast_mrr_renewal forecast_mrr_new_biz forecast_mrr_expansion forecast_mrr_total actual_mrr"
+    smb = cells(spark, columns, (50, 30, 10, 90, 100), (60, 30, 10, 100, 125))
+    forecast = smb.union(smb.replace("smb", "large"))
+    bands = forecast.selectExpr("*", "forecast_mrr_total - 5 AS forecast_lower", "200D AS forecast_upper")
+    confidence = forecast.selectExpr("*", "if(segment = 'smb', 60, 90) AS confidence_score")
+    totals = summary.executive_summary(forecast, bands, confidence)
+    columns = "total_forecast_mrr forecast_error forecast_error_pct growth_mom avg_confidence_score forecast_lower"
+    assert by_month(totals, columns) == [(180, -20, -0.1, 0, 75, 170), (200, -50, -0.2, 0.25, 75, 190)]
+
+
+def test_invoices_are_held_against_contracts_month_by_month(model):
+    payments = [{"amount_invoiced": 300.0}, {"month": day("2024-02"), "customer_id": 9, "amount_invoiced": 40.0}]
+    gaps = model(subscription_line_items=[{}], payments_monthly=payments).invoice_reconciliation
+    columns = "contracted_mrr gap cumulative_gap unbilled_customers uncontracted_customers"
+    assert by_month(gaps, columns) == [(100, 200, 200, 0, 0), (100, -60, 140, 1, 1)]
+
+
+def test_only_deals_open_at_the_last_snapshot_cover_revenue(model):
+    snapshots = [
+        {"opportunity_id": "gone", "snapshot_date": day("2024-01-15")},
+        {"opportunity_id": "open"},
+        {"opportunity_id": "odd", "stage": "limbo", "opportunity_type": None, "amount": 600.0},
+        {"opportunity_id": "open", "snapshot_date": day("2024-04-30"), "stage": "Closed_Won"},
+    ]
+    coverage = model(
+        customers=[{}],
+        subscription_line_items=[{}],
+        opportunity_snapshots=snapshots,
+        stage_probability_config=[{"segment": "smb", "stage": "proposal", "p_base": 0.25}],
+        scenario_config=SCENARIOS,
+    ).open_deal_coverage
+    assert values(coverage, "opportunity_type", "open_deals", "arr", "coverage_ratio", "weighted_coverage_ratio") == [
+        ("All", 0, 0.0, None, None),
+        ("All", 2, 1200.0, 1.5, 0.25),
+        ("new_biz", 1, 1200.0, 1.0, 0.25),
+        ("unknown", 1, 1200.0, 0.5, 0.0),
+    ]

@@ -86,6 +86,20 @@ def test_report_notes_missing_model_tables(built, expected, tmp_path):
     assert "Not available" in sections["Model selection"]
 
 
+def test_a_report_on_a_future_month_names_the_last_with_actuals(built, expected, tmp_path):
+    publishing.write_report(built, str(tmp_path / "report.md"))
+    last = max(expected["revenue_actuals"]["month"].to_pylist())
+    assert f"The last month with actuals is {last}." in (tmp_path / "report.md").read_text()
+
+
+def test_months_are_listed_although_marts_are_missing(spark, warehouse, caplog):
+    months = [(day("2024-01"),), (day("2024-05"),), (day("2024-01"),)]
+    warehouse.replace("arr_waterfall", few_rows(spark, months, "month date"))
+    listed = values(publishing.dashboard_months(warehouse), "mart", "position", "month", "row_count")
+    assert listed == [("arr_waterfall", 1, day("2024-05"), 1), ("arr_waterfall", 2, day("2024-01"), 2)]
+    assert caplog.text.count("is missing") == 4
+
+
 def test_report_on_an_empty_warehouse(warehouse, tmp_path):
     publishing.write_report(warehouse, str(tmp_path / "report.md"))
     assert (tmp_path / "report.md").read_text().count("Not available") == 10

@@ -1,6 +1,7 @@
 """Reading deliveries and writing tables, including after a stop."""
 
 import itertools
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -100,7 +101,7 @@ def test_short_lived_scratch_table_is_removed(spark):
 def test_failed_table_is_not_retried_by_its_readers(spark, source_dir):
     attempts = []
 
-    def full_disk(name, rows):
+    def full_disk(name, rows, partition_by):
         attempts.append(name)
         raise OSError("no space left")
 
@@ -183,11 +184,50 @@ def test_keyed_version_can_be_replayed_but_not_overtaken(table, rows):
         table.write(0, rows())
 
 
-def test_repeated_upsert_writes_nothing(table, rows):
-    table.upsert(rows((1, "a"), (2, "b")))
-    for _ in range(2):
-        table.upsert(rows((2, None), (3, "c")))
-        assert (values(table.read(), "k", "v"), table.next_version()) == ([(1, "a"), (2, None), (3, "c")], 2)
+def test_a_run_removes_only_its_own_versions_that_no_replay_needs(warehouse, table, rows, monkeypatch):
+    monkeypatch.setattr(keyed, "SEVERAL_CHANGES", 1)
+    monkeypatch.setattr(keyed, "MANY_CHANGES", 1)
+    keyed.keyed_table(warehouse, "keyed", table.key, table.schema).write(0, rows((0, "from an earlier run")))
+    for version in (*range(1, 7), 6):
+        table.write(version, rows((version, "new")))
+    assert sorted(folder.name for folder in Path(table.path).iterdir()) == [f"version={n}" for n in (0, 4, 5, 6)]
+    assert values(table.read(), "k") == list(range(7))
+
+
+@pytest.mark.parametrize("max_pushed", [1000, 3, 1])
+def test_lookups_agree_however_much_of_them_is_pushed_down(spark, warehouse, monkeypatch, max_pushed):
+    monkeypatch.setattr(keyed, "MAX_PUSHED_VALUES", max_pushed)
+    stored = spark.range(3000).selectExpr("\"o'\" || id % 4 AS owner", "id % 1000 AS entity", "id")
+    table = keyed.keyed_table(warehouse, "keyed", ["id"], stored.schema, ["owner", "entity"])
+    table.write(0, stored)
+    wanted = stored.where("entity % 50 = 0")
+    assert_same(table.read(matching=wanted.select("owner", "entity")), wanted)
+    assert table.read(matching=wanted.select("owner", "entity").limit(0)).isEmpty()
+
+
+def test_a_partition_with_files_but_no_marker_is_not_read(spark, warehouse):
+    for dataset in ("deals", "renewals"):
+        warehouse.replace_partition("scores", spark.range(3), "dataset", dataset)
+    finished = Path(warehouse.path("scores"), "dataset=deals")
+    shutil.copytree(finished, finished.with_name("dataset=stopped"), ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    assert values(warehouse.read("scores"), "dataset") == ["deals"] * 3 + ["renewals"] * 3
+
+
+@pytest.mark.parametrize("count", [0, 5])
+def test_a_partitioned_table_keeps_its_columns_and_types(spark, warehouse, count):
+    rows = spark.range(count).selectExpr("id", "'00' || id % 2 AS part", "id + 1 AS next")
+    warehouse.replace("parts", spark.range(9).selectExpr("id", "'old' AS part"), partition_by="part")
+    assert_same(warehouse.replace("parts", rows, partition_by="part"), rows)
+    assert_same(warehouse.read("parts"), rows)
+
+
+def test_single_line_csv_is_read_in_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "16k")
+    body = "".join(f'acme,{number}," A, ""B""",smb,NA,"",,2024-01-31,2025-01-01\n' for number in range(2000))
+    whole = csv_delivery(spark, tmp_path, customers=body)
+    split = Sources(spark, whole.folder, "csv", single_line=True)
+    assert whole["customers"].rdd.getNumPartitions() == 1 < split["customers"].rdd.getNumPartitions()
+    assert_same(split["customers"], whole["customers"])
 
 
 def test_csv_keeps_any_text(spark, tmp_path):

@@ -4,12 +4,11 @@ Run it as `python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`, or hand this file t
 """
 
 import argparse
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcast.llm import decontamination, mixing, quality, queries, sharding, simhash
-from arrcast.session import get_session, size_shuffles
+from arrcast.session import job_session
 from arrcast.sources import files
 from arrcast.sources.scratch import materialize
 
@@ -62,9 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("corpus", help="folder holding documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the result, which gets a subfolder per shard")
     args = parser.parse_args(argv)
-    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
-    spark = SparkSession.getActiveSession() or get_session(local_cores=None if submitted else os.cpu_count())
-    size_shuffles(spark, files.size(spark, files.child(args.corpus, "documents.parquet")))
+    spark = job_session([files.child(args.corpus, "documents.parquet")])
     run(spark, args.corpus).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(args.output)
 
 

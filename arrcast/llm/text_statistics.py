@@ -33,12 +33,12 @@ STATISTICS = (
     "long_words",
     "words_opening_with_a_letter",
     "words_closing_with_a_letter",
-    "distinct_words",
-    "commonest_word",
+    "repeated_words",
+    "repeats_of_commonest_word",
     "words_like_their_neighbour",
-    "distinct_phrases",
+    "repeated_phrases",
     "words_per_line",
-    "distinct_lines",
+    "repeated_lines",
     "lines_ending_a_sentence",
 )
 
@@ -60,7 +60,7 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     lines = find_runs((data != ord("\n")) & (data != ord("\r")), offsets)
     word_counts, line_counts = np.diff(words.offsets), np.diff(lines.offsets)
     word_hashes, text_of_word = run_hashes(data, words), np.repeat(np.arange(len(word_counts)), word_counts)
-    distinct_words, commonest_word = _variety(word_hashes, word_counts)
+    repeated_words, commonest_word = _repetition(word_hashes, word_counts)
 
     like_neighbour = np.zeros(len(word_hashes), bool)
     like_neighbour[1:] = (word_hashes[1:] == word_hashes[:-1]) & (text_of_word[1:] == text_of_word[:-1])
@@ -76,12 +76,12 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
             _mean(words.lengths >= LONG_WORD, words.offsets),
             _mean(kinds[words.starts] < LETTER_KINDS, words.offsets),
             _mean(kinds[words.starts + words.lengths - 1] < LETTER_KINDS, words.offsets),
-            distinct_words,
+            repeated_words,
             commonest_word,
             _mean(like_neighbour, words.offsets),
-            _variety(phrases, np.maximum(word_counts - PHRASE_WORDS + 1, 0))[0],
+            _repetition(phrases, np.maximum(word_counts - PHRASE_WORDS + 1, 0))[0],
             word_counts / np.maximum(line_counts, 1),
-            _variety(run_hashes(data, lines), line_counts)[0],
+            _repetition(run_hashes(data, lines), line_counts)[0],
             _mean(np.isin(data[lines.starts + lines.lengths - 1], list(SENTENCE_ENDS)), lines.offsets),
         ]
     )
@@ -91,11 +91,12 @@ def _mean(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets]) / np.maximum(np.diff(offsets), 1)
 
 
-def _variety(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, as shares of its hashes: the distinct ones, and the copies of the most frequent."""
+def _repetition(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, as shares of its hashes: those that repeat an earlier one, and those that repeat the commonest."""
     # With the text's number in the highest bits, one sort brings each text's equal hashes together.
     keys = np.sort(np.repeat(np.arange(len(counts)) << 40, counts) | (hashes >> 24).view(np.int64))
     starts = run_starts(keys)
     texts, most = keys[starts] >> 40, np.zeros(len(counts), np.int64)
-    np.maximum.at(most, texts, np.diff(starts, append=len(keys)))
-    return np.bincount(texts, minlength=len(counts)) / np.maximum(counts, 1), most / np.maximum(counts, 1)
+    repeats = np.diff(starts, append=len(keys)) - 1
+    np.maximum.at(most, texts, repeats)
+    return np.bincount(texts, repeats, len(counts)) / np.maximum(counts, 1), most / np.maximum(counts, 1)

@@ -31,15 +31,16 @@ def test_statistics_worked_by_hand():
         "mean_word_length": 2.2,
         "short_words": 0.7,
         "words_opening_with_a_letter": 0.6,
-        "distinct_words": 0.5,
-        "commonest_word": 0.3,
+        "repeated_words": 0.5,
+        "repeats_of_commonest_word": 0.2,
         "words_like_their_neighbour": 0.2,
-        "distinct_phrases": 7 / 8,
-        "distinct_lines": 2 / 3,
+        "repeated_phrases": 1 / 8,
+        "repeated_lines": 1 / 3,
         "lines_ending_a_sentence": 2 / 3,
     }
     assert {name: found[name] for name in wanted} == pytest.approx(wanted)
     assert not rows[1].any()
+    assert not any(value for name, value in zip(STATISTICS, rows[2]) if name.startswith("repeat"))
 
 
 def test_statistics_do_not_depend_on_neighbouring_texts():

@@ -119,18 +119,10 @@ def _task_count(spark: SparkSession, total_bytes: int, bytes_per_task: int) -> i
 
 
 def _id_counts(plain: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each id occurs in the corpus. Each task sends one row per id it has seen."""
-    size, id_type = vocabulary.size, vocabulary.id_type
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            for rows in value_slices(batch["ids"], 4 * BLOCK_BYTES):
-                counts += np.bincount(raw_bytes(batch["ids"][rows])[0].view(id_type), minlength=size)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    totals = plain.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(size, np.int64)
+    """How often each id occurs in the corpus, from the counts of all tasks."""
+    seen = plain.where("counts IS NOT NULL").selectExpr("posexplode(counts) AS (id, n)").where("n > 0")
+    totals = seen.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(vocabulary.size, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
     return counts
 
@@ -155,7 +147,8 @@ def _coded(plain: DataFrame, id_type: np.dtype, lengths: np.ndarray) -> DataFram
                     }
                 )
 
-    coded = plain.mapInArrow(encode, "doc_id long, n_ids long, checkpoints binary, codes binary")
+    documents = plain.where("ids IS NOT NULL").select("doc_id", "ids")
+    coded = documents.mapInArrow(encode, "doc_id long, n_ids long, checkpoints binary, codes binary")
     return coded.withColumns({"content": F.xxhash64("codes"), "serial": F.monotonically_increasing_id()})
 
 

@@ -1,9 +1,10 @@
 """Turning texts into token ids with the `tokenizers` library."""
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,26 +12,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from arrcast.llm.batches import binary_array, offsets_of, ranges, raw_bytes, slices_by_size, value_slices
+from arrcast.llm.batches import binary_array, offsets_of, raw_bytes, slices_by_size, value_slices
 from arrcast.llm.columns import text_or_empty
 
 # The more text is looked at together, the more of its words are repeats that need not be tokenized again.
 TEXT_BYTES_AT_ONCE = 32 * 2**20
-STEP_BYTES = 2**19
+REMEMBERED_BYTES = 16 * 2**20
+MIN_TASK_INPUT_BYTES = 96 * 2**20
+
+STEP_BYTES = 2**18
 WORDS_PER_CALL = 64
 
-# A space and Latin, Greek or Cyrillic letters, which byte-level tokenizers never split before merging.
-PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
-BYTE_LEVEL_SPACE = "Ġ"
+# Latin, Greek or Cyrillic letters after at most a space, which byte-level tokenizers never split before merging.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
 
-# The first bytes of all characters that Unicode counts as white space.
-SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Byte-level vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SPELLING = np.array([256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)], "<u2")
+SEPARATOR = 0
 
 # The first byte of the accented Latin-1 letters. It also begins the signs for times and divided by, 97 and B7.
 LATIN_1_LEAD = 0xC3
 
+TOKENIZED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "counts": pa.list_(pa.int64())})
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -40,16 +48,13 @@ class Vocabulary:
     end_id: int
     size: int
     splits_at_words: bool
-    word_starts: np.ndarray
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Vocabulary":
         """Load a `tokenizers` JSON file from this machine. Any truncation or padding in it is ignored."""
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
-        ids = tokenizer.get_vocab()
-        word_starts = np.array([number for token, number in ids.items() if token.startswith(BYTE_LEVEL_SPACE)], int)
-        return cls(definition, end_id, max(end_id, *ids.values()) + 1, _splits_at_words(tokenizer), word_starts)
+        return cls(definition, end_id, max(end_id, *tokenizer.get_vocab().values()) + 1, _splits_at_words(tokenizer))
 
     @property
     def id_type(self) -> np.dtype:
@@ -60,30 +65,40 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Per row of (doc_id, text): doc_id and `ids`, the bytes of its ids as `vocabulary.id_type`.
 
     The whole text is encoded without added special tokens, and the end id follows it. A null text is
-    empty, and malformed UTF-8 reads as the replacement character.
+    empty, and malformed UTF-8 reads as the replacement character. Each task adds one row without
+    `ids`, whose `counts` say how often it gave each id.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, on which the library's thread pool only costs time and memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = TextEncoder(vocabulary)
+        encoder, counts = TextEncoder(vocabulary), np.zeros(vocabulary.size, np.int64)
         for batch in batches:
-            done = 0
+            doc_ids = batch["doc_id"]
             for rows in value_slices(batch["text"], TEXT_BYTES_AT_ONCE):
                 for ids in encoder.encode(batch["text"][rows]):
-                    yield pa.record_batch({"doc_id": batch["doc_id"][done : done + len(ids)], "ids": ids})
-                    done += len(ids)
-                pa.default_memory_pool().release_unused()
+                    counts += np.bincount(raw_bytes(ids)[0].view(vocabulary.id_type), minlength=len(counts))
+                    yield pa.record_batch([doc_ids[: len(ids)], ids, pa.nulls(len(ids), TOKENIZED[2].type)], TOKENIZED)
+                    doc_ids = doc_ids[len(ids) :]
+        pa.default_memory_pool().release_unused()
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], TOKENIZED)
+
+    columns = F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text")
+    return _in_long_tasks(docs).select(*columns).mapInArrow(encode, from_arrow_schema(TOKENIZED))
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+
+def _in_long_tasks(docs: DataFrame) -> DataFrame:
+    """Join small partitions, without a shuffle, since every task has to load the tokenizer and learn the words anew."""
+    input_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = max(input_bytes // MIN_TASK_INPUT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
+    return docs.coalesce(min(tasks, 2**31 - 1))
 
 
 class TextEncoder:
     """Gives the ids that the library gives for each whole text.
 
-    Where the tokenizer allows it, texts are cut where it would cut them itself, and each distinct
-    piece is handed to it once.
+    Where the tokenizer allows it, texts are cut where it would cut them itself, and it sees each
+    distinct piece only once.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -92,78 +107,88 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         # Plain words need neither the search for added tokens nor the splitting pattern, which cost most of the time.
-        self.word_tokenizer = Tokenizer(self.tokenizer.model)
-        self.word_tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.begins_word = np.zeros(vocabulary.size, bool)
-        self.begins_word[vocabulary.word_starts] = True
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.known_words = self.known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Binary arrays of ids that together have one value for each text."""
-        data, text_offsets = raw_bytes(texts)
-        cuts = _piece_borders(data, text_offsets) if self.vocabulary.splits_at_words else np.unique(text_offsets)
-        pieces = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        first_pieces, piece_numbers = np.searchsorted(cuts, text_offsets.astype(cuts.dtype)), pieces.indices.to_numpy()
+        (data, offsets), id_type = raw_bytes(texts), self.vocabulary.id_type
+        cuts = _piece_borders(data, offsets) if self.vocabulary.splits_at_words else np.unique(offsets)
+        firsts, pieces = np.searchsorted(cuts, offsets.astype(cuts.dtype)), binary_array(data, cuts).dictionary_encode()
         del cuts
-        pa.default_memory_pool().release_unused()
-        known_ids, starts, counts = self._distinct_pieces(pieces.dictionary)
-
-        for rows in slices_by_size(np.diff(text_offsets), STEP_BYTES):
-            borders = first_pieces[rows.start : rows.stop + 1]
-            numbers = piece_numbers[borders[0] : borders[-1]]
-            lengths = counts.take(numbers)
-            offsets = offsets_of(lengths)[borders - borders[0]]
-            ids = np.insert(known_ids.take(ranges(starts.take(numbers), lengths)), offsets[1:], self.vocabulary.end_id)
-            yield binary_array(ids, offsets + np.arange(len(offsets)))
-
-    def _distinct_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all pieces, with each piece's first position in them and its number of ids."""
-        plain = pc.match_substring_regex(pieces, PLAIN_WORD).to_numpy(False) & self.vocabulary.splits_at_words
-        ids, done = [np.empty(0, self.vocabulary.id_type)], 0
-        starts, counts = np.zeros((2, len(pieces)), np.int32)
-        for chosen, encode in ((np.flatnonzero(plain), self._plain_words), (np.flatnonzero(~plain), self._one_by_one)):
-            group = pieces.take(chosen)
-            for rows in value_slices(group, STEP_BYTES // 8):
-                found, offsets = encode(group[rows])
-                starts[chosen[rows]], counts[chosen[rows]] = done + offsets[:-1], np.diff(offsets)
-                ids.append(found)
-                done += len(found)
-        return np.concatenate(ids), starts, counts
-
-    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = raw_bytes(words)
-        lines = binary_array(data, np.append(offsets[:-1:WORDS_PER_CALL], offsets[-1])).view(pa.string())
-        ids, _ = self._run(self.word_tokenizer, lines)
-        return ids, np.append(np.flatnonzero(self.begins_word[ids]), len(ids))
-
-    def _one_by_one(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._run(self.tokenizer, pieces)
-
-    def _run(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lists = [found.ids for found in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        piece_ids = (self._pieces if self.vocabulary.splits_at_words else self._whole_texts)(pieces.dictionary)
+
+        for rows in slices_by_size(np.diff(offsets), 4 * STEP_BYTES):
+            borders = firsts[rows.start : rows.stop + 1]
+            gathered, places = raw_bytes(piece_ids.take(pieces.indices[borders[0] : borders[-1]]))
+            places = places[borders - borders[0]] // id_type.itemsize
+            ids = np.insert(gathered.view(id_type), places[1:], self.vocabulary.end_id)
+            yield binary_array(ids, places + np.arange(len(places)))
+
+    def _pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. The plain words among them are remembered for the next texts."""
+        places = pc.index_in(self.known_words, pieces)
+        recalled, recalled_ids = places.drop_null().to_numpy(), self.known_ids.filter(places.is_valid())
+        new = np.ones(len(pieces), bool)
+        new[recalled] = False
+        plain = pc.match_substring_regex(pieces.view(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = np.flatnonzero(new & plain), np.flatnonzero(new & ~plain)
+
+        word_ids = self._plain_words(pieces.take(words))
+        if self.known_words.nbytes < REMEMBERED_BYTES:
+            self.known_words = pa.concat_arrays([self.known_words, pieces.take(words)])
+            self.known_ids = pa.concat_arrays([self.known_ids, word_ids])
+        order = np.empty(len(pieces), np.int64)
+        order[np.concatenate([recalled, words, others])] = np.arange(len(pieces))
+        return pa.concat_arrays([recalled_ids, word_ids, self._whole_texts(pieces.take(others))]).take(order)
+
+    def _plain_words(self, words: pa.Array) -> pa.Array:
+        """Merge many words per call, with a byte between them that is part of no longer token."""
+        separator, found = self.merger.token_to_id(chr(BYTE_SPELLING[SEPARATOR])), [pa.array([], pa.binary())]
+        for rows in value_slices(words, STEP_BYTES // 4):
+            data, offsets = raw_bytes(words[rows])
+            spelled = BYTE_SPELLING[np.insert(data, offsets[1:], SEPARATOR)].tobytes().decode("utf-16-le")
+            starts = (offsets + np.arange(len(offsets)))[:-1:WORDS_PER_CALL].tolist()
+            ids, _ = self._run(self.merger, [spelled[start:stop] for start, stop in pairwise([*starts, None])])
+            ends = np.flatnonzero(ids == separator)
+            found.append(binary_array(ids[ids != separator], np.append(0, ends - np.arange(len(ends)))))
+        return pa.concat_arrays(found)
+
+    def _whole_texts(self, texts: pa.Array) -> pa.Array:
+        lists = (texts[rows].view(pa.string()).to_pylist() for rows in value_slices(texts, STEP_BYTES // 4))
+        found = (binary_array(*self._run(self.tokenizer, some)) for some in lists)
+        return pa.concat_arrays([pa.array([], pa.binary()), *found])
+
+    def _run(self, tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         offsets = offsets_of(np.fromiter(map(len, lists), np.int64))
         return np.fromiter(chain.from_iterable(lists), self.vocabulary.id_type, offsets[-1]), offsets
 
 
 def _piece_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Text borders, spaces that begin a word, punctuation that ends one, and the starts of lines."""
-    may_follow_space = np.ones(256, bool)
-    may_follow_space[list(SPACE_LEADS + b"<")] = False
     borders = []
     for start in range(0, len(data) + 1, STEP_BYTES):
         around = np.pad(data[max(start - 2, 0) : start + STEP_BYTES + 1], (0 if start else 2, 2))
         count = min(STEP_BYTES, len(data) + 1 - start)
         earlier, before, here, after = (around[shift : shift + count] for shift in range(4))
         follows_letter = ((before | 0x20) - ord("a") < 26) | ((earlier == LATIN_1_LEAD) & (before | 0x20 != 0xB7))
+        is_punctuation = (here < 0x80) & ((here | 0x20) - ord("a") >= 26) & (here != ord("|"))
         is_border = (
-            ((here == ord(" ")) & may_follow_space.take(after))
-            | (follows_letter & ((here == ord(",")) | (here == ord(".")) | (here == ord("!"))))
-            | ((earlier - ord("!") < 94) & (before == ord("\n")) & may_follow_space.take(here))
+            ((here == ord(" ")) & _is_ordinary(after))
+            | (follows_letter & is_punctuation)
+            | ((earlier - ord("!") < 94) & (before == ord("\n")) & _is_ordinary(here))
         )
         is_border[text_offsets[(text_offsets >= start) & (text_offsets < start + count)] - start] = True
         borders.append((start + np.flatnonzero(is_border)).astype(np.int32))
     return np.concatenate(borders)
 
 
+def _is_ordinary(leads: np.ndarray) -> np.ndarray:
+    """Whether these bytes can begin neither an added token nor any character that Unicode counts as white space."""
+    return (leads > ord(" ")) & (leads != ord("<")) & (leads != 0xC2) & (leads - 0xE1 > 2)
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level BPE, in which no token can reach across one of `_piece_borders`."""
     model, splitter = tokenizer.model, tokenizer.pre_tokenizer
@@ -174,7 +199,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
     if model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix:
         return False
     for added in tokenizer.get_added_tokens_decoder().values():
-        if added.lstrip or added.rstrip or added.content[0] != "<" or set(added.content) & set(" ,.!"):
+        if added.lstrip or added.rstrip or added.single_word or not re.fullmatch(r"<\|[A-Za-z]+\|>", added.content):
             return False
-    with_inner_space = (number for token, number in tokenizer.get_vocab().items() if BYTE_LEVEL_SPACE in token[1:])
-    return all(tokenizer.decode([number]).isspace() for number in with_inner_space)
+    tokens, separator = tokenizer.get_vocab().keys(), chr(BYTE_SPELLING[SEPARATOR])
+    return set(map(chr, BYTE_SPELLING)) <= tokens and sum(separator in token for token in tokens) == 1

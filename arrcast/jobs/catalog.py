@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from arrcast.sources import files
-from arrcast.sources.keyed_table import keyed_table
+from arrcast.sources.keyed_table import BOOKKEEPING, keyed_table
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, DEAL, FEATURE_MONTH, SEGMENT_MONTH
 
@@ -23,7 +23,7 @@ def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
     stored = warehouse.read(name)
     if name not in KEYED_TABLES:
         return stored
-    return keyed_table(warehouse, name, KEYED_TABLES[name], stored.drop("deleted", "version").schema).read()
+    return keyed_table(warehouse, name, KEYED_TABLES[name], stored.drop(*BOOKKEEPING).schema).read()
 
 
 def register_views(warehouse: Warehouse, mentioned_in: str | None = None) -> list[str]:

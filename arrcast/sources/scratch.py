@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from arrcast.errors import ArrcastError
 from arrcast.sources import files
 
+# Writers and readers hold a whole row group in memory, which matters when the rows are whole documents.
+ROW_GROUP_BYTES = 32 * 2**20
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -34,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     path = files.child(folder, "rows")
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,6 +1,8 @@
 """From raw documents to training shards: drop junk, near duplicates and benchmark leaks, then mix and shard.
 
 Run it as `python corpus_pipeline.py CORPUS_DIR OUTPUT_DIR`, or hand this file to `spark-submit`.
+Every stage reads whole texts of any length, passes on all columns whatever their names, and gives no
+rows for no rows.
 """
 
 import argparse
@@ -14,31 +16,46 @@ from arrcast.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`."""
+    """Drop what the classifier rejects. It learns from the labelled documents in `sf_dir`.
+
+    Only the text counts, null as empty, so repeated rows stay or go together.
+    """
     return quality.good_documents(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the smallest doc_id, null last.
+
+    Ties are settled by the rows' content. Null texts and texts without words form one group.
+    """
     return simhash.without_near_duplicates(docs, simhash.SHINGLE_WORDS, simhash.MAX_DISTANCE)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark in `sf_dir`."""
+    """Drop the documents that hold an item of the benchmark in `sf_dir`.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.without_benchmark_items(docs, queries.corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. A repeat is an identical row."""
+    """Leave out or repeat documents until each source has its weight. A repeat is an identical row.
+
+    Null is a source of its own and a null text has no words. Rows with the same doc_id and text are
+    taken equally often.
+    """
     return mixing.mixed_documents(docs, queries.TRAINING_MIX)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's shard and slot."""
+    """Add each row's shard and slot, replacing any columns of those names.
+
+    Equal texts, null counting as empty, share a shard. Every row gets a slot of its own, whatever its doc_id.
+    """
     return sharding.with_shards(docs, queries.SHARDS)
 
 
-# Every stage passes all columns on, and treats nulls, repeats and empty tables as its operator describes.
 STAGES = [
     ("quality", keep_good_documents),
     ("near_dedup", drop_near_duplicates),

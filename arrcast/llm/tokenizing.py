@@ -18,11 +18,11 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from arrcast.llm.batches import binary_array, offsets_of, raw_bytes, slices_by_size, value_slices
 from arrcast.llm.columns import text_or_empty
 
-# The more text is looked at together, the more of its words are repeats that need not be tokenized again.
-TEXT_BYTES_AT_ONCE = 32 * 2**20
-REMEMBERED_BYTES = 16 * 2**20
+# The more text a task sees, the more of its words are repeats that need not be tokenized again.
 MIN_TASK_INPUT_BYTES = 96 * 2**20
+REMEMBERED_BYTES = 8 * 2**20
 
+TEXT_BYTES_AT_ONCE = 8 * 2**20
 STEP_BYTES = 2**18
 WORDS_PER_CALL = 64
 
@@ -80,7 +80,7 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                     counts += np.bincount(raw_bytes(ids)[0].view(vocabulary.id_type), minlength=len(counts))
                     yield pa.record_batch([doc_ids[: len(ids)], ids, pa.nulls(len(ids), TOKENIZED[2].type)], TOKENIZED)
                     doc_ids = doc_ids[len(ids) :]
-        pa.default_memory_pool().release_unused()
+                pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([{"counts": counts}], TOKENIZED)
 
     columns = F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text")

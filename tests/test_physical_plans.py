@@ -43,7 +43,6 @@ def test_evenly_spread_source_is_shuffled_once(sources, plan, name):
 @pytest.mark.parametrize("name", ["customer_mrr", "usage_trend", "deal_features"])
 def test_hot_key_plan_drops_copies_before_its_first_shuffle(sources, plan, expected, monkeypatch, name):
     monkeypatch.setattr(skew, "has_hot_key", lambda rows, keys: True)
-    monkeypatch.setattr(skew, "UNPROBED_BYTES", 0)
     rows = Marts(sources).read(name)
     assert re.search("WindowGroupLimit.*Partial", plan(rows).rpartition("Exchange")[2])
     assert_same(rows, expected[name])

@@ -62,13 +62,14 @@ def without_near_duplicates(
     That is the row with the smallest doc_id, null counting as the largest. Ties are settled by the
     content of the rows, so reruns agree.
     """
-    first = "min(struct(doc_id IS NULL, doc_id, content))"
-    keepers = _rooted(docs, shingle_words, max_distance).groupBy("root").agg(*named(first=first))
-    keepers = materialize(keepers.selectExpr("struct(first.doc_id, first.content) AS identity"))
-
-    identity = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("content"))
-    rows = packed(docs, identity=identity).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
-    return unpacked(first_per_key(rows, ["identity"], "rest").join(keepers, "identity", "semi"))
+    identity, rank = ["rank", "content"], F.coalesce("doc_id", F.lit(2**63 - 1))
+    rooted = _rooted(docs, shingle_words, max_distance).withColumn("rank", rank)
+    keepers = materialize(rooted.groupBy("root").agg(F.min(F.struct(*identity)).alias("first")).select("first.*"))
+
+    rows = packed(docs, rank=rank, content=F.xxhash64("text"))
+    rows = rows.withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+    # The join shares the window's shuffle. A semi join would be moved ahead of it, where repeats are still in.
+    return unpacked(first_per_key(rows, identity, "rest").join(keepers, identity))
 
 
 def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from arrcast.functions import formulas, named, over, snap
 from arrcast.marts.forecast import COMPONENTS
+from arrcast.operators.reshape import stack
 from arrcast.vocabulary import CELL, SERIES
 
 COMPANY_CELL = ["company_id", "month", "scenario"]
@@ -32,7 +33,10 @@ def forecast_drivers(forecast: DataFrame) -> DataFrame:
 
 
 def executive_summary(forecast: DataFrame, intervals: DataFrame, confidence: DataFrame) -> DataFrame:
-    """Forecast, actuals, growth, confidence and bands per company, month and scenario."""
+    """Forecast, actuals, growth, confidence and bands per company, month and scenario.
+
+    The three inputs hold the same cells, so they are summed side by side and need no join.
+    """
 
     def relative(change: str, base: str) -> str:
         return f"if({base} > 0, {snap(f'({change}) / {base}')}, 0D)"
@@ -46,8 +50,7 @@ def executive_summary(forecast: DataFrame, intervals: DataFrame, confidence: Dat
     history = over(["company_id", "scenario"], "month")
     error = snap("total_forecast_mrr - total_actual_mrr")
     return (
-        forecast.join(intervals.select(*CELL, *bands), CELL)
-        .join(confidence.select(*CELL, "confidence_score"), CELL)
+        stack([forecast, intervals.select(*CELL, *bands), confidence.select(*CELL, "confidence_score")])
         .groupBy(*COMPANY_CELL)
         .agg(
             *named(

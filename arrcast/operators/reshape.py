@@ -26,7 +26,7 @@ def along(rows: DataFrame, axis: DataFrame) -> DataFrame:
 
     The axis travels with the plan as one array, so one that is too long for that fails the job.
     """
-    points = axis.limit(MAX_AXIS_LENGTH + 1).selectExpr("collect_list(struct(*)) AS points")
+    points = axis.coalesce(1).limit(MAX_AXIS_LENGTH + 1).selectExpr("collect_list(struct(*)) AS points")
     complaint = f"More than {MAX_AXIS_LENGTH} values of {axis.columns[0]}"
     checked = points.selectExpr(f"if(size(points) > {MAX_AXIS_LENGTH}, raise_error('{complaint}'), points)")
     return rows.select("*", F.inline(checked.scalar()))

@@ -5,8 +5,6 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arrcast.functions import named
-
 PROBE_FRACTION = 0.01
 
 # A key is hot when it would fill this share of an average shuffle partition. Below the first number
@@ -18,8 +16,9 @@ ALWAYS_HOT_ROWS = 2_000_000
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key holds enough rows to unbalance a shuffle. Reads only the key columns."""
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    largest, total = counts.agg(*named(largest="coalesce(max(count), 0)", total="coalesce(sum(count), 0)")).first()
+    # The grand total sorts ahead of the largest key, so one shuffle gives both.
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupingSets([list(keys), []], *keys).count()
+    total, largest = [row["count"] for row in counts.orderBy("count", ascending=False).take(2)] or (0, 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = HOT_PARTITION_SHARE * total / PROBE_FRACTION / partitions
     return largest / PROBE_FRACTION > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)

@@ -41,6 +41,12 @@ def _stored(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = files.locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table.
 
@@ -57,6 +63,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _stored(rows, folder)
     finally:
-        system, location = files.locate(rows.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
+        _remove(rows.sparkSession, folder)
+
+
+class Succession:
+    """`materialize` for a loop in which each table is the last reader of the one before, which is then removed."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        stored = _stored(rows, self._folder)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return stored

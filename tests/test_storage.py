@@ -16,7 +16,7 @@ from arrcast.sources import keyed_table as keyed
 from arrcast.sources.csv_format import read_csv, write_csv
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.schemas import REQUIRED_TABLES
-from arrcast.sources.scratch import materialized, scratch_folder
+from arrcast.sources.scratch import Succession, materialized, scratch_folder
 from arrcast.sources.warehouse import few_rows
 from tests.awkward import write_awkward_sources
 from tests.support import assert_same, day, instant, raw_table, values
@@ -98,6 +98,13 @@ def test_short_lived_scratch_table_is_removed(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).exists()
 
 
+def test_a_loop_keeps_only_its_latest_scratch_table(spark):
+    tables = Succession()
+    first = tables.store(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file:"))
+    assert values(tables.store(first.where("id > 0")), "id") == [1, 2] and not file.exists()
+
+
 def test_failed_table_is_not_retried_by_its_readers(spark, source_dir):
     attempts = []
 

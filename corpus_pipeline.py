@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arrcast.llm import decontamination, mixing, quality, queries, sharding, simhash
 from arrcast.session import job_session
 from arrcast.sources import files
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import Succession
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +67,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`. Each reads the Parquet table that the one before it left."""
-    docs = queries.corpus_table(spark, sf_dir, "documents")
+    docs, between_stages = queries.corpus_table(spark, sf_dir, "documents"), Succession()
     for number, (_, stage) in enumerate(STAGES):
-        docs = stage(spark, materialize(docs) if number else docs, sf_dir)
+        docs = stage(spark, between_stages.store(docs) if number else docs, sf_dir)
     return docs
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrcast.llm.batches import whole_groups
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import Succession
 
 LINKS_AT_ONCE = 1_000_000
 
@@ -21,9 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     join, in which Spark splits a hub's partition.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    passes = Succession()
     while True:
         by_node = edges.repartition("node").sortWithinPartitions("node")
-        forest = materialize(by_node.mapInArrow(_merge_nearby, "node long, parent long, own boolean"))
+        forest = passes.store(by_node.mapInArrow(_merge_nearby, "node long, parent long, own boolean"))
         parents = forest.where("own").selectExpr("node AS parent", "parent AS grandparent")
         if forest.where("NOT own").isEmpty() and forest.join(parents, "parent", "semi").count() == 0:
             return forest.selectExpr("node", "parent AS root")

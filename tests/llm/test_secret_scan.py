@@ -79,6 +79,11 @@ def test_spans_equal_a_plain_scan(spark, many_tasks):
     assert {span[0] for _, spans in wanted for span in spans} == {"assign", "access", "hex"}
 
 
+def test_a_secret_at_the_end_of_a_very_long_text_is_found(spark):
+    docs = documents(spark, [(1, "word " * 4_000_000 + "token=abcdefghijkl", "a")])
+    assert scanned(with_secrets(docs, GENERIC_RULES)) == [(1, [("assign", 20_000_006, 20_000_018)])]
+
+
 def test_each_known_format_is_found(spark):
     secrets = {
         "private_key": "-----BEGIN MADE UP PRIVATE KEY-----",

@@ -36,14 +36,19 @@ def stored_size(text: Column | str) -> Column:
 
 
 def with_shards(
-    docs: DataFrame, shards: int, tokens: Column | None = None, items_per_task: int = ITEMS_PER_TASK
+    docs: DataFrame,
+    shards: int,
+    tokens: Column | None = None,
+    items_per_task: int = ITEMS_PER_TASK,
+    group: Column | None = None,
 ) -> DataFrame:
     """Add to rows of (doc_id, text) their `shard` and their `slot` in it, both gapless from 0.
 
-    Equal texts form a group that stays in one shard, in consecutive slots. Shards differ in
-    `stored_size` by at most the largest group or bundle of groups, and `tokens` (by default words) and
-    rows are evened out within that. A group larger than a fair share therefore has a shard to itself.
-    No task ever holds a whole group or shard: slots come from counts that are handed down.
+    Rows that are equal in `group`, by default in their text, stay in one shard, in consecutive slots.
+    Shards differ in `stored_size` by at most the largest group or bundle of groups, and `tokens` (by
+    default words) and rows are evened out within that. A group larger than a fair share therefore has a
+    shard to itself; group by doc_id to spread copies instead. Slots come from counts that are handed
+    down, so no task holds a whole shard, and only rows with the same doc_id and group must meet in one.
 
     A null text is empty. Null and repeated doc_ids and repeated rows each get a slot. The result does
     not depend on partitioning, except for the order of rows with the same doc_id and text. No rows
@@ -53,7 +58,7 @@ def with_shards(
         raise InvalidInputError(f"There must be at least one shard, and {ITEMS_PER_BUNDLE} items per task.")
     rows = packed(
         docs,
-        item=F.xxhash64(text_or_empty("text")),
+        item=F.xxhash64(text_or_empty("text") if group is None else group),
         draw=F.xxhash64("doc_id"),
         bytes=stored_size("text"),
         tokens=word_count("text") if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long"),

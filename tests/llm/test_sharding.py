@@ -51,6 +51,11 @@ def test_a_group_with_a_third_of_the_rows(spark, common, even_shards):
     assert np.ptp(sizes.sort_values()[:even_shards]) <= 1000
 
 
+def test_copies_are_spread_when_documents_are_their_own_groups(spark):
+    sharded = with_shards(documents(spark, [(number, "same", "a") for number in range(40)]), 4, group=F.col("doc_id"))
+    assert tuples(sharded, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(10)]
+
+
 def test_odd_rows_are_placed_alike_on_any_partitioning(spark):
     rows = odd_documents()
     sharded = with_shards(with_clashes(documents(spark, rows), "item", "piece", "Shard", "slot"), 3)

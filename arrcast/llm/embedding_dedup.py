@@ -2,8 +2,9 @@
 
 Copies of a vector are merged first. Spark then builds the top level of each label's tree: vectors
 go to the nearest of some sampled centres, and visit another centre's cell only if neither that
-cell's covering radius nor the plane between the two centres rules out a partner there. Crowded
-cells are cut into tiles. A task builds the deeper levels for two tiles and traverses them together.
+cell's covering radius nor the plane between the two centres rules out a partner there. Where many
+vectors crowd around a centre, they are linked as one ball without being compared. The rest of a cell
+is cut into tiles, and a task builds the deeper levels for two tiles and traverses them together.
 The sample decides how the work is spread, never what is found.
 """
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrcast.functions import named
+from arrcast.functions import array_of, formulas, literal, named
 from arrcast.llm.batches import offsets_of, ranges, slices_by_size
 from arrcast.llm.columns import looked_up
 from arrcast.llm.components import connected_components, merged_roots
@@ -31,6 +32,11 @@ MAX_CENTRES = 1000
 
 VECTOR_COLUMNS = ("node", "first_id", "copies", "embedding")
 
+# The shells of a cell: within half the linking distance of its centre, within reach of that core, and beyond.
+# A stay's kind is twice its shell, plus one for a visitor.
+CORE, RING, RIM = range(3)
+KINDS = 6
+
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """Per row of (vec_id, embedding, label): vec_id, n_links, component_id and kept.
@@ -46,7 +52,9 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_ve
     """
     rows = _identified(vectors)
     distinct = _distinct_vectors(rows)
-    found = materialize(_traversed(distinct, min_cosine, cell_vectors, _link_counts, "a long, b long, links long"))
+    stays = _stays(distinct, min_cosine, cell_vectors, with_cores=True)
+    compared = _traversed(stays, min_cosine, _link_counts, "a long, b long, links long")
+    found = materialize(compared.unionByName(_core_links(stays)))
     counts = found.groupBy(F.col("a").alias("node")).agg(*named(links="sum(links)"))
     linked = materialize(
         distinct.join(counts, "node", "left")
@@ -66,8 +74,8 @@ def embedding_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_vec
 
     The smallest vec_id stands for all copies of a vector, and each pair comes once.
     """
-    schema = "vec_id long, other_id long, cosine double"
-    return _traversed(_distinct_vectors(_identified(vectors)), min_cosine, cell_vectors, _listed_pairs, schema)
+    stays = _stays(_distinct_vectors(_identified(vectors)), min_cosine, cell_vectors, with_cores=False)
+    return _traversed(stays, min_cosine, _listed_pairs, "vec_id long, other_id long, cosine double")
 
 
 def _identified(vectors: DataFrame) -> DataFrame:
@@ -96,28 +104,60 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
     return materialize(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _traversed(
-    distinct: DataFrame, min_cosine: float, cell_vectors: int, report: Callable[..., Iterator], schema: str
-) -> DataFrame:
-    """What `report` makes of each pair of tiles. Every two close vectors meet in exactly one such pair."""
+def _stays(distinct: DataFrame, min_cosine: float, cell_vectors: int, with_cores: bool) -> DataFrame:
+    """Each vector once per cell that it lives in or visits, with its `kind` there and the cell's `tiles` by kind."""
     reach, tile_vectors = float(chord(min_cosine)) + SLACK, CELLS_PER_TILE * cell_vectors
+    core = reach / 2 - 2 * SLACK
+    shell = f"if(distance <= {literal(core)}, {CORE}, if(distance <= {literal(1.5 * reach)}, {RING}, {RIM}))"
     placed = materialize(_placed(distinct, reach, cell_vectors, tile_vectors))
-    stays = placed.select(*VECTOR_COLUMNS, F.inline("stays"))
+    stays = placed.select(*VECTOR_COLUMNS, F.inline("stays")).withColumns(formulas(kind=f"2 * {shell} + int(NOT home)"))
+
+    def tiles(kind: str) -> str:
+        return f"array({', '.join(f'ceil(count_if({kind} = {number}) / {tile_vectors})' for number in range(KINDS))})"
+
+    # Shells pay only around a crowded core. Elsewhere everything counts as the ring, which is compared in full.
+    undivided = f"{2 * RING} + int(NOT home)"
     cells = stays.groupBy("cell").agg(
         *named(
             radius="max(if(home, distance, NULL))",
-            home_tiles=f"ceil(count_if(home) / {tile_vectors})",
-            visitor_tiles=f"ceil(count_if(NOT home) / {tile_vectors})",
+            divided=f"{with_cores} AND count_if(kind div 2 = {CORE}) > {cell_vectors}",
+            divided_tiles=tiles("kind"),
+            undivided_tiles=tiles(undivided),
+            anchor=f"min(if(kind = {2 * CORE}, node, NULL))",
+            core_residents=f"sum(if(kind = {2 * CORE}, copies, 0))",
+            core_visitors=f"sum(if(kind = {2 * CORE + 1}, copies, 0))",
         )
     )
-    tiled = (
-        looked_up(stays, cells, "cell")
-        .where(F.col("distance") <= F.col("radius") + reach)
-        .withColumn("draw", F.xxhash64("node"))
-        .withColumn("tile", F.expr("if(home, pmod(draw, home_tiles), home_tiles + pmod(draw, visitor_tiles))"))
-        .withColumn("other", F.expr("explode(sequence(0, home_tiles + if(home, visitor_tiles, 0) - 1))"))
-        .select(*named(low="least(tile, other)", high="greatest(tile, other)"), "cell", "tile", *VECTOR_COLUMNS)
-    )
+    within_reach = looked_up(stays, cells, "cell").where(F.col("distance") <= F.col("radius") + reach)
+    chosen = formulas(kind=f"if(divided, kind, {undivided})", tiles="if(divided, divided_tiles, undivided_tiles)")
+    return within_reach.withColumns(chosen)
+
+
+def _core_links(stays: DataFrame) -> DataFrame:
+    """`_link_counts` for the pairs within crowded cores, which are all close and so need only be counted."""
+    links = "if(home, core_residents + core_visitors - copies, core_residents)"
+    in_cores = stays.where(f"kind div 2 = {CORE} AND anchor IS NOT NULL")
+    return in_cores.select(*named(a="node", b="anchor", links=links))
+
+
+def _tile_pairs(stays: DataFrame) -> DataFrame:
+    """Each stay once per pair of tiles, `low` and `high`, that its own tile is part of."""
+
+    def must_meet(a: int, b: int) -> bool:
+        return not a % 2 == b % 2 == 1 and {a // 2, b // 2} not in ({CORE}, {CORE, RIM})
+
+    partners = ", ".join(array_of(b for b in range(KINDS) if must_meet(a, b)) for a in range(KINDS))
+    present = f"filter(array({partners})[kind], other -> tiles[other] > 0)"
+    return stays.selectExpr(
+        "cell",
+        *VECTOR_COLUMNS,
+        f"{KINDS} * pmod(xxhash64(node), tiles[kind]) + kind AS tile",
+        f"explode(flatten(transform({present}, other -> sequence(other, {KINDS} * tiles[other] - 1, {KINDS})))) AS met",
+    ).select(*named(low="least(tile, met)", high="greatest(tile, met)"), "cell", "tile", *VECTOR_COLUMNS)
+
+
+def _traversed(stays: DataFrame, min_cosine: float, report: Callable[..., Iterator], schema: str) -> DataFrame:
+    """What `report` makes of each pair of tiles. Two close vectors meet in exactly one such pair, or in one core."""
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
@@ -130,7 +170,7 @@ def _traversed(
             )
             yield from report(in_tree_order, trees[0], trees[-1], min_cosine)
 
-    return tiled.groupBy("cell", "low", "high").applyInArrow(traverse, schema)
+    return _tile_pairs(stays).groupBy("cell", "low", "high").applyInArrow(traverse, schema)
 
 
 def _placed(distinct: DataFrame, reach: float, cell_vectors: int, chunk_vectors: int) -> DataFrame:

@@ -3,7 +3,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from arrcast.llm import queries
+from arrcast.llm import embedding_dedup, queries
 from arrcast.llm.cover_tree import LEAF_POINTS, CoverTree, close_nodes, unit_rows
 from arrcast.llm.embedding_dedup import embedding_groups, embedding_pairs
 from arrcast.sources.warehouse import few_rows
@@ -79,6 +79,21 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, many_tasks, cel
     assert tuples(embedding_groups(few_rows(spark, rows, VECTORS), cell_vectors=cell_vectors)) == groups_of(rows)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    def recorded(stays):
+        sent.append(tile_pairs(stays))
+        return sent[-1]
+
+    sent, tile_pairs = [], embedding_dedup._tile_pairs
+    monkeypatch.setattr(embedding_dedup, "_tile_pairs", recorded)
+    points = np.random.default_rng(3).normal(size=(900, 32))
+    points[::3] = 1 + 0.03 * points[::3]
+    rows = [(number, vector, 0) for number, vector in enumerate(points.tolist())]
+    assert tuples(embedding_groups(few_rows(spark, rows, VECTORS), cell_vectors=20)) == groups_of(rows)
+    crowd, others = (sent[0].where(f"first_id % 3 {test} 0").count() for test in ("=", ">"))
+    assert crowd < 300 < others
+
+
 def test_pairs_equal_brute_force(spark):
     rows = [(number, vector, 0) for number, vector in enumerate(clustered(2, 400, 4).tolist())]
     pairs = embedding_pairs(few_rows(spark, [*rows, (400, *rows[0][1:])], VECTORS), cell_vectors=10).collect()

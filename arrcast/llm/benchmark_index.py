@@ -54,6 +54,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return run_hashes(data, words), words.offsets
 
 
+def shingles_of(hashes: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """From `word_hashes`, the hashes of all shingles that lie within one text, and how many each text has."""
+    counts = np.maximum(np.diff(offsets) - shingle_words + 1, 0)
+    return sequence_hashes(hashes, shingle_words)[ranges(offsets[:-1], counts)], counts
+
+
 def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The SimHash of each window of word hashes, from running bit counts. Both ends of the windows ascend."""
     fresh = stops - np.maximum(starts, np.append(0, stops[:-1]))
@@ -65,19 +71,25 @@ def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarra
 
 
 class BenchmarkIndex:
-    """The fingerprints and weighted shingles of some items. A shingle that `k` of them share weighs `1 / k`."""
+    """The fingerprints and weighted shingles of some items. A shingle that `k` items share weighs `1 / k`.
+
+    If they are only part of a benchmark, `elsewhere` says how many `other_items` hold a `shingle` of theirs.
+    """
 
-    def __init__(self, item_ids: pa.Array, texts: pa.Array, settings: MatchSettings):
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, settings: MatchSettings, elsewhere: pa.Table | None = None):
         self.item_ids, self.settings = item_ids, settings
         hashes, offsets = word_hashes(texts)
         lengths = np.diff(offsets)
-        counts = np.maximum(lengths - settings.shingle_words + 1, 0)
-        shingles = sequence_hashes(hashes, settings.shingle_words)[ranges(offsets[:-1], counts)]
+        shingles, counts = shingles_of(hashes, offsets, settings.shingle_words)
         owners = np.repeat(np.arange(len(texts)), counts)
 
         self.shingles, numbers = np.unique(shingles, return_inverse=True)
         self.held, self.times_held = np.unique(owners << 32 | numbers, return_counts=True)
-        self.weights = 1 / np.bincount(self.held & 0xFFFFFFFF)
+        holders = np.bincount(self.held & 0xFFFFFFFF)
+        if elsewhere is not None:
+            shared = np.searchsorted(self.shingles, elsewhere["shingle"].to_numpy().view(np.uint64))
+            holders[shared] += elsewhere["other_items"].to_numpy()
+        self.weights = 1 / holders
         self.item_weights = np.bincount(owners, self.weights[numbers], len(texts))
 
         self.screen_shift = 64 - max(len(self.shingles).bit_length() + 3, 18)

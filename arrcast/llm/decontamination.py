@@ -1,14 +1,17 @@
 """Finding and removing documents that contain items of a benchmark."""
 
-from collections.abc import Iterator
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrcast.llm.benchmark_index import BenchmarkIndex, MatchSettings
-from arrcast.llm.columns import packed, text_or_empty, unpacked
+from arrcast.functions import named
+from arrcast.llm.batches import offsets_of
+from arrcast.llm.benchmark_index import BenchmarkIndex, MatchSettings, shingles_of, word_hashes
+from arrcast.llm.columns import looked_up, packed, text_or_empty, unpacked
+from arrcast.operators.reshape import stack
 from arrcast.sources.scratch import materialize
 
 # The benchmark text in one index, which is about ten times as large and goes to every executor.
@@ -27,9 +30,11 @@ def with_benchmark_matches(
 
     Windows as long as the items slide over the words, ignoring case and punctuation. An index finds
     every item whose SimHash is within the radius of a window's, and the exact share of the item's
-    weighted shingles in that window decides. A verbatim copy is always found. Documents are not
-    shuffled. A benchmark of more than `index_text_bytes` is split by hash into parts that take one pass
-    each, and shingles are then weighted within their part.
+    weighted shingles in that window decides. A verbatim copy is always found. Matches come by item_id.
+
+    A benchmark of up to `index_text_bytes` takes one pass over the documents and no shuffle of them. A
+    larger one is split by hash into parts that take a pass each, whose matches alone are stored and
+    joined back. Shingles are weighted over the whole benchmark, so the split changes no result.
 
     A null or empty text matches nothing. Neither does an item that is null or shorter than a shingle,
     since a few words prove no leak. Items with equal texts are reported by their smallest item_id,
@@ -49,22 +54,47 @@ def without_benchmark_items(
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings, index_text_bytes: int) -> DataFrame:
-    rows = packed(docs, matches=F.array().cast(MATCHES))
-    for part, index in enumerate(_indexes(benchmark, settings, index_text_bytes)):
-        # Storing the rows between passes keeps a task from holding more than one index.
-        rows = materialize(rows) if part else rows
-        rows = rows.withColumn("matches", F.concat("matches", _matches(F.col("row.text"), index)))
-    return rows
-
-
-def _indexes(benchmark: DataFrame, settings: MatchSettings, text_bytes: int) -> Iterator[BenchmarkIndex]:
     items = benchmark.groupBy(_readable("text").alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     items = materialize(items)
-    parts = ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / text_bytes)
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), parts) == part).toArrow()
-        own = own.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        yield BenchmarkIndex(own["item_id"].combine_chunks(), own["text"].combine_chunks(), settings)
+    parts = ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / index_text_bytes)
+    none = F.array().cast(MATCHES)
+    if not parts:
+        return packed(docs, matches=none)
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), parts))
+    shared = _shared_between_parts(items, settings.shingle_words) if parts > 1 else None
+
+    def matches_in(part: int, text: str) -> Column:
+        own = items.where(F.col("part") == part).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+        elsewhere = None if shared is None else shared.where(F.col("part") == part).toArrow()
+        index = BenchmarkIndex(own["item_id"].combine_chunks(), own["text"].combine_chunks(), settings, elsewhere)
+        return _matches(F.col(text), index)
+
+    def hits_in(part: int) -> DataFrame:
+        found = docs.select(digest.alias("digest"), F.explode(matches_in(part, "text")).alias("match"))
+        return materialize(found.distinct())
+
+    digest = F.unhex(F.sha2(text_or_empty("text"), 256))
+    rows, stored = packed(docs, digest=digest), none
+    if parts > 1:
+        # Storing each pass's hits keeps a task from holding more than one index.
+        hits = stack([hits_in(part) for part in range(1, parts)])
+        rows = looked_up(rows, hits.groupBy("digest").agg(*named(stored="collect_list(match)")), "digest")
+        stored = F.coalesce("stored", none)
+    return rows.withColumn("matches", F.sort_array(F.concat(matches_in(0, "row.text"), stored)))
+
+
+def _shared_between_parts(items: DataFrame, shingle_words: int) -> DataFrame:
+    """For each `shingle` of a `part`, how many `other_items` hold it in other parts, if any do."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        hashes, counts = shingles_of(*word_hashes(texts), shingle_words)
+        return pa.ListArray.from_arrays(offsets_of(counts), hashes.view(np.int64))
+
+    held = items.select("part", F.explode(F.array_distinct(shingles("text"))).alias("shingle"))
+    others = named(other_items="sum(count) OVER (PARTITION BY shingle) - count")
+    counted = held.groupBy("part", "shingle").count().select("part", "shingle", *others)
+    return materialize(counted.where("other_items > 0"))
 
 
 def _matches(text: Column, index: BenchmarkIndex) -> Column:

@@ -89,6 +89,16 @@ def test_a_template_that_many_items_share_is_no_leak():
     assert found == [[], [(4, 1.0, 2)]]
 
 
+def test_splitting_the_benchmark_changes_no_match(spark):
+    template = prose(0, 80)
+    items = [(number, f"{template} {prose(number, 6)}") for number in range(1, 7)]
+    rows = [(1, f"{template} {prose(99, 6)}", "a"), *[(2, " ".join(text for _, text in items), "a")] * 2]
+    docs, benchmark = documents(spark, [*rows, (3, items[2][1][:-3], "a")]), few_rows(spark, items, ITEMS)
+    whole, split = (with_benchmark_matches(docs, benchmark, index_text_bytes=size) for size in (10**6, 1000))
+    assert tuples(whole, "doc_id", "matches.item_id") == [(1, []), *[(2, [1, 2, 3, 4, 5, 6])] * 2, (3, [3])]
+    assert tuples(split) == tuples(whole)
+
+
 @pytest.mark.parametrize("index_text_bytes", [10**6, 300])
 def test_leaks_among_odd_rows(spark, index_text_bytes):
     first, second = prose(1, 50), prose(2, 20) + " große Straße"

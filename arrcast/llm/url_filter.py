@@ -12,7 +12,7 @@ from arrcast.errors import InvalidInputError
 from arrcast.llm.batches import offsets_of
 from arrcast.llm.bloom_cascade import BloomCascade, build_cascade, cascade_bytes
 from arrcast.llm.columns import packed, text_or_empty, unpacked
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import Succession, materialize
 
 VERDICTS = ("allow", "block")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -57,10 +57,10 @@ def with_url_verdicts(
     universe_count = pages.count() * len(label_counts) * len(path_lengths) * len(VERDICTS)
 
     listed = rules.select(F.concat_ws("/", "verdict", "host", "path").alias("key"))
-    parts = cascade_bytes(rule_count, universe_count) // max_cascade_bytes + 1
+    parts, passes = cascade_bytes(rule_count, universe_count) // max_cascade_bytes + 1, Succession()
     for part in range(parts):
         cascade = build_cascade(listed.where(F.pmod(F.xxhash64("key"), parts) == part), universe, universe_count)
-        judged = materialize(judged) if part else judged
+        judged = passes.store(judged) if part else judged
         judged = judged.withColumn("fitting", F.concat("fitting", _listed_keys(shapes, cascade)))
 
     best = F.array_max(F.transform("fitting", _precedence))

@@ -11,6 +11,7 @@ from arrcast.errors import InvalidInputError
 from arrcast.functions import formulas, named, over
 from arrcast.llm.batches import offsets_of
 from arrcast.llm.columns import packed, text_or_empty, unpacked, word_count
+from arrcast.operators.running import with_rank
 from arrcast.sources.scratch import materialize
 
 LOADS = ("bytes", "tokens", "documents")
@@ -25,6 +26,9 @@ BUNDLE_KINDS = 2
 # Bundling leaves at least this many items for each shard, so that there are small ones to even them out with.
 MIN_ITEMS_PER_SHARD = 512
 
+# A task's work grows with the square of the shards it fills, so no task fills more than this many.
+SHARDS_PER_TASK = 256
+
 # An item is placed while bins still have this many times its size to spare, and so many per bin are kept for last.
 HEADROOM = 8
 GOLDEN_RATIO = (1 + 5**0.5) / 2
@@ -49,6 +53,7 @@ def with_shards(
     default words) and rows are evened out within that. A group larger than a fair share therefore has a
     shard to itself; group by doc_id to spread copies instead. Slots come from counts that are handed
     down, so no task holds a whole shard, and only rows with the same doc_id and group must meet in one.
+    More than `SHARDS_PER_TASK` shards are filled by several tasks, which at worst triples that difference.
 
     A null text is empty. Null and repeated doc_ids and repeated rows each get a slot. The result does
     not depend on partitioning, except for the order of rows with the same doc_id and text. No rows
@@ -129,26 +134,37 @@ def _placed(items: DataFrame, shards: int, items_per_task: int) -> DataFrame:
     items = materialize(items)
     count, last_level = items.count(), max(items_per_task, MIN_ITEMS_PER_SHARD * shards)
     if count <= last_level:
-        return _packed(items, shards).selectExpr("item", "int(bin) AS shard", "offset AS first_slot")
+        return _in_shards(items, shards).selectExpr("item", "int(bin) AS shard", "offset AS first_slot")
 
     lanes = ceil(count / items_per_task)
-    bundles_per_lane = max(count // ITEMS_PER_BUNDLE, last_level) // lanes
-    bundled = _packed(items, max(bundles_per_lane // BUNDLE_KINDS, 1), lanes, BUNDLE_KINDS)
+    bundles_per_lane = max(max(count // ITEMS_PER_BUNDLE, last_level) // lanes, BUNDLE_KINDS)
+    bundled = _packed(items, lanes * bundles_per_lane, F.xxhash64("item"), lanes, BUNDLE_KINDS)
     bundles = _placed(_summed(bundled, "bin"), shards, items_per_task).withColumnRenamed("item", "bin")
     return bundled.join(bundles, "bin").selectExpr("item", "shard", "first_slot + offset AS first_slot")
 
 
-def _packed(items: DataFrame, bins: int, lanes: int = 1, kinds: int = 1) -> DataFrame:
-    """Deal the items into lanes, part each lane into kinds by bytes per document, and pack each into bins of its own.
+def _in_shards(items: DataFrame, shards: int) -> DataFrame:
+    """The last level. Several lanes get the items in turn by falling size, and so a like load for each shard."""
+    lanes = ceil(shards / SHARDS_PER_TASK)
+    if lanes == 1:
+        return _packed(items, shards, F.col("item"), lanes)
+    ranked = with_rank(items.withColumn("corpus", F.lit(0)), ["corpus"], ["-bytes", "item"], "place")
+    return _packed(ranked, shards, (F.col("place") - 1) % shards, lanes)
+
+
+def _packed(items: DataFrame, bins: int, turn: Column, lanes: int, kinds: int = 1) -> DataFrame:
+    """Deal the items into lanes by `turn`, part each lane into kinds by bytes per document, and pack each kind.
 
-    `offset` counts the documents that come before an item in its bin.
+    A lane has every `lanes`-th bin to itself. `offset` counts the documents that come before an item in its bin.
     """
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("item")
-        loads, chosen = np.column_stack([lane[load] for load in LOADS]), lane["lane"].to_numpy() * kinds * bins
-        for kind, members in enumerate(np.array_split(np.argsort(loads[:, 0] / loads[:, -1], kind="stable"), kinds)):
-            chosen[members] += kind * bins + pack_vectors(loads[members], bins)
+        loads, chosen = np.column_stack([lane[load] for load in LOADS]), np.empty(lane.num_rows, np.int64)
+        by_length = np.argsort(loads[:, 0] / loads[:, -1], kind="stable")
+        own_bins = np.arange(lane["lane"][0].as_py(), bins, lanes)
+        for members, targets in zip(np.array_split(by_length, kinds), np.array_split(own_bins, kinds)):
+            chosen[members] = targets[pack_vectors(loads[members], len(targets))]
         order = np.argsort(chosen, kind="stable")
         lane, chosen = lane.take(order), chosen[order]
         before = offsets_of(lane["documents"].to_numpy())
@@ -159,5 +175,5 @@ def _packed(items: DataFrame, bins: int, lanes: int = 1, kinds: int = 1) -> Data
         )
 
     schema = ", ".join(f"`{name}` long" for name in ("item", *LOADS, "bin", "offset"))
-    in_lanes = items.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
+    in_lanes = items.select("item", *LOADS, F.pmod(turn, lanes).alias("lane"))
     return materialize(in_lanes.groupBy("lane").applyInArrow(pack_lane, schema))

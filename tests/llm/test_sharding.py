@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arrcast.errors import InvalidInputError
 from arrcast.llm import queries
-from arrcast.llm.sharding import pack_vectors, stored_size, with_shards
+from arrcast.llm.sharding import SHARDS_PER_TASK, pack_vectors, stored_size, with_shards
 from tests.llm.support import documents, in_order, odd_documents, tuples, with_clashes
 
 
@@ -44,6 +44,18 @@ def test_all_three_loads_come_out_even_at_any_depth(spark, many_tasks, items_per
     assert list(loads.index) == list(range(5)) and (loads.max() / loads.min() < 1.02).all()
 
 
+def test_more_shards_than_one_task_fills(spark, many_tasks):
+    shards = 2 * SHARDS_PER_TASK + 5
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "id || repeat('x', int(id % 300)) AS text", "id % 77 AS n")
+    rows = checked_layout(with_shards(docs, shards, F.col("n")))
+    loads = rows.groupby("shard").agg({"bytes": "sum", "n": "sum", "slot": "count"})
+    assert list(loads.index) == list(range(shards)) and np.ptp(loads.bytes) <= rows.bytes.max()
+    assert (loads.max() / loads.min() < 1.1).all()
+
+    few = checked_layout(with_shards(documents(spark, odd_documents(100)), shards))
+    assert sorted(set(few.shard)) == list(range(few.text.nunique()))
+
+
 @pytest.mark.parametrize("common, even_shards", [("", 8), ("y" * 200, 7)], ids=["small", "large"])
 def test_a_group_with_a_third_of_the_rows(spark, common, even_shards):
     rows = [(n, common if n % 3 == 0 else f"{n} {'x' * (n % 400)}", "a") for n in range(3000)]

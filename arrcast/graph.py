@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future
+from contextvars import ContextVar
 from functools import partial
 from typing import Self
 
@@ -25,7 +26,7 @@ from arrcast.models import features
 from arrcast.operators.skew import colocated
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import NamedTables
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL, SNAPSHOT
 
@@ -48,6 +49,9 @@ FEATURE_INPUTS = (*TENANT_SET_INPUTS, "customer_profiles", "line_bounds")
 # Large tables that are read a month at a time, and therefore published with a partition for each.
 PARTITIONS = {"churn_watchlist": "month", "customer_health": "month"}
 
+# The tables that the one being defined in this thread has read so far.
+_read_so_far: ContextVar[set[str]] = ContextVar("read_so_far")
+
 
 def table(define: Callable[..., DataFrame]) -> property:
     """Make a method a table: it is defined on first use, and stored then if that has been asked for."""
@@ -61,14 +65,24 @@ class Facts:
         self.sources = sources
         self._tables: dict[str, Future[DataFrame]] = {}
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._inputs: dict[str, set[str]] = {}
+        self._scratch = NamedTables(sources.spark)
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
         return getattr(self, name)
 
+    def finish(self, name: str) -> DataFrame:
+        """A table as the last result. Scratch tables that it does not read are removed, which voids earlier results."""
+        rows = self.read(name)
+        for removed in self._scratch.keep_only(self._stored_under(name)):
+            del self._writers[removed]
+        self._write_with({})
+        return rows
+
     def share(self, *names: str) -> Self:
         """Have tables written to scratch space on first use, so that their readers do not each compute them."""
-        self._write_with(dict.fromkeys(names, materialize))
+        self._write_with(self._scratch_writers(names))
         return self
 
     def store(self, *shared: str, published: Iterable[str] = (), warehouse: Warehouse | None = None) -> Self:
@@ -77,12 +91,19 @@ class Facts:
         They are written side by side, each as soon as its inputs are, and everything defined from
         then on reads the stored rows. A table that was stored before stays where it is.
         """
-        writers = dict.fromkeys(shared, materialize)
+        writers = self._scratch_writers(shared)
         writers |= {name: partial(warehouse.replace, name, partition_by=PARTITIONS.get(name)) for name in published}
         self._write_with(writers)
         concurrently(self.sources.spark, [partial(self.read, name) for name in writers])
         return self
 
+    def _scratch_writers(self, names: Iterable[str]) -> dict[str, Callable[[DataFrame], DataFrame]]:
+        return {name: partial(self._scratch.store, name) for name in names}
+
+    def _stored_under(self, name: str) -> set[str]:
+        """The stored tables whose files are opened when this one is read."""
+        return {name} if name in self._writers else set().union(*map(self._stored_under, self._inputs[name]))
+
     def _write_with(self, writers: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
         """Lazy tables are forgotten, to be defined anew on top of what will be stored."""
         self._tables = {name: rows for name, rows in self._tables.items() if name in self._writers}
@@ -91,13 +112,16 @@ class Facts:
     def _resolve(self, define: Callable[..., DataFrame]) -> DataFrame:
         """The first to ask for a table builds it; everyone else waits for that result, or that failure."""
         name, claim = define.__name__, Future()
+        _read_so_far.get(set()).add(name)
         outcome = self._tables.setdefault(name, claim)
         if outcome is claim:
+            outer = _read_so_far.set(self._inputs.setdefault(name, set()))
             try:
                 rows = define(self)
                 claim.set_result(self._writers[name](rows) if name in self._writers else rows)
             except BaseException as failure:
                 claim.set_exception(failure)
+            _read_so_far.reset(outer)
         return outcome.result()
 
     @table
@@ -317,6 +341,7 @@ class Marts(Facts):
         other = Marts(self.sources, predictions)
         other._tables = {name: rows for name, rows in self._tables.items() if hasattr(Facts, name)}
         other._writers = {name: write for name, write in self._writers.items() if hasattr(Facts, name)}
+        other._inputs = {name: inputs for name, inputs in self._inputs.items() if hasattr(Facts, name)}
         return other
 
     @table

@@ -35,12 +35,12 @@ def open_deal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def renewal_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance of renewal and expected MRR per customer and scenario."""
-    return marts(spark, source_dir, *graph.RENEWAL_INPUTS).renewal_forecast
+    return marts(spark, source_dir, *graph.RENEWAL_INPUTS).finish("renewal_forecast")
 
 
 def expansion_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected growth or shrinkage of each customer's MRR."""
-    return marts(spark, source_dir, *graph.ACCOUNT_INPUTS).expansion_forecast
+    return marts(spark, source_dir, *graph.ACCOUNT_INPUTS).finish("expansion_forecast")
 
 
 def new_business_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,52 +50,52 @@ def new_business_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scenario_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly forecast by segment and scenario, with the actuals."""
-    return marts(spark, source_dir, *graph.FORECAST_INPUTS).scenario_forecast
+    return marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("scenario_forecast")
 
 
 def arr_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly ARR waterfall with net and gross retention."""
-    return marts(spark, source_dir, *graph.WATERFALL_INPUTS).arr_waterfall
+    return marts(spark, source_dir, *graph.WATERFALL_INPUTS).finish("arr_waterfall")
 
 
 def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether every waterfall row and every forecast adds up."""
-    return marts(spark, source_dir, *graph.WATERFALL_INPUTS).reconciliation_checks
+    return marts(spark, source_dir, *graph.WATERFALL_INPUTS).finish("reconciliation_checks")
 
 
 def churn_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers at risk in each month, ranked and with reasons."""
-    return marts(spark, source_dir, *graph.WATCHLIST_INPUTS).churn_watchlist
+    return marts(spark, source_dir, *graph.WATCHLIST_INPUTS).finish("churn_watchlist")
 
 
 def forecast_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast against actuals, with the trailing six-month error."""
-    return marts(spark, source_dir, *graph.FORECAST_INPUTS).forecast_errors
+    return marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("forecast_errors")
 
 
 def forecast_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bands around the forecast, sized by its recent error."""
-    return marts(spark, source_dir, *graph.FORECAST_INPUTS).forecast_intervals
+    return marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("forecast_intervals")
 
 
 def forecast_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
     """A confidence score for every forecast cell."""
-    return marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).forecast_confidence
+    return marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).finish("forecast_confidence")
 
 
 def forecast_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coverage, concentration and new-logo ratios of every forecast cell."""
-    return marts(spark, source_dir, *graph.COVERAGE_INPUTS).forecast_coverage
+    return marts(spark, source_dir, *graph.COVERAGE_INPUTS).finish("forecast_coverage")
 
 
 def forecast_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's forecast change by component."""
-    return marts(spark, source_dir, *graph.FORECAST_INPUTS).forecast_drivers
+    return marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("forecast_drivers")
 
 
 def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast, actuals, growth, confidence and bands per company, month and scenario."""
-    return marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).executive_summary
+    return marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).finish("executive_summary")
 
 
 def forecast_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:

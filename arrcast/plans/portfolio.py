@@ -32,18 +32,19 @@ def portfolio_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast against actuals over time, with bands."""
-    return portfolio.forecast_timeseries(marts(spark, source_dir, *graph.FORECAST_INPUTS).forecast_intervals)
+    return portfolio.forecast_timeseries(marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("forecast_intervals"))
 
 
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean absolute and percentage error of the last twelve months shown."""
-    series = portfolio.forecast_timeseries(marts(spark, source_dir, *graph.FORECAST_INPUTS).scenario_forecast)
-    return portfolio.forecast_accuracy(series)
+    forecast = marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("scenario_forecast")
+    return portfolio.forecast_accuracy(portfolio.forecast_timeseries(forecast))
 
 
 def trailing_year_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast, actuals, variance and confidence of the last twelve months shown."""
-    return portfolio.trailing_year_review(marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).executive_summary)
+    summary = marts(spark, source_dir, *graph.CONFIDENCE_INPUTS).finish("executive_summary")
+    return portfolio.trailing_year_review(summary)
 
 
 def portfolio_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,17 +61,17 @@ def portfolio_churn_risks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def portfolio_top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest-ranked ARR movers of every month and segment filter."""
-    return portfolio.portfolio_top_movers(marts(spark, source_dir, *graph.MOVER_INPUTS).top_arr_movers)
+    return portfolio.portfolio_top_movers(marts(spark, source_dir, *graph.MOVER_INPUTS).finish("top_arr_movers"))
 
 
 def portfolio_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean coverage and concentration across companies."""
-    return portfolio.portfolio_coverage(marts(spark, source_dir, *graph.COVERAGE_INPUTS).forecast_coverage)
+    return portfolio.portfolio_coverage(marts(spark, source_dir, *graph.COVERAGE_INPUTS).finish("forecast_coverage"))
 
 
 def portfolio_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """What moved the forecast across companies."""
-    return portfolio.portfolio_drivers(marts(spark, source_dir, *graph.FORECAST_INPUTS).forecast_drivers)
+    return portfolio.portfolio_drivers(marts(spark, source_dir, *graph.FORECAST_INPUTS).finish("forecast_drivers"))
 
 
 def portfolio_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -76,4 +76,4 @@ def arr_price_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_arr_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest ARR changes of each company, month and segment."""
-    return marts(spark, source_dir, *MOVER_INPUTS).top_arr_movers
+    return marts(spark, source_dir, *MOVER_INPUTS).finish("top_arr_movers")

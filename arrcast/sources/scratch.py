@@ -78,3 +78,22 @@ class Succession:
         if previous:
             _remove(rows.sparkSession, previous)
         return stored
+
+
+class NamedTables:
+    """`materialize` for tables with several readers, which are removed by name after the last one."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[str, str] = {}
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        self._folders[name] = scratch_folder(self._spark)
+        return _stored(rows, self._folders[name])
+
+    def keep_only(self, names: set[str]) -> set[str]:
+        """Remove all other tables and return their names."""
+        others = self._folders.keys() - names
+        for name in others:
+            _remove(self._spark, self._folders.pop(name))
+        return others

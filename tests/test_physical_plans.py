@@ -1,6 +1,7 @@
 """What the plans look like when nothing is small enough to broadcast, as on a large cluster."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +58,16 @@ def test_the_forecast_stores_no_customer_names_on_its_way(sources):
     assert not [name for name in CONFIDENCE_INPUTS if "customer_name" in marts.read(name).columns]
 
 
+def test_a_finished_result_keeps_only_the_scratch_tables_it_reads(spark, source_dir, expected):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    marts = Marts(Sources(spark, source_dir)).store(*CONFIDENCE_INPUTS)
+    stored = set(scratch.iterdir())
+    summary = marts.finish("executive_summary")
+    assert len(stored - set(scratch.iterdir())) == len(CONFIDENCE_INPUTS) - 5
+    assert_same(summary, expected["executive_summary"])
+    assert_same(marts.revenue_actuals, expected["revenue_actuals"])
+
+
 def test_a_month_of_churn_risks_opens_only_its_partition(sources, built, plan):
     board = Dashboard(built.read)
     assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 2025-10-01", plan(board.churn_risks(day("2025-10"))))

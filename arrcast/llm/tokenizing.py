@@ -84,10 +84,10 @@ def tokenized(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         yield pa.RecordBatch.from_pylist([{"counts": counts}], TOKENIZED)
 
     columns = F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text")
-    return _in_long_tasks(docs).select(*columns).mapInArrow(encode, from_arrow_schema(TOKENIZED))
+    return in_long_tasks(docs).select(*columns).mapInArrow(encode, from_arrow_schema(TOKENIZED))
 
 
-def _in_long_tasks(docs: DataFrame) -> DataFrame:
+def in_long_tasks(docs: DataFrame) -> DataFrame:
     """Join small partitions, without a shuffle, since every task has to load the tokenizer and learn the words anew."""
     input_bytes = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     tasks = max(input_bytes // MIN_TASK_INPUT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)

@@ -21,6 +21,9 @@ REPORTS = (
     queries.benchmark_leaks,
     queries.secret_findings,
     queries.shard_layout,
+    queries.corpus_spellings,
+    queries.tokenizer_agreement,
+    queries.toxicity_scores,
 )
 
 

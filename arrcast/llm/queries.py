@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrcast.functions import named
-from arrcast.llm import decontamination, mixing, quality, secret_scan, sharding, token_files, warc
+from arrcast.llm import decontamination, mixing, quality, secret_scan, sharding, spelling, token_files, toxicity, warc
 from arrcast.llm.boosted_trees import Forest
 from arrcast.llm.capture_index import capture_histories
 from arrcast.llm.columns import text_or_empty
 from arrcast.llm.embedding_dedup import embedding_groups
 from arrcast.llm.simhash import simhash_groups
+from arrcast.llm.token_alignment import TokenAlignment
+from arrcast.llm.token_spans import load_tokenizer
 from arrcast.llm.tokenizing import Vocabulary
 from arrcast.llm.url_filter import with_url_verdicts
 from arrcast.sources import files
@@ -19,6 +21,7 @@ from arrcast.sources.scratch import scratch_folder
 from arrcast.sources.warehouse import few_rows
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECOND_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_ID = 2
 
 URL_RULES = (
@@ -35,6 +38,9 @@ SHARDS = 16
 # A quarter of the documents, whose labels the quality model never sees.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 4 = 2, false)"
 
+# A third of them, whose labels the toxicity model never sees.
+TOXICITY_HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+
 
 def corpus_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One of a corpus's tables: documents, labels, benchmark, pages or embeddings."""
@@ -141,3 +147,33 @@ def shard_layout(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return sharding.with_shards(docs, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def corpus_spellings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each word of the documents with its count, its near words and the more frequent form that it is a variant of."""
+    return spelling.spelling_variants(spelling.word_occurrences(corpus_table(spark, corpus_dir, "documents")))
+
+
+def tokenizer_agreement(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How each document's tokens line up between two tokenizers, with a checksum of its groups; none without tokens.
+
+    The tokenizers come from the folder that the environment variable TOKENIZER_DIR names.
+    """
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, SECOND_TOKENIZER_FILE))
+    summary = TokenAlignment(corpus_table(spark, corpus_dir, "documents"), *map(load_tokenizer, paths)).summary()
+    return summary.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity and verdict, whether its label was held out, and its offending sentences as start:end."""
+    docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, corpus_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
+    return toxicity.with_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(
+        "doc_id",
+        *named(
+            held_out=TOXICITY_HELD_OUT,
+            score="toxicity",
+            predicted=f"int(toxicity >= {toxicity.MIN_SCORE}D)",
+            sentences="array_join(transform(offending, span -> concat(span.start, ':', span.end)), ',')",
+        ),
+    )

@@ -4,10 +4,12 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from arrcast.llm.batches import offsets_of, ranges, raw_bytes, run_starts, slices_by_size, value_slices
 from arrcast.llm.hamming_index import HammingIndex
@@ -16,58 +18,104 @@ from arrcast.llm.words import find_runs, run_hashes, sequence_hashes
 TEXT_BYTES_AT_ONCE = 2**21
 WORDS_AT_ONCE = 2**17
 
+# Few enough for their running votes to stay in the processor's cache while all lengths are tried.
+WINDOWS_AT_ONCE = 2**15
+
 # Sums of weights are rounded to this many digits, so that a whole item scores exactly 1.
 DIGITS = 9
 
 # The Latin-1, general and CJK blocks of spaces and punctuation. All other non-ASCII characters are parts of words.
-WIDE_PUNCTUATION = re.compile("[\u0080-\u00bf\u2000-\u206f\u3000-\u303f]")
+WIDE_PUNCTUATION = "\u0080-\u00bf\u2000-\u206f\u3000-\u303f"
+
+# Thai, Lao, Burmese, Khmer, kana and ideographs are written without spaces, so each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+SET_APART = re.compile(f"[{WIDE_PUNCTUATION}{UNSPACED}]")
 
 
 @dataclass(frozen=True)
 class MatchSettings:
     """When a window of a text counts as a copy of a benchmark item.
 
-    Its fingerprint must lie within `radius` bits of the item's, and it must hold `min_similarity` of
-    the weight of the item's shingles. Fingerprints are taken over single words, so an edit moves them
-    far less than it lowers the similarity: one changed word in thirty flips about five bits.
+    Its fingerprint must lie within `radius` bits of the item's, and the shingles it shares with the item
+    must cover `min_similarity` of that one's weight. Fingerprints are taken over single words, so one
+    changed word in thirty flips about five bits. Items of fewer than `min_words` are not searched for.
+
+    The search costs time for every distinct length of item. For a benchmark with hundreds of them,
+    `skip_unrelated` passes over the texts that share no shingle with it, which changes no result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
+    min_words: int = 1
+    skip_unrelated: bool = False
 
 
 class ItemsOfLength(NamedTuple):
-    """The items that have a given number of words, and the fewest shingles with which a window could match one."""
+    """The items with a given number of `words`: a row of shingle numbers for each, and how often each came before."""
 
     words: int
+    shingle_words: int
     items: np.ndarray
     fingerprints: HammingIndex
-    fewest_shingles: int
+    shingles: np.ndarray
+    earlier_repeats: np.ndarray
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the texts, whatever its case and the punctuation around it, and each text's offset."""
-    plain = [WIDE_PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text).casefold()) for text in texts.to_pylist()]
-    data, offsets = raw_bytes(pa.array(plain, pa.large_string()))
+
+    def spaced(found: re.Match) -> str:
+        return " " if re.match(f"[{WIDE_PUNCTUATION}]", found[0]) else f" {found[0]} "
+
+    def plain(text: str) -> str:
+        folded = unicodedata.normalize("NFKC", text).casefold()
+        return folded if folded.isascii() else SET_APART.sub(spaced, folded)
+
+    data, offsets = raw_bytes(pa.array(list(map(plain, texts.to_pylist())), pa.large_string()))
     words = find_runs((data >= 128) | (data - ord("a") < 26) | (data - ord("0") < 10), offsets)
     return run_hashes(data, words), words.offsets
 
 
 def shingles_of(hashes: np.ndarray, offsets: np.ndarray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """From `word_hashes`, the hashes of all shingles that lie within one text, and how many each text has."""
-    counts = np.maximum(np.diff(offsets) - shingle_words + 1, 0)
-    return sequence_hashes(hashes, shingle_words)[ranges(offsets[:-1], counts)], counts
+    """From `word_hashes`, the hashes of each text's shingles, and how many it has. A shorter text is one shingle."""
+    sizes = np.minimum(np.diff(offsets), shingle_words)
+    counts = np.diff(offsets) - sizes + (sizes > 0)
+    starts, sizes = ranges(offsets[:-1], counts), np.repeat(sizes, counts)
+    shingles = np.empty(len(starts), np.uint64)
+    for size in np.unique(sizes):
+        shingles[sizes == size] = sequence_hashes(hashes, size)[starts[sizes == size]]
+    return shingles, counts
+
 
+class RunningVotes:
+    """For each of the 64 bits and before every word, how many more hashes so far had the bit set than not.
+
+    The counts are held in binary, one array per digit, so that a single operation serves all 64. They
+    wrap around, but have enough digits to tell the sign of a difference over `longest` words.
+    """
 
-def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The SimHash of each window of word hashes, from running bit counts. Both ends of the windows ascend."""
-    fresh = stops - np.maximum(starts, np.append(0, stops[:-1]))
-    bits = np.unpackbits(hashes[ranges(stops - fresh, fresh)].view(np.uint8)).reshape(-1, 64)
-    counts = np.zeros((len(bits) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, dtype=np.int32, out=counts[1:])
-    ends, lengths = np.cumsum(fresh), stops - starts
-    return np.packbits(counts[ends] - counts[ends - lengths] > (lengths // 2)[:, None]).view(np.uint64)
+    def __init__(self, hashes: np.ndarray, longest: int):
+        self.digits, flips = [], np.full(len(hashes), ~np.uint64(0))
+        for _ in range(longest.bit_length() + 1):
+            digit = np.zeros(len(hashes) + 1, np.uint64)
+            np.bitwise_xor.accumulate(flips, out=digit[1:])
+            # Counting up carries where the digit was 1, and counting down borrows where it was 0.
+            flips &= ~(digit[:-1] ^ hashes)
+            self.digits.append(digit)
+
+    def fingerprints(self, starts: np.ndarray | slice, stops: np.ndarray | slice, longest: int) -> np.ndarray:
+        """The SimHash of windows of up to `longest` words: the signs of the votes at each start less its end's."""
+        *lower, top = self.digits[: longest.bit_length() + 1]
+        borrows, differs, changes = np.zeros((3, len(top[starts])), np.uint64)
+        for digit in lower:
+            np.bitwise_xor(digit[stops], digit[starts], out=differs)
+            np.bitwise_xor(digit[stops], borrows, out=changes)
+            changes &= differs
+            borrows ^= changes
+        borrows ^= top[starts]
+        borrows ^= top[stops]
+        return borrows
 
 
 class BenchmarkIndex:
@@ -81,30 +129,29 @@ class BenchmarkIndex:
         hashes, offsets = word_hashes(texts)
         lengths = np.diff(offsets)
         shingles, counts = shingles_of(hashes, offsets, settings.shingle_words)
-        owners = np.repeat(np.arange(len(texts)), counts)
 
         self.shingles, numbers = np.unique(shingles, return_inverse=True)
-        self.held, self.times_held = np.unique(owners << 32 | numbers, return_counts=True)
-        holders = np.bincount(self.held & 0xFFFFFFFF)
+        owned = np.repeat(np.arange(len(texts)), counts) << 32 | numbers
+        held, times_held = np.unique(owned, return_counts=True)
+        repeats = np.empty(len(owned), np.int64)
+        repeats[np.argsort(owned, kind="stable")] = ranges(0, times_held)
+        holders = np.bincount(held & 0xFFFFFFFF)
         if elsewhere is not None:
             shared = np.searchsorted(self.shingles, elsewhere["shingle"].to_numpy().view(np.uint64))
             holders[shared] += elsewhere["other_items"].to_numpy()
         self.weights = 1 / holders
-        self.item_weights = np.bincount(owners, self.weights[numbers], len(texts))
 
         self.screen_shift = 64 - max(len(self.shingles).bit_length() + 3, 18)
         self.screen = np.zeros(2 ** (64 - self.screen_shift), bool)
         self.screen[self.shingles >> self.screen_shift] = True
 
-        self.by_length, first_shingles = [], offsets_of(counts)
-        for words in np.unique(lengths[counts > 0]).tolist():
-            items = np.flatnonzero(lengths == words)
-            weights = self.weights[numbers[ranges(first_shingles[items], counts[items])]].reshape(len(items), -1)
-            best_first = np.cumsum(np.sort(weights, axis=1)[:, ::-1], axis=1) / self.item_weights[items, None]
-            fewest = int((best_first.round(DIGITS) < settings.min_similarity).sum(axis=1).min()) + 1
-            parts = (items[part] for part in slices_by_size(lengths[items], WORDS_AT_ONCE))
-            prints = np.concatenate([window_fingerprints(hashes, offsets[part], offsets[part + 1]) for part in parts])
-            self.by_length.append(ItemsOfLength(words, items, HammingIndex(prints, settings.radius), fewest))
+        self.by_length, self.longest, first_shingles = [], int(lengths.max(initial=0)), offsets_of(counts)
+        prints = RunningVotes(hashes, self.longest).fingerprints(offsets[:-1], offsets[1:], self.longest)
+        for words in np.unique(lengths[lengths >= max(settings.min_words, 1)]).tolist():
+            items, size = np.flatnonzero(lengths == words), min(words, settings.shingle_words)
+            places = ranges(first_shingles[items], counts[items]).reshape(len(items), -1)
+            index = HammingIndex(prints[items], settings.radius)
+            self.by_length.append(ItemsOfLength(words, size, items, index, numbers[places], repeats[places]))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its best window for every item it holds: item_id, similarity, first_word and n_words."""
@@ -112,15 +159,21 @@ class BenchmarkIndex:
         return pa.concat_arrays(parts or [self._matches(texts)])
 
     def _matches(self, texts: pa.Array) -> pa.Array:
-        hashes, offsets = word_hashes(texts)
+        hashes, offsets = self._related(*word_hashes(texts)) if self.settings.skip_unrelated else word_hashes(texts)
         numbers = self._shingle_numbers(hashes)
-        known = np.flatnonzero(numbers >= 0)
+        known_before = {size: offsets_of(found >= 0) for size, found in numbers.items()}
 
         found = [np.empty((5, 0))]
-        for group in self.by_length:
-            for text, item, start, stop in self._candidates(group, hashes, offsets, known):
-                similarity = self._similarities(numbers, item, start, stop)
-                windows = np.array([text, item, similarity, start - offsets[text], stop - start])
+        for group, candidates in self._candidates(hashes, offsets):
+            # A window without any of the benchmark's shingles has similarity 0.
+            known = known_before[group.shingle_words]
+            if not (possible := known[candidates[3]] > known[candidates[2]]).any():
+                continue
+            candidates = candidates[:, possible]
+            for part in slices_by_size(np.full(candidates.shape[1], group.words), WORDS_AT_ONCE):
+                text, member, start, stop = candidates[:, part]
+                similarity = self._similarities(group, numbers[group.shingle_words], member, start, stop)
+                windows = np.array([text, group.items[member], similarity, start - offsets[text], stop - start])
                 found.append(_best_windows(windows[:, similarity >= self.settings.min_similarity]))
 
         best = _best_windows(np.concatenate(found, axis=1))
@@ -130,54 +183,64 @@ class BenchmarkIndex:
         )
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
 
-    def _shingle_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of the benchmark's shingle that begins at each word, or -1."""
-        shingles = sequence_hashes(hashes, self.settings.shingle_words)
-        numbers = np.full(len(shingles), -1)
-        likely = np.flatnonzero(self.screen[(shingles >> self.screen_shift).view(np.int64)])
-        numbers[likely] = _positions(self.shingles, shingles[likely])
-        return numbers
-
-    def _candidates(
-        self, group: ItemsOfLength, hashes: np.ndarray, offsets: np.ndarray, known: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        """Windows whose fingerprint is close to an item's, as arrays of text, item, start and stop."""
-        texts, starts, stops = self._windows(group, offsets, known)
-        step = max(WORDS_AT_ONCE // max(group.words, len(group.items)), 1)
-        for first in range(0, len(starts), step):
-            prints = window_fingerprints(hashes, starts[first : first + step], stops[first : first + step])
-            windows, items = group.fingerprints.search(prints)
-            for part in slices_by_size(np.full(len(windows), group.words), WORDS_AT_ONCE):
-                window = first + windows[part]
-                yield texts[window], group.items[items[part]], starts[window], stops[window]
-
-    def _windows(self, group: ItemsOfLength, offsets: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The windows of the group's length at every word, or the whole of a shorter text.
-
-        Left out are those with so few shingles of the whole benchmark that they would fail the exact
-        check against any item. That saves most of the fingerprints and changes no result.
+    def _candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[ItemsOfLength, np.ndarray]]:
+        """The windows whose fingerprint is close to an item's, as rows of text, member of the group, start and stop.
+
+        There is a window of every item's length at every word. A text that is shorter is one window.
         """
-        span = group.words - self.settings.shingle_words + 1
-        last = known[group.fewest_shingles - 1 :]
-        first = known[: len(last)]
-        earliest = np.maximum(last - span + 1, np.append(0, first[:-1] + 1))
-        starts = ranges(earliest, np.maximum(first - earliest + 1, 0))
-        texts = np.searchsorted(offsets, starts, "right") - 1
-        stops = np.minimum(starts + group.words, offsets[texts + 1])
-        whole = (stops - starts == group.words) | (starts == offsets[texts])
-        return texts[whole], starts[whole], stops[whole]
+        votes, lengths = RunningVotes(hashes, self.longest), np.diff(offsets)
+        for group in self.by_length:
+            short = np.flatnonzero(lengths < group.words)
+            prints = votes.fingerprints(offsets[short], offsets[short + 1], group.words)
+            windows, members = group.fingerprints.search(prints)
+            texts = short[windows]
+            yield group, np.array([texts, members, offsets[texts], offsets[texts + 1]])
+
+        for first, group in product(range(0, len(hashes), WINDOWS_AT_ONCE), self.by_length):
+            last = max(min(first + WINDOWS_AT_ONCE, len(hashes) - group.words + 1), first)
+            prints = votes.fingerprints(slice(first, last), slice(first + group.words, last + group.words), group.words)
+            windows, members = group.fingerprints.search(prints)
+            starts = first + windows
+            texts, stops = np.searchsorted(offsets, starts, "right") - 1, starts + group.words
+            yield group, np.array([texts, members, starts, stops])[:, stops <= offsets[texts + 1]]
+
+    def _related(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same texts, with those emptied in which none of the benchmark's shingles begins."""
+        related = np.zeros(len(offsets) - 1, bool)
+        for numbers in self._shingle_numbers(hashes).values():
+            related |= np.diff(offsets_of(numbers >= 0)[offsets]) > 0
+        return hashes[np.repeat(related, np.diff(offsets))], offsets_of(related * np.diff(offsets))
+
+    def _shingle_numbers(self, hashes: np.ndarray) -> dict[int, np.ndarray]:
+        """For each size that the benchmark's shingles have, the number of the one that begins at each word, or -1."""
+        by_size = {}
+        for size in {group.shingle_words for group in self.by_length}:
+            shingles, by_size[size] = sequence_hashes(hashes, size), np.full(len(hashes), -1)
+            likely = np.flatnonzero(self.screen[(shingles >> self.screen_shift).view(np.int64)])
+            by_size[size][likely] = _positions(self.shingles, shingles[likely])
+        return by_size
 
     def _similarities(
-        self, numbers: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray
+        self, group: ItemsOfLength, numbers: np.ndarray, members: np.ndarray, starts: np.ndarray, stops: np.ndarray
     ) -> np.ndarray:
-        """The share of each item's shingle weight that its window holds, counting repeats as far as both have them."""
-        counts = np.maximum(stops - starts - self.settings.shingle_words + 1, 0)
-        shingles, windows = numbers[ranges(starts, counts)], np.repeat(np.arange(len(items)), counts)
-        present, times = np.unique((windows << 32 | shingles)[shingles >= 0], return_counts=True)
-        windows, shingles = present >> 32, present & 0xFFFFFFFF
-        places = _positions(self.held, items[windows] << 32 | shingles)
-        shared = (places >= 0) * np.minimum(times, self.times_held[places]) * self.weights[shingles]
-        return (np.bincount(windows, shared, len(items)) / self.item_weights[items]).round(DIGITS)
+        """The share of each item that the shingles in its window cover, counting repeats as far as both have them."""
+        counts, windows = np.maximum(stops - starts - group.shingle_words + 1, 0), np.arange(len(members))
+        shingles = numbers[ranges(starts, counts)]
+        present = np.sort((np.repeat(windows, counts) << 32 | shingles)[shingles >= 0])
+        wanted = windows[:, None] << 32 | group.shingles[members]
+        times = np.searchsorted(present, wanted, "right") - np.searchsorted(present, wanted)
+        weights = self.weights[group.shingles[members]]
+        shared = weights * (times > group.earlier_repeats[members])
+        return (_covered(shared, group.shingle_words) / _covered(weights, group.shingle_words)).round(DIGITS)
+
+
+def _covered(weights: np.ndarray, shingle_words: int) -> np.ndarray:
+    """For rows of shingle weights, the sum over the words of the heaviest shingle that each is part of.
+
+    Summing the shingles themselves would charge for a single changed word once for each shingle it spoils.
+    """
+    padded = np.pad(weights, [(0, 0), (shingle_words - 1,) * 2])
+    return sliding_window_view(padded, shingle_words, axis=1).max(axis=2).sum(axis=1)
 
 
 def _positions(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:

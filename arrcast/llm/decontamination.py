@@ -29,16 +29,17 @@ def with_benchmark_matches(
     """Add `matches`: for each item of (item_id, text) that a row's whole text holds, the window that fits it best.
 
     Windows as long as the items slide over the words, ignoring case and punctuation. An index finds
-    every item whose SimHash is within the radius of a window's, and the exact share of the item's
-    weighted shingles in that window decides. A verbatim copy is always found. Matches come by item_id.
+    every item whose SimHash is within the radius of a window's, and the exact share of the item that
+    the window's weighted shingles cover decides. A verbatim copy is always found. Matches come by item_id.
 
     A benchmark of up to `index_text_bytes` takes one pass over the documents and no shuffle of them. A
     larger one is split by hash into parts that take a pass each, whose matches alone are stored and
     joined back. Shingles are weighted over the whole benchmark, so the split changes no result.
 
-    A null or empty text matches nothing. Neither does an item that is null or shorter than a shingle,
-    since a few words prove no leak. Items with equal texts are reported by their smallest item_id,
-    which may be null. Repeated rows stay, either table may be empty, and a column `matches` is replaced.
+    A null or empty text matches nothing. Neither does an item without words; one that is shorter than a
+    shingle is one itself, and in scripts without spaces every character is a word. Items with equal
+    texts are reported by their smallest item_id, which may be null. Texts may be of any length, repeated
+    rows stay, either table may be empty, and a column `matches` is replaced.
     """
     return unpacked(_searched(docs, benchmark, settings, index_text_bytes), "matches")
 

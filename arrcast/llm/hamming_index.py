@@ -1,37 +1,44 @@
 """Finding all indexed 64-bit fingerprints within a Hamming radius, by multi-index hashing."""
 
-from itertools import pairwise
-
 import numpy as np
 
-from arrcast.llm.batches import ranges
+BLOCKS = 4
+BLOCK_VALUES = np.arange(2**16, dtype=np.uint16)
+PAIRS_AT_ONCE = 2**20
 
 
 class HammingIndex:
-    """Fingerprints filed by each of `radius // 2 + 1` blocks of their bits.
+    """Fingerprints filed by each of their four blocks of 16 bits.
 
-    Two fingerprints within the radius cannot differ in two bits of every block. Each block is
-    therefore filed under its own value and all values one bit away, and a search that looks up each
-    of its own blocks misses nothing.
+    Two fingerprints within the radius differ by at most a quarter of it in some block. Each block has
+    a table, addressed by its value, that marks all values so close to that of a fingerprint. A search
+    that looks up its own four blocks therefore misses nothing, and measures only the marked queries.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         if not 0 <= radius <= 64:
             raise ValueError("The radius must be from 0 to 64 bits.")
-        self.fingerprints, self.radius, self.blocks = fingerprints, radius, []
-        for low, high in pairwise(np.linspace(0, 64, radius // 2 + 2).astype(int).tolist()):
-            mask = np.uint64((1 << high) - (1 << low))
-            flips = np.array([0, *(1 << bit for bit in range(low, high))], np.uint64)
-            keys = ((fingerprints & mask)[:, None] ^ flips).ravel()
-            order = np.argsort(keys)
-            self.blocks.append((mask, keys[order], (order // len(flips)).astype(np.int32)))
+        self.fingerprints, self.radius = fingerprints, radius
+        flips = BLOCK_VALUES[np.bitwise_count(BLOCK_VALUES) <= radius // BLOCKS]
+        tables = np.zeros((BLOCKS, len(BLOCK_VALUES)), bool)
+        for table, values in zip(tables, _blocks(fingerprints)):
+            for value in np.unique(values):
+                table[value ^ flips] = True
+        self._packed_tables = np.packbits(tables, axis=1)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of all pairs of a query and a fingerprint within the radius, each pair once."""
-        pairs = []
-        for mask, keys, owners in self.blocks:
-            first, last = (np.searchsorted(keys, queries & mask, side) for side in ("left", "right"))
-            asked, found = np.repeat(np.arange(len(queries)), last - first), owners[ranges(first, last - first)]
-            close = np.bitwise_count(queries[asked] ^ self.fingerprints[found]) <= self.radius
-            pairs.append(asked[close] * len(self.fingerprints) + found[close])
-        return np.divmod(np.unique(np.concatenate(pairs)), max(len(self.fingerprints), 1))
+        """The positions of all pairs of a query and a fingerprint within the radius, each pair once and in order."""
+        marked = np.zeros(len(queries), np.uint8)
+        for table, values in zip(np.unpackbits(self._packed_tables, axis=1), _blocks(queries)):
+            marked |= table.take(values, mode="wrap")
+        asked, count = np.flatnonzero(marked.view(bool)), max(len(self.fingerprints), 1)
+        pairs, step = [], max(PAIRS_AT_ONCE // count, 1)
+        for some in (asked[first : first + step] for first in range(0, len(asked) + 1, step)):
+            close = np.bitwise_count(self.fingerprints[:, None] ^ queries.take(some)) <= self.radius
+            found, places = np.divmod(np.flatnonzero(close), max(len(some), 1))
+            pairs.append(some[places] * count + found)
+        return np.divmod(np.sort(np.concatenate(pairs)), count)
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T

@@ -22,22 +22,27 @@ def matches_of(texts: list[str], items: list[str], settings: MatchSettings) -> l
     def fingerprint(hashes: np.ndarray) -> np.ndarray:
         return 2 * np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(hashes)
 
-    def shingles(hashes: np.ndarray) -> Counter:
-        return Counter(zip(*(hashes[skipped:].tolist() for skipped in range(settings.shingle_words))))
+    def shingles(hashes: np.ndarray, item: np.ndarray) -> list[tuple]:
+        return list(zip(*(hashes[skipped:].tolist() for skipped in range(min(settings.shingle_words, len(item))))))
 
     texts, items = ([word_hashes(pa.array([text]))[0] for text in group] for group in (texts, items))
-    sharing = Counter(shingle for item in items for shingle in shingles(item))
+    sharing = Counter(shingle for item in items for shingle in set(shingles(item, item)))
 
-    def weight(counts: Counter) -> float:
-        return sum(count / sharing[shingle] for shingle, count in counts.items())
+    def covered(item: np.ndarray, window: np.ndarray) -> float:
+        unused, credit = Counter(shingles(window, item)), [0.0] * len(item)
+        for first, shingle in enumerate(shingles(item, item)):
+            unused[shingle] -= 1
+            for word in range(first, first + len(shingle)):
+                credit[word] = max(credit[word], (unused[shingle] >= 0) / sharing[shingle])
+        return sum(credit)
 
     def best(text: np.ndarray, item: np.ndarray) -> tuple[float, int]:
         windows = (text[start : start + len(item)] for start in range(max(len(text) - len(item), 0) + 1))
-        own, bits = shingles(item), fingerprint(item)
+        whole, bits = covered(item, item), fingerprint(item)
         close = [
-            (round(weight(shingles(window) & own) / weight(own), 6), -start)
+            (round(covered(item, window) / whole, 6), -start)
             for start, window in enumerate(windows)
-            if own and (fingerprint(window) != bits).sum() <= settings.radius
+            if (fingerprint(window) != bits).sum() <= settings.radius
         ]
         similarity, start = max(close, default=(0, 0))
         return similarity, -start
@@ -61,8 +66,10 @@ def test_hamming_index_finds_everything_within_the_radius(radius):
     assert np.array_equal(HammingIndex(stored, radius).search(asked), wanted)
 
 
-@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(2, 0.6, 8), MatchSettings(1, 0.9, 64)])
-def test_skipping_hopeless_windows_changes_nothing(settings):
+@pytest.mark.parametrize(
+    "settings", [MatchSettings(), MatchSettings(skip_unrelated=True), MatchSettings(2, 0.6, 8), MatchSettings(1, 0.9, 64)]
+)
+def test_search_equals_comparing_every_window_with_every_item(settings):
     chance = random.Random(5)
     items = [prose(number, 3 + 4 * number) for number in range(10)] + [prose(9, 30), "la " * 12]
 
@@ -82,6 +89,20 @@ def test_skipping_hopeless_windows_changes_nothing(settings):
     assert sum(match[1] < 1 for matches in wanted for match in matches) > 10
 
 
+def test_short_items_and_scripts_without_spaces_are_found():
+    # Exam questions that are made up for the test.
+    items = ["Who wrote Paradise Lost?", "下列哪一项是太阳系中最大的行星？"]
+    texts = [items[0], "Quiz: who wrote paradise lost, and when", f"第三题{items[1]}请作答", "Who wrote Paradise Regained?"]
+    assert search(texts, items) == [[(0, 1.0, 0)], [(0, 1.0, 1)], [(1, 1.0, 3)], []]
+    assert search(texts, items, MatchSettings(min_words=5)) == [[], [], [(1, 1.0, 3)], []]
+
+
+def test_nine_in_ten_items_are_found_with_one_word_changed(sample_rows):
+    items = [text for (text,) in sample_rows("benchmark", "text")]
+    edited = [" ".join([*words[:at], "other", *words[at + 1 :]]) for words in map(str.split, items) for at in range(len(words))]
+    assert np.mean([bool(hits) for hits in search(edited, items)]) >= 0.9
+
+
 def test_a_template_that_many_items_share_is_no_leak():
     template = prose(0, 80)
     items = [f"{template} {prose(number, 10)}" for number in range(1, 30)]
@@ -112,7 +133,7 @@ def test_leaks_among_odd_rows(spark, index_text_bytes):
     ]
     clean = [*odd_documents(100), (4, " ".join(edited[:25]), "a")]
     docs = with_clashes(documents(spark, leaks + clean), "matches")
-    benchmark = few_rows(spark, [(1, first), (7, first), (None, second), (3, None), (4, ""), (5, "One")], ITEMS)
+    benchmark = few_rows(spark, [(1, first), (7, first), (None, second), (3, None), (4, ""), (5, "?!")], ITEMS)
 
     found = with_benchmark_matches(docs, benchmark, index_text_bytes=index_text_bytes).where("size(matches) > 0")
     wanted = [(1, [1]), (2, [None]), (3, [None, 1]), (None, [1]), (None, [1])]
@@ -121,12 +142,16 @@ def test_leaks_among_odd_rows(spark, index_text_bytes):
     assert tuples(kept, "doc_id", "text", "source", "matches") == in_order((*row, "matches") for row in clean)
 
 
-@pytest.mark.parametrize("items", [[], [(1, "too short")]])
+@pytest.mark.parametrize("items", [[], [(1, " ... ")]])
 def test_a_benchmark_without_usable_items_removes_nothing(spark, items):
     docs = documents(spark, odd_documents(100))
     assert tuples(without_benchmark_items(docs, few_rows(spark, items, ITEMS))) == tuples(docs)
 
 
+def test_no_documents_give_no_rows(spark):
+    assert with_benchmark_matches(documents(spark, []), few_rows(spark, [(1, prose(1, 20))], ITEMS)).isEmpty()
+
+
 def test_report_on_the_sample_corpus(spark, larger_source_dir, sample_rows):
     def plain(text: str) -> str:
         return " ".join(re.findall(r"\w+", text.casefold()))

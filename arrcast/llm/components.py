@@ -10,27 +10,35 @@ from arrcast.llm.batches import whole_groups
 from arrcast.sources.scratch import Succession
 
 LINKS_AT_ONCE = 1_000_000
+MERGED = "node long, parent long, own boolean"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (a, b) between longs: each `node` with the smallest node of its component, `root`. Roots have no row.
 
     A pass first merges the links that meet in a task, which never adds any, and then points every
-    link one step further, which halves the length of chains. A task receives only a node's links to
-    smaller nodes, so the hub of a large component gathers nothing there. The step further is a plain
-    join, in which Spark splits a hub's partition.
+    link one step further, which halves the length of chains. The step further is a plain join, in which
+    Spark splits a hub's partition.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    passes = Succession()
+    edges, passes = upward_links(links), Succession()
     while True:
         by_node = edges.repartition("node").sortWithinPartitions("node")
-        forest = passes.store(by_node.mapInArrow(_merge_nearby, "node long, parent long, own boolean"))
+        forest = passes.store(by_node.mapInArrow(_merge_nearby, MERGED))
         parents = forest.where("own").selectExpr("node AS parent", "parent AS grandparent")
         if forest.where("NOT own").isEmpty() and forest.join(parents, "parent", "semi").count() == 0:
             return forest.selectExpr("node", "parent AS root")
         edges = forest.join(parents, "parent", "left").selectExpr("node", "coalesce(grandparent, parent) AS parent")
 
 
+def upward_links(links: DataFrame) -> DataFrame:
+    """Links from a `node` to a smaller `parent` that connect the same nodes, merged where they lie.
+
+    A task leaves a node one such link, so even a hub with the largest number gathers only one from each.
+    """
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    return edges.mapInArrow(_merge_nearby, MERGED).drop("own")
+
+
 def merged_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Update each position's smallest linked position, `roots`, with the links from `a` to `b`."""
     while (apart := roots[a] != roots[b]).any():

@@ -216,7 +216,7 @@ def _points(rows: pa.Table, column: str = "embedding") -> np.ndarray:
 
 
 def _link_counts(rows: pa.Table, left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Per linked vector `a`: its number of partners here, and one vector `b` that stands for all it reaches here."""
+    """Per linked vector `a`: its number of partners here, and the smallest node `b` that it reaches here."""
     count, copies, nodes = rows.num_rows, rows["copies"].to_numpy(), rows["node"].to_numpy()
     copies_before, roots = offsets_of(copies), np.arange(count)
     # Nodes are ranges of rows, so what holds for a whole node is noted at its two ends and summed up afterwards.
@@ -235,7 +235,9 @@ def _link_counts(rows: pa.Table, left: CoverTree, right: CoverTree, min_cosine:
     chained = np.flatnonzero(np.cumsum(chain_steps))
     roots = merged_roots(roots, chained, chained + 1)
     links = np.cumsum(link_steps)[:-1] - (copies if left is right else 0)
-    yield pa.record_batch({"a": nodes, "b": nodes[roots], "links": links}).filter(links > 0)
+    smallest = nodes.copy()
+    np.minimum.at(smallest, roots, nodes)
+    yield pa.record_batch({"a": nodes, "b": smallest[roots], "links": links}).filter(links > 0)
 
 
 def _listed_pairs(rows: pa.Table, left: CoverTree, right: CoverTree, min_cosine: float) -> Iterator[pa.RecordBatch]:

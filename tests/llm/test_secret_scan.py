@@ -98,11 +98,16 @@ def test_each_known_format_is_found(spark):
     assert scanned(with_secrets(documents(spark, rows))) == in_order(wanted)
 
 
-def test_stored_postings_decide_where_rules_with_trigrams_run(spark, tmp_path):
-    docs = documents(spark, [(number, "token=0123456789abcdef", "a") for number in (1, 2)])
-    trigram_postings(docs.where("doc_id = 1")).distinct().write.parquet(str(tmp_path / "postings"))
-    result = with_secrets(docs, GENERIC_RULES, spark.read.parquet(str(tmp_path / "postings")))
-    assert scanned(result) == [(1, [("assign", 6, 22), ("hex", 6, 22)]), (2, [("hex", 6, 22)])]
+def test_documents_that_stored_postings_lack_are_still_scanned(spark, tmp_path):
+    leak, path = "token=0123456789abcdef", str(tmp_path / "postings")
+    trigram_postings(documents(spark, [(1, leak, "a"), (2, "before the edit", "a")])).distinct().write.parquet(path)
+    docs, stored = documents(spark, [(number, leak, "a") for number in (1, 2, 3)]), spark.read.parquet(path)
+    both = [("assign", 6, 22), ("hex", 6, 22)]
+    assert scanned(with_secrets(docs, GENERIC_RULES, stored)) == [(1, both), (2, both), (3, both)]
+
+    # For a document that it covers, the index alone decides where rules with trigrams run.
+    thinned = stored.where("string(trigram) != 'tok'")
+    assert scanned(with_secrets(docs, GENERIC_RULES, thinned)) == [(1, both[1:]), (2, both), (3, both)]
 
 
 def test_no_rows_or_no_rules(spark):

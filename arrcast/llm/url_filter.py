@@ -18,7 +18,7 @@ VERDICTS = ("allow", "block")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 URLS_AT_ONCE = 1024
 
-# The largest cascade that is sent to the executors; enough for some twenty million rules.
+# The most that the two cascades sent to the executors may take; enough for some ten million rules.
 MAX_CASCADE_BYTES = 64 * 2**20
 
 
@@ -31,10 +31,10 @@ def with_url_verdicts(
     subdomains if the url's path starts with the rule's. The longest rule wins, then the longer host,
     then block. A rule's null path is empty, and a rule without host or verdict is ignored.
 
-    Each url gives the keys of all rules that could fit it. A Bloom cascade is built over those keys
-    of all pages, so it tells exactly which of them are listed. A list too large for one cascade is
-    split by hash into several, which are applied one after the other. `pages` is read more than once
-    and must not change meanwhile.
+    A Bloom cascade is built over the domains of all pages, so it tells exactly which of them have
+    rules. Only under those does a url give the keys of the rules that could fit it, and a second
+    cascade over these keys tells which are listed. A list too large for that is split by hash into
+    parts, which are applied one after the other. `pages` is read more than once and must not change.
 
     A url that is null or lacks "://" has an empty host and path and gets the default. Repeated rows
     stay, no rows give no rows, and columns named like the four new ones are replaced.
@@ -48,18 +48,22 @@ def with_url_verdicts(
     ).first()
     if default not in VERDICTS or known_verdicts is False:
         raise InvalidInputError(f"A verdict must be one of {', '.join(VERDICTS)}.")
-    shapes = RuleShapes(label_counts, path_lengths)
 
     url = F.make_valid_utf8(text_or_empty("url"))
     host, path = (F.regexp_extract(url, HOST_AND_PATH, group) for group in (1, 2))
     judged = packed(pages, host=_lower_case(host), path=path, fitting=F.array().cast("array<string>"))
-    universe = judged.select("host", "path").mapInArrow(shapes.universe, "key string")
-    universe_count = pages.count() * len(label_counts) * len(path_lengths) * len(VERDICTS)
-
-    listed = rules.select(F.concat_ws("/", "verdict", "host", "path").alias("key"))
-    parts, passes = cascade_bytes(rule_count, universe_count) // max_cascade_bytes + 1, Succession()
+    urls, depths = judged.select("host", "path"), F.lit(label_counts).cast("array<int>")
+    domains = urls.select("host", F.explode(depths).alias("depth")).selectExpr("substring_index(host, '.', -depth) key")
+    domain_count = pages.count() * len(label_counts)
+    universe_count = domain_count * len(path_lengths) * len(VERDICTS)
+
+    listed = rules.select("host", F.concat_ws("/", "verdict", "host", "path").alias("key"))
+    size = cascade_bytes(rule_count, domain_count) + cascade_bytes(rule_count, universe_count)
+    parts, passes = size // max_cascade_bytes + 1, Succession()
     for part in range(parts):
-        cascade = build_cascade(listed.where(F.pmod(F.xxhash64("key"), parts) == part), universe, universe_count)
+        own = listed.where(F.pmod(F.xxhash64("key"), parts) == part)
+        shapes = RuleShapes(label_counts, path_lengths, build_cascade(own.selectExpr("host key"), domains, domain_count))
+        cascade = build_cascade(own, urls.mapInArrow(shapes.universe, "key string"), universe_count)
         judged = passes.store(judged) if part else judged
         judged = judged.withColumn("fitting", F.concat("fitting", _listed_keys(shapes, cascade)))
 
@@ -70,16 +74,18 @@ def with_url_verdicts(
 
 @dataclass(frozen=True)
 class RuleShapes:
-    """How many labels the rules' hosts have, and how many characters their paths."""
+    """How many labels the rules' hosts have, how many characters their paths, and which `hosts` have any."""
 
     label_counts: list[int]
     path_lengths: list[int]
+    hosts: BloomCascade
 
     def keys(self, hosts: pa.Array, paths: pa.Array) -> Iterator[pa.Array]:
         """For each url, a few at a time, the list of all keys verdict/host/path of such rules that would fit it."""
         for start in range(0, max(len(hosts), 1), URLS_AT_ONCE):
-            urls = (column[start : start + URLS_AT_ONCE].to_pylist() for column in (hosts, paths))
-            yield pa.array(list(map(self._keys_of, *urls)), pa.list_(pa.string()))
+            some_hosts, some_paths = (column[start : start + URLS_AT_ONCE].to_pylist() for column in (hosts, paths))
+            domains = self._listed_domains(set(some_hosts))
+            yield pa.array(list(map(self._keys_of, map(domains.get, some_hosts), some_paths)), pa.list_(pa.string()))
 
     def universe(self, urls: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The keys of all rows of (host, path), without nearby repeats."""
@@ -87,10 +93,14 @@ class RuleShapes:
             for lists in self.keys(batch["host"], batch["path"]):
                 yield pa.record_batch({"key": lists.flatten().unique()})
 
-    def _keys_of(self, host: str, path: str) -> list[str]:
-        labels = host.split(".")
-        domains = [".".join(labels[-count:]) for count in self.label_counts if count <= len(labels)]
-        beginnings = [path[:length] for length in self.path_lengths if length <= len(path)]
+    def _listed_domains(self, hosts: set[str]) -> dict[str, set[str]]:
+        domains = {host: {".".join(host.split(".")[-count:]) for count in self.label_counts} for host in hosts}
+        distinct = pa.array(set().union(*domains.values()), pa.string())
+        listed = set(distinct.filter(self.hosts.contains(distinct)).to_pylist())
+        return {host: own & listed for host, own in domains.items()}
+
+    def _keys_of(self, domains: set[str], path: str) -> list[str]:
+        beginnings = [path[:length] for length in self.path_lengths if length <= len(path)] if domains else []
         return [f"{verdict}/{domain}/{begun}" for verdict in VERDICTS for domain in domains for begun in beginnings]
 
 

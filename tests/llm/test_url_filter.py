@@ -7,7 +7,7 @@ import pytest
 from arrcast.errors import InvalidInputError
 from arrcast.llm import queries
 from arrcast.llm.bloom_cascade import build_cascade
-from arrcast.llm.url_filter import with_url_verdicts
+from arrcast.llm.url_filter import RuleShapes, with_url_verdicts
 from arrcast.sources.warehouse import few_rows
 from tests.llm.support import final_plan, in_order, tuples, with_clashes
 
@@ -39,6 +39,13 @@ def test_cascade_is_exact_although_its_filters_are_not(spark):
     assert cascade.contains(pa.array(asked)).tolist() == [number % 10 == 0 for number in range(20_000)]
 
 
+def test_only_urls_under_a_listed_host_give_path_keys(spark):
+    domains = few_rows(spark, [("org",), ("listed.org",), ("other.org",)], "key string")
+    shapes = RuleShapes([1, 2], list(range(80)), build_cascade(domains.where("key = 'listed.org'"), domains, 3))
+    (keys,) = shapes.keys(pa.array(["www.listed.org", "www.other.org"]), pa.array(["/" * 100] * 2))
+    assert keys.value_lengths().to_pylist() == [160, 0]
+
+
 def test_urls_worked_by_hand(spark):
     cases = {
         "https://WWW.Example.ORG/es/x?a#b": ("www.example.org", "/es/x", "example.org/es/", "block"),

@@ -69,7 +69,7 @@ def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
 
     The columns are doc_id, source, share, `size` in words, the source's `source_size` and `target`,
     the `copies` taken and their words, `taken`. Documents are taken whole, so a source misses its
-    target by at most half of the document at its threshold.
+    target by at most half of the document at its threshold, however long that is.
 
     A null text has no words, null is a source of its own, and a source without words or weight gives
     nothing. Rows with the same doc_id and text, null or not, are taken together as if they were one

@@ -23,7 +23,8 @@ def train_quality_model(
 
     Labels with a null in either column or without a document are ignored, and repeated labels of a
     document count as their mean. Rows that repeat a doc_id and text count once. With labels of only one
-    kind every text gets that kind's score, and with no labels every text is accepted.
+    kind every text gets that kind's score, and with no labels or no documents every text is accepted.
+    Texts may be of any length, and other columns are ignored.
     """
 
     @F.arrow_udf("array<float>")
@@ -57,7 +58,10 @@ def quality_score(text: Column | str, model: Forest) -> Column:
 
 
 def good_documents(docs: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose text scores at least `min_score`, with all their columns and repeats. Needs no shuffle."""
+    """The rows whose text scores at least `min_score`, with all their columns and repeats.
+
+    No column is added, so none can clash, and no rows give no rows. Needs no shuffle.
+    """
     return docs.where(quality_score("text", model) >= min_score)
 
 

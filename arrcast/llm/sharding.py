@@ -55,9 +55,10 @@ def with_shards(
     down, so no task holds a whole shard, and only rows with the same doc_id and group must meet in one.
     More than `SHARDS_PER_TASK` shards are filled by several tasks, which at worst triples that difference.
 
-    A null text is empty. Null and repeated doc_ids and repeated rows each get a slot. The result does
-    not depend on partitioning, except for the order of rows with the same doc_id and text. No rows
-    give no rows, and columns named shard or slot are replaced.
+    A null text is empty, and a very long one is never cut but weighs as much as it is. Null and repeated
+    doc_ids and repeated rows each get a slot. The result does not depend on partitioning, except for
+    the order of rows with the same doc_id and text. No rows give no rows, and columns named shard or
+    slot are replaced.
     """
     if shards < 1 or items_per_task < ITEMS_PER_BUNDLE:
         raise InvalidInputError(f"There must be at least one shard, and {ITEMS_PER_BUNDLE} items per task.")

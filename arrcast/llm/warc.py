@@ -70,7 +70,8 @@ def write_archives(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest page_id is
     stored as a response and the others as revisits of it. Each record is a gzip member of its own,
-    so it can be read from its offset alone. `captured_at` is a timestamp, kept to the second.
+    so it can be read from its offset alone, and a page of any length stays whole in one record.
+    `captured_at` is a timestamp, kept to the second.
 
     A null html is empty, and a missing time is the start of 1970. Spaces and control characters in a
     url are percent-encoded. Rows that tie for the largest page_id are all responses; a null page_id

@@ -1,9 +1,11 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from arrcast.llm import queries
+from arrcast.llm import mixing, quality, queries
+from arrcast.llm.text_statistics import text_statistics
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import few_rows
 from tests.llm.support import documents, odd_documents, prose, tuples, with_clashes, words_of
@@ -45,11 +47,27 @@ def test_each_stage_takes_effect_and_the_command_writes_the_same_shards(spark, c
     assert tuples(spark.read.parquet(str(tmp_path / "shards")), *docs.columns) == tuples(docs)
 
 
+def left_by(stage: str, spark, corpus_dir: str, docs) -> Counter:
+    """The rows that a stage has to leave of the odd ones."""
+    rows = tuples(docs, "doc_id", "text", "source")
+    if stage == "quality":
+        statistics = text_statistics(pa.array([(text or "").encode() for _, text, _ in rows]))
+        scores = queries.quality_model(spark, corpus_dir).probabilities(statistics)
+        return Counter(row for row, score in zip(rows, scores) if score >= quality.MIN_SCORE)
+    if stage == "near_dedup":
+        return Counter({row for row in rows if words_of(row[1]) or row[0] == 1001})
+    if stage == "mixing":
+        report = tuples(mixing.mix_report(docs, queries.TRAINING_MIX), "doc_id", "source", "size", "copies")
+        copies = {tuple(row): count for *row, count in report}
+        return Counter(row for row in rows for _ in range(copies[row[0], row[2], len(words_of(row[1]))]))
+    return Counter(rows)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     docs = with_clashes(documents(spark, odd_documents() + CLEAN[:20]), "score", "root", "matches", "size", "item")
     result = stage(spark, docs, corpus_dir)
     assert result.columns == docs.columns + ["shard", "slot"] * (name == "sharding")
-    assert set() < set(tuples(result.drop("shard", "slot"))) <= set(tuples(docs))
+    assert Counter(tuples(result, "doc_id", "text", "source")) == left_by(name, spark, corpus_dir, docs)
     empty = stage(spark, materialize(docs.limit(0)), corpus_dir)
     assert empty.collect() == [] and empty.columns == result.columns

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from arrcast.llm import quality, queries
+from arrcast.llm import boosted_trees, quality, queries
 from arrcast.llm.boosted_trees import TreeSettings, fit_forest
 from arrcast.llm.quality import good_documents, quality_score, train_quality_model
 from arrcast.llm.text_statistics import STATISTICS, text_statistics
@@ -105,3 +105,27 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, source_dir, tm
         changed = queries.corpus_table(spark, source_dir, name).withColumns(columns)
         changed.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert tuples(queries.quality_scores(spark, str(tmp_path))) == tuples(queries.quality_scores(spark, source_dir))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_tree_from_histograms_equals_an_exhaustive_search(seed):
+    chance, settings = np.random.default_rng(seed), TreeSettings(depth=3, bins=8)
+    binned, slopes, weights = chance.integers(0, 8, (4, 300)), chance.normal(size=300), chance.uniform(0.1, 0.25, 300)
+
+    def fit(rows: np.ndarray) -> float:
+        return slopes[rows].sum() ** 2 / (weights[rows].sum() + settings.l2)
+
+    def values(rows: np.ndarray, depth: int) -> np.ndarray:
+        if depth == 0:
+            return rows * -settings.learning_rate * slopes[rows].sum() / (weights[rows].sum() + settings.l2)
+        splits = [(rows & (column <= edge), rows & (column > edge)) for column in binned for edge in range(8)]
+        return sum(values(side, depth - 1) for side in max(splits, key=lambda sides: sum(map(fit, sides))))
+
+    *_, leaves, leaf_of_row = boosted_trees._grow(binned, slopes, weights, settings)
+    np.testing.assert_allclose(leaves[leaf_of_row], values(np.ones(300, bool), settings.depth))
+
+
+def test_no_documents_train_a_model_that_accepts_all_and_give_no_rows(spark):
+    model = train_quality_model(documents(spark, []), few_rows(spark, [(1, 0)], LABELS))
+    assert good_documents(documents(spark, []), model).isEmpty()
+    assert good_documents(documents(spark, odd_documents(10)), model).count() == len(odd_documents(10))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arrcast.errors import InvalidInputError
-from arrcast.llm import queries
+from arrcast.llm import queries, sharding
 from arrcast.llm.sharding import SHARDS_PER_TASK, pack_vectors, stored_size, with_shards
 from tests.llm.support import documents, in_order, odd_documents, tuples, with_clashes
 
@@ -28,6 +28,25 @@ def test_unlike_loads_are_paired_up():
     assert loads[bins == 0].sum(axis=0).tolist() == loads[bins == 1].sum(axis=0).tolist()
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_packing_equals_a_plain_dot_product_loop(seed):
+    loads, bins = np.random.default_rng(seed).integers(1, 10**6, (150, 3)), 2 + seed
+    demands = loads / (loads.sum(axis=0) / bins)
+    waiting, room, wanted = sharding._packing_order(demands, bins).tolist(), [[1.0] * 3 for _ in range(bins)], {}
+    while waiting:
+        unplaced, item = demands[waiting].sum(axis=0), waiting.pop(0)
+        fit = {
+            number: sum(free * need / left**2 for free, need, left in zip(room[number], demands[item], unplaced))
+            for number in range(bins)
+            if room[number][0] >= demands[item][0]
+        }
+        fit = fit or {number: room[number][0] for number in range(bins)}
+        wanted[item] = best = max(fit, key=fit.get)
+        first, *others = (free - need for free, need in zip(room[best], demands[item]))
+        room[best] = [first, *(max(free, 0) for free in others)]
+    assert dict(enumerate(pack_vectors(loads, bins).tolist())) == wanted
+
+
 @given(st.lists(st.tuples(*(st.integers(least, 10**4) for least in (1, 0, 1))), min_size=1), st.integers(1, 8))
 def test_bins_differ_by_at_most_the_largest_load(loads, bins):
     loads = np.array(loads)

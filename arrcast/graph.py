@@ -1,9 +1,9 @@
 """How the tables of the revenue model feed each other."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from arrcast.marts import (
     health,
     movements,
     reliability,
+    replay,
     retention,
     revenue,
     risk,
@@ -23,9 +24,11 @@ from arrcast.marts import (
 )
 from arrcast.marts.predictions import applied_probabilities, forecast_sources
 from arrcast.models import features
-from arrcast.operators.skew import colocated
+from arrcast.operators import skew
+from arrcast.quality.audits import column_conditions
 from arrcast.session import concurrently
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.layouts import Layout
 from arrcast.sources.scratch import NamedTables
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL, SNAPSHOT
@@ -45,9 +48,15 @@ CONFIDENCE_INPUTS = (*FORECAST, "scored_revenue", "revenue_by_trend", "renewal_o
 TENANT_SET_INPUTS = (*HEALTH_INPUTS, "customer_mrr")
 FEATURE_INPUTS = (*TENANT_SET_INPUTS, "customer_profiles", "line_bounds")
 
-
-# Large tables that are read a month at a time, and therefore published with a partition for each.
-PARTITIONS = {"churn_watchlist": "month", "customer_health": "month"}
+# Large published tables are arranged for their readers: by customer or deal, a month at a time, or for a few names.
+LAYOUTS = {
+    "staged_usage": Layout(bucket_by=CUSTOMER),
+    "staged_lines": Layout(bucket_by=CUSTOMER),
+    "staged_deals": Layout(bucket_by=DEAL),
+    "staged_customers": Layout(lookup_by="customer_id"),
+    "churn_watchlist": Layout(partition_by="month"),
+    "customer_health": Layout(partition_by="month"),
+}
 
 # The tables that the one being defined in this thread has read so far.
 _read_so_far: ContextVar[set[str]] = ContextVar("read_so_far")
@@ -67,6 +76,7 @@ class Facts:
         self._writers: dict[str, Callable[[DataFrame], DataFrame]] = {}
         self._inputs: dict[str, set[str]] = {}
         self._scratch = NamedTables(sources.spark)
+        self._layouts = dict(LAYOUTS)
 
     def read(self, name: str) -> DataFrame:
         """A table by name."""
@@ -92,7 +102,7 @@ class Facts:
         then on reads the stored rows. A table that was stored before stays where it is.
         """
         writers = self._scratch_writers(shared)
-        writers |= {name: partial(warehouse.replace, name, partition_by=PARTITIONS.get(name)) for name in published}
+        writers |= {name: partial(self._publish, warehouse, name) for name in published}
         self._write_with(writers)
         concurrently(self.sources.spark, [partial(self.read, name) for name in writers])
         return self
@@ -124,6 +134,17 @@ class Facts:
             _read_so_far.reset(outer)
         return outcome.result()
 
+    def _publish(self, warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+        return warehouse.replace(name, rows, self._layouts.get(name, Layout()), column_conditions(rows))
+
+    def _bucketed_for(self, staged: str, source: str) -> DataFrame:
+        """A source partitioned like its staged table's buckets. With a hot key, neither is; see `skew.colocated`."""
+        rows, keys = self.sources[source], LAYOUTS[staged].bucket_by
+        if skew.has_hot_key(rows, keys):
+            self._layouts[staged] = Layout()
+            return rows
+        return rows.repartition(*keys)
+
     @table
     def staged_customers(self):
         return staging.stage_customers(self.sources["customers"])
@@ -139,15 +160,15 @@ class Facts:
 
     @table
     def staged_lines(self):
-        return staging.stage_lines(colocated(self.sources["subscription_line_items"], CUSTOMER))
+        return staging.stage_lines(self._bucketed_for("staged_lines", "subscription_line_items"))
 
     @table
     def staged_deals(self):
-        return staging.stage_deals(colocated(self.sources["opportunity_snapshots"], DEAL))
+        return staging.stage_deals(self._bucketed_for("staged_deals", "opportunity_snapshots"))
 
     @table
     def staged_usage(self):
-        return staging.stage_usage(colocated(self.sources["usage_monthly"], CUSTOMER))
+        return staging.stage_usage(self._bucketed_for("staged_usage", "usage_monthly"))
 
     @table
     def staged_payments(self):
@@ -314,6 +335,11 @@ class Facts:
         settings = self.sources["stage_probability_config"], self.sources["scenario_config"]
         return deals.open_deal_coverage(self.staged_deals, *settings, self.revenue_actuals)
 
+    @table
+    def new_business_backtest(self):
+        settings = self.sources["stage_probability_config"], self.sources["scenario_config"]
+        return replay.backtest_new_business(skew.colocated(self.sources["opportunity_snapshots"], DEAL), *settings)
+
     @table
     def renewal_features(self):
         return features.renewal_features(
@@ -436,3 +462,15 @@ class Marts(Facts):
     @table
     def executive_summary(self):
         return summary.executive_summary(self.scenario_forecast, self.forecast_intervals, self.forecast_confidence)
+
+
+class MartsOver(Marts):
+    """Marts in which some tables are not computed but `given`, each by a function that opens it."""
+
+    def __init__(self, given: Mapping[str, Callable[[], DataFrame]], sources: Sources, predictions: DataFrame | None):
+        super().__init__(sources, predictions)
+        self._given = given
+
+    def _resolve(self, define: Callable[..., DataFrame]) -> DataFrame:
+        opened = self._given.get(define.__name__)
+        return super()._resolve(wraps(define)(lambda _: opened()) if opened else define)

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 VALIDATED_SOURCES = ("customers", "subscription_line_items", "opportunity_snapshots", "usage_monthly")
 
 NO_FAILURES = "failures <=> 0"
+COLUMN_RESULTS = "table_name string, column_name string, rule string, failures bigint"
 
 
 class _Check(NamedTuple):
@@ -124,8 +125,22 @@ def audit_keys(spark: SparkSession, table: Tables, names: Sequence[str] = tuple(
 def audit_columns(spark: SparkSession, table: Tables, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
     """Missing, unknown and out-of-range values in the derived columns of the named tables."""
     checks = [_Check((name,), partial(audits.column_tests, table, name), [("*", "readable", None)]) for name in names]
-    results = _attempted(spark, checks, "table_name string, column_name string, rule string, failures bigint")
-    return results.withColumns(formulas(passed=NO_FAILURES))
+    return _attempted(spark, checks, COLUMN_RESULTS).withColumns(formulas(passed=NO_FAILURES))
+
+
+def written_column_counts(warehouse: Warehouse, names: Sequence[str] = tuple(TABLE_KEYS)) -> DataFrame:
+    """What `audit_columns` finds within each table, as it was counted during the table's write. Reads no rows."""
+    counts = ((name, warehouse.description(name).get("counts", {})) for name in names)
+    rows = [(name, *label.split(":"), failures) for name, counted in counts for label, failures in counted.items()]
+    return few_rows(warehouse.spark, rows, COLUMN_RESULTS).withColumns(formulas(passed=NO_FAILURES))
+
+
+def audit_fresh_columns(warehouse: Warehouse) -> DataFrame:
+    """`audit_columns` for tables that have just been written. Only the search for unknown customers reads any rows."""
+    table, unreadable = warehouse.reader(), [("*", "readable", None)]
+    checks = [_Check((name,), partial(audits.orphan_tests, table, name), unreadable) for name in TABLE_KEYS]
+    orphans = _attempted(warehouse.spark, checks, COLUMN_RESULTS).withColumns(formulas(passed=NO_FAILURES))
+    return written_column_counts(warehouse).unionByName(orphans)
 
 
 def audit_settings(sources: Sources) -> DataFrame:

@@ -14,6 +14,7 @@ from arrcast.models.tenants import TenantSettings
 from arrcast.operators.reshape import stack
 from arrcast.session import concurrently
 from arrcast.sources import files
+from arrcast.sources.layouts import Layout
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse, no_rows
 from arrcast.vocabulary import COMPANY, RENEWAL
@@ -152,8 +153,5 @@ def _store(warehouse: Warehouse, name: str, rows: DataFrame, company: str | None
     filed = rows.withColumn(FOLDER, F.col("company_id"))
     if company is not None and warehouse.has(name) and warehouse.is_partitioned(name):
         warehouse.replace_partitions(name, filed, FOLDER)
-        return
-    warehouse.replace(name, filed, FOLDER)
-    if not warehouse.is_partitioned(name):
-        # Without rows there are no folders to name.
-        warehouse.replace(name, no_rows(warehouse.spark, rows.schema))
+    else:
+        warehouse.replace(name, filed, Layout(partition_by=FOLDER))

@@ -86,11 +86,25 @@ def new_business_outlook(
     predictions: DataFrame | None = None,
 ) -> DataFrame:
     """Expected MRR of each new-business deal as last seen, placed in its expected start month."""
-    latest = first_per_key(deals, DEAL, "snapshot_date DESC").where("opportunity_type = 'new_biz'")
-    valued = with_weighted_value(with_slippage(latest, slippage_config), stage_config, scenario_config, predictions)
-    return valued.withColumns(formulas(month="expected_start_month", forecast_mrr="expected_value / 12")).select(
-        *NEW_BUSINESS_COLUMNS, "source"
-    )
+    expected = with_expected_mrr(latest_new_business(deals), stage_config, slippage_config, scenario_config, predictions)
+    return expected.select(*NEW_BUSINESS_COLUMNS, "source")
+
+
+def latest_new_business(deals: DataFrame) -> DataFrame:
+    """The last snapshot of each deal, where that shows it as new business."""
+    return first_per_key(deals, DEAL, "snapshot_date DESC").where("opportunity_type = 'new_biz'")
+
+
+def with_expected_mrr(
+    deals: DataFrame,
+    stage_config: DataFrame,
+    slippage_config: DataFrame,
+    scenario_config: DataFrame,
+    predictions: DataFrame | None = None,
+) -> DataFrame:
+    """Repeat snapshots per scenario, with their `forecast_mrr` and the `month` in which it should start."""
+    valued = with_weighted_value(with_slippage(deals, slippage_config), stage_config, scenario_config, predictions)
+    return valued.withColumns(formulas(month="expected_start_month", forecast_mrr="expected_value / 12"))
 
 
 def deal_state(deals: DataFrame, stage_config: DataFrame, scenario_config: DataFrame) -> DataFrame:

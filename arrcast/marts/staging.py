@@ -46,7 +46,12 @@ def stage_products(products: DataFrame) -> DataFrame:
 
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Current contract lines with the months they start and end in. No discount means zero."""
-    return first_per_key(lines, ["customer_id", "contract_id", "product_id", "company_id"], NEWEST_FIRST).selectExpr(
+    return standard_lines(first_per_key(lines, ["customer_id", "contract_id", "product_id", "company_id"], NEWEST_FIRST))
+
+
+def standard_lines(current: DataFrame, *kept: str) -> DataFrame:
+    """`stage_lines` for rows among which there is no version to choose. The columns `kept` are passed on."""
+    return current.selectExpr(
         *LINE,
         "contract_start_date",
         "contract_end_date",
@@ -57,12 +62,18 @@ def stage_lines(lines: DataFrame) -> DataFrame:
         "lower(status) AS status",
         f"{month_of('contract_start_date')} AS start_month",
         f"{month_of('contract_end_date')} AS end_month",
+        *kept,
     )
 
 
 def stage_deals(snapshots: DataFrame) -> DataFrame:
     """Current deal snapshots, with every company's stage spelling brought to one form."""
-    return first_per_key(snapshots, ["snapshot_date", "opportunity_id", "company_id"], NEWEST_FIRST).selectExpr(
+    return standard_deals(first_per_key(snapshots, ["snapshot_date", "opportunity_id", "company_id"], NEWEST_FIRST))
+
+
+def standard_deals(current: DataFrame, *kept: str) -> DataFrame:
+    """`stage_deals` for rows among which there is no version to choose. The columns `kept` are passed on."""
+    return current.selectExpr(
         *SNAPSHOT,
         "customer_id",
         "lower(segment) AS segment",
@@ -72,6 +83,7 @@ def stage_deals(snapshots: DataFrame) -> DataFrame:
         "lower(opportunity_type) AS opportunity_type",
         f"{month_of('snapshot_date')} AS snapshot_month",
         f"{month_of('expected_close_date')} AS expected_close_month",
+        *kept,
     )
 
 

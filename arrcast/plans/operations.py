@@ -34,9 +34,10 @@ def warehouse_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_column_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build every table, and count the bad values in each column that the model derives."""
-    built = build.build_warehouse(Sources(spark, source_dir), Warehouse.temporary(spark))
-    return checks.audit_columns(spark, built.read)
+    """Build every table, counting on the way the bad values in each column that the model derives."""
+    warehouse = Warehouse.temporary(spark)
+    build.build_warehouse(Sources(spark, source_dir), warehouse)
+    return checks.audit_fresh_columns(warehouse)
 
 
 def check_dashboard_data(spark: SparkSession, source_dir: str) -> DataFrame:

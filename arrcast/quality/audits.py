@@ -134,16 +134,24 @@ def key_test(rows: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def column_conditions(rows: DataFrame) -> dict[str, str]:
+    """A table's column rules as conditions to count while it is written, each named `<column>:<rule>`."""
+    return {f"{rule.column}:{rule.kind}": rule.broken for rule in rules_for(rows, COLUMN_RULES)}
+
+
 def column_tests(table: Tables, name: str) -> list[DataFrame]:
-    """Tables of `column_name`, `rule` and `failures` that together cover one table's columns."""
+    """Tables of `column_name`, `rule` and `failures` that together cover one stored table's columns."""
     rows = table(name)
     applicable = rules_for(rows, COLUMN_RULES)
-    tests = [count_violations(rows, applicable)] if applicable else []
-    if name in KNOWN_CUSTOMERS_ONLY:
-        orphans = missing_parents(rows, table("staged_customers"), CUSTOMER)
-        counted = named(column_name="'customer_id'", rule="'orphan'", failures="coalesce(sum(row_count), 0)")
-        tests.append(orphans.agg(*counted))
-    return tests
+    return ([count_violations(rows, applicable)] if applicable else []) + orphan_tests(table, name)
+
+
+def orphan_tests(table: Tables, name: str) -> list[DataFrame]:
+    """The part of `column_tests` that needs a second table, and so cannot be counted during a write."""
+    if name not in KNOWN_CUSTOMERS_ONLY:
+        return []
+    orphans = missing_parents(table(name), table("staged_customers"), CUSTOMER)
+    return [orphans.agg(*named(column_name="'customer_id'", rule="'orphan'", failures="coalesce(sum(row_count), 0)"))]
 
 
 def _waterfall_months(table: Tables) -> DataFrame:

@@ -70,6 +70,16 @@ def job_session(inputs: Iterable[str]) -> SparkSession:
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which thus affect no other job that runs at the same time."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value and spark.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Choose enough shuffle partitions for an input to fit in memory. Spark merges those that turn out small."""
     needed = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)

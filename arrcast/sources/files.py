@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from arrcast.errors import ArrcastError
 
-# All that a write leaves in a table's folder: data files, partitions, markers and hidden staging files.
-TABLE_ENTRIES = "{part-*,*=*,_SUCCESS,_SCHEMA,_FULL_COPY,_temporary,.*.crc,.spark-staging-*}"
+# All that a write leaves in a table's folder: data files, partitions, markers, a model and hidden staging files.
+TABLE_ENTRIES = ("part-*", "*=*", "_SUCCESS", "_SCHEMA", "_FULL_COPY", "_MODEL*", "_temporary", ".*.crc", ".spark-staging-*")
 
 MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -28,6 +28,12 @@ def child(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root, which means the same wherever it is resolved."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -55,13 +61,18 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     write_text(spark, child(folder, "_SUCCESS"), "")
 
 
+def require_table(spark: SparkSession, folder: str, *further_entries: str) -> None:
+    """Refuse a folder that holds anything but the files of a table and the further glob patterns."""
+    present, allowed = len(_entries(spark, folder, "*")), ",".join((*TABLE_ENTRIES, *further_entries))
+    if present and present != len(_entries(spark, folder, f"{{{allowed}}}")):
+        raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
+
+
 def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrameWriter:
     """A writer whose `save()` replaces the table in a folder. A folder that holds anything else is refused."""
     spark = rows.sparkSession
-    present = len(_entries(spark, folder, "*"))
-    if present and present != len(_entries(spark, folder, TABLE_ENTRIES)):
-        raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
-    writer = rows.write.format(file_format).mode("overwrite").option("path", folder)
+    require_table(spark, folder)
+    writer = rows.write.format(file_format).mode("overwrite").option("path", qualified(spark, folder))
     # `is_complete` relies on the marker, which some clusters switch off.
     return writer.option(MARKS_SUCCESS, "true")
 

@@ -1,7 +1,7 @@
 """A folder of named Parquet tables."""
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -13,18 +13,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arrcast.errors import MissingTableError
-from arrcast.sources import files
+from arrcast.sources import files, layouts
+from arrcast.sources.layouts import Layout
 from arrcast.sources.scratch import scratch_folder
 
 # A way to get a table by name, such as `Warehouse.read` or `Marts.read`.
 Tables = Callable[[str], DataFrame]
 
-SCHEMA_FILE = "_SCHEMA"
+# Editions take turns in two folders. An empty file with its number, which appears in one step, makes one current.
+EDITION_FOLDERS = ("even", "odd")
+EDITION_MARK = "_EDITION_"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as `root/<name>`. A table whose write was cut short counts as missing."""
+    """Tables stored under `root/<name>`.
+
+    A table's next edition is written beside the current one, which readers get until the new one is
+    complete and also if it never is. A reader who has opened an edition can go on through one replacement.
+    """
 
     spark: SparkSession
     root: str
@@ -37,21 +44,26 @@ class Warehouse:
     def path(self, name: str) -> str:
         return files.child(self.root, name)
 
+    def location(self, name: str) -> str:
+        """The folder with a table's current files, for tools that read plain Parquet."""
+        edition = self._edition(name)
+        return self._edition_folder(name, edition) if edition else self.path(name)
+
     def has(self, name: str) -> bool:
         return bool(self._complete_folders(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A stored table, without any partition whose write was cut short.
+        """A stored table, without any partition whose first write was cut short.
 
         Tables that are written partition by partition need `schema`, or Spark guesses the partitions' type.
         """
-        folders, declaration = self._complete_folders(name), files.child(self.path(name), SCHEMA_FILE)
+        folders = self._complete_folders(name)
         if not folders:
             raise MissingTableError(f"Table '{name}' is missing from {self.root}; run the job that writes it first.")
-        reader = self.spark.read.option("basePath", self.path(name))
-        if files.exists(self.spark, declaration):
-            declared = StructType.fromJson(json.loads(files.read_text(self.spark, declaration)))
-            return reader.schema(declared).parquet(*folders).select(*declared.names)
+        in_partitions = "=" in folders[0].removeprefix(self.path(name))
+        if not (schema or in_partitions) and (described := layouts.description(self.spark, folders[0])):
+            return layouts.read_table(self.spark, folders[0], described)
+        reader = self.spark.read.option("basePath", self.path(name) if in_partitions else folders[0])
         return (reader.schema(schema) if schema else reader).parquet(*folders)
 
     def reader(self) -> Tables:
@@ -64,41 +76,50 @@ class Warehouse:
             return self.read(name, schema)
         return no_rows(self.spark, schema)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table in full and return it as stored. A filter on `partition_by` then opens only its own files."""
-        folder = self.path(name)
-        if partition_by is None:
-            files.table_writer(rows, folder).save()
-            return self.spark.read.schema(rows.schema).parquet(folder)
-
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = files.table_writer(rows.hint("rebalance", partition_by), folder).partitionBy(partition_by)
-        writer.option(files.MARKS_SUCCESS, "false").save()
-        if not self.is_partitioned(name):
-            return self.replace(name, no_rows(self.spark, rows.schema))
-        # Folder names keep neither the column's type nor its place among the others.
-        files.write_text(self.spark, files.child(folder, SCHEMA_FILE), rows.schema.json())
-        files.mark_complete(self.spark, folder)
-        return self.read(name)
+    def description(self, name: str) -> dict:
+        """What was recorded when a table's current edition was written; see `layouts.description`."""
+        return layouts.description(self.spark, self.location(name))
+
+    @contextmanager
+    def next_edition(self, name: str) -> Iterator[str]:
+        """The folder for a table's next edition, which becomes the current one if the block runs to its end."""
+        files.require_table(self.spark, self.path(name), *EDITION_FOLDERS, f"{EDITION_MARK}*")
+        edition = self._edition(name) + 1
+        yield self._edition_folder(name, edition)
+        files.write_text(self.spark, files.child(self.path(name), f"{EDITION_MARK}{edition}"), "")
+
+    def replace(
+        self, name: str, rows: DataFrame, layout: Layout = Layout(), counted: Mapping[str, str] | None = None
+    ) -> DataFrame:
+        """Write a table in full and return it as stored. `rows` may be computed from the table itself."""
+        with self.next_edition(name) as folder:
+            described = layouts.write_table(rows, folder, layout, counted)
+        return layouts.read_table(self.spark, folder, described)
 
     def is_partitioned(self, name: str) -> bool:
-        return bool(files.matching(self.spark, self.path(name), "*=*"))
+        return bool(files.matching(self.spark, self.location(name), "*=*"))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` has values for and leave the others alone."""
-        files.table_writer(rows, self.path(name)).partitionBy(column).save(partitionOverwriteMode="dynamic")
+        files.table_writer(rows, self.location(name)).partitionBy(column).save(partitionOverwriteMode="dynamic")
         # In this mode Spark leaves no completion marker of its own.
-        files.mark_complete(self.spark, self.path(name))
+        files.mark_complete(self.spark, self.location(name))
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: str | int | date) -> DataFrame:
         """Replace one partition, even with no rows, and return it. Others may be written at the same time."""
         return self.replace(f"{name}/{column}={value}", rows.drop(column)).select(F.lit(value).alias(column), "*")
 
+    def _edition(self, name: str) -> int:
+        marks = files.matching(self.spark, self.path(name), f"{EDITION_MARK}*")
+        return max((int(mark.removeprefix(EDITION_MARK)) for mark in marks), default=0)
+
+    def _edition_folder(self, name: str, edition: int) -> str:
+        return files.child(self.path(name), EDITION_FOLDERS[edition % 2])
+
     def _complete_folders(self, name: str) -> list[str]:
-        folder = self.path(name)
-        if files.is_complete(self.spark, folder):
+        if files.is_complete(self.spark, folder := self.location(name)):
             return [folder]
-        partitions = (files.child(folder, partition) for partition in files.matching(self.spark, folder, "*=*"))
+        partitions = (self.location(f"{name}/{part}") for part in files.matching(self.spark, self.path(name), "*=*"))
         return [partition for partition in partitions if files.is_complete(self.spark, partition)]
 
 

@@ -23,6 +23,7 @@ class Expected:
     def __init__(self, folder: str | Path, known: Mapping[str, str] | None = None):
         self.known = known or definitions.load(definitions.SQL_FOLDER)
         self.connection = duckdb.connect()
+        self.connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
@@ -141,3 +142,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in ascending order: tuples, or plain values for a single column."""
     found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
     return found if len(columns) > 1 else [row[0] for row in found]
+
+
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet readers hand on while a plan runs."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())

@@ -83,7 +83,7 @@ def test_an_unknown_customer_is_found_in_a_mart(spark, built):
 
 def test_tests_go_on_past_a_missing_and_a_damaged_mart(spark, built, warehouse):
     shutil.copytree(built.root, warehouse.root, ignore=shutil.ignore_patterns("forecast_coverage"))
-    with open(warehouse.path("top_arr_movers/part-damaged.parquet"), "w") as file:
+    with open(f"{warehouse.location('top_arr_movers')}/part-damaged.parquet", "w") as file:
         file.write("made up: not Parquet")
     assert run("test", warehouse) == 1
     rules, unreadable = warehouse.read("rule_tests"), "test_name IN ('coverage', 'coverage_scenarios', 'mover_rank')"

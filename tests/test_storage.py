@@ -15,6 +15,7 @@ from arrcast.quality.integrity import column_profile
 from arrcast.sources import keyed_table as keyed
 from arrcast.sources.csv_format import read_csv, write_csv
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.layouts import Layout
 from arrcast.sources.schemas import REQUIRED_TABLES
 from arrcast.sources.scratch import Succession, materialized, scratch_folder
 from arrcast.sources.warehouse import few_rows
@@ -108,7 +109,7 @@ def test_a_loop_keeps_only_its_latest_scratch_table(spark):
 def test_failed_table_is_not_retried_by_its_readers(spark, source_dir):
     attempts = []
 
-    def full_disk(name, rows, partition_by):
+    def full_disk(name, *_):
         attempts.append(name)
         raise OSError("no space left")
 
@@ -223,8 +224,8 @@ def test_a_partition_with_files_but_no_marker_is_not_read(spark, warehouse):
 @pytest.mark.parametrize("count", [0, 5])
 def test_a_partitioned_table_keeps_its_columns_and_types(spark, warehouse, count):
     rows = spark.range(count).selectExpr("id", "'00' || id % 2 AS part", "id + 1 AS next")
-    warehouse.replace("parts", spark.range(9).selectExpr("id", "'old' AS part"), partition_by="part")
-    assert_same(warehouse.replace("parts", rows, partition_by="part"), rows)
+    warehouse.replace("parts", spark.range(9).selectExpr("id", "'old' AS part"), Layout(partition_by="part"))
+    assert_same(warehouse.replace("parts", rows, Layout(partition_by="part")), rows)
     assert_same(warehouse.read("parts"), rows)
 
 

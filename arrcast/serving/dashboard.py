@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from arrcast.errors import MissingTableError
 from arrcast.models.selection import in_latest_cutoffs
 from arrcast.serving import portfolio
+from arrcast.sources.layouts import looked_up
 from arrcast.sources.warehouse import Tables
-from arrcast.vocabulary import ALL
+from arrcast.vocabulary import ALL, CUSTOMER
 
 
 def _in_month(rows: DataFrame, month: date | None) -> DataFrame:
@@ -90,9 +91,10 @@ class Dashboard:
         return self._chosen(self.coverage_by_segment(month))
 
     def churn_risks(self, month: date | None = None, count: int = portfolio.LISTED_RISKS) -> DataFrame:
-        """One month's most urgent churn risks."""
+        """One month's most urgent churn risks. Their names are looked up, not joined from a scan of all customers."""
         watchlist = _in_month(self.table("churn_watchlist"), month)
-        listed = portfolio.portfolio_churn_risks(watchlist, self.table("staged_customers"), count)
+        wanted = self._chosen(portfolio.listed_risks(watchlist, count), "segment_filter").select(*CUSTOMER)
+        listed = portfolio.portfolio_churn_risks(watchlist, looked_up(self.table("staged_customers"), wanted), count)
         return self._chosen(listed, "segment_filter").orderBy("position")
 
     def top_movers(self, month: date | None = None, count: int = portfolio.LISTED_MOVERS) -> DataFrame:

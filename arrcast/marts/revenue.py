@@ -70,10 +70,14 @@ def line_months(lines: DataFrame) -> DataFrame:
 
 
 def customer_mrr(lines: DataFrame) -> DataFrame:
-    """MRR and ARR per customer and month. ARR keeps six decimals, so that equal amounts compare equal."""
+    """MRR and ARR per customer and month."""
+    return with_arr(monthly_sums(earning_lines(lines), ["mrr"]))
+
+
+def with_arr(monthly: DataFrame) -> DataFrame:
+    """Add `arr` and derive `mrr` from it again. ARR keeps six decimals, so that equal amounts compare equal."""
     arr = rounded("12 * mrr", 6)
-    monthly = monthly_sums(earning_lines(lines), ["mrr"])
-    return monthly.selectExpr(*CUSTOMER_MONTH, f"{arr} / 12 AS mrr", f"{arr} AS arr")
+    return monthly.withColumns(formulas(mrr=f"{arr} / 12", arr=arr))
 
 
 def revenue_actuals(segmented_mrr: DataFrame) -> DataFrame:

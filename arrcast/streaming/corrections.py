@@ -1,96 +1,97 @@
 """Live tables over sources whose rows get corrected.
 
-A correction can withdraw what an earlier row gave, which a streaming aggregate cannot express. So
-each stream keeps the newest version of every source row in a table, and runs the ordinary batch
-definition again for just the customers or deals that a micro-batch touches. The result therefore
-equals the batch result, whatever the batches and their order.
+A correction withdraws what an earlier row gave, which a streaming aggregate alone cannot express. So
+each stream starts from `revisions`, the rows of the changed contracts, deals or customers before and
+after a batch. No stored table is read on the way, and the result equals the batch result whatever
+the batches and their order.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import formulas, month_of, over
+from arrcast.functions import formulas, month_of, month_start, named
 from arrcast.marts import deals, health, revenue, staging
-from arrcast.operators.reshape import stack
-from arrcast.operators.skew import colocated
-from arrcast.session import concurrently
+from arrcast.session import session_with
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.keyed_table import keyed_table
+from arrcast.sources.schemas import SOURCE_KEYS
 from arrcast.sources.scratch import materialized
-from arrcast.sources.source_state import SourceState
 from arrcast.sources.warehouse import Warehouse, no_rows
 from arrcast.streaming.live_table import FILES_PER_BATCH, LiveTable, batch_writer
-from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, DEAL
+from arrcast.streaming.revisions import AFTER, BEFORE, revisions
+from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, DEAL, LINE, SNAPSHOT
 
 # An alert compares a customer's latest month with the one two observations before it.
 ALERT_MONTHS = 3
 
-
-@dataclass(frozen=True)
-class PerEntityView:
-    """The table `derive(all raw rows of source)`, in which an entity's result depends only on its own rows."""
-
-    name: str
-    source: str
-    entity: Sequence[str]
-    key: Sequence[str]
-    derive: Callable[[DataFrame], DataFrame]
-    # Drops raw rows that can never affect the result again.
-    prune: Callable[[DataFrame], DataFrame] | None = None
-
-    def live(self, sources: Sources, warehouse: Warehouse, files_per_batch: int) -> LiveTable:
-        spark, schema = warehouse.spark, sources.schema(self.source)
-        state = SourceState(warehouse, self.name, self.source, schema, self.prune)
-        table = keyed_table(warehouse, self.name, self.key, self.derive(no_rows(spark, schema)).schema, self.entity)
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            if batch_id == 0:
-                backlog = colocated(batch, self.entity)
-                concurrently(spark, [lambda: state.start(backlog), lambda: table.write(0, self.derive(backlog))])
-                return
-            with (
-                materialized(batch.select(*self.entity).distinct()) as touched,
-                materialized(state.known(batch_id, touched)) as known,
-            ):
-                state.absorb(batch_id, known, batch)
-                table.write_difference(batch_id, table.read(batch_id, touched), self.derive(stack([known, batch])))
-
-        return LiveTable(table, batch_writer(sources.stream(self.source, files_per_batch), warehouse, self.name, apply))
+# Spark refuses to aggregate after keyed state in case a watermark drops rows between the two. There is none here.
+CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
 def live_customer_mrr(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
-    """Each customer's MRR and ARR by month. A month that a correction leaves without lines loses its row."""
-
-    def derive(lines: DataFrame) -> DataFrame:
-        return revenue.customer_mrr(staging.stage_lines(lines))
-
-    view = PerEntityView("live_customer_mrr", "subscription_line_items", CUSTOMER, CUSTOMER_MONTH, derive)
-    return view.live(sources, warehouse, files_per_batch)
+    """Each customer's MRR and ARR by month. A month that a correction leaves without lines loses its row.
+
+    Lines are remembered by contract, which the product catalog bounds, and a streaming sum takes the
+    old ones out and the new ones in. So even the largest reseller's lines never meet in one place. The
+    sum is in decimals, which leaves no trace of what was withdrawn.
+    """
+    name, own = "live_customer_mrr", replace(sources, spark=session_with(sources.spark, CHAINED_STATE))
+    changes = revisions(own.stream("subscription_line_items", files_per_batch), LINE, [*CUSTOMER, "contract_id"], "append")
+    totals = (
+        revenue.earning_lines(staging.standard_lines(changes, "sign"))
+        .withColumns(formulas(change="CAST(sign * mrr AS decimal(38, 14))"))
+        .selectExpr(*CUSTOMER, "sign", "change", "explode(sequence(earns_from, earns_to)) AS earned_in")
+        .groupBy(*CUSTOMER, "earned_in")
+        .agg(*named(mrr="double(sum(change))", n_lines="sum(sign)"))
+    )
+    months = revenue.with_arr(totals.withColumns(formulas(month=month_start("earned_in"))))
+    table = keyed_table(warehouse, name, CUSTOMER_MONTH, months.select(*CUSTOMER_MONTH, "mrr", "arr").schema)
+
+    def apply(changed: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, changed, deleted="n_lines = 0")
+
+    return LiveTable(table, batch_writer(months, warehouse, name, apply))
 
 
 def live_deal_state(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
-    """Each deal's current stage, history and weighted value, by the settings in force when it last changed."""
+    """Each deal's current stage, history and weighted value, by the settings in force when it last changed.
+
+    A deal has at most one snapshot a day, so the calendar bounds its state.
+    """
 
     def derive(snapshots: DataFrame) -> DataFrame:
         settings = sources["stage_probability_config"], sources["scenario_config"]
         return deals.deal_state(staging.stage_deals(snapshots), *settings)
 
-    view = PerEntityView("live_deal_state", "opportunity_snapshots", DEAL, DEAL, derive)
-    return view.live(sources, warehouse, files_per_batch)
+    changes = revisions(sources.stream("opportunity_snapshots", files_per_batch), SNAPSHOT, DEAL, "update")
+    return _per_entity(changes, DEAL, derive, warehouse, "live_deal_state")
 
 
 def live_usage_alerts(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
-    """The customers whose latest usage is declining. An alert clears as soon as the data no longer says so."""
+    """The customers whose latest usage is declining. An alert clears as soon as the data no longer says so.
+
+    Months are corrected but never withdrawn, so an older one cannot become recent again and is forgotten.
+    """
 
     def derive(usage: DataFrame) -> DataFrame:
         return health.usage_alerts(health.usage_totals(staging.stage_usage(usage)))
 
-    def latest_months(usage: DataFrame) -> DataFrame:
-        """Months are corrected but never withdrawn, so an older one cannot become recent again."""
-        age = f"dense_rank() {over(CUSTOMER, month_of('month') + ' DESC')}"
-        return usage.withColumns(formulas(age=age)).where(f"age <= {ALERT_MONTHS}").drop("age")
+    usage, key = sources.stream("usage_monthly", files_per_batch), SOURCE_KEYS["usage_monthly"]
+    changes = revisions(usage, key, CUSTOMER, "update", latest=(ALERT_MONTHS, month_of("month")))
+    return _per_entity(changes, CUSTOMER, derive, warehouse, "live_usage_alerts")
+
+
+def _per_entity(
+    changes: DataFrame, entity: Sequence[str], derive: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str
+) -> LiveTable:
+    """The table `derive(all raw rows)`, which has at most one row per entity and takes it from that one's rows alone."""
+    table = keyed_table(warehouse, name, entity, derive(no_rows(warehouse.spark, changes.schema)).schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with materialized(batch) as both:
+            before, after = (derive(both.where(both.sign == sign).repartition(*entity)) for sign in (BEFORE, AFTER))
+            table.write_difference(batch_id, before, after)
 
-    view = PerEntityView("live_usage_alerts", "usage_monthly", CUSTOMER, CUSTOMER, derive, latest_months)
-    return view.live(sources, warehouse, files_per_batch)
+    return LiveTable(table, batch_writer(changes, warehouse, name, apply))

@@ -11,7 +11,7 @@ from arrcast.jobs import build, history, refresh
 from arrcast.jobs.incremental import IncrementalActuals, merge_usage
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.keyed_table import KeyedTable, keyed_table
-from arrcast.sources.schemas import REQUIRED_TABLES, SOURCE_KEYS
+from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS, SOURCE_KEYS
 from arrcast.sources.source_state import SourceState
 from arrcast.streaming import corrections, telemetry
 from tests.awkward import write_awkward_sources
@@ -133,30 +133,35 @@ def test_merge_moves_revenue_between_segments_and_months(spark, warehouse, monke
     assert values(actuals.merge(*delivery), "change_type") == ["unchanged"] * 2
 
 
-def rows_scanned(rows) -> int:
-    """How many rows the Parquet readers hand on while a plan runs."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = [leaves.apply(number) for number in range(leaves.size())]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName())
-
-
-def test_a_small_delivery_across_many_companies_reads_little_of_a_large_state(spark, warehouse, deliver, configure):
+def test_a_small_delivery_across_many_companies_reads_little_of_a_large_state(spark, warehouse, configure):
     source = "subscription_line_items"
     lines = [{"company_id": f"co{number % 29}", "customer_id": number} for number in range(150_000)]
-    sources = deliver(source, raw_table(source, *lines))
-    live = corrections.live_customer_mrr(sources, warehouse)
-    live.catch_up()
-    corrected = [line | {"quantity": 2, "loaded_at": instant("2025-06-01")} for line in lines[::7500]]
-    deliver(source, raw_table(source, *corrected))
-    assert values(live.catch_up().groupBy("mrr").count(), "mrr", "count") == [(100.0, 449_940), (200.0, 60)]
+    state = SourceState(warehouse, IncrementalActuals.NAME, source, SCHEMAS[source])
+    state.start(raw(spark, source, *lines))
 
     configure("spark.sql.adaptive.enabled", "false")
-    touched = raw(spark, source, *corrected).select("company_id", "customer_id")
-    state = SourceState(warehouse, "live_customer_mrr", source, sources.schema(source))
-    assert len({line["company_id"] for line in corrected}) == 20
+    touched = raw(spark, source, *lines[::7500]).select("company_id", "customer_id")
+    assert len({line["company_id"] for line in lines[::7500]}) == 20
     assert 20 <= rows_scanned(state.known(1, touched)) < 150_000 / 10
-    assert 60 <= rows_scanned(live.table.read(1, touched)) < 450_000 / 30
+
+
+def test_a_batch_of_thousands_of_customers_touches_only_their_state(warehouse, deliver, monkeypatch):
+    source = "subscription_line_items"
+    lines = [{"company_id": f"co{number % 29}", "customer_id": number} for number in range(30_000)]
+    reseller = [{"contract_id": str(number)} for number in range(15_000)]
+    live = corrections.live_customer_mrr(deliver(source, raw_table(source, *lines, *reseller)), warehouse)
+    live.catch_up()
+    corrected = [line | {"quantity": 2, "loaded_at": instant("2025-06-01")} for line in (*lines[::6], reseller[0])]
+    deliver(source, raw_table(source, *corrected, *lines[:100]))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "read", lambda *_, **__: pytest.fail("A stored table was read."))
+        query = live.writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    stores = sorted((store.numRowsUpdated, store.numRowsTotal) for store in query.lastProgress.stateOperators)
+    assert stores == [(5001, 45_000), (3 * 5001, 3 * 30_001)]
+    counts = values(live.table.read().groupBy("mrr").count(), "mrr", "count")
+    assert counts == [(100.0, 75_000), (200.0, 15_000), (1_500_100.0, 3)]
 
 
 def test_a_late_event_adds_to_its_month_and_a_replay_writes_nothing(spark, warehouse, monkeypatch):

@@ -14,7 +14,7 @@ class InvalidInputError(ArrcastError):
 
 
 class NoModelError(InvalidInputError):
-    """A company that was named has no model, or too little data to get one."""
+    """A model that was asked for has not been saved, or its company has too little data to get one."""
 
 
 class FailedCheckError(ArrcastError):

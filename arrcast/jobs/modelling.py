@@ -7,14 +7,16 @@ deals can be run separately or at the same time.
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrcast.functions import formulas, literal
-from arrcast.models import evaluation, folds, selection
+from arrcast.models import evaluation, folds, registry, selection
 from arrcast.models.datasets import BACKTEST_CUTOFFS, MODEL_NAMES, VALIDATION_MONTHS, Dataset
 from arrcast.operators.ranking import latest_periods
+from arrcast.operators.reshape import stack
 from arrcast.session import concurrently
 from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Warehouse
@@ -77,19 +79,39 @@ def train_models(
     models: Sequence[str] = MODEL_NAMES,
     validation_months: int = VALIDATION_MONTHS,
 ) -> DataFrame:
-    """Validate on the latest months, refit on all rows, and store and return a prediction for every row."""
+    """Validate on the latest months, refit on all rows and save those models; store and return their predictions."""
     features = warehouse.read(dataset.feature_table)
     latest = latest_periods(features, dataset.month, validation_months + 1)
     splits = [folds.final_fold(latest, dataset), *folds.validation_folds(latest, dataset, validation_months)]
-    scored = folds.score_folds(features, dataset, splits, models)
+    fits = folds.fit_folds(features, dataset, splits, models)
+    scored = folds.all_scores(fits)
     final, held_out = (_as_scores(scored.where(F.col("fold") == name), dataset) for name in ("final", "validation"))
     steps = [
         lambda: _store(warehouse, "predictions", _as_predictions(final, latest[0]), dataset),
         lambda: _store(warehouse, "validation_metrics", _overall_metrics(held_out, latest[0]), dataset),
     ]
+    for name, fitted in fits.items():
+        saved = registry.SavedModel(fitted.models["final"], latest[0])
+        steps.append(partial(registry.save_model, warehouse, dataset, name, saved))
     return concurrently(warehouse.spark, steps)[0]
 
 
+def score_with_saved(warehouse: Warehouse, dataset: Dataset, models: Sequence[str] = MODEL_NAMES) -> DataFrame:
+    """Replace and return the dataset's predictions: the saved models' for every row of its feature table.
+
+    Nothing is fitted, and the table needs no labels. If one of the models is missing, nothing is changed.
+    """
+    features = warehouse.read(dataset.feature_table).withColumn(dataset.inputs.label, F.lit(None).cast("int"))
+
+    def predictions(name: str) -> DataFrame:
+        classifier, as_of_month = registry.load_model(warehouse, dataset, name)
+        scored = classifier.with_score(features).withColumn("model_name", F.lit(name))
+        return _as_predictions(_as_scores(scored, dataset), as_of_month)
+
+    predicted = concurrently(warehouse.spark, [partial(predictions, name) for name in models])
+    return _store(warehouse, "predictions", stack(predicted), dataset)
+
+
 def backtest_models(
     warehouse: Warehouse, dataset: Dataset, models: Sequence[str] = MODEL_NAMES, cutoffs: int = BACKTEST_CUTOFFS
 ) -> DataFrame:

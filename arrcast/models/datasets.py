@@ -22,12 +22,19 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Boosting:
-    """The size of a boosted model. Training passes over the rows once per level of each tree."""
+    """The size of a boosted model. Training passes over the rows once per level of each tree.
 
-    trees: int = 15
+    `trees` is the most there can be. The last `stopping_months` of the training rows are held back, and
+    training stops at the first tree that lowers their loss by less than the share `tolerance`. With
+    no such months, or too few earlier ones, all trees are grown.
+    """
+
+    trees: int = 30
     depth: int = 4
     learning_rate: float = 0.3
     min_leaf_rows: int = 10
+    stopping_months: int = 3
+    tolerance: float = 0.002
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,38 @@
 """Logistic models as table rows: each holds its encoding and coefficients, and scores by a join."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from arrcast.functions import formulas
 from arrcast.models.datasets import Inputs
 from arrcast.models.encoding import category_index, fit_encoding, standardised
 from arrcast.operators.logistic import Design, fit_logistic
+from arrcast.operators.reshape import along
+from arrcast.sources import files
 from arrcast.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """A single model: one row of `fit_linear`, without its group's keys."""
+
+    inputs: Inputs
+    row: DataFrame
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add `p_pred`, the probability of label 1."""
+        return with_linear_score(rows, self.row, [], self.inputs)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.table_writer(self.row, folder).save()
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, inputs: Inputs) -> "LinearModel":
+        return cls(inputs, spark.read.parquet(folder))
+
+
 def _design(inputs: Inputs) -> Design:
     return Design([f"z_{column}" for column in inputs.numeric], [f"at_{column}" for column in inputs.categorical])
 
@@ -21,7 +43,8 @@ def _encoded(rows: DataFrame, encodings: DataFrame, keys: Sequence[str], inputs:
     for column in inputs.categorical:
         columns[f"at_{column}"] = f"{taken} + {category_index(column, inputs)}"
         taken += f" + size(levels_{column})"
-    return rows.join(encodings, list(keys)).withColumns(formulas(**columns, n_coefficients=taken))
+    matched = rows.join(encodings, list(keys)) if keys else along(rows, encodings)
+    return matched.withColumns(formulas(**columns, n_coefficients=taken))
 
 
 def fit_linear(training: DataFrame, keys: Sequence[str], inputs: Inputs) -> DataFrame:

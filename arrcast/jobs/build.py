@@ -1,13 +1,21 @@
 """Build the warehouse: staging tables, facts, forecast marts and feature tables."""
 
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from arrcast import graph
 from arrcast.functions import named
 from arrcast.jobs.load import typed_sources
 from arrcast.jobs.modelling import published_predictions
-from arrcast.operators.reshape import constants, labelled, stack
+from arrcast.operators.reshape import constants, differing_rows, labelled, stack
+from arrcast.session import concurrently
+from arrcast.sources import files
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.received import Excerpt
+from arrcast.sources.schemas import SCHEMAS, SETTINGS_KEYS
 from arrcast.sources.warehouse import Warehouse
 from arrcast.vocabulary import (
     CELL,
@@ -60,6 +68,12 @@ TABLE_KEYS = {
 
 # Published beside them: the forecast by the rules alone, and where each probability in use came from.
 PROVENANCE_TABLES = ("rules_forecast", "applied_probabilities", "deal_probabilities")
+PUBLISHED = (*TABLE_KEYS, *PROVENANCE_TABLES)
+
+# A file says how the published tables came about, so that a later job knows whether it can build on them.
+STATE_FILE = "_BUILD_STATE"
+BUILT = "built"
+UNFINISHED = ""
 
 SHARED_TABLES = (
     *graph.MOVER_INPUTS,
@@ -70,9 +84,56 @@ SHARED_TABLES = (
 )
 
 
-def publish(marts: graph.Marts, warehouse: Warehouse) -> graph.Marts:
-    """Write every table that these marts have not stored yet, replacing its previous version."""
-    return marts.store(*SHARED_TABLES, published=(*TABLE_KEYS, *PROVENANCE_TABLES), warehouse=warehouse)
+class Difference(NamedTuple):
+    """The settings `tables` that differ, and the `companies` that they differ for; None stands for all."""
+
+    tables: list[str]
+    companies: list[str] | None
+
+
+def publish(
+    marts: graph.Marts, warehouse: Warehouse, state: str = BUILT, names: Sequence[str] = PUBLISHED
+) -> graph.Marts:
+    """Write the tables that these marts have not stored yet and the settings behind them, and then record `state`."""
+    set_state(warehouse, UNFINISHED)
+    steps = [
+        partial(marts.store, *SHARED_TABLES, published=names, warehouse=warehouse),
+        partial(store_settings, marts.sources, warehouse),
+    ]
+    concurrently(warehouse.spark, steps)
+    set_state(warehouse, state)
+    return marts
+
+
+def state_of(warehouse: Warehouse) -> str:
+    """What the last job that wrote published tables recorded; `UNFINISHED` if it was stopped or there was none."""
+    path = warehouse.path(STATE_FILE)
+    return files.read_text(warehouse.spark, path) if files.exists(warehouse.spark, path) else UNFINISHED
+
+
+def set_state(warehouse: Warehouse, state: str) -> None:
+    files.write_text(warehouse.spark, warehouse.path(STATE_FILE), state)
+
+
+def store_settings(settings: Sources, warehouse: Warehouse) -> None:
+    """Keep a copy of the five settings tables, under `settings`."""
+    copies = Warehouse(warehouse.spark, warehouse.path("settings"))
+    concurrently(warehouse.spark, [partial(copies.replace, table, settings[table]) for table in SETTINGS_KEYS])
+
+
+def stored_settings(warehouse: Warehouse) -> Sources:
+    """The settings that the published tables were built with."""
+    tables = {table: warehouse.read_optional(f"settings/{table}", SCHEMAS[table]) for table in SETTINGS_KEYS}
+    return Excerpt(warehouse.spark, warehouse.root, tables=tables)
+
+
+def settings_difference(old: Sources, new: Sources) -> Difference:
+    """Where settings rows have been added, changed or removed. The scenarios belong to all companies."""
+    differing = labelled("table_name", {table: differing_rows(old[table], new[table]) for table in SETTINGS_KEYS})
+    # At most a row per settings table and company.
+    found = differing.select("table_name", "company_id").distinct().collect()
+    tables, companies = ({row[place] for row in found} for place in range(2))
+    return Difference(sorted(tables), None if None in companies else sorted(companies))
 
 
 def build_warehouse(sources: Sources, warehouse: Warehouse, rules_only: bool = False) -> graph.Marts:

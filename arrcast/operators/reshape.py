@@ -1,4 +1,4 @@
-"""Stacking tables and repeating rows along a short axis."""
+"""Stacking and comparing tables, and repeating rows along a short axis."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -16,6 +16,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two versions of a table has: both forms of a changed row, and added and removed ones."""
+    return stack([old.exceptAll(new), new.exceptAll(old)])
+
+
 def for_each(rows: DataFrame, name: str, values: Iterable) -> DataFrame:
     """Repeat every row once per constant, which goes in the column `name`."""
     return rows.selectExpr("*", f"explode({array_of(values)}) AS {name}")

@@ -21,6 +21,8 @@ from arrcast.jobs import (
     publishing,
     refresh,
     runs,
+    segment_history,
+    settings_change,
     tenant_models,
 )
 from arrcast.models import selection
@@ -72,8 +74,13 @@ SOURCES = DELIVERY | {"--format": {"choices": FILE_FORMATS, "default": "parquet"
 MODELS = {
     "dataset": {"choices": DATASETS},
     "--model": {"choices": (*MODEL_NAMES, "both"), "default": "both"},
-    "--trees": {"type": _positive, "default": Boosting.trees, "help": "boosted trees (default: %(default)s)"},
+    "--trees": {"type": _positive, "default": Boosting.trees, "help": "most boosted trees (default: %(default)s)"},
     "--depth": {"type": _positive, "default": Boosting.depth, "help": "levels of each tree (default: %(default)s)"},
+    "--stopping-months": {
+        "type": int,
+        "default": Boosting.stopping_months,
+        "help": "last training months that decide when to stop adding trees; 0 grows all (default: %(default)s)",
+    },
 }
 CEILINGS = {
     f"--{dataset}-{metric}": {"type": float, "default": limit, "help": "ceiling (default: %(default)s)"}
@@ -110,7 +117,8 @@ def _sources(args: argparse.Namespace, warehouse: Warehouse, folder: str | None
 
 
 def _dataset(args: argparse.Namespace) -> Dataset:
-    return replace(DATASETS[args.dataset], boosting=Boosting(args.trees, args.depth))
+    boosting = Boosting(args.trees, args.depth, stopping_months=args.stopping_months)
+    return replace(DATASETS[args.dataset], boosting=boosting)
 
 
 def _models(args: argparse.Namespace) -> Sequence[str]:
@@ -168,12 +176,31 @@ def _build(args, warehouse):
     """Build all staging tables, facts, marts and feature tables."""
     marts = build.build_warehouse(_sources(args, warehouse), warehouse, args.rules_only)
     build.table_sizes(marts).orderBy("table_name").show(SHOWN_ROWS, truncate=False)
+    # At most one row per table and rule.
+    for fault in checks.written_column_counts(warehouse).where("NOT passed").collect():
+        log.warning("%s.%s breaks the rule '%s' in %d rows.", *fault[:4])
+
 
+@command("apply-settings", SOURCES | {"--sources": {"required": True, "help": "folder holding the new settings"}})
+def _apply_settings(args, warehouse):
+    """Put changed settings into effect in a built warehouse, and show how forecast and risk have moved."""
+    effect = settings_change.apply_settings(_sources(args, warehouse), warehouse).where("scenario = 'base'")
+    totals = effect.groupBy("company_id").sum("forecast_before", "forecast_after", "at_risk_before", "at_risk_after")
+    totals.orderBy("company_id").show(SHOWN_ROWS, truncate=False)
 
-@command("refresh", SOURCES | {"--sources": {"required": True, "nargs": "+", "help": "delivery folders, in order"}})
+
+@command(
+    "refresh",
+    SOURCES
+    | {
+        "--sources": {"required": True, "nargs": "+", "help": "delivery folders, in order"},
+        "--forecast-only": {"action": "store_true", "help": "leave the other marts to a later refresh"},
+    },
+)
 def _refresh(args, warehouse):
-    """Merge the waiting deliveries into the warehouse, record each one's forecast and drift, and rebuild the marts."""
-    summaries = refresh.refresh_warehouse([_sources(args, warehouse, folder) for folder in args.sources], warehouse)
+    """Merge the waiting deliveries into the warehouse, record each one's forecast and drift, and update the marts."""
+    deliveries = [_sources(args, warehouse, folder) for folder in args.sources]
+    summaries = refresh.refresh_warehouse(deliveries, warehouse, args.forecast_only)
     summaries.orderBy(summaries.run_number.desc(), "company_id").show(SHOWN_ROWS, truncate=False)
 
 
@@ -192,11 +219,28 @@ def _check_dashboards(args, warehouse):
 
 @command("train", MODELS | {"--validation-months": {"type": _positive, "default": VALIDATION_MONTHS}})
 def _train(args, warehouse):
-    """Validate and refit the classifiers, and store their predictions."""
+    """Validate and refit the classifiers, save them, and store their predictions."""
     modelling.train_models(warehouse, _dataset(args), _models(args), args.validation_months)
     warehouse.read("validation_metrics").show(truncate=False)
 
 
+@command("score", SOURCES | {"--dataset": {"choices": DATASETS, "help": "default: both"}, "--model": MODELS["--model"]})
+def _score(args, warehouse):
+    """Replace the predictions with those of the saved models for the sources as they are now, fitting nothing."""
+    datasets = [DATASETS[args.dataset]] if args.dataset else list(DATASETS.values())
+    sources = load.typed_sources(_sources(args, warehouse), warehouse)
+    predictions = runs.score_delivery(sources, warehouse, datasets, _models(args))
+    predictions.groupBy("dataset", "model_name", "as_of_month").count().orderBy("dataset", "model_name").show()
+
+
+@command("backtest-new-business", SOURCES)
+def _backtest_new_business(args, warehouse):
+    """Replay every past month's new-business forecast and compare it with what was won."""
+    replayed = warehouse.replace("new_business_backtest", graph.Facts(_sources(args, warehouse)).new_business_backtest)
+    totals = replayed.where("scenario = 'base'").groupBy("run_date").sum("n_deals", "n_won", "n_lost")
+    totals.orderBy("run_date").show(SHOWN_ROWS, truncate=False)
+
+
 @command("backtest", MODELS | {"--cutoffs": {"type": _positive, "default": BACKTEST_CUTOFFS}})
 def _backtest(args, warehouse):
     """Backtest the classifiers month by month."""
@@ -328,6 +372,13 @@ def _merge_actuals(args, warehouse):
     warehouse.replace("restatements", changes).groupBy("change_type").count().show()
 
 
+@command("merge-segments", SOURCES)
+def _merge_segments(args, warehouse):
+    """Merge a delivery into the customers' segment history and the actuals by the segment then in force."""
+    delivery = _sources(args, warehouse)
+    segment_history.merge_segment_history(delivery["customers"], delivery["subscription_line_items"], warehouse)
+
+
 @command("merge-usage", SOURCES)
 def _merge_usage(args, warehouse):
     """Merge a delivery of product events, however late, into the monthly usage table."""

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from arrcast.jobs import refresh, segment_history
+from arrcast.marts.segments import PERIOD
 from arrcast.sources import files
 from arrcast.sources.keyed_table import BOOKKEEPING, keyed_table
 from arrcast.sources.warehouse import Warehouse
@@ -15,11 +17,18 @@ KEYED_TABLES = {
     "live_customer_mrr": CUSTOMER_MONTH,
     "live_deal_state": DEAL,
     "live_usage_alerts": CUSTOMER,
+    segment_history.HISTORY: PERIOD,
+    segment_history.ACTUALS: SEGMENT_MONTH,
 }
 
+# A refresh merges its deliveries into the rows behind these tables, and stores the tables only with the marts.
+STAGED_TABLES = ("staged_customers", "staged_products", "staged_lines", "staged_deals", "staged_usage")
+
 
 def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
     """Any stored table as it stands, whether it is replaced whole or changed by key."""
+    if name in STAGED_TABLES and (merged := refresh.facts_ahead_of_marts(warehouse)):
+        return merged.read(name)
     stored = warehouse.read(name)
     if name not in KEYED_TABLES:
         return stored
@@ -28,9 +37,10 @@ def current_rows(warehouse: Warehouse, name: str) -> DataFrame:
 
 def register_views(warehouse: Warehouse, mentioned_in: str | None = None) -> list[str]:
     """Make stored tables available to `spark.sql` under their names: all, or those that a statement mentions."""
-    folders = files.matching(warehouse.spark, warehouse.root, "*")
+    merged = STAGED_TABLES if warehouse.has(refresh.LEDGER) else ()
+    folders = {*files.matching(warehouse.spark, warehouse.root, "[!_.]*"), *merged}
     wanted = [name for name in folders if mentioned_in is None or name in mentioned_in.lower()]
-    names = sorted(filter(warehouse.has, wanted))
+    names = sorted(name for name in wanted if name in merged or warehouse.has(name))
     for name in names:
         current_rows(warehouse, name).createOrReplaceTempView(name)
     return names

@@ -23,6 +23,21 @@ RESTATEMENT_THRESHOLD = 0.001
 # By default, restatements are reported over this many months before the newest contract.
 REVIEW_MONTHS = 6
 
+ARR = "decimal(38, 6)"
+CELL_SCHEMA = f"company_id string, month date, segment string, mrr double, arr {ARR}, customers bigint"
+
+
+def cell_contributions(segmented_mrr: DataFrame, sign: int = 1) -> DataFrame:
+    """What some customers' months add to each cell of the actuals, or with sign -1 take from it."""
+    sums = named(arr=f"sum(CAST({sign} * arr AS {ARR}))", customers=f"{sign} * count(*)")
+    return segmented_mrr.groupBy(*SEGMENT_MONTH).agg(*sums)
+
+
+def combined_cells(*parts: DataFrame) -> DataFrame:
+    """Add up stored cells and contributions; a cell that is left without customers goes away."""
+    sums = named(mrr=snap("double(sum(arr)) / 12"), arr="sum(arr)", customers="sum(customers)")
+    return stack(parts).groupBy(*SEGMENT_MONTH).agg(*sums).where("customers > 0")
+
 
 class IncrementalActuals:
     """Revenue actuals that take in late and corrected customers and contract lines.
@@ -33,12 +48,10 @@ class IncrementalActuals:
     """
 
     NAME = "incremental_actuals"
-    ARR = "decimal(38, 6)"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        schema = f"company_id string, month date, segment string, mrr double, arr {self.ARR}, customers bigint"
-        self.totals = keyed_table(warehouse, self.NAME, SEGMENT_MONTH, schema)
+        self.totals = keyed_table(warehouse, self.NAME, SEGMENT_MONTH, CELL_SCHEMA)
 
     def merge(self, customers: DataFrame, lines: DataFrame) -> DataFrame:
         """Apply one delivery of raw rows, and return every cell's MRR before and after it."""
@@ -68,7 +81,7 @@ class IncrementalActuals:
             lambda: line_state.start(lines),
         ]
         added, *_ = concurrently(self.warehouse.spark, steps)
-        self.totals.write(0, self._combined(added))
+        self.totals.write(0, combined_cells(added))
 
     def _later_load(self, customers: DataFrame, lines: DataFrame, version: int) -> None:
         customer_state, line_state = self._states(customers, lines)
@@ -86,17 +99,11 @@ class IncrementalActuals:
         ]
         withdrawn, added, *_ = concurrently(self.warehouse.spark, steps)
         stored = self.totals.read(before=version)
-        self.totals.write_difference(version, stored, self._combined(stored, withdrawn, added))
-
-    def _combined(self, *parts: DataFrame) -> DataFrame:
-        """Add up contributions; a cell that is left without customers goes away."""
-        sums = named(mrr=snap("double(sum(arr)) / 12"), arr="sum(arr)", customers="sum(customers)")
-        return stack(parts).groupBy(*SEGMENT_MONTH).agg(*sums).where("customers > 0")
+        self.totals.write_difference(version, stored, combined_cells(stored, withdrawn, added))
 
     def _contributions(self, customers: DataFrame, lines: DataFrame, sign: int = 1) -> DataFrame:
         mrr = revenue.customer_mrr(staging.stage_lines(lines))
-        cells = revenue.with_segment(mrr, staging.stage_customers(customers)).groupBy(*SEGMENT_MONTH)
-        return cells.agg(*named(arr=f"sum(CAST({sign} * arr AS {self.ARR}))", customers=f"{sign} * count(*)"))
+        return cell_contributions(revenue.with_segment(mrr, staging.stage_customers(customers)), sign)
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

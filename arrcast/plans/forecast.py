@@ -112,3 +112,8 @@ def forecast_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     build = partial(model.store, *graph.FORECAST_INPUTS, published=["rules_forecast"], warehouse=warehouse)
     concurrently(spark, [build, partial(history.record_recent, model.sources, warehouse, runs=1)])
     return history.write_drift(warehouse)
+
+
+def backtest_new_business(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every past month's new-business forecast, made from what was known then, against the revenue later won."""
+    return marts(spark, source_dir).new_business_backtest

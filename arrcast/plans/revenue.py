@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from arrcast.graph import MOVER_INPUTS
-from arrcast.jobs import incremental
+from arrcast.jobs import incremental, segment_history
 from arrcast.plans.common import marts
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.warehouse import Warehouse
@@ -77,3 +77,19 @@ def arr_price_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_arr_movers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten largest ARR changes of each company, month and segment."""
     return marts(spark, source_dir, *MOVER_INPUTS).finish("top_arr_movers")
+
+
+def customer_segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's periods in one segment, with the revenue that was earned in each."""
+    return _merged_segments(Sources(spark, source_dir), Warehouse.temporary(spark))
+
+
+def actuals_by_past_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual MRR by company, month and the segment that each customer was in at the time."""
+    warehouse = Warehouse.temporary(spark)
+    _merged_segments(Sources(spark, source_dir), warehouse)
+    return segment_history.actuals_by_past_segment(warehouse)
+
+
+def _merged_segments(sources: Sources, warehouse: Warehouse) -> DataFrame:
+    return segment_history.merge_segment_history(sources["customers"], sources["subscription_line_items"], warehouse)

@@ -392,11 +392,13 @@ def _merge_usage(args, warehouse):
     | {
         "--follow": {"metavar": "INTERVAL", "help": "keep running and look again after, say, '5 minutes'"},
         "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH},
+        "--expected-lines": {"type": int, "default": 0, "help": "customer-mrr: lines to size a new stream's state for"},
     },
 )
 def _stream(args, warehouse):
     """Bring a live table up to date with the files that have arrived."""
-    live = STREAMS[args.table](_sources(args, warehouse), warehouse, args.files_per_batch)
+    sizing = {"expected_lines": args.expected_lines} if args.table == "customer-mrr" else {}
+    live = STREAMS[args.table](_sources(args, warehouse), warehouse, args.files_per_batch, **sizing)
     if args.follow:
         live.follow(args.follow).awaitTermination()
     else:

@@ -1,8 +1,8 @@
 """Live tables over sources whose rows get corrected.
 
 A correction withdraws what an earlier row gave, which a streaming aggregate alone cannot express. So
-each stream starts from `revisions`, the rows of the changed contracts, deals or customers before and
-after a batch. No stored table is read on the way, and the result equals the batch result whatever
+each stream starts from `revisions`, the changed lines, deals or customers as they were before and
+are after a batch. No stored table is read on the way, and the result equals the batch result whatever
 the batches and their order.
 """
 
@@ -20,25 +20,37 @@ from arrcast.sources.schemas import SOURCE_KEYS
 from arrcast.sources.scratch import materialized
 from arrcast.sources.warehouse import Warehouse, no_rows
 from arrcast.streaming.live_table import FILES_PER_BATCH, LiveTable, batch_writer
-from arrcast.streaming.revisions import AFTER, BEFORE, revisions
+from arrcast.streaming.revisions import AFTER, BEFORE, revised_groups, revised_rows
 from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, DEAL, LINE, SNAPSHOT
 
 # An alert compares a customer's latest month with the one two observations before it.
 ALERT_MONTHS = 3
 
+# Each state key that a batch touches costs a call of Python, and each line under it a read and a write.
+LINES_PER_KEY = 8
+MIN_STATE_KEYS = 2**13
+
 # Spark refuses to aggregate after keyed state in case a watermark drops rows between the two. There is none here.
 CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
-def live_customer_mrr(sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH) -> LiveTable:
+def live_customer_mrr(
+    sources: Sources, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, expected_lines: int = 0
+) -> LiveTable:
     """Each customer's MRR and ARR by month. A month that a correction leaves without lines loses its row.
 
-    Lines are remembered by contract, which the product catalog bounds, and a streaming sum takes the
-    old ones out and the new ones in. So even the largest reseller's lines never meet in one place. The
-    sum is in decimals, which leaves no trace of what was withdrawn.
+    Lines are remembered by hash, and a streaming sum takes the old ones out and the new ones in. So even
+    the largest reseller's lines never meet in one place. The sum is in decimals, which leaves no trace
+    of what was withdrawn. The first start sizes the state for the lines that are waiting, or for
+    `expected_lines` if that is more.
     """
     name, own = "live_customer_mrr", replace(sources, spark=session_with(sources.spark, CHAINED_STATE))
-    changes = revisions(own.stream("subscription_line_items", files_per_batch), LINE, [*CUSTOMER, "contract_id"], "append")
+    sizing = f"state/{name}/sizing"
+    if not warehouse.has(sizing):
+        keys = f"greatest(greatest(count(*), {expected_lines}) DIV {LINES_PER_KEY}, {MIN_STATE_KEYS}) AS state_keys"
+        warehouse.replace(sizing, sources["subscription_line_items"].selectExpr(keys))
+    lines = own.stream("subscription_line_items", files_per_batch)
+    changes = revised_rows(lines, LINE, warehouse.read(sizing).first().state_keys)
     totals = (
         revenue.earning_lines(staging.standard_lines(changes, "sign"))
         .withColumns(formulas(change="CAST(sign * mrr AS decimal(38, 14))"))
@@ -65,7 +77,7 @@ def live_deal_state(sources: Sources, warehouse: Warehouse, files_per_batch: int
         settings = sources["stage_probability_config"], sources["scenario_config"]
         return deals.deal_state(staging.stage_deals(snapshots), *settings)
 
-    changes = revisions(sources.stream("opportunity_snapshots", files_per_batch), SNAPSHOT, DEAL, "update")
+    changes = revised_groups(sources.stream("opportunity_snapshots", files_per_batch), SNAPSHOT, DEAL)
     return _per_entity(changes, DEAL, derive, warehouse, "live_deal_state")
 
 
@@ -79,14 +91,14 @@ def live_usage_alerts(sources: Sources, warehouse: Warehouse, files_per_batch: i
         return health.usage_alerts(health.usage_totals(staging.stage_usage(usage)))
 
     usage, key = sources.stream("usage_monthly", files_per_batch), SOURCE_KEYS["usage_monthly"]
-    changes = revisions(usage, key, CUSTOMER, "update", latest=(ALERT_MONTHS, month_of("month")))
+    changes = revised_groups(usage, key, CUSTOMER, latest=(ALERT_MONTHS, month_of("month")))
     return _per_entity(changes, CUSTOMER, derive, warehouse, "live_usage_alerts")
 
 
 def _per_entity(
     changes: DataFrame, entity: Sequence[str], derive: Callable[[DataFrame], DataFrame], warehouse: Warehouse, name: str
 ) -> LiveTable:
-    """The table `derive(all raw rows)`, which has at most one row per entity and takes it from that one's rows alone."""
+    """The table `derive(all raw rows)`, in which an entity's one result, if any, depends only on its own rows."""
     table = keyed_table(warehouse, name, entity, derive(no_rows(warehouse.spark, changes.schema)).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
-"""A stream of raw rows, some of which correct earlier ones, turned into a stream of what each delivery changed.
+"""A stream of raw rows, some of which correct earlier ones, turned into a stream of what each batch changed.
 
-Spark's state store keeps the newest version of every row, in small groups such as the lines of one
-contract. A micro-batch fetches only the groups it has rows for, however much has come before.
+Spark's state store keeps the newest version of every row, in small groups. A micro-batch fetches
+only the groups it has rows for, however much has come before. Of the rows with one key the latest
+`loaded_at` counts, so repeats and outdated rows change nothing.
 """
 
 import json
@@ -16,22 +17,38 @@ from arrcast.functions import as_rows, named
 from arrcast.operators.skew import without_nearby_copies
 
 BEFORE, AFTER = -1, 1
+ALL_DATES = (1, "''")
 
 
-def revisions(
-    rows: DataFrame, key: Sequence[str], group: Sequence[str], mode: str, latest: tuple[int, str] = (1, "''")
+def revised_groups(
+    rows: DataFrame, key: Sequence[str], group: Sequence[str], latest: tuple[int, str] = ALL_DATES
 ) -> DataFrame:
-    """For every `group` that a batch changes, its rows with `sign` BEFORE as they were and AFTER as they are.
+    """For every `group` that a batch changes, all its rows with `sign` BEFORE as they were and AFTER as they are.
 
-    Of the rows with one `key` the latest `loaded_at` counts, so repeats and outdated rows change
-    nothing. A group must be bounded in size. With `latest`, a count and a date expression, it keeps only
-    the rows of that many latest dates. `mode` is 'append' if an aggregation follows, and else 'update'.
+    A group must be bounded in size. With `latest`, a count and a date expression, it keeps only the
+    rows of that many latest dates.
     """
-    values = [name for name in rows.columns if name not in (*key, "loaded_at")]
-    # A stored row is a list of texts: its date, its load time, its key and its other values.
-    kept_dates, identity = latest[0], slice(2, 2 + len(key))
-    fields = [latest[1], "unix_micros(loaded_at)", *key, *values]
-    sides_of_change = pd.Index(["before", "after"])
+    return _signed(_revised(rows, key, group, "update", latest), "before", "after", rows, key)
+
+
+def revised_rows(rows: DataFrame, key: Sequence[str], state_keys: int) -> DataFrame:
+    """The rows that a batch replaces, with `sign` BEFORE, and those it brings, with AFTER. An aggregation must follow.
+
+    Rows are dealt by hash over `state_keys` groups, so no skew can make one large. That number must
+    stay the same for the life of the checkpoint.
+    """
+    changed = _revised(rows, key, [f"pmod(xxhash64({', '.join(key)}), {state_keys})"], "append", ALL_DATES)
+    return _signed(changed, "array_except(before, after)", "array_except(after, before)", rows, key)
+
+
+def _stored_columns(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """A stored row is a list of texts: its date, its load time and then these columns."""
+    return [*key, *(name for name in rows.columns if name not in (*key, "loaded_at"))]
+
+
+def _revised(rows: DataFrame, key: Sequence[str], group: Sequence[str], mode: str, latest: tuple) -> DataFrame:
+    """Per changed group, the lists of its stored rows `before` and `after` the batch."""
+    (kept_dates, date), identity, sides = latest, slice(2, 2 + len(key)), pd.Index(["before", "after"])
 
     def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (before,) = state.getOption or ("[]",)
@@ -43,19 +60,26 @@ def revisions(
         after = json.dumps([row for row in newest.values() if row[0] in recent], separators=(",", ":"))
         if after != before:
             state.update((after,))
-            yield pd.DataFrame([[before, after]], columns=sides_of_change, dtype=object)
+            yield pd.DataFrame([[before, after]], columns=sides, dtype=object)
 
     def as_texts(columns: Sequence[str]) -> str:
         return f"to_json(array({', '.join(f'string({column})' for column in columns)}))"
 
-    changed = (
+    fields = [date, "unix_micros(loaded_at)", *_stored_columns(rows, key)]
+    return (
         without_nearby_copies(rows.select(*named(owner=as_texts(group), row=as_texts(fields))))
         .groupBy("owner")
         .applyInPandasWithState(revise, "before string, after string", "rows string", mode, GroupStateTimeout.NoTimeout)
+        .select(*named(**{side: f"from_json({side}, 'array<array<string>>')" for side in sides}))
     )
-    sides = changed.selectExpr(as_rows([(str(BEFORE), "before"), (str(AFTER), "after")], "sign", "side"))
-    types = dict(rows.dtypes)
-    typed = {name: f"CAST(row[{place}] AS {types[name]})" for place, name in enumerate((*key, *values), 2)}
-    return sides.selectExpr("sign", "explode(from_json(side, 'array<array<string>>')) AS row").select(
-        *named(**typed, loaded_at="timestamp_micros(bigint(row[1]))"), "sign"
+
+
+def _signed(changed: DataFrame, before: str, after: str, like: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Two lists of stored rows as rows with their own types again, and a `sign`."""
+    types = dict(like.dtypes)
+    typed = {name: f"CAST(row[{place}] AS {types[name]})" for place, name in enumerate(_stored_columns(like, key), 2)}
+    return (
+        changed.selectExpr(as_rows([(str(BEFORE), before), (str(AFTER), after)], "sign", "side"))
+        .selectExpr("sign", "explode(side) AS row")
+        .select(*named(**typed, loaded_at="timestamp_micros(bigint(row[1]))"), "sign")
     )

@@ -86,8 +86,8 @@ def new_business_outlook(
     predictions: DataFrame | None = None,
 ) -> DataFrame:
     """Expected MRR of each new-business deal as last seen, placed in its expected start month."""
-    expected = with_expected_mrr(latest_new_business(deals), stage_config, slippage_config, scenario_config, predictions)
-    return expected.select(*NEW_BUSINESS_COLUMNS, "source")
+    settings = stage_config, slippage_config, scenario_config
+    return with_expected_mrr(latest_new_business(deals), *settings, predictions).select(*NEW_BUSINESS_COLUMNS, "source")
 
 
 def latest_new_business(deals: DataFrame) -> DataFrame:

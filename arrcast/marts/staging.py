@@ -46,7 +46,8 @@ def stage_products(products: DataFrame) -> DataFrame:
 
 def stage_lines(lines: DataFrame) -> DataFrame:
     """Current contract lines with the months they start and end in. No discount means zero."""
-    return standard_lines(first_per_key(lines, ["customer_id", "contract_id", "product_id", "company_id"], NEWEST_FIRST))
+    key = ["customer_id", "contract_id", "product_id", "company_id"]
+    return standard_lines(first_per_key(lines, key, NEWEST_FIRST))
 
 
 def standard_lines(current: DataFrame, *kept: str) -> DataFrame:

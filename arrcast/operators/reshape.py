@@ -17,7 +17,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that only one of two versions of a table has: both forms of a changed row, and added and removed ones."""
+    """The rows that only one of two versions of a table has: added and removed ones, and changed ones twice."""
     return stack([old.exceptAll(new), new.exceptAll(old)])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from arrcast.errors import ArrcastError
 
 # All that a write leaves in a table's folder: data files, partitions, markers, a model and hidden staging files.
-TABLE_ENTRIES = ("part-*", "*=*", "_SUCCESS", "_SCHEMA", "_FULL_COPY", "_MODEL*", "_temporary", ".*.crc", ".spark-staging-*")
+TABLE_ENTRIES = "part-*,*=*,_SUCCESS,_SCHEMA,_FULL_COPY,_MODEL_*,_temporary,.*.crc,.spark-staging-*"
 
 MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -63,7 +63,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def require_table(spark: SparkSession, folder: str, *further_entries: str) -> None:
     """Refuse a folder that holds anything but the files of a table and the further glob patterns."""
-    present, allowed = len(_entries(spark, folder, "*")), ",".join((*TABLE_ENTRIES, *further_entries))
+    present, allowed = len(_entries(spark, folder, "*")), ",".join((TABLE_ENTRIES, *further_entries))
     if present and present != len(_entries(spark, folder, f"{{{allowed}}}")):
         raise ArrcastError(f"{folder} holds files that are not part of a table, so it is not replaced.")
 

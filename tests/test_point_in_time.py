@@ -32,7 +32,7 @@ def test_an_older_version_that_comes_late_splits_a_period(spark, warehouse):
     assert values(actuals, "month", "segment") == [(day(f"2024-0{n}"), name) for n, name, *_ in periods]
 
 
-def test_deliveries_in_any_order_with_a_stop_and_a_repeat_give_the_whole_history(spark, warehouse, tmp_path, monkeypatch):
+def test_deliveries_out_of_order_stopped_or_repeated_give_the_whole_history(spark, warehouse, tmp_path, monkeypatch):
     folder = write_awkward_sources(tmp_path / "sources", seed=4)
     tables = [pq.read_table(Path(folder, f"{name}.parquet")) for name in ("customers", "subscription_line_items")]
 
@@ -58,7 +58,7 @@ def test_a_replayed_forecast_knows_nothing_that_was_loaded_from_its_day_on(spark
     ]
     settings = (raw(spark, name, *SETTINGS[name]) for name in ("stage_probability_config", "scenario_config"))
     replayed = backtest_new_business(raw(spark, "opportunity_snapshots", *snapshots), *settings)
-    assert values(replayed.where("scenario = 'base'").drop("company_id", "scenario"), "run_date", *replayed.columns[3:]) == [
+    assert values(replayed.where("scenario = 'base'"), "run_date", *replayed.columns[3:]) == [
         (day("2024-02"), 2, 1, 1, 80.0, 80.0, 50.0, 0.625),
         (day("2024-03"), 1, 1, 0, 80.0, 80.0, 50.0, 0.625),
     ]

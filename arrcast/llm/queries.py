@@ -165,7 +165,7 @@ def tokenizer_agreement(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's toxicity and verdict, whether its label was held out, and its offending sentences as start:end."""
+    """Each document's toxicity and verdict, whether its label was held out, and the spans that offend."""
     docs = corpus_table(spark, corpus_dir, "documents").select("doc_id", "text")
     labels = corpus_table(spark, corpus_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}")
     return toxicity.with_toxicity(docs, toxicity.train_toxicity_model(docs, labels)).select(

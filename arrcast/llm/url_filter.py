@@ -62,7 +62,8 @@ def with_url_verdicts(
     parts, passes = size // max_cascade_bytes + 1, Succession()
     for part in range(parts):
         own = listed.where(F.pmod(F.xxhash64("key"), parts) == part)
-        shapes = RuleShapes(label_counts, path_lengths, build_cascade(own.selectExpr("host key"), domains, domain_count))
+        hosts = build_cascade(own.selectExpr("host AS key"), domains, domain_count)
+        shapes = RuleShapes(label_counts, path_lengths, hosts)
         cascade = build_cascade(own, urls.mapInArrow(shapes.universe, "key string"), universe_count)
         judged = passes.store(judged) if part else judged
         judged = judged.withColumn("fitting", F.concat("fitting", _listed_keys(shapes, cascade)))

@@ -67,7 +67,8 @@ def test_hamming_index_finds_everything_within_the_radius(radius):
 
 
 @pytest.mark.parametrize(
-    "settings", [MatchSettings(), MatchSettings(skip_unrelated=True), MatchSettings(2, 0.6, 8), MatchSettings(1, 0.9, 64)]
+    "settings",
+    [MatchSettings(), MatchSettings(skip_unrelated=True), MatchSettings(2, 0.6, 8), MatchSettings(1, 0.9, 64)],
 )
 def test_search_equals_comparing_every_window_with_every_item(settings):
     chance = random.Random(5)
@@ -99,7 +100,8 @@ def test_short_items_and_scripts_without_spaces_are_found():
 
 def test_nine_in_ten_items_are_found_with_one_word_changed(sample_rows):
     items = [text for (text,) in sample_rows("benchmark", "text")]
-    edited = [" ".join([*words[:at], "other", *words[at + 1 :]]) for words in map(str.split, items) for at in range(len(words))]
+    places = [(words, at) for words in map(str.split, items) for at in range(len(words))]
+    edited = [" ".join([*words[:at], "other", *words[at + 1 :]]) for words, at in places]
     assert np.mean([bool(hits) for hits in search(edited, items)]) >= 0.9
 
 

@@ -91,8 +91,8 @@ def test_report_hashes_the_groups(spark, rows, plain, tmp_path):
 
 def test_both_sides_of_a_group_spell_its_bytes(spark, tokenizers):
     texts = ["Unbelievably, 中文 😀 works.", "  two\nlines "]
-    groups = TokenAlignment(documents(spark, [(n, text, None) for n, text in enumerate(texts)], 1), *tokenizers).groups()
-    joined = [b"", b""]
+    docs = documents(spark, [(number, text, None) for number, text in enumerate(texts)], partitions=1)
+    groups, joined = TokenAlignment(docs, *tokenizers).groups(), [b"", b""]
     for doc_id, start, end, *sides in groups.orderBy("doc_id", "start").collect():
         joined[doc_id] += (wanted := f" {texts[doc_id]}".encode()[start:end])
         for tokenizer, ids in zip(tokenizers, sides):

@@ -14,8 +14,9 @@ from arrcast.llm.columns import looked_up, packed, text_or_empty, unpacked
 from arrcast.operators.reshape import stack
 from arrcast.sources.scratch import materialize
 
-# The benchmark text in one index, which is about ten times as large and goes to every executor.
-INDEX_TEXT_BYTES = 8 * 2**20
+# The benchmark text in one index. That goes to every executor, and takes some ten times as much and
+# 256 KB for each distinct length of item.
+INDEX_TEXT_BYTES = 2 * 2**20
 
 MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, n_words: long>>"
 

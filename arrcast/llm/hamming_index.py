@@ -10,28 +10,26 @@ PAIRS_AT_ONCE = 2**20
 class HammingIndex:
     """Fingerprints filed by each of their four blocks of 16 bits.
 
-    Two fingerprints within the radius differ by at most a quarter of it in some block. Each block has
-    a table, addressed by its value, that marks all values so close to that of a fingerprint. A search
-    that looks up its own four blocks therefore misses nothing, and measures only the marked queries.
+    Each block has a table, addressed by its value, with the distance to the nearest fingerprint in that
+    block. A query's four entries add up to no more than its distance to any fingerprint. Only where
+    they stay within the radius, which takes a block within a quarter of it, is the query measured.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         if not 0 <= radius <= 64:
             raise ValueError("The radius must be from 0 to 64 bits.")
         self.fingerprints, self.radius = fingerprints, radius
-        flips = BLOCK_VALUES[np.bitwise_count(BLOCK_VALUES) <= radius // BLOCKS]
-        tables = np.zeros((BLOCKS, len(BLOCK_VALUES)), bool)
-        for table, values in zip(tables, _blocks(fingerprints)):
+        self._tables = np.full((BLOCKS, len(BLOCK_VALUES)), 64 // BLOCKS, np.uint8)
+        for table, values in zip(self._tables, _blocks(fingerprints)):
             for value in np.unique(values):
-                table[value ^ flips] = True
-        self._packed_tables = np.packbits(tables, axis=1)
+                np.minimum(table, np.bitwise_count(BLOCK_VALUES ^ value), out=table)
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of all pairs of a query and a fingerprint within the radius, each pair once and in order."""
-        marked = np.zeros(len(queries), np.uint8)
-        for table, values in zip(np.unpackbits(self._packed_tables, axis=1), _blocks(queries)):
-            marked |= table.take(values, mode="wrap")
-        asked, count = np.flatnonzero(marked.view(bool)), max(len(self.fingerprints), 1)
+        at_least = np.zeros(len(queries), np.uint8)
+        for table, values in zip(self._tables, _blocks(queries)):
+            at_least += table.take(values, mode="wrap")
+        asked, count = np.flatnonzero(at_least <= self.radius), max(len(self.fingerprints), 1)
         pairs, step = [], max(PAIRS_AT_ONCE // count, 1)
         for some in (asked[first : first + step] for first in range(0, len(asked) + 1, step)):
             close = np.bitwise_count(self.fingerprints[:, None] ^ queries.take(some)) <= self.radius

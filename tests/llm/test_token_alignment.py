@@ -32,10 +32,11 @@ def tokenizers(paths):
 
 
 @pytest.fixture(scope="module")
-def rows() -> list[tuple]:
+def rows(sample_rows) -> list[tuple]:
     chance = random.Random(5)
     mixed = [(number, "".join(chance.choices(FRAGMENTS, k=number % 12)), None) for number in range(600)]
-    return [*odd_documents(long_words=70_000), *mixed, (900, "a▁b", None)]
+    sample = sample_rows("documents", "doc_id", "text", "source")[:500]
+    return [*odd_documents(long_words=70_000), *mixed, (900, "a▁b", None), *sample]
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,7 @@ def test_summary_equals_brute_force_whether_counts_are_sent_or_joined(spark, tok
 
 
 def test_report_hashes_the_groups(spark, rows, plain, tmp_path):
-    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, rows, partitions=1).write.parquet(str(tmp_path / "documents.parquet"))
     hashed = [(*sizes, groups and hashlib.sha256(groups.encode()).hexdigest()) for *sizes, groups in plain]
     assert tuples(queries.tokenizer_agreement(spark, str(tmp_path))) == in_order(hashed)
 

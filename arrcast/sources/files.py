@@ -73,8 +73,8 @@ def table_writer(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     spark = rows.sparkSession
     require_table(spark, folder)
     writer = rows.write.format(file_format).mode("overwrite").option("path", qualified(spark, folder))
-    # `is_complete` relies on the marker, which some clusters switch off.
-    return writer.option(MARKS_SUCCESS, "true")
+    # Some clusters switch off the marker that `is_complete` relies on, or keep the partitions that are not written.
+    return writer.option(MARKS_SUCCESS, "true").option("partitionOverwriteMode", "static")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,11 +10,12 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from arrcast.errors import NoModelError
+from arrcast.graph import Facts
 from arrcast.jobs import modelling, refresh
 from arrcast.models import folds, registry
 from arrcast.models.datasets import DEALS, Boosting
 from arrcast.sources.deliveries import Sources
-from tests.small_business import ROWS, SETTINGS, loaded
+from tests.small_business import SETTINGS, loaded
 from tests.support import assert_same, day, values, write_sources
 from tests.test_models import made_up_deals, store_deals
 
@@ -51,10 +52,10 @@ def test_a_model_that_was_never_saved_is_named_and_nothing_is_replaced(warehouse
     assert values(modelling.score_with_saved(warehouse, DEALS, ["boosted"]), "p_ml") == [1.0] * 20
 
 
-def test_a_refresh_in_a_later_session_scores_new_deals_with_the_champion(spark, warehouse, tmp_path):
+def test_a_later_session_and_a_refresh_score_new_deals_without_fitting(spark, warehouse, tmp_path):
     won = [{"snapshot_date": day("2024-02-29"), "stage": "closed won"}]
-    first = write_sources(tmp_path / "first", **ROWS | {"opportunity_snapshots": [{}, *won]}, **SETTINGS)
-    refresh.refresh_warehouse([Sources(spark, first)], warehouse)
+    first = write_sources(tmp_path / "first", opportunity_snapshots=[{}, *won])
+    Facts(Sources(spark, first)).store(published=[DEALS.feature_table], warehouse=warehouse)
     modelling.train_models(warehouse, replace(DEALS, boosting=Boosting(trees=2)))
     modelling.publish_selection(warehouse, spark.sql("SELECT 'deals' AS dataset, 'boosted' AS preferred_model"))
 

@@ -37,7 +37,7 @@ class Layout(NamedTuple):
 
 def write_table(rows: DataFrame, folder: str, layout: Layout, counted: Mapping[str, str] | None = None) -> dict:
     """Write rows and return their `description`, counting on the way those that meet each condition of `counted`."""
-    spark, observation = rows.sparkSession, Observation()
+    spark, observation, columns_alone = rows.sparkSession, Observation(), rows.limit(0)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if layout.partition_by:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
@@ -59,6 +59,9 @@ def write_table(rows: DataFrame, folder: str, layout: Layout, counted: Mapping[s
             writer.bucketBy(buckets, *layout.bucket_by).sortBy(*layout.bucket_by).saveAsTable(entry)
     else:
         writer.save()
+    if layout.partition_by and not files.matching(spark, folder, "*=*"):
+        # Without rows there is no partition, and other tools would find no file to tell them the columns.
+        files.table_writer(columns_alone, folder).save()
 
     details = {"bucket_by": list(layout.bucket_by), "buckets": buckets, "counts": observation.get if counted else {}}
     described = rows.schema.jsonValue() | details

@@ -15,7 +15,7 @@ from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS, SOURCE_KEYS
 from arrcast.sources.source_state import SourceState
 from arrcast.streaming import corrections, telemetry
 from tests.awkward import write_awkward_sources
-from tests.support import Expected, assert_same, day, instant, raw, raw_table, values, write_sources
+from tests.support import Expected, assert_same, day, instant, raw, raw_table, rows_scanned, values, write_sources
 
 
 @pytest.fixture(scope="module")

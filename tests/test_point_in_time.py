@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from arrcast import cli
 from arrcast.jobs import catalog, segment_history
 from arrcast.jobs.segment_history import merge_segment_history
 from arrcast.marts.replay import backtest_new_business
@@ -14,6 +15,8 @@ from tests.small_business import SETTINGS, loaded
 from tests.support import Expected, assert_same, day, instant, raw, values
 from tests.test_incremental import stop_at
 
+REPLAYED = "new_business_backtest"
+
 
 def test_an_older_version_that_comes_late_splits_a_period(spark, warehouse):
     def merged(customers: list[dict], *lines: dict) -> list:
@@ -62,3 +65,11 @@ def test_a_replayed_forecast_knows_nothing_that_was_loaded_from_its_day_on(spark
         (day("2024-02"), 2, 1, 1, 80.0, 80.0, 50.0, 0.625),
         (day("2024-03"), 1, 1, 0, 80.0, 80.0, 50.0, 0.625),
     ]
+
+
+def test_both_commands_leave_tables_that_sql_can_read(spark, warehouse, source_dir, expected):
+    for command in ("merge-segments", "backtest-new-business"):
+        assert cli.main([command, "--sources", source_dir, "--warehouse", warehouse.root]) == 0
+    assert catalog.register_views(warehouse) == [segment_history.ACTUALS, segment_history.HISTORY, REPLAYED]
+    assert_same(spark.table(segment_history.HISTORY), expected["customer_segment_history"])
+    assert_same(spark.table(REPLAYED), expected["backtest_new_business"])

@@ -1,6 +1,14 @@
-"""Dealing documents into shards that are even in bytes, tokens and rows, by vector bin packing."""
+"""Dealing documents into shards that are even in bytes, tokens and rows, by vector bin packing.
 
-from math import ceil, isqrt
+Two steps take turns until every group has a shard. One task places the largest waiting groups, with
+all shards in view. The others are then dealt into lanes, which share out the capacity that is left
+and fill it side by side. A lane never overfills its part, so its errors cannot add up with those of
+other lanes: what does not fit waits for the next turn.
+"""
+
+from collections.abc import Callable
+from itertools import count
+from math import ceil, gcd, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -11,28 +19,23 @@ from arrcast.errors import InvalidInputError
 from arrcast.functions import formulas, named, over
 from arrcast.llm.batches import offsets_of
 from arrcast.llm.columns import packed, text_or_empty, unpacked, word_count
-from arrcast.operators.running import with_rank
+from arrcast.operators.reshape import stack
+from arrcast.operators.running import with_running_totals
 from arrcast.sources.scratch import materialize
+from arrcast.sources.warehouse import few_rows
 
 LOADS = ("bytes", "tokens", "documents")
-
-# A task packs this many items. If there are more, it packs them into bundles, which are the items of the next level.
 ITEMS_PER_TASK = 8192
-ITEMS_PER_BUNDLE = 16
-
-# Short and long documents are bundled apart. Were all bundles alike, none could make up for a lopsided group.
-BUNDLE_KINDS = 2
 
-# Bundling leaves at least this many items for each shard, so that there are small ones to even them out with.
-MIN_ITEMS_PER_SHARD = 512
-
-# A task's work grows with the square of the shards it fills, so no task fills more than this many.
+# Placing a group costs a dot product for each shard in view, so no lane fills more than this many.
 SHARDS_PER_TASK = 256
 
 # An item is placed while bins still have this many times its size to spare, and so many per bin are kept for last.
 HEADROOM = 8
 GOLDEN_RATIO = (1 + 5**0.5) / 2
 
+UNPLACED = -1
+
 
 def stored_size(text: Column | str) -> Column:
     """The bytes a text takes in a shard: its UTF-8 and a separator."""
@@ -45,23 +48,24 @@ def with_shards(
     tokens: Column | None = None,
     items_per_task: int = ITEMS_PER_TASK,
     group: Column | None = None,
+    scatter: bool = False,
 ) -> DataFrame:
     """Add to rows of (doc_id, text) their `shard` and their `slot` in it, both gapless from 0.
 
-    Rows that are equal in `group`, by default in their text, stay in one shard, in consecutive slots.
-    Shards differ in `stored_size` by at most the largest group or bundle of groups, and `tokens` (by
+    Rows that are equal in `group`, by default in their text, stay in one shard: in consecutive slots,
+    or with `scatter` spread evenly over it, which is the better order to train in. However many groups
+    and shards there are, shards differ in `stored_size` by at most the largest group, and `tokens` (by
     default words) and rows are evened out within that. A group larger than a fair share therefore has a
     shard to itself; group by doc_id to spread copies instead. Slots come from counts that are handed
     down, so no task holds a whole shard, and only rows with the same doc_id and group must meet in one.
-    More than `SHARDS_PER_TASK` shards are filled by several tasks, which at worst triples that difference.
 
     A null text is empty, and a very long one is never cut but weighs as much as it is. Null and repeated
     doc_ids and repeated rows each get a slot. The result does not depend on partitioning, except for
     the order of rows with the same doc_id and text. No rows give no rows, and columns named shard or
     slot are replaced.
     """
-    if shards < 1 or items_per_task < ITEMS_PER_BUNDLE:
-        raise InvalidInputError(f"There must be at least one shard, and {ITEMS_PER_BUNDLE} items per task.")
+    if shards < 1 or items_per_task < 1:
+        raise InvalidInputError("There must be at least one shard, and one item per task.")
     rows = packed(
         docs,
         item=F.xxhash64(text_or_empty("text") if group is None else group),
@@ -70,35 +74,48 @@ def with_shards(
         tokens=word_count("text") if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long"),
     )
     measured = materialize(rows.drop("row").withColumn("documents", F.lit(1)))
-    placed = _placed(_summed(measured, "item"), shards, items_per_task)
+    packing = _Packing(measured.groupBy("item").agg(*_sums()), shards, items_per_task)
+    placed = _with_first_slots(packing.run())
+    lengths = packing.filled[:, -1].tolist()
 
     # With as many pieces as the square root of the rows, neither a piece nor the list of a group's pieces is large.
-    piece = F.pmod("draw", isqrt(measured.count()) + 1)
+    piece = F.pmod("draw", isqrt(sum(lengths)) + 1)
     pieces = measured.groupBy("item", piece.alias("piece")).count().join(placed, "item")
     before = f"first_slot + sum(count) {over(['item'], 'piece', 'UNBOUNDED PRECEDING')} - count"
     pieces = pieces.select("item", "piece", "shard", *named(first_slot=before))
 
     slot = f"first_slot + row_number() {over(['item', 'piece'], 'row.doc_id')} - 1"
     slotted = rows.withColumn("piece", piece).join(pieces, ["item", "piece"]).withColumns(formulas(slot=slot))
-    return unpacked(slotted, "shard", "slot")
+    return unpacked(_scattered(slotted, lengths) if scatter else slotted, "shard", "slot")
+
 
+def residual_capacity(filled: np.ndarray, total: np.ndarray, *coming: np.ndarray) -> np.ndarray:
+    """What each bin lacks of a fair share of the `total`, given the loads it is `filled` with and any large `coming`."""
+    known = np.vstack([filled, *coming])
+    return np.array([_fair_share(loads, whole, len(filled)) for loads, whole in zip(known.T, total)]) - filled
 
-def pack_vectors(loads: np.ndarray, bins: int) -> np.ndarray:
+
+def pack_vectors(
+    loads: np.ndarray, capacity: np.ndarray, later: np.ndarray | int = 0, overfill: bool = True
+) -> np.ndarray:
     """The bin for each row of `loads`, whose first column is the one that has to come out even.
 
-    Each item goes to the bin whose remaining capacity has the highest dot product with it, both
-    measured against what is still to be placed. Only bins with room in the first column take part; if
-    there are none, the item goes to the one with the most.
+    Each item goes to the bin whose remaining `capacity` has the highest dot product with it, both
+    measured against what is still to be placed, here or `later`. Only bins with room in the first
+    column take part. If there are none, the item may `overfill` the one with the most, or stays `UNPLACED`.
     """
-    demands = loads / [_fair_share(column, bins) for column in loads.T]
-    order = _packing_order(demands, bins)
-    unplaced = np.maximum(np.cumsum(demands[order][::-1], axis=0)[::-1], 1e-12)
-    room, first_room = np.ones((bins, loads.shape[1])), np.ones(bins)
-    chosen = np.empty(len(loads), np.int64)
+    unit = np.maximum(capacity.max(axis=0), 1)
+    demands = loads / unit
+    order = _packing_order(demands, len(capacity))
+    unplaced = np.maximum(np.cumsum(demands[order][::-1], axis=0)[::-1] + later / unit, 1e-12)
+    room, first_room = np.maximum(capacity / unit, 0), capacity[:, 0] / unit[0]
+    chosen = np.full(len(loads), UNPLACED)
     for item, weighted in zip(order.tolist(), demands[order] / unplaced**2):
         demand = demands[item]
-        best = np.where(first_room >= demand[0], room @ weighted, -1).argmax()
+        best = np.where(first_room >= demand[0], room @ weighted, -np.inf).argmax()
         if first_room[best] < demand[0]:
+            if not overfill:
+                continue
             best = first_room.argmax()
         chosen[item] = best
         first_room[best] -= demand[0]
@@ -120,61 +137,107 @@ def _packing_order(demands: np.ndarray, bins: int) -> np.ndarray:
     return order
 
 
-def _fair_share(loads: np.ndarray, bins: int) -> float:
+def _fair_share(loads: np.ndarray, total: int, bins: int) -> float:
     """What each bin holds if the loads too large for that get bins of their own and the rest is spread evenly."""
-    rest = loads.sum() - offsets_of(np.sort(loads)[::-1][: bins - 1])
+    rest = total - offsets_of(np.sort(loads)[::-1][: bins - 1])
     return max((rest / (bins - np.arange(len(rest)))).min(), 1.0)
 
 
-def _summed(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(F.col(key).alias("item")).agg(*(F.sum(load).alias(load) for load in LOADS))
+class _Packing:
+    """Groups on their way into shards. All that is collected is how far each shard is `filled`."""
 
+    def __init__(self, items: DataFrame, shards: int, items_per_task: int):
+        self._waiting, self._items_per_task, self._steps = materialize(items), items_per_task, []
+        self._total = _loads_by(self._waiting.withColumn("corpus", F.lit(0)), "corpus", 1)[0]
+        self.filled = np.zeros((shards, len(LOADS)), np.int64)
 
-def _placed(items: DataFrame, shards: int, items_per_task: int) -> DataFrame:
-    """Each item's shard and the `first_slot` of its documents there."""
-    items = materialize(items)
-    count, last_level = items.count(), max(items_per_task, MIN_ITEMS_PER_SHARD * shards)
-    if count <= last_level:
-        return _in_shards(items, shards).selectExpr("item", "int(bin) AS shard", "offset AS first_slot")
+    def run(self) -> DataFrame:
+        """Each item with its shard, the `step` and `lane` that placed it, and its `offset` among their documents."""
+        self._place_largest()
+        while self._unplaced().any():
+            self._place_in_lanes()
+            self._place_largest()
+        return stack(self._steps)
 
-    lanes = ceil(count / items_per_task)
-    bundles_per_lane = max(max(count // ITEMS_PER_BUNDLE, last_level) // lanes, BUNDLE_KINDS)
-    bundled = _packed(items, lanes * bundles_per_lane, F.xxhash64("item"), lanes, BUNDLE_KINDS)
-    bundles = _placed(_summed(bundled, "bin"), shards, items_per_task).withColumnRenamed("item", "bin")
-    return bundled.join(bundles, "bin").selectExpr("item", "shard", "first_slot + offset AS first_slot")
+    def _unplaced(self) -> np.ndarray:
+        return self._total - self.filled.sum(axis=0)
 
+    def _place_largest(self) -> None:
+        filled, total, unplaced = self.filled, self._total, self._unplaced()
 
-def _in_shards(items: DataFrame, shards: int) -> DataFrame:
-    """The last level. Several lanes get the items in turn by falling size, and so a like load for each shard."""
-    lanes = ceil(shards / SHARDS_PER_TASK)
-    if lanes == 1:
-        return _packed(items, shards, F.col("item"), lanes)
-    ranked = with_rank(items.withColumn("corpus", F.lit(0)), ["corpus"], ["-bytes", "item"], "place")
-    return _packed(ranked, shards, (F.col("place") - 1) % shards, lanes)
+        def choose(_: int, loads: np.ndarray) -> np.ndarray:
+            return pack_vectors(loads, residual_capacity(filled, total, loads), later=unplaced - loads.sum(axis=0))
 
+        size = sum(F.col(load) / max(whole, 1) for load, whole in zip(LOADS, total.tolist()))
+        largest = self._waiting.orderBy(size.desc(), "item").limit(self._items_per_task)
+        placed = self._step(largest.withColumn("lane", F.lit(0).cast("long")), choose)
+        self._waiting = self._waiting.join(placed, "item", "anti")
 
-def _packed(items: DataFrame, bins: int, turn: Column, lanes: int, kinds: int = 1) -> DataFrame:
-    """Deal the items into lanes by `turn`, part each lane into kinds by bytes per document, and pack each kind.
+    def _place_in_lanes(self) -> None:
+        """Shards form teams of like capacity. Each lane fills a part of one team's, in proportion to its own loads."""
+        capacity = residual_capacity(self.filled, self._total)
+        with_room = np.argsort(-capacity[:, 0], kind="stable")[: max(np.count_nonzero(capacity[:, 0] > 0), 1)]
+        teams = ceil(len(with_room) / SHARDS_PER_TASK)
+        lanes_per_team = ceil(self._waiting.count() / teams / self._items_per_task)
+        team = F.pmod(F.xxhash64("item", F.lit(len(self._steps))), len(with_room)) % teams
+        dealt = self._waiting.withColumns({"team": team, "lane": team + teams * F.pmod("item", lanes_per_team)})
+        team_loads = np.maximum(_loads_by(dealt, "team", teams), 1)
 
-    A lane has every `lanes`-th bin to itself. `offset` counts the documents that come before an item in its bin.
-    """
+        def choose(lane: int, loads: np.ndarray) -> np.ndarray:
+            own, share = with_room[lane % teams :: teams], loads.sum(axis=0) / team_loads[lane % teams]
+            bins = pack_vectors(loads, capacity[own] * share, overfill=False)
+            return np.where(bins == UNPLACED, UNPLACED, own[bins])
+
+        self._waiting = self._step(dealt, choose).where(F.col("shard") == UNPLACED).select("item", *LOADS)
+
+    def _step(self, dealt: DataFrame, choose: Callable[[int, np.ndarray], np.ndarray]) -> DataFrame:
+        """Let `choose` name the shards for each lane's loads, and store and count what it decides."""
+
+        def pack_lane(lane: pa.Table) -> pa.Table:
+            lane = lane.sort_by("item")
+            chosen = choose(lane["lane"][0].as_py(), np.column_stack([lane[load] for load in LOADS]))
+            order = np.argsort(chosen, kind="stable")
+            lane, chosen = lane.take(order), chosen[order]
+            before = offsets_of(lane["documents"].to_numpy())
+            offsets = before[:-1] - before[np.searchsorted(chosen, chosen)]
+            return lane.append_column("shard", [chosen]).append_column("offset", [offsets])
 
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("item")
-        loads, chosen = np.column_stack([lane[load] for load in LOADS]), np.empty(lane.num_rows, np.int64)
-        by_length = np.argsort(loads[:, 0] / loads[:, -1], kind="stable")
-        own_bins = np.arange(lane["lane"][0].as_py(), bins, lanes)
-        for members, targets in zip(np.array_split(by_length, kinds), np.array_split(own_bins, kinds)):
-            chosen[members] = targets[pack_vectors(loads[members], len(targets))]
-        order = np.argsort(chosen, kind="stable")
-        lane, chosen = lane.take(order), chosen[order]
-        before = offsets_of(lane["documents"].to_numpy())
-        return (
-            lane.drop_columns("lane")
-            .append_column("bin", [chosen])
-            .append_column("offset", [before[:-1] - before[np.searchsorted(chosen, chosen)]])
-        )
-
-    schema = ", ".join(f"`{name}` long" for name in ("item", *LOADS, "bin", "offset"))
-    in_lanes = items.select("item", *LOADS, F.pmod(turn, lanes).alias("lane"))
-    return materialize(in_lanes.groupBy("lane").applyInArrow(pack_lane, schema))
+        schema = ", ".join(f"`{name}` long" for name in ("item", *LOADS, "lane", "shard", "offset"))
+        decided = materialize(dealt.select("item", *LOADS, "lane").groupBy("lane").applyInArrow(pack_lane, schema))
+        placed = decided.where(F.col("shard") != UNPLACED)
+        self.filled = self.filled + _loads_by(placed, "shard", len(self.filled))
+        self._steps.append(placed.withColumn("step", F.lit(len(self._steps))))
+        return decided
+
+
+def _sums() -> list[Column]:
+    return [F.sum(load).alias(load) for load in LOADS]
+
+
+def _loads_by(items: DataFrame, number: str, numbers: int) -> np.ndarray:
+    """The summed loads for each value of a column that holds numbers from 0."""
+    loads = np.zeros((numbers, len(LOADS)), np.int64)
+    for key, *sums in items.groupBy(number).agg(*_sums()).collect():
+        loads[key] = sums
+    return loads
+
+
+def _with_first_slots(placed: DataFrame) -> DataFrame:
+    """Each item's shard and the `first_slot` of its documents, which follow those of earlier steps and lanes."""
+    run = ["shard", "step", "lane"]
+    runs = placed.groupBy(*run).agg(*named(held="sum(documents)"))
+    reached = with_running_totals(runs, ["shard"], ["step", "lane"], reached="held")
+    return placed.join(reached, run).select("item", *named(shard="int(shard)", first_slot="reached - held + offset"))
+
+
+def _scattered(slotted: DataFrame, lengths: list[int]) -> DataFrame:
+    """Renumber each shard's slots in strides of about its golden section, which keeps any run of them evenly apart."""
+
+    def stride(length: int) -> int:
+        return next(step for step in count(round(length / GOLDEN_RATIO**2)) if gcd(step, length) == 1)
+
+    rows = [(shard, length, stride(length)) for shard, length in enumerate(lengths)]
+    strides = few_rows(slotted.sparkSession, rows, "shard int, length long, stride long")
+    return slotted.join(F.broadcast(strides), "shard").withColumns(
+        formulas(slot="bigint(CAST(slot AS decimal(18)) * stride % length)")
+    )

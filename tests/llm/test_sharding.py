@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from arrcast.errors import InvalidInputError
 from arrcast.llm import queries, sharding
-from arrcast.llm.sharding import SHARDS_PER_TASK, pack_vectors, stored_size, with_shards
+from arrcast.llm.sharding import ITEMS_PER_TASK, SHARDS_PER_TASK, pack_vectors, stored_size, with_shards
 from tests.llm.support import documents, in_order, odd_documents, tuples, with_clashes
 
 
@@ -22,9 +22,13 @@ def checked_layout(sharded) -> pd.DataFrame:
     return rows
 
 
+def in_empty_bins(loads: np.ndarray, bins: int) -> np.ndarray:
+    return pack_vectors(loads, sharding.residual_capacity(np.zeros((bins, 3), int), loads.sum(axis=0), loads))
+
+
 def test_unlike_loads_are_paired_up():
     loads = np.array([[10, 90, 1], [10, 10, 9], [10, 90, 1], [10, 10, 9]])
-    bins = pack_vectors(loads, 2)
+    bins = in_empty_bins(loads, 2)
     assert loads[bins == 0].sum(axis=0).tolist() == loads[bins == 1].sum(axis=0).tolist()
 
 
@@ -44,13 +48,37 @@ def test_packing_equals_a_plain_dot_product_loop(seed):
         wanted[item] = best = max(fit, key=fit.get)
         first, *others = (free - need for free, need in zip(room[best], demands[item]))
         room[best] = [first, *(max(free, 0) for free in others)]
-    assert dict(enumerate(pack_vectors(loads, bins).tolist())) == wanted
+    assert dict(enumerate(in_empty_bins(loads, bins).tolist())) == wanted
 
 
 @given(st.lists(st.tuples(*(st.integers(least, 10**4) for least in (1, 0, 1))), min_size=1), st.integers(1, 8))
 def test_bins_differ_by_at_most_the_largest_load(loads, bins):
     loads = np.array(loads)
-    assert np.ptp(np.bincount(pack_vectors(loads, bins), loads[:, 0], bins)) <= loads[:, 0].max()
+    assert np.ptp(np.bincount(in_empty_bins(loads, bins), loads[:, 0], bins)) <= loads[:, 0].max()
+
+
+def test_a_lane_leaves_what_does_not_fit():
+    loads, capacity = np.array([[9, 1, 1], [5, 1, 1], [3, 1, 1]]), np.array([[4.0, 2, 2], [6, 2, 2]])
+    assert pack_vectors(loads, capacity, overfill=False).tolist() == [sharding.UNPLACED, 1, 0]
+
+
+@pytest.mark.parametrize(
+    "groups, shards",
+    [(ITEMS_PER_TASK, 16), (ITEMS_PER_TASK + 1, 16), (30_000, SHARDS_PER_TASK), (30_000, SHARDS_PER_TASK + 1)],
+)
+def test_shards_differ_by_at_most_the_largest_group_at_any_size(spark, groups, shards):
+    docs = spark.range(groups).selectExpr("id AS doc_id", "id || repeat(' x', int(pow(1.3, id % 20))) AS text")
+    rows = checked_layout(with_shards(docs, shards))
+    sizes = rows.groupby("shard").bytes.sum()
+    assert len(rows) == groups and len(sizes) == shards and np.ptp(sizes) <= rows.bytes.max()
+
+
+def test_scattered_slots_are_gapless_and_keep_twins_apart(spark):
+    rows = [(number, f"text {number}", "a") for number in range(300)] * 2
+    slots = with_shards(documents(spark, rows), 3, scatter=True).toPandas()
+    assert all(sorted(own) == list(range(len(own))) for _, own in slots.groupby("shard").slot)
+    twins = slots.groupby("text")
+    assert (twins.shard.nunique() == 1).all() and twins.slot.agg(np.ptp).min() > 60
 
 
 @pytest.mark.parametrize("items_per_task", [2000, 100_000])

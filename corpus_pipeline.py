@@ -51,9 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's shard and slot, replacing any columns of those names.
 
-    Equal texts, null counting as empty, share a shard. Every row gets a slot of its own, whatever its doc_id.
+    Equal texts, null counting as empty, share a shard, in which they lie far apart so that training does
+    not meet a repeat at once. Every row gets a slot of its own, whatever its doc_id.
     """
-    return sharding.with_shards(docs, queries.SHARDS)
+    return sharding.with_shards(docs, queries.SHARDS, scatter=True)
 
 
 STAGES = [

@@ -25,11 +25,16 @@ from arrcast.sources.scratch import materialize
 
 MIN_COSINE = 0.98
 
-# Vectors in an average cell. Tiles, which bound a task's memory, hold four times as many.
-CELL_VECTORS = 2048
-CELLS_PER_TILE = 4
+# Vectors in an average cell, and the most values they may have together. Tiles, which bound a task's memory, hold
+# twice as many. A vector is copied to every cell whose border is near, so cells are as large as that memory allows.
+CELL_VECTORS = 16_384
+CELL_VALUES = 2**22
+CELLS_PER_TILE = 2
 MAX_CENTRES = 1000
 
+# So many vectors are compared with all centres at once.
+CHUNK_VECTORS = 8192
+
 VECTOR_COLUMNS = ("node", "first_id", "copies", "embedding")
 
 # The shells of a cell: within half the linking distance of its centre, within reach of that core, and beyond.
@@ -106,11 +111,11 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 def _stays(distinct: DataFrame, min_cosine: float, cell_vectors: int, with_cores: bool) -> DataFrame:
     """Each vector once per cell that it lives in or visits, with its `kind` there and the cell's `tiles` by kind."""
-    reach, tile_vectors = float(chord(min_cosine)) + SLACK, CELLS_PER_TILE * cell_vectors
+    reach, tile_vectors = float(chord(min_cosine)) + SLACK, f"({CELLS_PER_TILE} * max(cell_size))"
     core = reach / 2 - 2 * SLACK
     shell = f"if(distance <= {literal(core)}, {CORE}, if(distance <= {literal(1.5 * reach)}, {RING}, {RIM}))"
-    placed = materialize(_placed(distinct, reach, cell_vectors, tile_vectors))
-    stays = placed.select(*VECTOR_COLUMNS, F.inline("stays")).withColumns(formulas(kind=f"2 * {shell} + int(NOT home)"))
+    placed = materialize(_placed(distinct, reach, cell_vectors)).select(*VECTOR_COLUMNS, "cell_size", F.inline("stays"))
+    stays = placed.withColumns(formulas(kind=f"2 * {shell} + int(NOT home)"))
 
     def tiles(kind: str) -> str:
         return f"array({', '.join(f'ceil(count_if({kind} = {number}) / {tile_vectors})' for number in range(KINDS))})"
@@ -120,7 +125,7 @@ def _stays(distinct: DataFrame, min_cosine: float, cell_vectors: int, with_cores
     cells = stays.groupBy("cell").agg(
         *named(
             radius="max(if(home, distance, NULL))",
-            divided=f"{with_cores} AND count_if(kind div 2 = {CORE}) > {cell_vectors}",
+            divided=f"{with_cores} AND count_if(kind div 2 = {CORE}) > max(cell_size)",
             divided_tiles=tiles("kind"),
             undivided_tiles=tiles(undivided),
             anchor=f"min(if(kind = {2 * CORE}, node, NULL))",
@@ -173,12 +178,15 @@ def _traversed(stays: DataFrame, min_cosine: float, report: Callable[..., Iterat
     return _tile_pairs(stays).groupBy("cell", "low", "high").applyInArrow(traverse, schema)
 
 
-def _placed(distinct: DataFrame, reach: float, cell_vectors: int, chunk_vectors: int) -> DataFrame:
+def _placed(distinct: DataFrame, reach: float, cell_vectors: int) -> DataFrame:
     """Each vector with its `stays`: its home cell, and the later cells that may hold a partner."""
+    cell_size = f"least({cell_vectors}, ceil({CELL_VALUES} / max(space.length)))"
+    chunk_vectors = min(CELLS_PER_TILE * cell_vectors, CHUNK_VECTORS)
     spaces = distinct.groupBy("space").agg(
         *named(
             first_node="min(node)",
-            spacing=f"greatest({cell_vectors}, ceil(count(*) / {MAX_CENTRES}))",
+            cell_size=cell_size,
+            spacing=f"greatest({cell_size}, ceil(count(*) / {MAX_CENTRES}))",
             chunks=f"ceil(count(*) / {chunk_vectors})",
         )
     )
@@ -187,7 +195,7 @@ def _placed(distinct: DataFrame, reach: float, cell_vectors: int, chunk_vectors:
     centres = top_per_key(sampled, ["first_node"], "digest", MAX_CENTRES, "rank").selectExpr(
         "first_node AS centres_of", "explode(sequence(0, chunks - 1)) AS sent_to", "node AS cell", "embedding AS centre"
     )
-    members = sized.selectExpr(*VECTOR_COLUMNS, "first_node", "pmod(digest.low, chunks) AS chunk")
+    members = sized.selectExpr(*VECTOR_COLUMNS, "cell_size", "first_node", "pmod(digest.low, chunks) AS chunk")
 
     def place(rows: pa.Table, cells: pa.Table) -> pa.Table:
         cells = cells.sort_by("cell")
@@ -205,7 +213,7 @@ def _placed(distinct: DataFrame, reach: float, cell_vectors: int, chunk_vectors:
 
     schema = (
         f"node long, first_id long, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()},"
-        " stays array<struct<cell: long, distance: double, home: boolean>>"
+        " cell_size long, stays array<struct<cell: long, distance: double, home: boolean>>"
     )
     chunks = members.groupBy("first_node", "chunk").cogroup(centres.groupBy("centres_of", "sent_to"))
     return chunks.applyInArrow(place, schema)

@@ -94,6 +94,17 @@ def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
     assert crowd < 300 < others
 
 
+def test_evenly_spread_vectors_are_copied_little_and_long_ones_get_smaller_cells(spark):
+    def stays(count: int, dimensions: int):
+        values = f"transform(sequence(1, {dimensions}), axis -> double(xxhash64(id, axis)))"
+        vectors = spark.range(count).selectExpr("id AS vec_id", f"{values} AS embedding", "0 AS label")
+        distinct = embedding_dedup._distinct_vectors(embedding_dedup._identified(vectors))
+        return embedding_dedup._stays(distinct, 0.98, embedding_dedup.CELL_VECTORS, with_cores=True)
+
+    assert embedding_dedup._tile_pairs(stays(32_000, 64)).count() < 3 * 32_000
+    assert set(tuples(stays(10, 4096), "cell_size")) == {(1024,)}
+
+
 def test_pairs_equal_brute_force(spark):
     rows = [(number, vector, 0) for number, vector in enumerate(clustered(2, 400, 4).tolist())]
     pairs = embedding_pairs(few_rows(spark, [*rows, (400, *rows[0][1:])], VECTORS), cell_vectors=10).collect()

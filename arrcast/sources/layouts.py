@@ -4,13 +4,15 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arrcast.functions import any_of, literal
+from arrcast.operators.reshape import stack
 from arrcast.sources import files
 
 DESCRIPTION_FILE = "_SCHEMA"
@@ -19,6 +21,9 @@ DESCRIPTION_FILE = "_SCHEMA"
 LOOKUP_ROW_GROUP_BYTES = 8 * 2**20
 MAX_LOOKUPS = 200
 
+# A scan tests every row that it reads against all of its keys, so it is given no more than this many.
+KEYS_PER_SCAN = 500
+
 # With these, Spark takes counts per partition from the files' footers and reads no rows. Only its newer reader can.
 FOOTER_AGGREGATES = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
@@ -93,10 +98,16 @@ def read_table(spark: SparkSession, folder: str, described: dict) -> DataFrame:
 def looked_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """At least the rows that have one of the keys. A few are named to the scan, whose Bloom filters skip the rest."""
     wanted = keys.dropna().take(MAX_LOOKUPS + 1)
-    if len(wanted) > MAX_LOOKUPS:
-        return rows
-    cases = [" AND ".join(f"{name} = {literal(key[name])}" for name in keys.columns) for key in wanted]
-    return rows.where(any_of(cases or ["false"]))
+    return rows if len(wanted) > MAX_LOOKUPS else with_keys(rows, wanted)
+
+
+def with_keys(rows: DataFrame, keys: Sequence[Row], also: str = "false") -> DataFrame:
+    """The rows that have one of the keys, and those without any for which `also` holds.
+
+    Each scan names a run of neighbouring keys, so of a table that is sorted by them it reads only their pages.
+    """
+    cases = (" AND ".join(f"{name} = {literal(key[name])}" for name in key.asDict()) for key in sorted(set(keys)))
+    return stack(rows.where(any_of(run)) for run in batched([also, *cases], KEYS_PER_SCAN))
 
 
 def _bloom_filter_options(column: str) -> dict:

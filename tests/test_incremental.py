@@ -145,6 +145,20 @@ def test_a_small_delivery_across_many_companies_reads_little_of_a_large_state(sp
     assert 20 <= rows_scanned(state.known(1, touched)) < 150_000 / 10
 
 
+def test_thousands_of_customers_are_looked_up_where_the_state_is_large_enough(spark, warehouse, configure, monkeypatch):
+    customer = "'co' || id div 3 % 40 AS company_id", "id div 3 AS customer_id"
+    stored, touched = spark.range(6_000_000).selectExpr("id", *customer), spark.range(0, 5000 * 1191, 1191)
+    table = keyed_table(warehouse, "lines", ["id"], stored.schema, ["company_id", "customer_id"])
+    table.write(0, stored)
+
+    configure("spark.sql.adaptive.enabled", "false")
+    scanned = table.read(matching=touched.selectExpr(*customer))
+    monkeypatch.setattr("arrcast.sources.keyed_table.BYTES_PER_LOOKUP", 2**10)
+    looked_up = table.read(matching=touched.selectExpr(*customer))
+    assert 3 * 5000 <= rows_scanned(looked_up) < rows_scanned(scanned) / 4
+    assert sorted(looked_up.collect()) == sorted(scanned.collect())
+
+
 def test_a_batch_of_thousands_of_customers_touches_only_their_state(warehouse, deliver, monkeypatch):
     source = "subscription_line_items"
     lines = [{"company_id": f"co{number % 29}", "customer_id": number} for number in range(150_000)]

@@ -202,9 +202,10 @@ def test_a_run_removes_only_its_own_versions_that_no_replay_needs(warehouse, tab
     assert values(table.read(), "k") == list(range(7))
 
 
-@pytest.mark.parametrize("max_pushed", [1000, 3, 1])
-def test_lookups_agree_however_much_of_them_is_pushed_down(spark, warehouse, monkeypatch, max_pushed):
+@pytest.mark.parametrize("max_pushed, per_scan", [(1000, 500), (1000, 7), (3, 500), (3, 1), (1, 500)])
+def test_lookups_agree_however_much_of_them_is_pushed_down(spark, warehouse, monkeypatch, max_pushed, per_scan):
     monkeypatch.setattr(keyed, "MAX_PUSHED_VALUES", max_pushed)
+    monkeypatch.setattr(keyed.layouts, "KEYS_PER_SCAN", per_scan)
     stored = spark.range(3000).selectExpr("\"o'\" || id % 4 AS owner", "id % 1000 AS entity", "id")
     table = keyed.keyed_table(warehouse, "keyed", ["id"], stored.schema, ["owner", "entity"])
     table.write(0, stored)

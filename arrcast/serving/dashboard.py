@@ -1,5 +1,6 @@
 """The questions a dashboard asks, for one choice of scenario and segment."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,12 +28,14 @@ class Dashboard:
     """Small, ordered views across all companies: `Dashboard(warehouse.read, segment="smb").waterfall()`.
 
     Where no month is given, a view shows the latest month of the table it reads. For the forecast
-    that is the end of the reporting axis, which may lie past all actuals.
+    that is the end of the reporting axis, which may lie past all actuals. The watchlist grows with the
+    customers, so `latest_month` may offer a cheaper way to its latest month than a pass over its rows.
     """
 
     table: Tables
     scenario: str = "base"
     segment: str = ALL
+    latest_month: Callable[[str], date | None] | None = None
 
     def _cells(self, name: str) -> DataFrame:
         return self.table(name).where(F.col("scenario") == self.scenario)
@@ -92,6 +95,8 @@ class Dashboard:
 
     def churn_risks(self, month: date | None = None, count: int = portfolio.LISTED_RISKS) -> DataFrame:
         """One month's most urgent churn risks. Their names are looked up, not joined from a scan of all customers."""
+        if month is None and self.latest_month:
+            month = self.latest_month("churn_watchlist")
         watchlist = _in_month(self.table("churn_watchlist"), month)
         wanted = self._chosen(portfolio.listed_risks(watchlist, count), "segment_filter").select(*CUSTOMER)
         listed = portfolio.portfolio_churn_risks(watchlist, looked_up(self.table("staged_customers"), wanted), count)

@@ -88,6 +88,14 @@ def test_the_watchlist_months_are_counted_from_footers(spark, built, expected):
     assert_same(publishing.dashboard_months(built), expected["dashboard_months"])
 
 
+def test_the_latest_churn_list_finds_its_month_in_footers_and_opens_only_that(built, configure):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    assert "PushedAggregation: [COUNT(*)]" in plan_of(publishing.footer_months(built, "churn_watchlist"))
+    risks = publishing.open_dashboard(built).churn_risks()
+    assert re.search(r"PartitionFilters: .*month#\d+ = \d{4}-", plan_of(risks)) and "max(month" not in plan_of(risks)
+    assert risks.collect() == Dashboard(built.read).churn_risks().collect() != []
+
+
 def test_a_lookup_of_a_few_customers_skips_most_row_groups(spark, warehouse, configure, monkeypatch):
     monkeypatch.setattr(layouts, "LOOKUP_ROW_GROUP_BYTES", 2**15)
     # Scattered ids leave the row groups' minima and maxima nothing to rule out.

@@ -364,12 +364,15 @@ class Marts(Facts):
 
     def with_predictions(self, predictions: DataFrame | None) -> "Marts":
         """A new forecast on the same facts, which are not computed again."""
-        other = Marts(self.sources, predictions)
+        other = self._blank(predictions)
         other._tables = {name: rows for name, rows in self._tables.items() if hasattr(Facts, name)}
         other._writers = {name: write for name, write in self._writers.items() if hasattr(Facts, name)}
         other._inputs = {name: inputs for name, inputs in self._inputs.items() if hasattr(Facts, name)}
         return other
 
+    def _blank(self, predictions: DataFrame | None) -> "Marts":
+        return Marts(self.sources, predictions)
+
     @table
     def deal_weighted_value(self):
         return self._valued_deals(self.predictions).select(*deals.WEIGHTED_VALUE_COLUMNS)
@@ -471,6 +474,9 @@ class MartsOver(Marts):
         super().__init__(sources, predictions)
         self._given = given
 
+    def _blank(self, predictions: DataFrame | None) -> Marts:
+        return MartsOver(self._given, self.sources, predictions)
+
     def _resolve(self, define: Callable[..., DataFrame]) -> DataFrame:
         opened = self._given.get(define.__name__)
         return super()._resolve(wraps(define)(lambda _: opened()) if opened else define)

@@ -4,6 +4,7 @@ Predictions, backtests and their metrics are tables with one partition per datas
 deals can be run separately or at the same time.
 """
 
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arrcast.functions import formulas, literal
 from arrcast.models import evaluation, folds, registry, selection
-from arrcast.models.datasets import BACKTEST_CUTOFFS, MODEL_NAMES, VALIDATION_MONTHS, Dataset
+from arrcast.models.datasets import BACKTEST_CUTOFFS, DATASETS, MODEL_NAMES, VALIDATION_MONTHS, Dataset
 from arrcast.operators.ranking import latest_periods
 from arrcast.operators.reshape import stack
 from arrcast.session import concurrently
@@ -153,6 +154,14 @@ def published_predictions(warehouse: Warehouse) -> DataFrame:
     return selection.preferred_predictions(predictions, warehouse.read_optional("model_selection", SELECTION_SCHEMA))
 
 
+def models_stamp(warehouse: Warehouse) -> str:
+    """A text that changes whenever models are saved, predictions stored or other models chosen. No row is read."""
+    editions = [registry.model_editions(warehouse, dataset) for dataset in DATASETS.values()]
+    tables = {"predictions": PREDICTION_SCHEMA, "model_selection": SELECTION_SCHEMA}
+    stored = [sorted(warehouse.read_optional(name, schema).inputFiles()) for name, schema in tables.items()]
+    return hashlib.sha256(repr([editions, stored]).encode()).hexdigest()
+
+
 def check_quality_gates(warehouse: Warehouse, ceilings: Mapping[str, selection.Ceilings] | None = None) -> DataFrame:
     """Store each model's standing against the gates, and log those that fail."""
     gates = warehouse.replace("quality_gates", selection.quality_gates(warehouse.read("backtest_metrics"), ceilings))

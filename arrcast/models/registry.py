@@ -37,6 +37,11 @@ def saved_models(warehouse: Warehouse, dataset: Dataset) -> list[str]:
     return [name for name in MODEL_NAMES if warehouse.has(_table(dataset, name))]
 
 
+def model_editions(warehouse: Warehouse, dataset: Dataset) -> list[int]:
+    """How many times each of the dataset's models has been saved."""
+    return [warehouse.edition(_table(dataset, name)) for name in MODEL_NAMES]
+
+
 def require_models(warehouse: Warehouse, dataset: Dataset, names: Sequence[str]) -> None:
     """Name those of the dataset's models that have never been saved."""
     if missing := " or ".join(name for name in names if not warehouse.has(_table(dataset, name))):

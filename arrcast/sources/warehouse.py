@@ -46,7 +46,7 @@ class Warehouse:
 
     def location(self, name: str) -> str:
         """The folder with a table's current files, for tools that read plain Parquet."""
-        edition = self._edition(name)
+        edition = self.edition(name)
         return self._edition_folder(name, edition) if edition else self.path(name)
 
     def has(self, name: str) -> bool:
@@ -84,7 +84,7 @@ class Warehouse:
     def next_edition(self, name: str) -> Iterator[str]:
         """The folder for a table's next edition, which becomes the current one if the block runs to its end."""
         files.require_table(self.spark, self.path(name), *EDITION_FOLDERS, f"{EDITION_MARK}*")
-        edition = self._edition(name) + 1
+        edition = self.edition(name) + 1
         yield self._edition_folder(name, edition)
         files.write_text(self.spark, files.child(self.path(name), f"{EDITION_MARK}{edition}"), "")
 
@@ -109,7 +109,8 @@ class Warehouse:
         """Replace one partition, even with no rows, and return it. Others may be written at the same time."""
         return self.replace(f"{name}/{column}={value}", rows.drop(column)).select(F.lit(value).alias(column), "*")
 
-    def _edition(self, name: str) -> int:
+    def edition(self, name: str) -> int:
+        """How many times a table has been replaced."""
         marks = files.matching(self.spark, self.path(name), f"{EDITION_MARK}*")
         return max((int(mark.removeprefix(EDITION_MARK)) for mark in marks), default=0)
 

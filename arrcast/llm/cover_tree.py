@@ -13,6 +13,10 @@ SLACK = 1e-6
 LEAF_POINTS = 16
 CANDIDATES_AT_ONCE = 128
 PAIRS_AT_ONCE = 2**18
+MIN_ROWS_AT_ONCE = 64
+
+# Two balls of the next radius, 1, reach each other wherever they lie on the unit sphere, so that level prunes nothing.
+WIDEST_RADIUS = 0.5
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -31,9 +35,9 @@ class CoverTree:
     """Nested balls whose radii halve from level to level. Node 0 is the root.
 
     A node's children cover its points at the next level's radius and lie further apart than that,
-    and the first child keeps its centre. Levels at which nothing splits are skipped. The points of a
-    node are `order[start : start + size]`, its centre first, and `radius` is their true extent. A
-    single point counts as its own child.
+    and the first child keeps its centre. Levels at which nothing splits are skipped, as are those
+    above `WIDEST_RADIUS`. The points of a node are `order[start : start + size]`, its centre first, and
+    `radius` is their true extent. A single point counts as its own child.
     """
 
     def __init__(self, points: np.ndarray):
@@ -67,7 +71,7 @@ class CoverTree:
         self.radius[node] = radius = chord((own @ own[0]).min())
         if len(members) <= LEAF_POINTS or radius <= 4 * SLACK:
             return np.ones(len(members), np.int64)
-        centres = _covering_centres(own, 2.0 ** np.floor(np.log2(radius - SLACK)))
+        centres = _covering_centres(own, min(2.0 ** np.floor(np.log2(radius - SLACK)), WIDEST_RADIUS))
         members[:] = members[np.lexsort((centres != np.arange(len(members)), centres))]
         return np.unique(centres, return_counts=True)[1]
 
@@ -105,16 +109,19 @@ def close_nodes(left: CoverTree, right: CoverTree, min_cosine: float) -> Iterato
     while undecided:
         parent, partners = undecided.pop()
         all_rows, columns = left.children(parent), right.children(partners)
-        centres, step = right.centres(columns).T, max(PAIRS_AT_ONCE // len(columns), 1)
+        centres, step = right.centres(columns).T, max(PAIRS_AT_ONCE // len(columns), MIN_ROWS_AT_ONCE)
+        widest = right.radius[columns].max()
         for first in range(0, len(all_rows), step):
             rows = all_rows[first : first + step]
             cosines = left.centres(rows) @ centres
-            furthest = (reach + SLACK + left.radius[rows])[:, None] + right.radius[columns]
-            near = np.flatnonzero(cosines >= 1 - furthest * furthest / 2)
+            # One bound for a whole row rules out most pairs, and the rest are held to their own.
+            near = np.flatnonzero(cosines >= 1 - (reach + SLACK + left.radius[rows, None] + widest) ** 2 / 2)
             a, b, cosines = rows[near // len(columns)], columns[near % len(columns)], cosines.ravel()[near]
+            kept = cosines >= 1 - (reach + SLACK + left.radius[a] + right.radius[b]) ** 2 / 2
             if left is right:
-                once = left.start[a] <= left.start[b]
-                a, b, cosines = a[once], b[once], np.where(a == b, 1.0, cosines)[once]
+                kept &= left.start[a] <= left.start[b]
+                cosines[a == b] = 1.0
+            a, b, cosines = a[kept], b[kept], cosines[kept]
 
             single = (left.size[a] == 1) & (right.size[b] == 1)
             all_close = chord(cosines) + left.radius[a] + right.radius[b] <= reach - SLACK

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from arrcast.llm import embedding_dedup, queries
-from arrcast.llm.cover_tree import LEAF_POINTS, CoverTree, close_nodes, unit_rows
+from arrcast.llm.cover_tree import LEAF_POINTS, WIDEST_RADIUS, CoverTree, close_nodes, unit_rows
 from arrcast.llm.embedding_dedup import embedding_groups, embedding_pairs
 from arrcast.sources.warehouse import few_rows
 from tests.llm.support import components, in_order, smallest_ids, tuples, with_clashes
@@ -48,7 +48,7 @@ def test_children_are_nested_separated_and_cover_at_half_the_radius():
         node = nodes.pop()
         if tree.size[node] > LEAF_POINTS and tree.radius[node] > 1e-4:
             children = tree.children(np.array([node]))
-            centres, half = tree.centres(children), 2.0 ** np.ceil(np.log2(tree.radius[node])) / 2
+            centres, half = tree.centres(children), min(2.0 ** np.ceil(np.log2(tree.radius[node])) / 2, WIDEST_RADIUS)
             apart = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(children), 1)]
             assert tree.start[children[0]] == tree.start[node] and tree.size[children].sum() == tree.size[node]
             assert tree.radius[children].max() <= half < apart.min()

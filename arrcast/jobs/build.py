@@ -1,6 +1,5 @@
 """Build the warehouse: staging tables, facts, forecast marts and feature tables."""
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -85,23 +84,21 @@ SHARED_TABLES = (
 
 
 class Difference(NamedTuple):
-    """The settings `tables` that differ, and the `companies` that they differ for; None stands for all."""
+    """The input `tables` that differ, and the `companies` that they differ for; None stands for all."""
 
     tables: list[str]
     companies: list[str] | None
 
 
-def publish(
-    marts: graph.Marts, warehouse: Warehouse, state: str = BUILT, names: Sequence[str] = PUBLISHED
-) -> graph.Marts:
-    """Write the tables that these marts have not stored yet and the settings behind them, and then record `state`."""
+def publish(marts: graph.Marts, warehouse: Warehouse) -> graph.Marts:
+    """Write the tables that these marts have not stored yet and the settings behind them, and then record `BUILT`."""
     set_state(warehouse, UNFINISHED)
     steps = [
-        partial(marts.store, *SHARED_TABLES, published=names, warehouse=warehouse),
+        partial(marts.store, *SHARED_TABLES, published=PUBLISHED, warehouse=warehouse),
         partial(store_settings, marts.sources, warehouse),
     ]
     concurrently(warehouse.spark, steps)
-    set_state(warehouse, state)
+    set_state(warehouse, BUILT)
     return marts
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from arrcast.jobs import build, history, refresh
 from arrcast.jobs.incremental import IncrementalActuals, merge_usage
+from arrcast.jobs.partial_build import PartialBuild
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.keyed_table import KeyedTable, keyed_table
 from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS, SOURCE_KEYS
@@ -206,7 +207,7 @@ def test_refresh_survives_a_stop_and_ends_at_a_full_build(spark, warehouse, fold
 
     first, second, first_again = delivery("first", 0), delivery("second", 1), delivery("renamed", 0)
     with monkeypatch.context() as patch:
-        patch.setattr(build, "publish", stop)
+        patch.setattr(PartialBuild, "write", stop)
         with pytest.raises(RuntimeError, match="stopped by the test"):
             refresh.refresh_warehouse([first], warehouse)
         assert_same(warehouse.read("scenario_forecast"), Expected(first.folder)["scenario_forecast"])

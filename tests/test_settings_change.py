@@ -1,15 +1,19 @@
 """Changed settings end at a full build with them, and readers have a table all the while."""
 
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import partial
 
 import pytest
 
 from arrcast import cli, graph
 from arrcast.errors import InvalidInputError
 from arrcast.jobs import build, settings_change
+from arrcast.jobs.partial_build import AXIS, DEPENDENTS
 from arrcast.operators import percentiles, running, skew
 from arrcast.sources import layouts
 from arrcast.sources.deliveries import Sources
+from arrcast.sources.warehouse import no_rows
 from tests.small_business import ROWS, SETTINGS
 from tests.support import Expected, assert_same, values, write_sources
 
@@ -92,17 +96,18 @@ class Watched(Sources):
 
     def __getitem__(self, table: str):
         self.opened.add(table)
-        return super().__getitem__(table)
+        return no_rows(self.spark, "month date") if table == AXIS else super().__getitem__(table)
 
 
-def test_the_declared_dependents_are_the_tables_that_read_each_setting(spark, tmp_path, monkeypatch):
+def test_the_declared_dependents_are_the_tables_that_read_each_input(spark, tmp_path, monkeypatch):
     for module in (skew, percentiles, running):
         monkeypatch.setattr(module, "has_hot_key", lambda rows, keys: False)
     monkeypatch.setattr(running, "materialize", lambda rows: rows)
-    folder, readers = write_sources(tmp_path), {table: set() for table in SETTINGS}
+    folder, readers = write_sources(tmp_path), defaultdict(set)
     for name in build.PUBLISHED:
         sources = Watched(spark, folder)
-        graph.Marts(sources).read(name)
-        for table in sources.opened & readers.keys():
+        graph.MartsOver({AXIS: partial(sources.__getitem__, AXIS)}, sources, None).read(name)
+        for table in sources.opened:
             readers[table].add(name)
-    assert {table: set(names) for table, names in settings_change.DEPENDENTS.items()} == readers
+    assert {table: set(names) for table, names in DEPENDENTS.items()} == readers
+    assert set().union(*readers.values()) == set(build.PUBLISHED)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrcast.errors import MissingTableError
 from arrcast.functions import month_of, named, snap
 from arrcast.marts import revenue, staging, telemetry
 from arrcast.operators.reshape import stack
@@ -132,12 +133,15 @@ def merge_usage(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge a delivery of events, however late or repeated, into the monthly usage table and return it.
 
     Every event is remembered, and the months of the customers and features that got new ones are
-    rolled up again. The usage is written last, so a merge that stops early is not seen.
+    rolled up again. Events are filed by month first, so however many customers a delivery has, it reads
+    no month but its own. The usage is written last, so a merge that stops early is not seen.
     """
     name, delivered = "usage_rollup", telemetry.attributed_events(events).distinct()
-    seen = keyed_table(warehouse, f"state/{name}/events", ["event_id"], delivered.schema, CUSTOMER)
+    seen = keyed_table(warehouse, f"state/{name}/events_by_month", ["event_id"], delivered.schema, ["month", *CUSTOMER])
     usage = keyed_table(warehouse, name, FEATURE_MONTH, telemetry.monthly_usage(delivered).schema)
     version = usage.next_version()
+    if seen.next_version() < version:
+        raise MissingTableError(f"{seen.path} lacks events that the usage rests on; merge all into a new warehouse.")
     if version == 0:
         seen.write(version, delivered)
         usage.write(version, telemetry.monthly_usage(seen.read()))

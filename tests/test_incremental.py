@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from arrcast.errors import MissingTableError
 from arrcast.jobs import build, history, refresh
 from arrcast.jobs.incremental import IncrementalActuals, merge_usage
 from arrcast.jobs.partial_build import PartialBuild
+from arrcast.sources import scratch
 from arrcast.sources.deliveries import Sources
 from arrcast.sources.keyed_table import KeyedTable, keyed_table
 from arrcast.sources.schemas import REQUIRED_TABLES, SCHEMAS, SOURCE_KEYS
@@ -194,6 +196,30 @@ def test_a_late_event_adds_to_its_month_and_a_replay_writes_nothing(spark, wareh
     assert usage.next_version() == 2
 
 
+def test_events_of_thousands_of_customers_read_only_their_own_months(spark, warehouse, configure, monkeypatch):
+    def events(first_id: int, months: str, count: int):
+        return spark.range(first_id, first_id + 5000 * count).selectExpr(
+            *("id AS event_id", "'co' || id % 40 AS company_id", "id % 5000 AS customer_id", "1L AS user_id"),
+            f"timestamp(add_months(DATE '2024-01-15', int({months}))) AS event_ts",
+            *("'feature_a' AS feature_key", "1 AS event_count"),
+        )
+
+    merge_usage(events(0, "id div 5000", 24), warehouse)
+    computed, store = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", lambda rows, folder: computed.append(rows) or store(rows, folder))
+    usage = merge_usage(events(10**6, "23", 1).union(events(2 * 10**6, "3", 1).where("customer_id = 0")), warehouse)
+    assert values(usage.groupBy("usage_count").count(), "usage_count", "count") == [(1.0, 114_999), (2.0, 5001)]
+    configure("spark.sql.adaptive.enabled", "false")
+    assert 5001 <= rows_scanned(computed[0]) < 24 * 5000 / 10
+
+
+def test_usage_whose_events_are_missing_is_not_merged_into(spark, warehouse):
+    stored = spark.range(1)
+    keyed_table(warehouse, "usage_rollup", ["id"], stored.schema).write(0, stored)
+    with pytest.raises(MissingTableError, match="lacks events"):
+        merge_usage(raw(spark, "usage_events", {"event_id": 1}), warehouse)
+
+
 def test_refresh_survives_a_stop_and_ends_at_a_full_build(spark, warehouse, folder, tmp_path, monkeypatch):
     def delivery(name: str, part: int) -> Sources:
         (tmp_path / name).mkdir()

@@ -71,11 +71,13 @@ class Sentences:
         return visible[first] - shift, visible[after_last - 1] + 1 - shift
 
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sentence numbers and 64-bit hashes of every word, beginning and ending in them, whatever its case."""
+        """Sentence numbers and 64-bit hashes of every word, pair of neighbours, beginning and ending, in any case."""
         starts, lengths, _ = self._words
         width = self._letters.itemsize
         whole = run_hashes(self._letters.view(np.uint8), Runs(width * starts, width * lengths, self.offsets))
         yield self._of_word, whole.view(np.int64)
+        firsts = np.flatnonzero(self._of_word[:-1] == self._of_word[1:])
+        yield self._of_word[firsts], (whole[firsts] * GOLDEN_GAMMA + whole[firsts + 1]).view(np.int64)
         for seed, (edges, step) in enumerate([(starts, 1), (starts + lengths - 1, -1)], 1):
             words, hashes = np.arange(len(starts)), np.full(len(starts), seed << 32, np.uint64)
             for length in range(1, AFFIX_LENGTHS.stop):

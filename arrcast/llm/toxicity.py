@@ -1,7 +1,8 @@
 """Scoring documents for toxicity and locating the offending sentences, learned from labels of whole documents.
 
 A document is a bag of sentences, and toxic if any of them is. The model scores sentences by the cues
-in them: words, beginnings and endings. Nobody has to mark a sentence or to keep a word list.
+in them: words, their beginnings and endings, and pairs of words. Nobody has to mark a sentence
+or to keep a word list.
 """
 
 from collections.abc import Callable, Iterator
@@ -112,10 +113,24 @@ def harmless_documents(docs: DataFrame, model: ToxicityModel, min_score: float =
 
 
 def offending_sentences(docs: DataFrame, model: ToxicityModel, min_score: float = MIN_SENTENCE_SCORE) -> DataFrame:
-    """For a moderator to read: doc_id, start, end, score and `sentence` of each one that `with_toxicity` locates."""
-    found = with_toxicity(docs.select("doc_id", _readable("text").alias("text")), model, min_score)
-    spans = found.select("doc_id", "text", F.inline("offending"))
-    return spans.select("doc_id", "start", "end", "score", *named(sentence="substring(text, start + 1, end - start)"))
+    """For a moderator to read: doc_id, start, end, score and `sentence` of each one that `with_toxicity` locates.
+
+    They are cut out as a text is read, so a long one is not copied for each. Other columns are ignored.
+    """
+
+    def quoted(rows: pa.RecordBatch) -> pa.RecordBatch:
+        offending, texts = model.assess(rows["text"], min_score).field("offending"), rows["text"].to_pylist()
+        owners, (starts, ends, scores) = offending.value_parent_indices(), offending.flatten().flatten()
+        places = zip(*(column.to_pylist() for column in (owners, starts, ends)))
+        sentences = pa.array([texts[owner][start:end] for owner, start, end in places], pa.string())
+        columns = [rows["doc_id"].take(owners), starts, ends, scores, sentences]
+        return pa.record_batch(columns, ["doc_id", "start", "end", "score", "sentence"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (quoted(batch[rows]) for batch in batches for rows in value_slices(batch["text"], TEXT_BYTES_AT_ONCE))
+
+    readable = docs.select(F.col("doc_id").cast("long"), _readable("text").alias("text"))
+    return readable.mapInArrow(run, "doc_id long, start long, end long, score double, sentence string")
 
 
 def _likely_cues(examples: DataFrame, all_toxic: float, all_clean: float) -> list[np.ndarray]:

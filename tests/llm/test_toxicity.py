@@ -65,6 +65,27 @@ def test_document_labels_suffice_to_locate_the_sentence(spark, model):
     assert tuples(toxicity.harmless_documents(docs, model), "doc_id") == [(n,) for n in range(2000, 2040)]
 
 
+@pytest.mark.parametrize(("first", "gap", "second"), [("buzz", " ", "off"), ("走", "", "开")])
+def test_a_phrase_offends_although_its_words_are_harmless(spark, first, gap, second):
+    def text(number: int) -> str:
+        """Made up for the test: every text has both words, but only each fifth has them as the phrase."""
+        harmless = f"{second}{gap}{first}!" if number % 2 else f"{first}! {second}!"
+        return f"{prose(number, 30)}.\n{harmless if number % 5 else phrase}\n{prose(-number, 30)}"
+
+    phrase = f"{first}{gap}{second}!"
+    docs = documents(spark, [(n, text(n), None) for n in range(300)])
+    learned = toxicity.train_toxicity_model(docs, few_rows(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS))
+    located = toxicity.offending_sentences(docs.where("doc_id >= 200"), learned, toxicity.MIN_SCORE)
+    assert tuples(located, "doc_id", "sentence") == [(n, phrase) for n in range(200, 300, 5)]
+
+
+def test_every_sentence_of_a_long_tirade_is_quoted(spark, model):
+    docs = with_clashes(documents(spark, [*odd_documents(), (None, "Été grubnik! " * 100_000, None)]), "sentence")
+    quoted = toxicity.offending_sentences(docs, model).groupBy("doc_id", "sentence").count()
+    assert tuples(quoted) == [(None, "Été grubnik!", 100_000)]
+    assert toxicity.offending_sentences(documents(spark, []), model).isEmpty()
+
+
 def test_toxicity_is_the_noisy_or_of_all_sentences(spark, model):
     docs = documents(spark, [(1, "Fine. You GRUBNIKS! Fine again", None), (2, prose(2, 100), None)], 1)
     for score, sentences in tuples(toxicity.with_toxicity(docs, model, 0.0), "toxicity", "offending"):

@@ -1,5 +1,6 @@
 """Build the warehouse: staging tables, facts, forecast marts and feature tables."""
 
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -89,6 +90,12 @@ class Difference(NamedTuple):
     tables: list[str]
     companies: list[str] | None
 
+    @classmethod
+    def of(cls, pairs: Collection[tuple[str, str | None]]) -> "Difference":
+        """From pairs of a table and a company for which it differs, or None if that is all."""
+        tables, companies = ({pair[place] for pair in pairs} for place in range(2))
+        return cls(sorted(tables), None if None in companies else sorted(companies))
+
 
 def publish(marts: graph.Marts, warehouse: Warehouse) -> graph.Marts:
     """Write the tables that these marts have not stored yet and the settings behind them, and then record `BUILT`."""
@@ -128,9 +135,7 @@ def settings_difference(old: Sources, new: Sources) -> Difference:
     """Where settings rows have been added, changed or removed. The scenarios belong to all companies."""
     differing = labelled("table_name", {table: differing_rows(old[table], new[table]) for table in SETTINGS_KEYS})
     # At most a row per settings table and company.
-    found = differing.select("table_name", "company_id").distinct().collect()
-    tables, companies = ({row[place] for row in found} for place in range(2))
-    return Difference(sorted(tables), None if None in companies else sorted(companies))
+    return Difference.of(differing.select("table_name", "company_id").distinct().collect())
 
 
 def build_warehouse(sources: Sources, warehouse: Warehouse, rules_only: bool = False) -> graph.Marts:

@@ -17,6 +17,9 @@ from arrcast.sources.warehouse import Warehouse
 # All companies share the reporting axis, and few deliveries move it. So it counts as an input of its own.
 AXIS = "month_spine"
 
+# The saved models and the choice among them. Training and scoring may leave the features of other sources behind.
+MODELS = "models"
+
 _FROM_FORECAST = (
     *("scenario_forecast", "rules_forecast", "arr_waterfall", "reconciliation_checks", "forecast_errors"),
     *("forecast_intervals", "forecast_confidence", "forecast_coverage", "forecast_drivers", "executive_summary"),
@@ -41,6 +44,7 @@ DEPENDENTS = {
     "health_weights_config": _FROM_HEALTH,
     "scenario_config": ("expansion_forecast", *_FROM_DEAL_VALUES),
     AXIS: (AXIS, "bookings_vs_revenue", "churn_watchlist", *_FROM_FORECAST),
+    MODELS: ("renewal_features", "deal_features", "renewal_forecast", "churn_watchlist", *_FROM_DEAL_VALUES),
 }
 
 

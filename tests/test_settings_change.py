@@ -9,7 +9,8 @@ import pytest
 from arrcast import cli, graph
 from arrcast.errors import InvalidInputError
 from arrcast.jobs import build, settings_change
-from arrcast.jobs.partial_build import AXIS, DEPENDENTS
+from arrcast.jobs.partial_build import AXIS, DEPENDENTS, MODELS
+from arrcast.models.datasets import DATASETS
 from arrcast.operators import percentiles, running, skew
 from arrcast.sources import layouts
 from arrcast.sources.deliveries import Sources
@@ -99,14 +100,19 @@ class Watched(Sources):
         return no_rows(self.spark, "month date") if table == AXIS else super().__getitem__(table)
 
 
+class WatchedMarts(graph.MartsOver):
+    predictions = property(lambda self: self.sources.opened.add(MODELS), lambda self, given: None)
+
+
 def test_the_declared_dependents_are_the_tables_that_read_each_input(spark, tmp_path, monkeypatch):
     for module in (skew, percentiles, running):
         monkeypatch.setattr(module, "has_hot_key", lambda rows, keys: False)
     monkeypatch.setattr(running, "materialize", lambda rows: rows)
     folder, readers = write_sources(tmp_path), defaultdict(set)
+    readers[MODELS] = {dataset.feature_table for dataset in DATASETS.values()}
     for name in build.PUBLISHED:
         sources = Watched(spark, folder)
-        graph.MartsOver({AXIS: partial(sources.__getitem__, AXIS)}, sources, None).read(name)
+        WatchedMarts({AXIS: partial(sources.__getitem__, AXIS)}, sources, None).read(name)
         for table in sources.opened:
             readers[table].add(name)
     assert {table: set(names) for table, names in DEPENDENTS.items()} == readers

@@ -15,7 +15,7 @@ from arrcast.llm.columns import looked_up, packed, text_or_empty, unpacked
 from arrcast.llm.components import connected_components
 from arrcast.llm.trie_join import fingerprint_links
 from arrcast.operators.ranking import first_per_key
-from arrcast.sources.scratch import materialize
+from arrcast.sources.scratch import materialize, materialized
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -78,7 +78,9 @@ def _rooted(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame
         docs.select("doc_id", F.xxhash64("text").alias("content"), simhash("text", shingle_words).alias("fingerprint"))
     )
     links = fingerprint_links(materialize(prints.select("fingerprint").distinct()), max_distance)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    # Finding and merging links in one task would take two Python processes per core, which then stay in memory.
+    with materialized(links) as stored:
+        roots = connected_components(stored).withColumnRenamed("node", "fingerprint")
     return prints.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 

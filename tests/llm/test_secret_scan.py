@@ -14,7 +14,7 @@ from tests.llm.support import documents, final_plan, in_order, odd_documents, tu
 
 # The generic rules as they are easiest to state: match greedily, then drop what is too short.
 PLAIN_RULES = (
-    Rule("assign", ASSIGNMENT, group=2, min_length=12),
+    Rule("assign", ASSIGNMENT, group=2, min_length=12, whole_match=True),
     Rule("access", "AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", "[0-9a-f]+", min_length=16),
 )
@@ -31,7 +31,7 @@ PATTERNS = st.recursive(
 
 def spans_of(text: str | None, rules) -> list[tuple]:
     found = [
-        (match.start(rule.group), number, rule.kind, match.end(rule.group))
+        (match.start(0 if rule.whole_match else rule.group), number, rule.kind, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -81,7 +81,17 @@ def test_spans_equal_a_plain_scan(spark, many_tasks):
 
 def test_a_secret_at_the_end_of_a_very_long_text_is_found(spark):
     docs = documents(spark, [(1, "word " * 4_000_000 + "token=abcdefghijkl", "a")])
-    assert scanned(with_secrets(docs, GENERIC_RULES)) == [(1, [("assign", 20_000_006, 20_000_018)])]
+    assert scanned(with_secrets(docs, GENERIC_RULES)) == [(1, [("assign", 20_000_000, 20_000_018)])]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_has_to_be_long(spark, tmp_path):
+    rows = [(1, "é API_key = 'abcdefghijkl' password=abcdefghijk token:0123456789abcdef", "a"), (2, None, "a")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:25,assign:48:70,hex:54:70"
+    assert tuples(queries.secret_findings(spark, str(tmp_path))) == [
+        (1, 2, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
 
 
 def test_each_known_format_is_found(spark):
@@ -102,7 +112,7 @@ def test_documents_that_stored_postings_lack_are_still_scanned(spark, tmp_path):
     leak, path = "token=0123456789abcdef", str(tmp_path / "postings")
     trigram_postings(documents(spark, [(1, leak, "a"), (2, "before the edit", "a")])).distinct().write.parquet(path)
     docs, stored = documents(spark, [(number, leak, "a") for number in (1, 2, 3)]), spark.read.parquet(path)
-    both = [("assign", 6, 22), ("hex", 6, 22)]
+    both = [("assign", 0, 22), ("hex", 6, 22)]
     assert scanned(with_secrets(docs, GENERIC_RULES, stored)) == [(1, both), (2, both), (3, both)]
 
     # For a document that it covers, the index alone decides where rules with trigrams run.

@@ -58,6 +58,9 @@ LAYOUTS = {
     "customer_health": Layout(partition_by="month"),
 }
 
+# How much of a source's files one task stages. It also runs the groupings and windows that follow.
+BYTES_PER_TASK = {"staged_usage": 2 * 2**20, "staged_lines": revenue.LINE_BYTES_PER_TASK, "staged_deals": 2 * 2**20}
+
 # The tables that the one being defined in this thread has read so far.
 _read_so_far: ContextVar[set[str]] = ContextVar("read_so_far")
 
@@ -143,7 +146,9 @@ class Facts:
         if skew.has_hot_key(rows, keys):
             self._layouts[staged] = Layout()
             return rows
-        return rows.repartition(*keys)
+        tasks = skew.tasks_for(rows, BYTES_PER_TASK[staged])
+        self._layouts[staged] = self._layouts[staged]._replace(buckets=tasks)
+        return skew.partitioned(rows, keys, tasks)
 
     @table
     def staged_customers(self):

@@ -10,11 +10,15 @@ from pyspark.sql import DataFrame
 
 from arrcast.functions import formulas, month_number, month_start, named, over, rounded, snap
 from arrcast.operators.reshape import for_each, stack
+from arrcast.operators.skew import partitioned, tasks_for
 from arrcast.vocabulary import COMPANY, COMPANY_MONTH, CUSTOMER, CUSTOMER_MONTH, LINE, SEGMENT_MONTH
 
 # Open-ended contracts are recognised for five years.
 MAX_EARNING_MONTHS = 60
 
+# So much Parquet holds up to 100,000 lines, each of which becomes a row per month in its task.
+LINE_BYTES_PER_TASK = 2**20
+
 # How many months before its end a contract counts as up for renewal.
 RENEWAL_NOTICE_MONTHS = (1, 2, 3)
 
@@ -42,11 +46,12 @@ def monthly_sums(earning: DataFrame, measures: Sequence[str], by: Sequence[str]
     Lines over the same months are added up first, which leaves even the largest reseller with no
     more rows than the calendar has periods. Those are shuffled and only then spread over their
     months, and the result stays partitioned by customer for the windows and joins that follow.
+    The tasks grow in number with the lines, so the months that each one holds do not.
     """
     sums = {measure: f"sum({measure})" for measure in measures}
     periods = earning.groupBy(*CUSTOMER, *by, "earns_from", "earns_to").agg(*named(**sums))
     return (
-        periods.repartition(*CUSTOMER)
+        partitioned(periods, CUSTOMER, tasks_for(earning, LINE_BYTES_PER_TASK))
         .selectExpr("*", "explode(sequence(earns_from, earns_to)) AS earned_in")
         .groupBy(*CUSTOMER, *by, "earned_in")
         .agg(*named(**sums))

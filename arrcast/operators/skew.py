@@ -1,11 +1,19 @@
 """Choosing how rows travel, by how many they are and how they are spread over keys. No choice changes a result."""
 
 from collections.abc import Iterator, Sequence
+from math import ceil
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from arrcast.sources import files
+
 PROBE_FRACTION = 0.01
+PROBED_FILES = 64
+
+# The most buckets that Spark lets a table have.
+MAX_TASKS = 100_000
 
 # A key is hot when it would fill this share of an average shuffle partition. Below the first number
 # of rows it never is, and above the second it always is.
@@ -24,6 +32,24 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return largest / PROBE_FRACTION > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int | None:
+    """How many tasks get at most so many bytes each of the files behind `rows`; None if one will do. Reads no rows."""
+    spark, paths = rows.sparkSession, sorted(rows.inputFiles())
+    sizes = [files.size(spark, unquote(path)) for path in paths[:: 1 + len(paths) // PROBED_FILES]]
+    needed = sum(sizes) * len(paths) / max(len(sizes), 1) / bytes_per_task
+    cores = spark.sparkContext.defaultParallelism
+    return min(ceil(needed / cores) * cores, MAX_TASKS) if needed > 1 else None
+
+
+def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """The rows partitioned by `keys` over a number of tasks, or for None over as many as Spark sees fit.
+
+    Spark goes by the compressed size of the shuffle, which is far too little for rows that multiply
+    after it or are sorted and grouped several times.
+    """
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All the rows, partitioned by `keys` if that is safe.
 

@@ -33,17 +33,19 @@ class Layout(NamedTuple):
 
     A filter on `partition_by` opens only its own files. Groupings, windows and joins on the `bucket_by`
     columns need no shuffle; none of their values may be hot. Equality on `lookup_by` skips row groups.
+    There are as many `buckets` as shuffle partitions, unless a number is given.
     """
 
     partition_by: str | None = None
     bucket_by: Sequence[str] = ()
     lookup_by: str | None = None
+    buckets: int | None = None
 
 
 def write_table(rows: DataFrame, folder: str, layout: Layout, counted: Mapping[str, str] | None = None) -> dict:
     """Write rows and return their `description`, counting on the way those that meet each condition of `counted`."""
     spark, observation, columns_alone = rows.sparkSession, Observation(), rows.limit(0)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = layout.buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if layout.partition_by:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         rows = rows.hint("rebalance", layout.partition_by)

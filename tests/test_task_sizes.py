@@ -1,5 +1,7 @@
 """More input makes more tasks, not larger ones, whatever the session's number of shuffle partitions."""
 
+import pytest
+
 from arrcast import graph
 from arrcast.marts import revenue
 from arrcast.operators import skew
@@ -25,6 +27,15 @@ def test_four_times_the_lines_leave_a_task_no_more_months(spark, tmp_path, monke
     assert max(many) < 1.25 * max(few)
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_price_effects_are_spread_over_tasks_with_or_without_a_hot_key(spark, source_dir, expected, monkeypatch, hot):
+    monkeypatch.setattr(revenue, "LINE_BYTES_PER_TASK", 2**10, raising=False)
+    monkeypatch.setattr(skew, "has_hot_key", lambda rows, keys: hot)
+    effects = graph.Facts(Sources(spark, source_dir)).arr_price_quantity
+    assert len(task_sizes(effects)) > spark.sparkContext.defaultParallelism
+    assert_same(effects, expected["arr_price_quantity"])
+
+
 def test_a_large_source_is_staged_in_more_tasks_and_buckets(spark, source_dir, warehouse, expected, monkeypatch):
     monkeypatch.setitem(graph.BYTES_PER_TASK, "staged_usage", 2**12)
     facts = graph.Facts(Sources(spark, source_dir))

@@ -22,8 +22,9 @@ from arrcast.quality.rules import (
     probability,
     rules_for,
 )
+from arrcast.sources.scratch import materialize
 from arrcast.sources.warehouse import Tables
-from arrcast.vocabulary import CUSTOMER, PRODUCT_FAMILIES, SCENARIOS, SEGMENT_GROUPS, SEGMENT_MONTH, SLOPES
+from arrcast.vocabulary import CUSTOMER, CUSTOMER_MONTH, PRODUCT_FAMILIES, SCENARIOS, SEGMENT_GROUPS, SEGMENT_MONTH, SLOPES
 
 # Price and quantity effects must explain all but this share of a change.
 MAX_RESIDUAL_SHARE = 0.02
@@ -128,12 +129,28 @@ RULE_TESTS = {
 def key_test(rows: DataFrame, key: list[str]) -> DataFrame:
     """One row: how many of a table's keys hold a null, and how many occur more than once."""
     return (
-        key_counts(rows, key)
+        key_counts(_doubtful_months(rows, key) if set(CUSTOMER_MONTH) <= set(key) else rows, key)
         .agg(*named(null_keys=f"count_if({any_broken(*map(not_null, key))})", repeated_keys="count_if(row_count > 1)"))
         .withColumns(formulas(passed="null_keys + repeated_keys = 0"))
     )
 
 
+def _doubtful_months(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Of a monthly table, at least all rows with a null or repeated key; of a sound one, none.
+
+    Each month of a series sets a bit, so a series travels as one row instead of one per month. With
+    as many bits as rows it repeats no key. No month is shorter than 28 days, so each has a bit of its own.
+    """
+    series, slot = [*(column for column in key if column != "month"), "_word"], "floor(unix_date(month) / 28)"
+    placed = rows.selectExpr(*key, f"shiftright({slot}, 6) AS _word", f"shiftleft(1L, int({slot})) AS _bit")
+    doubtful = materialize(
+        placed.groupBy(*series)
+        .agg(*named(sound="count(*) <=> bit_count(bit_or(_bit))"))
+        .where(f"NOT sound OR {any_broken(*map(not_null, series))}")
+    )
+    return placed.join(doubtful, [placed[column].eqNullSafe(doubtful[column]) for column in series], "semi")
+
+
 def column_conditions(rows: DataFrame) -> dict[str, str]:
     """A table's column rules as conditions to count while it is written, each named `<column>:<rule>`."""
     return {f"{rule.column}:{rule.kind}": rule.broken for rule in rules_for(rows, COLUMN_RULES)}

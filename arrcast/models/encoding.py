@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import literal, named, snap
+from arrcast.functions import formulas, literal, named, snap
 from arrcast.models.datasets import Inputs
 
 MISSING_CATEGORY = "__null__"
@@ -26,18 +26,34 @@ def fit_encoding(training: DataFrame, keys: Sequence[str], inputs: Inputs) -> Da
     `only_label` is set where all of the group's labels are equal.
     """
     statistics = {
-        "n_rows": "count(*)",
-        "only_label": f"if(min({inputs.label}) = max({inputs.label}), double(min({inputs.label})), NULL)",
+        "n_rows": "coalesce(sum(n), 0)",
+        "only_label": "if(min(low_label) = max(high_label), double(min(low_label)), NULL)",
     }
     for column in inputs.categorical:
-        seen = f"sort_array(collect_set({category(column, inputs)}))"
+        seen = f"sort_array(collect_set(level_{column}))"
         statistics[f"levels_{column}"] = f"slice({seen}, 2, size({seen}))" if inputs.has_baseline else seen
+    parts, scales = {}, {}
     for column in inputs.numeric:
-        value = number(column)
-        constant = f"min({value}) = max({value})"
-        statistics[f"centre_{column}"] = f"if({constant}, min({value}), avg({value}))"
-        statistics[f"scale_{column}"] = f"if({constant} OR stddev_pop({value}) = 0, 1D, stddev_pop({value}))"
-    return training.groupBy(*keys).agg(*named(**statistics))
+        constant = f"min(low_{column}) = max(high_{column})"
+        statistics[f"centre_{column}"] = f"if({constant}, min(low_{column}), sum(total_{column}) / sum(n))"
+        statistics[f"scale_{column}"] = f"if({constant}, 1D, NULL)"
+        parts[f"parts_{column}"] = f"collect_list(struct(n, total_{column} / n AS mean, spread_{column} AS spread))"
+        # The variance within the combinations plus that between them.
+        squares = f"part.n * (part.spread + pow(part.mean - centre_{column}, 2))"
+        deviation = f"sqrt(try_divide(aggregate(parts_{column}, 0D, (total, part) -> total + {squares}), n_rows))"
+        scales[f"scale_{column}"] = f"coalesce(scale_{column}, if({deviation} = 0, 1D, {deviation}))"
+    groups = _by_categories(training, keys, inputs).groupBy(*keys).agg(*named(**statistics, **parts))
+    return groups.withColumns(formulas(**scales)).drop(*parts)
+
+
+def _by_categories(training: DataFrame, keys: Sequence[str], inputs: Inputs) -> DataFrame:
+    """Statistics per group and combination of categories. Unlike sets, Spark gathers these in compiled code."""
+    levels = {f"level_{column}": category(column, inputs) for column in inputs.categorical}
+    measures = {"n": "count(*)", "low_label": f"min({inputs.label})", "high_label": f"max({inputs.label})"}
+    for column in inputs.numeric:
+        for name, function in {"low": "min", "high": "max", "total": "sum", "spread": "var_pop"}.items():
+            measures[f"{name}_{column}"] = f"{function}({number(column)})"
+    return training.groupBy(*keys, *named(**levels)).agg(*named(**measures))
 
 
 def category_index(column: str, inputs: Inputs) -> str:

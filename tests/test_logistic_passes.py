@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from arrcast.models.datasets import Inputs
+from arrcast.models.encoding import fit_encoding
 from arrcast.models.linear import fit_linear, with_linear_score
 from arrcast.operators import logistic
 from tests import brute_force
@@ -30,3 +31,13 @@ def test_a_category_of_nearly_one_outcome_takes_few_passes_to_the_optimum(spark,
     found = with_linear_score(rows.distinct(), fit_linear(rows, ["fold"], INPUTS), ["fold"], INPUTS).toPandas()
     np.testing.assert_allclose(found["p_pred"], brute_force.logistic(rows.toPandas(), found, INPUTS), atol=1e-7)
     assert len(passes) <= most_passes
+
+
+def test_the_encoding_gathers_no_sets_from_single_rows(spark, capsys):
+    rows = examples(spark, 1000).selectExpr("fold", "stage", "1e9 + age + 5 * int(stage = 'open') AS age", "won")
+    encoding = fit_encoding(rows, ["fold"], INPUTS)
+    encoding.explain()
+    assert "ObjectHashAggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    found, ages = encoding.first(), rows.toPandas()["age"]
+    assert (found.n_rows, found.only_label, found.levels_stage) == (1000, None, ["closed", "open"])
+    assert (found.centre_age, found.scale_age) == pytest.approx((ages.mean(), ages.std(ddof=0)), abs=1e-6)

@@ -12,6 +12,10 @@ from arrcast.sources import files
 
 PROBE_FRACTION = 0.01
 PROBED_FILES = 64
+PROBED_FOOTERS = 4
+
+# A row takes the same memory however well it compresses, so it counts as no less than this.
+MIN_ROW_BYTES = 5
 
 # The most buckets that Spark lets a table have.
 MAX_TASKS = 100_000
@@ -34,10 +38,16 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int | None:
-    """How many tasks get at most so many bytes each of the files behind `rows`; None if one will do. Reads no rows."""
+    """How many tasks get at most so many bytes each of the files behind `rows`; None if one will do. Reads no rows.
+
+    The largest files tell how well the rows compress. Those below `MIN_ROW_BYTES` get more tasks.
+    """
     spark, paths = rows.sparkSession, sorted(rows.inputFiles())
-    sizes = [files.size(spark, unquote(path)) for path in paths[:: 1 + len(paths) // PROBED_FILES]]
-    needed = sum(sizes) * len(paths) / max(len(sizes), 1) / bytes_per_task
+    sizes = {path: files.size(spark, path) for path in map(unquote, paths[:: 1 + len(paths) // PROBED_FILES])}
+    largest = sorted(sizes, key=sizes.get)[-PROBED_FOOTERS:]
+    rows_per_byte = sum(files.recorded_rows(spark, path) for path in largest) / max(sum(map(sizes.get, largest)), 1)
+    stored = sum(sizes.values()) * len(paths) / max(len(sizes), 1)
+    needed = stored * max(1, MIN_ROW_BYTES * rows_per_byte) / bytes_per_task
     cores = spark.sparkContext.defaultParallelism
     return min(ceil(needed / cores) * cores, MAX_TASKS) if needed > 1 else None
 

@@ -43,3 +43,11 @@ def test_a_large_source_is_staged_in_more_tasks_and_buckets(spark, source_dir, w
     facts.store(published=["staged_usage"], warehouse=warehouse)
     assert warehouse.description("staged_usage")["buckets"] > spark.sparkContext.defaultParallelism
     assert_same(facts.usage_trend, expected["usage_trend"])
+
+
+def test_lines_that_compress_well_get_no_fewer_tasks_than_their_number_needs(spark, tmp_path):
+    lines = spark.range(400_000, numPartitions=1).selectExpr("'acme' AS company_id", "id DIV 1000 AS customer_id")
+    lines.write.parquet(str(tmp_path / "packed"))
+    assert (skew.tasks_for(spark.read.parquet(str(tmp_path / "packed")), 100_000) or 1) >= 20
+    lines.limit(5).write.csv(str(tmp_path / "text"))
+    assert skew.tasks_for(spark.read.csv(str(tmp_path / "text")), 100_000) is None

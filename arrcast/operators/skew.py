@@ -17,6 +17,9 @@ PROBED_FOOTERS = 4
 # A row takes the same memory however well it compresses, so it counts as no less than this.
 MIN_ROW_BYTES = 5
 
+# How much of a stored table one task sorts, for a join or a ranking.
+SORTED_BYTES_PER_TASK = 8 * 2**20
+
 # The most buckets that Spark lets a table have.
 MAX_TASKS = 100_000
 
@@ -62,6 +65,17 @@ def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Data
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def sized_for_ranking(rows: DataFrame, groups: Sequence[str], members: Sequence[str]) -> DataFrame:
+    """The rows over enough tasks to sort them by `groups`, which Spark would do to all that one task scans.
+
+    If a group is hot they are dealt out by their `members`, and each task passes on only its first rows.
+    """
+    tasks = tasks_for(rows, SORTED_BYTES_PER_TASK)
+    if not tasks or tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return partitioned(rows, members if has_hot_key(rows, groups) else groups, tasks)
+
+
 def colocated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All the rows, partitioned by `keys` if that is safe.
 

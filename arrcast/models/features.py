@@ -7,7 +7,7 @@ from arrcast.functions import NOISE, formulas, is_in, months_apart, named, over
 from arrcast.marts.deals import DEAL_HISTORY
 from arrcast.marts.revenue import earning_lines, monthly_sums
 from arrcast.operators.reshape import stack
-from arrcast.operators.skew import never_broadcast
+from arrcast.operators.skew import never_broadcast, sized_for_sorting
 from arrcast.vocabulary import CUSTOMER, DEAL, RENEWAL
 
 # A company's own model counts a customer as renewed when lines with these statuses earn in the
@@ -18,8 +18,9 @@ GRACE_MONTHS = 2
 
 def _in_month(events: DataFrame, month: str, monthly: DataFrame, *columns: str) -> DataFrame:
     """Look up columns of a customer-month table at the events' column `month`; null without a row."""
-    wanted = never_broadcast(monthly).selectExpr(*CUSTOMER, f"month AS {month}", *columns)
-    return events.join(wanted, [*CUSTOMER, month], "left")
+    key = [*CUSTOMER, month]
+    events, wanted = sized_for_sorting(key, events, monthly.selectExpr(*CUSTOMER, f"month AS {month}", *columns))
+    return events.join(never_broadcast(wanted), key, "left")
 
 
 def renewal_features(

@@ -65,6 +65,15 @@ def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> Data
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
+def sized_for_sorting(keys: Sequence[str], *tables: DataFrame) -> list[DataFrame]:
+    """Tables partitioned alike for a join or window on `keys`, none of which is hot. Small ones are left alone.
+
+    This takes the place of the shuffle that the step needs anyway, and has it sort by the most selective key.
+    """
+    tasks = max(tasks_for(rows, SORTED_BYTES_PER_TASK) or 0 for rows in tables)
+    return [partitioned(rows, keys, tasks) if tasks else rows for rows in tables]
+
+
 def sized_for_ranking(rows: DataFrame, groups: Sequence[str], members: Sequence[str]) -> DataFrame:
     """The rows over enough tasks to sort them by `groups`, which Spark would do to all that one task scans.
 

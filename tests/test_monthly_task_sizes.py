@@ -55,3 +55,8 @@ def test_the_largest_accounts(stored, sized_shuffles, monkeypatch, hot):
     monkeypatch.setattr(skew, "has_hot_key", lambda rows, keys: hot)
     (keys,) = set(sized_shuffles(anew(stored, "revenue_concentration")))
     assert ("customer_id" in keys) == hot
+
+
+def test_the_months_around_a_renewal(stored, sized_shuffles):
+    wanted = {f"customer_id, company_id, {month}" for month in ("month_before", "month_after")}
+    assert set(sized_shuffles(anew(stored, "renewal_features"))) == wanted

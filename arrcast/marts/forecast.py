@@ -6,7 +6,7 @@ from arrcast.functions import array_of, clamp, formulas, named, snap
 from arrcast.marts.health import LOW_HEALTH
 from arrcast.marts.predictions import with_prediction
 from arrcast.operators.reshape import along, for_each, stack
-from arrcast.operators.skew import never_broadcast
+from arrcast.operators.skew import never_broadcast, sized_for_sorting
 from arrcast.vocabulary import CELL, COMPANY, CUSTOMER, CUSTOMER_MONTH, SCENARIOS, SEGMENT_MONTH, SLOPES
 
 COMPONENTS = ("renewal", "new_biz", "expansion")
@@ -90,7 +90,8 @@ def renewal_outlook(due: DataFrame, segment_config: DataFrame, predictions: Data
 def scored_revenue(accounts: DataFrame, health: DataFrame) -> DataFrame:
     """The months in which a customer has both revenue and a health score."""
     signals = health.selectExpr(*CUSTOMER_MONTH, "segment", "slope_bucket", "health_score AS health_in_month")
-    return never_broadcast(accounts).select(*CUSTOMER_MONTH, "mrr").join(signals, CUSTOMER_MONTH)
+    earned, signals = sized_for_sorting(CUSTOMER_MONTH, accounts.select(*CUSTOMER_MONTH, "mrr"), signals)
+    return never_broadcast(earned).join(signals, CUSTOMER_MONTH)
 
 
 def revenue_by_trend(scored: DataFrame) -> DataFrame:

@@ -60,3 +60,7 @@ def test_the_largest_accounts(stored, sized_shuffles, monkeypatch, hot):
 def test_the_months_around_a_renewal(stored, sized_shuffles):
     wanted = {f"customer_id, company_id, {month}" for month in ("month_before", "month_after")}
     assert set(sized_shuffles(anew(stored, "renewal_features"))) == wanted
+
+
+def test_revenue_beside_health(stored, sized_shuffles):
+    assert sized_shuffles(anew(stored, "scored_revenue")) == ["customer_id, company_id, month"] * 2

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from arrcast.functions import array_of, formulas, literal, named, over
-from arrcast.operators.skew import has_hot_key
+from arrcast.operators.skew import has_hot_key, sized_for_sorting
 from arrcast.sources.scratch import materialize
 
 # A sketch misplaces a rank by at most 1 / accuracy of the group. The margin leaves room for that
@@ -22,6 +22,7 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, fraction:
     values = rows.selectExpr(*keys, f"{value} AS value", f"bigint({value} IS NOT NULL) AS copies")
     if has_hot_key(rows, keys):
         values = _narrowed(values, keys, fraction)
+    (values,) = sized_for_sorting(keys, values)
 
     placed = values.withColumns(
         formulas(

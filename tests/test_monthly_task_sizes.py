@@ -5,6 +5,7 @@ import re
 import pytest
 
 from arrcast.graph import FEATURE_INPUTS, WATCHLIST_INPUTS, Marts
+from arrcast.marts import health
 from arrcast.operators import skew
 from arrcast.sources.deliveries import Sources
 from tests.small_business import SETTINGS
@@ -64,3 +65,7 @@ def test_the_months_around_a_renewal(stored, sized_shuffles):
 
 def test_revenue_beside_health(stored, sized_shuffles):
     assert sized_shuffles(anew(stored, "scored_revenue")) == ["customer_id, company_id, month"] * 2
+
+
+def test_the_usage_percentile(stored, sized_shuffles):
+    assert sized_shuffles(lambda: health.usage_p90(stored.customer_usage)) == ["company_id, month"]

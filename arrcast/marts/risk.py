@@ -8,7 +8,7 @@ from arrcast.marts.revenue import RENEWAL_NOTICE_MONTHS
 from arrcast.operators.ranking import top_per_key
 from arrcast.operators.reshape import for_each, stack
 from arrcast.operators.running import with_rank
-from arrcast.operators.skew import never_broadcast
+from arrcast.operators.skew import never_broadcast, sized_for_sorting
 from arrcast.vocabulary import CUSTOMER_MONTH, SEGMENT_MONTH
 
 # Most urgent first: declining use, then poor health, then the nearest renewal.
@@ -39,21 +39,19 @@ def customers_at_risk(renewals: DataFrame, health: DataFrame, accounts: DataFram
         .select(*signals, "months_to_renewal", "p_renew", "mrr_pre_renewal")
     )
     ailing = health.where(f"health_score <= {LOW_HEALTH} OR slope_bucket = 'declining'").select(*signals)
-    return (
-        stack([renewing, ailing.join(renewing, CUSTOMER_MONTH, "anti")])
-        .join(never_broadcast(accounts).select(*CUSTOMER_MONTH, "arr"), CUSTOMER_MONTH, "left")
-        .selectExpr(
-            "company_id",
-            "month",
-            "customer_id",
-            "segment",
-            "months_to_renewal",
-            "coalesce(arr, 12 * mrr_pre_renewal, 0D) AS current_arr",
-            "p_renew",
-            "health_score",
-            "slope_bucket",
-            f"{RISK_REASON} AS risk_reason",
-        )
+    flagged = stack([renewing, ailing.join(renewing, CUSTOMER_MONTH, "anti")])
+    flagged, earned = sized_for_sorting(CUSTOMER_MONTH, flagged, accounts.select(*CUSTOMER_MONTH, "arr"))
+    return flagged.join(never_broadcast(earned), CUSTOMER_MONTH, "left").selectExpr(
+        "company_id",
+        "month",
+        "customer_id",
+        "segment",
+        "months_to_renewal",
+        "coalesce(arr, 12 * mrr_pre_renewal, 0D) AS current_arr",
+        "p_renew",
+        "health_score",
+        "slope_bucket",
+        f"{RISK_REASON} AS risk_reason",
     )
 
 

@@ -69,3 +69,7 @@ def test_revenue_beside_health(stored, sized_shuffles):
 
 def test_the_usage_percentile(stored, sized_shuffles):
     assert sized_shuffles(lambda: health.usage_p90(stored.customer_usage)) == ["company_id, month"]
+
+
+def test_the_revenue_at_risk(stored, sized_shuffles):
+    assert sized_shuffles(anew(stored, "customers_at_risk")) == ["customer_id, company_id, month"] * 2

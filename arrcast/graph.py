@@ -32,7 +32,7 @@ from arrcast.sources.deliveries import Sources
 from arrcast.sources.layouts import Layout
 from arrcast.sources.scratch import NamedTables
 from arrcast.sources.warehouse import Warehouse
-from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL, SNAPSHOT
+from arrcast.vocabulary import COMPANY, CUSTOMER, DEAL, SCENARIOS, SEGMENT_MONTH, SNAPSHOT
 
 # Tables that several others read on the way to a result. Passing them to `Marts.store` computes
 # each of them once, and lets the planner see how small the per-company ones are.
@@ -452,6 +452,7 @@ class Marts(Facts):
     @table
     def customer_exposure(self):
         dated = self.scored_revenue.join(self.closing_months, COMPANY)
+        dated = skew.sized_for_ranking(dated, SEGMENT_MONTH, CUSTOMER, copies=len(SCENARIOS))
         return reliability.customer_exposure(self.renewal_outlook, self._expansion_of(dated), self.expansion_totals)
 
     @table

@@ -74,12 +74,13 @@ def sized_for_sorting(keys: Sequence[str], *tables: DataFrame) -> list[DataFrame
     return [partitioned(rows, keys, tasks) if tasks else rows for rows in tables]
 
 
-def sized_for_ranking(rows: DataFrame, groups: Sequence[str], members: Sequence[str]) -> DataFrame:
+def sized_for_ranking(rows: DataFrame, groups: Sequence[str], members: Sequence[str], copies: int = 1) -> DataFrame:
     """The rows over enough tasks to sort them by `groups`, which Spark would do to all that one task scans.
 
     If a group is hot they are dealt out by their `members`, and each task passes on only its first rows.
+    Each row may become so many `copies` before it is sorted.
     """
-    tasks = tasks_for(rows, SORTED_BYTES_PER_TASK)
+    tasks = tasks_for(rows, SORTED_BYTES_PER_TASK // copies)
     if not tasks or tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return partitioned(rows, members if has_hot_key(rows, groups) else groups, tasks)

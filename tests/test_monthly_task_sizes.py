@@ -73,3 +73,10 @@ def test_the_usage_percentile(stored, sized_shuffles):
 
 def test_the_revenue_at_risk(stored, sized_shuffles):
     assert sized_shuffles(anew(stored, "customers_at_risk")) == ["customer_id, company_id, month"] * 2
+
+
+@pytest.mark.parametrize(("hot", "keys"), [(False, "company_id, month, segment"), (True, "customer_id, company_id")])
+def test_the_largest_shares_of_the_forecast(stored, sized_shuffles, monkeypatch, hot, keys):
+    monkeypatch.setattr(skew, "has_hot_key", lambda rows, groups: hot)
+    marts = stored.with_predictions(None).store("scored_revenue", "renewal_outlook")
+    assert set(sized_shuffles(anew(marts, "customer_exposure"))) == {keys}

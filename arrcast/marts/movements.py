@@ -8,6 +8,7 @@ from arrcast.functions import formulas, named, over, rounded, snap
 from arrcast.marts.revenue import earning_lines, monthly_sums, with_segment
 from arrcast.operators.ranking import top_per_key
 from arrcast.operators.reshape import for_each, stack
+from arrcast.operators.skew import sized_for_ranking
 from arrcast.vocabulary import CELL, CUSTOMER, CUSTOMER_MONTH, PRODUCT, SCENARIOS, SEGMENT_MONTH, SERIES
 
 TOP_MOVERS = 10
@@ -176,6 +177,7 @@ def arr_price_quantity(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def largest_changes(changes: DataFrame) -> DataFrame:
     """The ten largest ARR changes of each company, month and segment."""
+    changes = sized_for_ranking(changes, SEGMENT_MONTH, CUSTOMER)
     return top_per_key(changes, SEGMENT_MONTH, "abs(arr_delta) DESC, customer_id", TOP_MOVERS, "mover_rank")
 
 

@@ -80,3 +80,9 @@ def test_the_largest_shares_of_the_forecast(stored, sized_shuffles, monkeypatch,
     monkeypatch.setattr(skew, "has_hot_key", lambda rows, groups: hot)
     marts = stored.with_predictions(None).store("scored_revenue", "renewal_outlook")
     assert set(sized_shuffles(anew(marts, "customer_exposure"))) == {keys}
+
+
+@pytest.mark.parametrize(("hot", "keys"), [(False, "company_id, month, segment"), (True, "customer_id, company_id")])
+def test_the_largest_changes(stored, sized_shuffles, monkeypatch, hot, keys):
+    monkeypatch.setattr(skew, "has_hot_key", lambda rows, groups: hot)
+    assert sized_shuffles(anew(stored, "largest_changes")) == [keys]

@@ -144,10 +144,11 @@ class Facts:
     def _bucketed_for(self, staged: str, source: str) -> DataFrame:
         """A source partitioned like its staged table's buckets. With a hot key, neither is; see `skew.colocated`."""
         rows, keys = self.sources[source], LAYOUTS[staged].bucket_by
+        tasks = skew.tasks_for(rows, BYTES_PER_TASK[staged])
         if skew.has_hot_key(rows, keys):
             self._layouts[staged] = Layout()
+            skew.limit_readers(rows, tasks)
             return rows
-        tasks = skew.tasks_for(rows, BYTES_PER_TASK[staged])
         self._layouts[staged] = self._layouts[staged]._replace(buckets=tasks)
         return skew.partitioned(rows, keys, tasks)
 

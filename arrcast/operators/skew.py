@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arrcast.functions.expressions import selective_first
+from arrcast.session import limit_scans
 from arrcast.sources import files
 
 PROBE_FRACTION = 0.01
@@ -20,6 +21,9 @@ MIN_ROW_BYTES = 5
 # How much of a stored table one task sorts, for a join or a ranking.
 SORTED_BYTES_PER_TASK = 8 * 2**20
 
+# How much Parquet a task reads ahead of a large shuffle. It holds all those rows, unpacked, until it has sorted them.
+SCANNED_BYTES_PER_TASK = 16 * 2**20
+
 # The most buckets that Spark lets a table have.
 MAX_TASKS = 100_000
 
@@ -55,13 +59,23 @@ def tasks_for(rows: DataFrame, bytes_per_task: int) -> int | None:
     return min(ceil(needed / cores) * cores, MAX_TASKS) if needed > 1 else None
 
 
+def limit_readers(rows: DataFrame, tasks: int | None) -> None:
+    """If the rows need more `tasks` than there are cores, have their session read files in bounded parts.
+
+    Spark would give each core one task, of up to 128 MB of files, which are gigabytes once unpacked.
+    """
+    if tasks and tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        limit_scans(rows.sparkSession, SCANNED_BYTES_PER_TASK)
+
+
 def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
     """The rows partitioned by `keys` over a number of tasks, or for None over as many as Spark sees fit.
 
     Spark goes by the compressed size of the shuffle, which is far too little for rows that multiply
-    after it or are sorted and grouped several times.
+    after it or are sorted and grouped several times. The tasks ahead of it are bounded by `limit_readers`.
     """
     keys = selective_first(keys)
+    limit_readers(rows, tasks)
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 

@@ -1,6 +1,7 @@
 """The Spark session for jobs, and running independent steps side by side in it."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
@@ -17,6 +18,8 @@ MAX_CONCURRENT_STEPS = 64
 INPUT_BYTES_PER_PARTITION = 32 * 2**20
 MAX_SHUFFLE_PARTITIONS = 200_000
 
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Neither is needed by a single application, and both slow down building and compiling plans.
@@ -87,6 +90,17 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     _set_unless_configured(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def limit_scans(spark: SparkSession, bytes_per_task: int) -> None:
+    """Have no task read more than so many bytes of files. A lower limit stays as it is.
+
+    Spark has no such option for a single read and splits files only when rows are computed, so the
+    limit holds for the rest of the session.
+    """
+    count, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(SCAN_SIZE).strip().lower()).groups()
+    if int(count) * 1024 ** ["", *"kmgtp"].index(unit) > bytes_per_task:
+        spark.conf.set(SCAN_SIZE, str(bytes_per_task))
+
+
 def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
     configured = spark.sparkContext.getConf()
     for name, value in settings.items():

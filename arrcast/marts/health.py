@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from arrcast.functions import clamp, formulas, named, over, rounded
 from arrcast.operators.percentiles import exact_percentile
+from arrcast.operators.skew import broadcast_only_if_few
 from arrcast.vocabulary import COMPANY_MONTH, CUSTOMER, CUSTOMER_MONTH
 
 # Use per user against two observations earlier: at least this is growing, at most that declining.
@@ -85,7 +86,8 @@ def customer_usage(trend: DataFrame, customers: DataFrame) -> DataFrame:
     Joining here, while the rows are still partitioned by customer, spares health a shuffle.
     """
     signals = trend.select(*CUSTOMER_MONTH, "usage_per_user", "trailing_usage_per_user", "slope_bucket")
-    return signals.join(customers.select(*CUSTOMER, "segment", "segment_group", "crm_health_input"), CUSTOMER, "left")
+    profiles = customers.select(*CUSTOMER, "segment", "segment_group", "crm_health_input")
+    return signals.join(broadcast_only_if_few(profiles), CUSTOMER, "left")
 
 
 def usage_p90(totals: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from arrcast.functions import formulas, month_number, month_start, named, over, rounded, snap
 from arrcast.operators.reshape import for_each, stack
-from arrcast.operators.skew import partitioned, tasks_for
+from arrcast.operators.skew import broadcast_only_if_few, partitioned, tasks_for
 from arrcast.vocabulary import COMPANY, COMPANY_MONTH, CUSTOMER, CUSTOMER_MONTH, LINE, SEGMENT_MONTH
 
 # Open-ended contracts are recognised for five years.
@@ -31,7 +31,7 @@ LAST_EARNING_MONTH = f"least({month_number('end_month')}, {FIRST_EARNING_MONTH}
 
 def with_segment(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of known customers, with their current segment."""
-    return rows.join(customers.select(*CUSTOMER, "segment"), CUSTOMER)
+    return rows.join(broadcast_only_if_few(customers.select(*CUSTOMER, "segment")), CUSTOMER)
 
 
 def earning_lines(lines: DataFrame) -> DataFrame:

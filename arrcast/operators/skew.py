@@ -24,6 +24,9 @@ SORTED_BYTES_PER_TASK = 8 * 2**20
 # How much Parquet a task reads ahead of a large shuffle. It holds all those rows, unpacked, until it has sorted them.
 SCANNED_BYTES_PER_TASK = 16 * 2**20
 
+# Every task of a join holds all of a broadcast table, at some 150 bytes a row however small its files are.
+MAX_BROADCAST_ROWS = 250_000
+
 # The most buckets that Spark lets a table have.
 MAX_TASKS = 100_000
 
@@ -44,18 +47,24 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return largest / PROBE_FRACTION > min(max(fair_share, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
-def tasks_for(rows: DataFrame, bytes_per_task: int) -> int | None:
-    """How many tasks get at most so many bytes each of the files behind `rows`; None if one will do. Reads no rows.
-
-    The largest files tell how well the rows compress. Those below `MIN_ROW_BYTES` get more tasks.
-    """
+def _stored_size(rows: DataFrame) -> tuple[float, float]:
+    """About how many bytes and rows the files behind `rows` hold. The largest files tell how well the rows compress."""
     spark, paths = rows.sparkSession, sorted(rows.inputFiles())
     sizes = {path: files.size(spark, path) for path in map(unquote, paths[:: 1 + len(paths) // PROBED_FILES])}
     largest = sorted(sizes, key=sizes.get)[-PROBED_FOOTERS:]
     rows_per_byte = sum(files.recorded_rows(spark, path) for path in largest) / max(sum(map(sizes.get, largest)), 1)
     stored = sum(sizes.values()) * len(paths) / max(len(sizes), 1)
-    needed = stored * max(1, MIN_ROW_BYTES * rows_per_byte) / bytes_per_task
-    cores = spark.sparkContext.defaultParallelism
+    return stored, stored * rows_per_byte
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int | None:
+    """How many tasks get at most so many bytes each of the files behind `rows`; None if one will do. Reads no rows.
+
+    Rows that compress to less than `MIN_ROW_BYTES` get more tasks.
+    """
+    stored, count = _stored_size(rows)
+    needed = max(stored, MIN_ROW_BYTES * count) / bytes_per_task
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return min(ceil(needed / cores) * cores, MAX_TASKS) if needed > 1 else None
 
 
@@ -132,3 +141,9 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     under the broadcast threshold on disk, though not in memory.
     """
     return rows.hint("merge")
+
+
+def broadcast_only_if_few(rows: DataFrame) -> DataFrame:
+    """`never_broadcast` if the files behind the rows hold too many for each task to keep. Otherwise Spark decides."""
+    _, count = _stored_size(rows)
+    return never_broadcast(rows) if count > MAX_BROADCAST_ROWS else rows

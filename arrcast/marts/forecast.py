@@ -62,6 +62,7 @@ def renewals_due(accounts: DataFrame, health: DataFrame, closing_months: DataFra
         )
     )
     due = accounts.join(closing_months, COMPANY).where("month = closing_month AND arr_before IS NOT NULL")
+    due, last_known = sized_for_sorting(CUSTOMER, due, last_known)
     return due.join(last_known, CUSTOMER, "left").selectExpr(
         *CUSTOMER_MONTH,
         "segment",

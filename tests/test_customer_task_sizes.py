@@ -46,3 +46,29 @@ def test_customers_are_broadcast_only_while_they_are_few(sources, customer_broad
 def test_renewals_of_many_customers_are_the_same(sources, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 29, raising=False)
     assert_same(graph.Marts(sources).renewal_forecast, Expected(sources.folder)["renewal_forecast"])
+
+
+@pytest.fixture(scope="module")
+def stored(sources):
+    return graph.Marts(sources).store(*graph.WATCHLIST_INPUTS, "scored_revenue")
+
+
+@pytest.fixture
+def wide_shuffles(spark, capsys):
+    """The keys of a plan's shuffles that are fixed at more tasks than there are cores."""
+
+    def in_plan(rows) -> list[str]:
+        rows.explain()
+        shuffles = re.findall(r"hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+        cores = spark.sparkContext.defaultParallelism
+        return [re.sub(r"#\w+", "", keys) for keys, tasks in shuffles if int(tasks) > cores]
+
+    return in_plan
+
+
+def test_renewals_meet_their_health_in_tasks_sized_by_the_input(stored, wide_shuffles, monkeypatch):
+    small = stored.share().renewals_due
+    monkeypatch.setattr(skew, "SORTED_BYTES_PER_TASK", 150)
+    large = stored.share().renewals_due
+    assert (wide_shuffles(small), wide_shuffles(large)) == ([], ["customer_id, company_id"] * 2)
+    assert_same(large, small)

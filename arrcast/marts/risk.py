@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from arrcast.functions import formulas
+from arrcast.functions import formulas, over
 from arrcast.marts.health import LOW_HEALTH
 from arrcast.marts.revenue import RENEWAL_NOTICE_MONTHS
 from arrcast.operators.ranking import top_per_key
@@ -39,8 +39,11 @@ def customers_at_risk(renewals: DataFrame, health: DataFrame, accounts: DataFram
         .select(*signals, "months_to_renewal", "p_renew", "mrr_pre_renewal")
     )
     ailing = health.where(f"health_score <= {LOW_HEALTH} OR slope_bucket = 'declining'").select(*signals)
-    flagged = stack([renewing, ailing.join(renewing, CUSTOMER_MONTH, "anti")])
-    flagged, earned = sized_for_sorting(CUSTOMER_MONTH, flagged, accounts.select(*CUSTOMER_MONTH, "arr"))
+    candidates, earned = stack([renewing, ailing]), accounts.select(*CUSTOMER_MONTH, "arr")
+    candidates, earned = sized_for_sorting(CUSTOMER_MONTH, candidates, earned)
+    # The window uses the sort that the join needs anyway. An anti join would add one, or a broadcast of all renewals.
+    marked = candidates.withColumns(formulas(renews=f"count(months_to_renewal) {over(CUSTOMER_MONTH)} > 0"))
+    flagged = marked.where("months_to_renewal IS NOT NULL OR NOT renews")
     return flagged.join(never_broadcast(earned), CUSTOMER_MONTH, "left").selectExpr(
         "company_id",
         "month",

@@ -72,3 +72,11 @@ def test_renewals_meet_their_health_in_tasks_sized_by_the_input(stored, wide_shu
     large = stored.share().renewals_due
     assert (wide_shuffles(small), wide_shuffles(large)) == ([], ["customer_id, company_id"] * 2)
     assert_same(large, small)
+
+
+def test_customers_who_renew_and_ail_are_listed_once_without_a_broadcast(sources, stored, customer_broadcasts):
+    assert not customer_broadcasts(stored.share().customers_at_risk)
+    watchlist = stored.churn_watchlist.toArrow()
+    reasons = set(watchlist["risk_reason"].to_pylist())
+    assert {"Renewal in 1 months;", "Renewal in 1 months; Declining usage", "Declining usage"} <= reasons
+    assert_same(watchlist, Expected(sources.folder)["churn_watchlist"])

@@ -6,13 +6,16 @@ from arrcast.functions import NOISE, formulas, named, over, ratio_or_zero, round
 from arrcast.marts.forecast import UNHEALTHY
 from arrcast.operators.ranking import top_per_key, top_totals
 from arrcast.operators.reshape import stack
-from arrcast.operators.skew import sized_for_ranking
+from arrcast.operators.skew import partitioned, sized_for_ranking, tasks_for
 from arrcast.vocabulary import CELL, CUSTOMER, SEGMENT_MONTH, SERIES
 
 ERROR_WINDOW_MONTHS = 6
 TOP_CUSTOMERS = 5
 DRIFT_LIMIT = 0.10
 
+# Of so much Parquet behind the outlooks, one task adds up and ranks the closing month.
+OUTLOOK_BYTES_PER_TASK = 16 * 2**20
+
 # What each kind of exposure costs in confidence.
 CONFIDENCE = "100 * (1 - 0.40D * low_health_share - 0.35D * new_biz_share - 0.25D * top5_share)"
 
@@ -55,8 +58,9 @@ def customer_exposure(renewals: DataFrame, expansion: DataFrame, expansion_total
     """
     columns = [*CELL, "customer_id", "forecast_mrr"]
     # Renewals fall in the closing month, so only there can a customer have two rows to add up.
+    both = stack([renewals.select(*columns), expansion.where("month = closing_month").select(*columns)])
     closing = (
-        stack([renewals.select(*columns), expansion.where("month = closing_month").select(*columns)])
+        partitioned(both, CUSTOMER, tasks_for(both, OUTLOOK_BYTES_PER_TASK))
         .groupBy(*CELL, "customer_id")
         .agg(*named(forecast_mrr="sum(forecast_mrr)"))
     )

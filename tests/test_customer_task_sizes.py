@@ -5,6 +5,7 @@ import re
 import pytest
 
 from arrcast import graph
+from arrcast.marts import reliability
 from arrcast.operators import skew
 from arrcast.sources.deliveries import Sources
 from tests.small_business import SETTINGS
@@ -80,3 +81,11 @@ def test_customers_who_renew_and_ail_are_listed_once_without_a_broadcast(sources
     reasons = set(watchlist["risk_reason"].to_pylist())
     assert {"Renewal in 1 months;", "Renewal in 1 months; Declining usage", "Declining usage"} <= reasons
     assert_same(watchlist, Expected(sources.folder)["churn_watchlist"])
+
+
+def test_the_closing_month_is_added_up_in_tasks_sized_by_the_input(stored, wide_shuffles, monkeypatch):
+    small = stored.share().customer_exposure
+    monkeypatch.setattr(reliability, "OUTLOOK_BYTES_PER_TASK", 300, raising=False)
+    large = stored.share().customer_exposure
+    assert (wide_shuffles(small), wide_shuffles(large)) == ([], ["customer_id, company_id"])
+    assert_same(large, small)

@@ -6,7 +6,7 @@ from arrcast.functions import NOISE, formulas, named, over, ratio_or_zero, round
 from arrcast.marts.forecast import UNHEALTHY
 from arrcast.operators.ranking import top_per_key, top_totals
 from arrcast.operators.reshape import stack
-from arrcast.operators.skew import partitioned, sized_for_ranking, tasks_for
+from arrcast.operators.skew import partitioned, tasks_for
 from arrcast.vocabulary import CELL, CUSTOMER, SEGMENT_MONTH, SERIES
 
 ERROR_WINDOW_MONTHS = 6
@@ -92,7 +92,7 @@ def forecast_confidence(forecast: DataFrame, exposure: DataFrame) -> DataFrame:
 
 def revenue_concentration(accounts: DataFrame) -> DataFrame:
     """The five largest customers' share of each segment's ARR, month by month."""
-    totals = top_totals(sized_for_ranking(accounts, SEGMENT_MONTH, CUSTOMER), SEGMENT_MONTH, "arr", TOP_CUSTOMERS)
+    totals = top_totals(accounts, SEGMENT_MONTH, "arr", TOP_CUSTOMERS, members=CUSTOMER)
     return totals.selectExpr(*SEGMENT_MONTH, f"{ratio_or_zero('top_total', snap('total'))} AS top5_share")
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from arrcast.functions import formulas, named, over
+from arrcast.operators.skew import sized_for_ranking
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, rank: str) -> DataFrame:
@@ -22,12 +23,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def top_totals(rows: DataFrame, keys: Sequence[str], value: str, count: int, **totals: str) -> DataFrame:
+def top_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, count: int, members: Sequence[str] = (), **totals: str
+) -> DataFrame:
     """Per group: `total` of a column, `top_total` of its `count` largest values and further aggregates.
 
-    `rows` is read twice.
+    `rows` is read twice. Given the columns that tell a group's `members` apart, the rows to be sorted are
+    `sized_for_ranking`. The totals are added up where the rows are read, outside the tasks that sort.
     """
-    largest = top_per_key(rows.select(*keys, value), keys, f"{value} DESC", count, "_rank")
+    spread = sized_for_ranking(rows, keys, members) if members else rows
+    largest = top_per_key(spread.select(*keys, value), keys, f"{value} DESC", count, "_rank")
     top = largest.groupBy(*keys).agg(*named(top_total=f"sum({value})"))
     return rows.groupBy(*keys).agg(*named(total=f"sum({value})", **totals)).join(top, list(keys))
 

@@ -89,3 +89,11 @@ def test_the_closing_month_is_added_up_in_tasks_sized_by_the_input(stored, wide_
     large = stored.share().customer_exposure
     assert (wide_shuffles(small), wide_shuffles(large)) == ([], ["customer_id, company_id"])
     assert_same(large, small)
+
+
+def test_only_the_ranking_of_accounts_goes_through_their_shuffle(stored, wide_shuffles, monkeypatch):
+    small = stored.share().revenue_concentration
+    monkeypatch.setattr(skew, "SORTED_BYTES_PER_TASK", 150)
+    large = stored.share().revenue_concentration
+    assert wide_shuffles(large) == ["company_id, month, segment"]
+    assert_same(large, small)

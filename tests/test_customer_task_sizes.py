@@ -7,6 +7,7 @@ import pytest
 from arrcast import graph
 from arrcast.marts import reliability
 from arrcast.operators import skew
+from arrcast.plans.portfolio import KPI_INPUTS
 from arrcast.sources.deliveries import Sources
 from tests.small_business import SETTINGS
 from tests.support import Expected, assert_same, day, write_sources
@@ -97,3 +98,9 @@ def test_only_the_ranking_of_accounts_goes_through_their_shuffle(stored, wide_sh
     large = stored.share().revenue_concentration
     assert wide_shuffles(large) == ["company_id, month, segment"]
     assert_same(large, small)
+
+
+def test_no_input_of_the_headline_figures_broadcasts_many_customers(sources, customer_broadcasts, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 29, raising=False)
+    marts = graph.Marts(sources).store("customer_profiles")
+    assert not [name for name in set(KPI_INPUTS) if customer_broadcasts(marts.read(name))]

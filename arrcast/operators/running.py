@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrcast.functions import formulas, named, over
-from arrcast.operators.skew import has_hot_key
+from arrcast.operators.skew import has_hot_key, sized_for_sorting, sized_ranges
 from arrcast.sources.scratch import materialize
 
 
@@ -18,6 +18,7 @@ def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[st
     rows = materialize(rows)
     if has_hot_key(rows, keys):
         return _totals_by_slice(rows, keys, order, summands)
+    (rows,) = sized_for_sorting(keys, rows)
     so_far = over(keys, ", ".join(order), "UNBOUNDED PRECEDING")
     return rows.withColumns(formulas(**{name: f"sum({value}) {so_far}" for name, value in summands.items()}))
 
@@ -28,7 +29,7 @@ def _totals_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     The rows are cut into sorted slices of even size. Each slice is summed on its own and starts from
     what the slices before it carry over.
     """
-    ranges = rows.repartitionByRange(*keys, *map(F.expr, order))
+    ranges = sized_ranges(rows, [*keys, *map(F.expr, order)])
     # Slice borders come from a sample, so they are stored for both readers below to agree on them.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*keys, "_slice"]
@@ -41,6 +42,7 @@ def _totals_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .dropna(how="all", subset=[f"_{name}" for name in summands])
     )
 
+    (sliced,) = sized_for_sorting(slice_key, sliced)
     so_far = over(slice_key, ", ".join(order), "UNBOUNDED PRECEDING")
     totals = {name: f"sum({value}) {so_far} + coalesce(_{name}, 0)" for name, value in summands.items()}
     # Only a slice's first group can have begun earlier, so at most one row per slice is carried.

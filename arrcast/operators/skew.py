@@ -5,7 +5,7 @@ from math import ceil
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from arrcast.functions.expressions import selective_first
 from arrcast.session import limit_scans
@@ -97,6 +97,13 @@ def sized_for_sorting(keys: Sequence[str], *tables: DataFrame) -> list[DataFrame
     return [partitioned(rows, keys, tasks) if tasks else rows for rows in tables]
 
 
+def sized_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The rows cut into consecutive ranges of `order`, each of them small enough for one task to sort."""
+    tasks = tasks_for(rows, SORTED_BYTES_PER_TASK)
+    limit_readers(rows, tasks)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def sized_for_ranking(rows: DataFrame, groups: Sequence[str], members: Sequence[str], copies: int = 1) -> DataFrame:
     """The rows over enough tasks to sort them by `groups`, which Spark would do to all that one task scans.
 

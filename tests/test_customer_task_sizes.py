@@ -6,7 +6,7 @@ import pytest
 
 from arrcast import graph
 from arrcast.marts import reliability
-from arrcast.operators import skew
+from arrcast.operators import running, skew
 from arrcast.plans.portfolio import KPI_INPUTS
 from arrcast.sources.deliveries import Sources
 from tests.small_business import SETTINGS
@@ -104,3 +104,18 @@ def test_no_input_of_the_headline_figures_broadcasts_many_customers(sources, cus
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 29, raising=False)
     marts = graph.Marts(sources).store("customer_profiles")
     assert not [name for name in set(KPI_INPUTS) if customer_broadcasts(marts.read(name))]
+
+
+@pytest.mark.parametrize("hot", [False, True])
+def test_four_times_the_rows_to_rank_make_more_tasks_not_larger_ones(spark, monkeypatch, hot):
+    monkeypatch.setattr(running, "has_hot_key", lambda rows, keys: hot)
+    monkeypatch.setattr(skew, "SORTED_BYTES_PER_TASK", 2**14)
+
+    def most_rows_in_a_task(count: int) -> int:
+        rows = spark.range(count, numPartitions=1).selectExpr("id % 1000 AS cell", "id")
+        ranked = running.with_rank(rows, ["cell"], ["id"], "place").selectExpr("*", "spark_partition_id() AS task")
+        found = ranked.toPandas()
+        assert len(found) == count and (found["place"] == 1 + found["id"] // 1000).all()
+        return found["task"].value_counts().max()
+
+    assert most_rows_in_a_task(80_000) < 1.75 * most_rows_in_a_task(20_000) < 10_000
